@@ -43,9 +43,8 @@ def all_present(*names: str) -> Column:
 
 
 def feature_array(names: Iterable[str]) -> Column:
-    """A model's inputs as one array of doubles. Null and NaN count as 0, so that every row can be scored."""
-    values = (f"coalesce(nanvl(double({name}), 0D), 0D)" for name in quote_all(names))
-    return F.expr(f"array({', '.join(values)})")
+    """A model's inputs as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double({name})' for name in quote_all(names))})")
 
 
 def share(part: Column | str, whole: Column | str) -> Column:

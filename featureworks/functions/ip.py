@@ -1,5 +1,7 @@
 """IPv4 addresses as numbers."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,5 +14,6 @@ DOTTED_ADDRESS = rf"\A{OCTET}(?:\.{OCTET}){{3}}\z"
 def ipv4_number(address: str) -> Column:
     """The 32-bit value of a dotted address, or null for any other text. Leading zeros are read as decimal."""
     text = quote(address)
-    octets = (f"bigint(split_part({text}, '.', {place})) * {256 ** (4 - place)}" for place in range(1, 5))
-    return F.expr(f"CASE WHEN {text} RLIKE {sql_text(DOTTED_ADDRESS)} THEN {' + '.join(octets)} END")
+    octets = (f"bigint(substring_index(substring_index({text}, '.', {place}), '.', -1))" for place in range(1, 5))
+    number = reduce(lambda higher, octet: f"({higher} * 256 + {octet})", octets)
+    return F.expr(f"CASE WHEN {text} RLIKE {sql_text(DOTTED_ADDRESS)} THEN {number} END")

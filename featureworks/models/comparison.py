@@ -15,11 +15,16 @@ from featureworks.models.knn import find_neighbours, vote
 from featureworks.models.logistic import fit_logistic
 from featureworks.models.perceptron import best_epoch, fit_perceptron
 from featureworks.models.svm import fit_kernel_svm
+from featureworks.models.training import WEIGHT, weighted_patterns
 from featureworks.models.trees import TreeModel, boosted_trees, probability_forest
+from featureworks.operators.neighbours import NeighbourSearch
+from featureworks.operators.ordering import top_k_per_group
 from featureworks.session import run_concurrently
 from featureworks.sources.scratch import materialize
 from featureworks.sources.tables import local_frame
 
+PARTS_PER_PATTERN = 8
+
 
 @dataclass(frozen=True)
 class Holdout:
@@ -61,12 +66,19 @@ def _boosted_trees(split: Holdout) -> DataFrame:
 
 
 def _random_forest(split: Holdout) -> DataFrame:
-    model = TreeModel.fit(probability_forest(), split.training, [split.key], split.features, split.label)
+    """Trees resample equal rows in several parts, so that a common pattern is hardly ever missing from one."""
+    parted = split.training.withColumn("_part", F.pmod(F.xxhash64(quote(split.key)), F.lit(PARTS_PER_PATTERN)))
+    keys = [*split.features, split.label, "_part"]
+    parts = materialize(weighted_patterns(parted, keys))
+    model = TreeModel.fit(probability_forest(), parts, keys, split.features, split.label, WEIGHT)
     return model.score(split.patterns, "probability").withColumn("prediction", predicted_label("probability"))
 
 
 def _knn(split: Holdout) -> DataFrame:
-    neighbours = find_neighbours(split.patterns, split.training, split.key, split.features, split.label)
+    """Of the training rows with equal inputs only the first k can be neighbours, so the others are not searched."""
+    search = NeighbourSearch()
+    examples = top_k_per_group(split.training, split.features, [column(split.key)], search.k, "_copy")
+    neighbours = find_neighbours(split.patterns, examples, split.key, split.features, split.label, search)
     return split.patterns.join(vote(neighbours, split.key), split.key)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from featureworks.functions.columns import quote, quote_all
 from featureworks.models.linear import LinearFunction
-from featureworks.models.training import WEIGHT, weighted_patterns
+from featureworks.models.training import WEIGHT, partitions_for, weighted_patterns
+from featureworks.session import cached
 from featureworks.sources.scratch import materialize
 
 
@@ -34,12 +35,14 @@ def fit_perceptron(
         measures.append(f"zeroifnull(sum(if({sign} * _margin <= 0, {WEIGHT} * {sign} * {value}, 0)))")
 
     history, margin = [], LinearFunction(0, dict.fromkeys(features, 0))
-    for _ in range(epochs + 1):
-        # One pass both judges the current weights and finds their correction.
-        correct, shift, *corrections = patterns.selectExpr("*", f"{margin.sql()} AS _margin").selectExpr(*measures).first()
-        history.append(Epoch(margin, correct))
-        weights = {name: margin.weights[name] + correction for name, correction in zip(features, corrections)}
-        margin = LinearFunction(margin.intercept + shift, weights)
+    with cached(patterns.repartition(partitions_for(patterns.count()))) as training:
+        for _ in range(epochs + 1):
+            # One pass both judges the current weights and finds their correction.
+            judged = training.selectExpr("*", f"{margin.sql()} AS _margin")
+            ((correct, shift, *corrections),) = judged.selectExpr(*measures).collect()
+            history.append(Epoch(margin, correct))
+            weights = {name: margin.weights[name] + correction for name, correction in zip(features, corrections)}
+            margin = LinearFunction(margin.intercept + shift, weights)
     return history[1:]
 
 

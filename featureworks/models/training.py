@@ -19,6 +19,12 @@ class NoTrainingRowsError(ValueError):
     """There is nothing to learn from."""
 
 
+def partitions_for(row_count: int) -> int:
+    """How many partitions a fit over this many rows keeps busy without paying for idle ones in every pass."""
+    few = min(SMALL_TABLE_PARTITIONS, row_count // SMALL_TABLE_ROWS_PER_PARTITION)
+    return max(1, few, row_count // ROWS_PER_PARTITION)
+
+
 @contextmanager
 def training_rows(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
     """Cache ``rows`` in a layout that depends on nothing but the rows themselves.
@@ -26,12 +32,10 @@ def training_rows(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
     MLlib draws its random numbers per partition, in row order. Fixing both makes a seeded fit give the same model
     on any cluster, and makes a partition that is recomputed after losing its executor equal to the lost one.
     """
-    count = rows.count()
+    count, names = rows.count(), quote_all(keys)
     if count == 0:
         raise NoTrainingRowsError("there are no rows to train on")
-    few = min(SMALL_TABLE_PARTITIONS, count // SMALL_TABLE_ROWS_PER_PARTITION)
-    partitions = max(1, few, count // ROWS_PER_PARTITION)
-    with cached(rows.repartition(partitions, *quote_all(keys)).sortWithinPartitions(*quote_all(keys))) as laid_out:
+    with cached(rows.repartition(partitions_for(count), *names).sortWithinPartitions(*names)) as laid_out:
         yield laid_out
 
 

@@ -1,6 +1,5 @@
 """The nodes of a saved tree or forest, for what MLlib's models cannot do: run by name in SQL and explain themselves."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -10,8 +9,6 @@ from pyspark.sql import functions as F
 from featureworks.functions.columns import column
 from featureworks.sources.files import read_json
 
-LEAF = -1
-
 # For each supported kind of model, the columns of its saved table that give one row per node.
 NODE_COLUMNS = {
     "DecisionTreeClassificationModel": ("0 AS tree", "*"),
@@ -21,14 +18,17 @@ NODE_COLUMNS = {
 
 @dataclass(frozen=True)
 class TreeNodes:
-    """All nodes in flat arrays. A row goes ``left`` if its value on ``axis`` is at most ``threshold``."""
+    """All nodes in flat arrays.
+
+    A row goes to a node's first child if its value on ``axis`` is at most ``threshold``, and else to the second. Both
+    children of a leaf are the leaf itself, so all rows can take the same number of steps.
+    """
 
     features: tuple[str, ...]
     roots: np.ndarray
     axis: np.ndarray
     threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
+    children: np.ndarray
     prediction: np.ndarray
 
     @classmethod
@@ -38,52 +38,63 @@ class TreeNodes:
         if description["kind"] not in NODE_COLUMNS:
             raise ValueError(f"the nodes of a {description['kind']} cannot be used on their own")
         saved = spark.read.parquet(f"{folder}/trees/data").selectExpr(*NODE_COLUMNS[description["kind"]])
-        threshold = "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D)"
-        table = saved.selectExpr("tree", "id", "split.featureIndex", threshold, "leftChild", "rightChild", "prediction")
+        table = saved.selectExpr(
+            "tree",
+            "id",
+            "bigint(greatest(split.featureIndex, 0))",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D)",
+            "if(leftChild < 0, id, leftChild)",
+            "if(rightChild < 0, id, rightChild)",
+            "prediction",
+        )
         ordered = table.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
-        _, ids, axis, thresholds, left, right, prediction = (values.to_numpy() for values in ordered.columns)
+        _, ids, axis, threshold, left, right, prediction = (values.to_numpy() for values in ordered.columns)
         root = np.arange(len(ids)) - ids
-        return cls(tuple(description["features"]), np.unique(root), axis, thresholds, root + left, root + right, prediction)
+        children = np.column_stack([root + left, root + right])
+        return cls(tuple(description["features"]), np.unique(root), axis, threshold, children, prediction)
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """A tree's class, or a forest's probability, for each feature row."""
+        depth = len(self._levels()) - 1
+        values, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
         total = np.zeros(len(rows))
         for root in self.roots:
-            nodes, moving = np.full(len(rows), root), np.arange(len(rows))
-            while len(moving := moving[self.axis[nodes[moving]] != LEAF]):
-                at = nodes[moving]
-                nodes[moving] = np.where(rows[moving, self.axis[at]] <= self.threshold[at], self.left[at], self.right[at])
-            total += self.prediction[nodes]
+            at = np.full(len(rows), root)
+            for _ in range(depth):
+                at = self.children.take(2 * at + (values.take(row_starts + self.axis.take(at)) > self.threshold.take(at)))
+            total += self.prediction.take(at)
         return total / len(self.roots)
 
     def cut_at(self, depth: int) -> "TreeNodes":
         """The same trees ended at ``depth``. Splits are chosen greedily, so training to that depth would give these."""
-        axis = self.axis.copy()
-        for level in list(self._levels())[depth:]:
-            axis[level] = LEAF
-        return replace(self, axis=axis)
+        children = self.children.copy()
+        for level in self._levels()[depth:]:
+            children[level] = level[:, None]
+        return replace(self, children=children)
 
     def leaf_count(self) -> int:
         """The number of leaves that a row can reach."""
-        return sum(int((self.axis[level] == LEAF).sum()) for level in self._levels())
+        return sum(int(self._is_leaf(level).sum()) for level in self._levels())
 
     def rule(self) -> Column:
         """For a single small tree, the conditions from the root to each row's leaf as readable text."""
 
         def below(node: int, conditions: list[str]) -> Column:
-            if self.axis[node] == LEAF:
+            if self._is_leaf(node):
                 return F.lit(" AND ".join(conditions) or "true")
             name, threshold = self.features[self.axis[node]], float(self.threshold[node])
-            left = below(self.left[node], [*conditions, f"{name} <= {threshold}"])
-            right = below(self.right[node], [*conditions, f"{name} > {threshold}"])
+            left = below(self.children[node, 0], [*conditions, f"{name} <= {threshold}"])
+            right = below(self.children[node, 1], [*conditions, f"{name} > {threshold}"])
             return F.when(column(name) <= threshold, left).otherwise(right)
 
         (root,) = self.roots
         return below(root, [])
 
-    def _levels(self) -> Iterator[np.ndarray]:
-        level = self.roots
-        while len(level):
-            yield level
-            inner = level[self.axis[level] != LEAF]
-            level = np.concatenate([self.left[inner], self.right[inner]])
+    def _is_leaf(self, nodes: np.ndarray | int) -> np.ndarray:
+        return self.children[nodes, 0] == nodes
+
+    def _levels(self) -> list[np.ndarray]:
+        levels = [self.roots]
+        while not (is_leaf := self._is_leaf(levels[-1])).all():
+            levels.append(self.children[levels[-1][~is_leaf]].ravel())
+        return levels

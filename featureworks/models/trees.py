@@ -21,10 +21,15 @@ from featureworks.functions.columns import column, feature_array, quote_all
 from featureworks.models.training import WEIGHT, training_rows
 from featureworks.sources.files import read_json, write_json
 
-SPLIT_CANDIDATES = 64
-
-COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "weightCol": WEIGHT, "predictionCol": "_prediction"}
-CLASS_ONLY = {**COLUMNS, "rawPredictionCol": "", "probabilityCol": ""}
+SHARED = {
+    "featuresCol": "_features",
+    "labelCol": "_label",
+    "weightCol": WEIGHT,
+    "predictionCol": "_prediction",
+    "maxBins": 64,
+    "cacheNodeIds": True,
+}
+CLASS_ONLY = {**SHARED, "rawPredictionCol": "", "probabilityCol": ""}
 MODEL_CLASSES = (
     DecisionTreeClassificationModel,
     RandomForestClassificationModel,
@@ -35,12 +40,12 @@ MODEL_CLASSES = (
 
 def decision_tree(max_depth: int, seed: int = 0) -> Estimator:
     """A tree that predicts a class, splitting by Gini impurity. MLlib allows a depth of up to 30."""
-    return DecisionTreeClassifier(maxDepth=max_depth, maxBins=SPLIT_CANDIDATES, seed=seed, **CLASS_ONLY)
+    return DecisionTreeClassifier(maxDepth=max_depth, seed=seed, **CLASS_ONLY)
 
 
 def class_forest(trees: int = 100, max_depth: int = 12, seed: int = 0) -> Estimator:
     """A random forest that predicts a class."""
-    return RandomForestClassifier(numTrees=trees, maxDepth=max_depth, maxBins=SPLIT_CANDIDATES, seed=seed, **CLASS_ONLY)
+    return RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed, **CLASS_ONLY)
 
 
 def probability_forest(trees: int = 100, max_depth: int = 8, seed: int = 0) -> Estimator:
@@ -50,22 +55,18 @@ def probability_forest(trees: int = 100, max_depth: int = 8, seed: int = 0) -> E
     the ranking. Regression on the label makes the same splits, since its variance is half the Gini impurity, and
     keeps every leaf's share of positives.
     """
-    return RandomForestRegressor(
-        numTrees=trees, maxDepth=max_depth, maxBins=SPLIT_CANDIDATES, featureSubsetStrategy="sqrt", seed=seed, **COLUMNS
-    )
+    return RandomForestRegressor(numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed, **SHARED)
 
 
 def boosted_trees(trees: int = 20, max_depth: int = 4, step_size: float = 0.3, seed: int = 0) -> Estimator:
     """Gradient-boosted trees with logistic loss that predict the probability of a 0/1 label."""
-    booster = GBTClassifier(
-        maxIter=trees, maxDepth=max_depth, maxBins=SPLIT_CANDIDATES, stepSize=step_size, seed=seed, **COLUMNS
-    )
-    return booster.setRawPredictionCol("").setProbabilityCol("_probability")
+    booster = GBTClassifier(maxIter=trees, maxDepth=max_depth, stepSize=step_size, seed=seed, **SHARED)
+    return booster.setCacheNodeIds(False).setRawPredictionCol("").setProbabilityCol("_probability")
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted tree model together with the names of its inputs."""
+    """A fitted tree model together with the names of its inputs, none of which may be missing."""
 
     features: tuple[str, ...]
     fitted: Model
@@ -91,7 +92,7 @@ class TreeModel:
             return cls(tuple(features), learner.fit(training.withColumn("_features", array_to_vector(F.col("_inputs")))))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the predicted class or probability, computed in the JVM. A missing input counts as 0."""
+        """Add the predicted class or probability, computed in the JVM."""
         scored = self.fitted.transform(rows.withColumn("_features", array_to_vector(feature_array(self.features))))
         return scored.withColumn(name, self._output()).drop("_features", "_prediction", "_probability")
 

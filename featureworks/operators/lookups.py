@@ -16,11 +16,11 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     """An equi-join whose oversized partitions adaptive execution is able to split.
 
     Spark splits a skewed join only if both sides come straight from a shuffle, and a lookup that was just grouped by
-    the same keys does not. Joining on the keys' hash as well gives it a shuffle of its own.
+    the same keys does not. Joining on the keys' hash as well gives it a shuffle of its own, and a cheap sort.
     """
     key_hash = F.xxhash64(*quote_all(keys))
     left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def join_lookups(

@@ -7,6 +7,7 @@ cells and is sent to the examples instead.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from featureworks.operators.batches import lists_to_matrix
 from featureworks.operators.ordering import top_k_per_group
 from featureworks.operators.space import SpaceCells
+from featureworks.session import run_concurrently
 from featureworks.sources.scratch import materialize
 
 DISTANCES_PER_STEP = 1 << 18
@@ -66,8 +68,8 @@ class NeighbourSearch:
         useful = top_k_per_group(hashed, ["point", "vector"], [F.col("neighbour_id")], k, "copy").drop("point", "copy")
         useful = materialize(useful)
         cells = SpaceCells.fit(useful, "vector", self.rows_per_cell)
-        placed = useful.withColumn("cell", cells.cell_of("vector"))
-        shards = materialize(self._tiles(placed, "shards"))
+        sides = (partial(materialize, side.withColumn("cell", cells.cell_of("vector"))) for side in (queries, useful))
+        homed, placed = run_concurrently(queries.sparkSession, sides)
         widest = self.reach**2 * (1 + ROUNDING_SLACK)
 
         def search_home(key: tuple[pa.Scalar, ...], visitors: pa.Table, residents: pa.Table) -> pa.Table:
@@ -84,26 +86,25 @@ class NeighbourSearch:
             found, _ = _nearest(lists_to_matrix(visitors["vector"]), visitors["radius"].to_numpy(), residents, k)
             return pa.table({"query_id": visitors["query_id"], "found": found})
 
-        homed = queries.withColumn("cell", cells.cell_of("vector"))
         plan = f"{schema}, vector array<double>, radius double, others array<long>"
-        first = materialize(self._meet(homed, placed, shards, search_home, plan))
+        first = materialize(self._meet(homed, placed, search_home, plan))
         visits = first.select("query_id", "vector", "radius", F.explode("others").alias("cell"))
-        return first.select("query_id", "found").unionByName(self._meet(visits, placed, shards, search_others, schema))
+        return first.select("query_id", "found").unionByName(self._meet(visits, placed, search_others, schema))
 
     def _tiles(self, rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / self.rows_per_tile).alias(name))
 
-    def _meet(
-        self, visitors: DataFrame, residents: DataFrame, shards: DataFrame, search: Callable, schema: str
-    ) -> DataFrame:
+    def _meet(self, visitors: DataFrame, residents: DataFrame, search: Callable, schema: str) -> DataFrame:
         """Run ``search`` on each cell's two sides, in tiles of bounded size where either side is crowded."""
         # One row per cell, and the number of cells is capped.
-        tiling = F.broadcast(self._tiles(visitors, "lanes").join(shards, "cell"))
+        tiling = F.broadcast(self._tiles(visitors, "lanes").join(self._tiles(residents, "shards"), "cell"))
         left = visitors.join(tiling, "cell").selectExpr(
             *visitors.columns, "pmod(xxhash64(query_id), lanes) AS lane", "explode(sequence(0L, shards - 1)) AS shard"
         )
         right = residents.join(tiling, "cell").selectExpr(
-            *residents.columns, "explode(sequence(0L, lanes - 1)) AS lane", "pmod(xxhash64(neighbour_id), shards) AS shard"
+            *residents.columns,
+            "explode(sequence(0L, lanes - 1)) AS lane",
+            "pmod(xxhash64(neighbour_id), shards) AS shard",
         )
         tile = ["cell", "lane", "shard"]
         return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(search, schema)
@@ -126,34 +127,42 @@ def _nearest(points: np.ndarray, radii: np.ndarray, examples: pa.Table, k: int)
     """Each point's ``k`` nearest examples within its squared radius, and the radii narrowed to the k-th of them."""
     examples = examples.sort_by("neighbour_id")
     vectors = lists_to_matrix(examples["vector"])
-    rows, picks, distances = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
-    step = max(1, DISTANCES_PER_STEP // max(len(vectors), 1))
-    for start in range(0, len(points) if len(vectors) else 0, step):
-        row, pick = _shortlist(points[start : start + step], radii[start : start + step], vectors, k)
-        row += start
-        distance = ((points[row] - vectors[pick]) ** 2).sum(axis=1)
-        order = np.lexsort((pick, distance, row))
-        best = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
-        rows.append(row[best])
-        picks.append(pick[best])
-        distances.append(distance[best])
-    rows, picks, distances = map(np.concatenate, (rows, picks, distances))
-
-    is_kth = np.arange(len(rows)) - np.searchsorted(rows, rows) == k - 1
-    narrowed = radii.copy()
+    nearest = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for rows, picks in _shortlists(points, radii, vectors, k):
+        distances = ((points[rows] - vectors[picks]) ** 2).sum(axis=1)
+        best = np.lexsort((picks, distances, rows))[_places(rows) < k]
+        nearest.append((rows[best], picks[best], distances[best]))
+    rows, picks, distances = map(np.concatenate, zip(*nearest))
+
+    is_kth, narrowed = _places(rows) == k - 1, radii.copy()
     narrowed[rows[is_kth]] = distances[is_kth]
     found = examples.select(["neighbour_id", "label"]).take(picks).append_column("squared_distance", [distances])
     return _grouped(rows, found.to_struct_array().combine_chunks(), len(points)), narrowed
 
 
-def _shortlist(points: np.ndarray, radii: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that may be among the nearest, from one matrix product and with room for its rounding error."""
-    point_norms, vector_norms = (points**2).sum(axis=1), (vectors**2).sum(axis=1)
-    rough = points @ (-2 * vectors.T)
-    rough += vector_norms
-    kth = min(k, len(vectors)) - 1
-    limits = np.minimum(np.partition(rough, kth, axis=1)[:, kth], radii - point_norms)
-    return np.nonzero(rough <= (limits + ROUNDING_SLACK * (point_norms + vector_norms.max()))[:, None])
+def _shortlists(
+    points: np.ndarray, radii: np.ndarray, vectors: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs that may be among the nearest, from matrix products and with room for their rounding error."""
+    if not len(points) or not len(vectors):
+        return
+    point_norms, vector_norms, doubled = (points**2).sum(axis=1), (vectors**2).sum(axis=1), -2 * vectors.T
+    slack = ROUNDING_SLACK * (point_norms + vector_norms.max())
+    step = max(1, DISTANCES_PER_STEP // len(vectors))
+    for start in range(0, len(points), step):
+        some = slice(start, start + step)
+        # A point's own norm is the same in all of its distances, so it is moved over to the limit.
+        rough, limits = points[some] @ doubled, radii[some] - point_norms[some]
+        rough += vector_norms
+        if len(vectors) > k and np.isinf(limits).any():
+            limits = np.minimum(limits, np.partition(rough, k - 1, axis=1)[:, k - 1])
+        rows, picks = np.divmod(np.flatnonzero(rough <= (limits + slack[some])[:, None]), len(vectors))
+        yield start + rows, picks
+
+
+def _places(rows: np.ndarray) -> np.ndarray:
+    """Each entry's place, from 0, among the equal entries of a sorted array."""
+    return np.arange(len(rows)) - np.searchsorted(rows, rows)
 
 
 def _grouped(rows: np.ndarray, values: pa.Array, count: int) -> pa.Array:

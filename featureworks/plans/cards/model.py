@@ -40,7 +40,7 @@ CARD_PRECISION = f"card_precision_at_{CARDS_PER_DAY}"
 def split_transactions(rows: DataFrame, periods: SplitPeriods) -> DataFrame:
     """The training and test transactions, each once, marked in ``split``."""
     usable = rows.where(all_present("tx_datetime", "customer_id", "terminal_id"))
-    return temporal_split(usable, "customer_id", "tx_datetime", "tx_fraud", periods).dropDuplicates(["transaction_id"])
+    return temporal_split(usable, "customer_id", "tx_datetime", "tx_fraud", periods).distinct()
 
 
 def summarise_split(split: DataFrame) -> DataFrame:
@@ -66,10 +66,20 @@ def assess(rows: DataFrame, **scores: Column) -> DataFrame:
     return report.withColumnRenamed(CARD_PRECISION, "card_precision")
 
 
+def _with_filled_amount(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("filled_amount", F.zeroifnull("tx_amount"))
+
+
 def fit_forest(split: DataFrame) -> TreeModel:
     """A forest of 100 trees, learned from the labelled training rows."""
-    labelled = split.where("split = 'train' AND tx_fraud IS NOT NULL")
-    return TreeModel.fit(probability_forest(), labelled, ["transaction_id"], MODEL_INPUTS, "tx_fraud")
+    labelled = _with_filled_amount(split.where("split = 'train' AND tx_fraud IS NOT NULL"))
+    inputs = ["filled_amount", *DERIVED_FEATURES]
+    return TreeModel.fit(probability_forest(), labelled, ["transaction_id"], inputs, "tx_fraud")
+
+
+def with_fraud_probability(forest: TreeModel, features: DataFrame) -> DataFrame:
+    """Add ``fraud_prob``. As in training, a missing amount counts as 0."""
+    return forest.score(_with_filled_amount(features), "fraud_prob").drop("filled_amount")
 
 
 def train_model(warehouse: Warehouse, periods: SplitPeriods) -> DataFrame:
@@ -88,7 +98,7 @@ def train_model(warehouse: Warehouse, periods: SplitPeriods) -> DataFrame:
     model, _ = run_concurrently(warehouse.spark, [partial(fit_forest, split), partial(warehouse.replace_all, datasets)])
 
     def score_and_assess() -> DataFrame:
-        scored = warehouse.replace(SPLIT_SCORES, model.score(split, "fraud_prob").drop(*DERIVED_FEATURES))
+        scored = warehouse.replace(SPLIT_SCORES, with_fraud_probability(model, split).drop(*DERIVED_FEATURES))
         warehouse.replace(PERFORMANCE_REPORT, assess(scored.where("split = 'test'"), forest=F.col("fraud_prob")))
         return scored
 
@@ -108,7 +118,7 @@ def score_transactions(warehouse: Warehouse, after: date) -> DataFrame:
     load = partial(TreeModel.load, warehouse.spark, warehouse.folder(MODEL))
     model, _ = run_concurrently(warehouse.spark, [load, partial(register_scoring_function, warehouse)])
     columns = ["transaction_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount", "fraud_prob"]
-    return warehouse.replace(SCORES, model.score(recent, "fraud_prob").select(*columns))
+    return warehouse.replace(SCORES, with_fraud_probability(model, recent).select(*columns))
 
 
 def backtest(features: DataFrame, starts: Sequence[date]) -> DataFrame:
@@ -123,7 +133,7 @@ def backtest(features: DataFrame, starts: Sequence[date]) -> DataFrame:
         found = {row.split: (row.row_count, row.fraud_count) for row in summarise_split(split).collect()}
         sizes = [found.get(name, (0, 0)) for name in ("train", "test")]
         if all(0 < frauds < rows for rows, frauds in sizes):
-            scored = fit_forest(split).score(split.where("split = 'test'"), "fraud_prob")
+            scored = with_fraud_probability(fit_forest(split), split.where("split = 'test'"))
         else:
             scored = split.withColumn("fraud_prob", F.lit(None))
         scores = materialize(transaction_scores(scored, **{str(start): F.col("fraud_prob")}))

@@ -32,7 +32,7 @@ report(class_label, precision_score, recall_score, f1_score, support) AS (
     UNION ALL SELECT 'weighted avg', wavg(p, n), wavg(r, n), wavg(f, n), sum(n)::BIGINT FROM scores
     UNION ALL SELECT 'accuracy', a, a, a, n FROM (SELECT avg((actual = guess)::INT) AS a, count(*) AS n FROM judged)
 )
-SELECT * FROM report WHERE support > 0
+SELECT * FROM report WHERE EXISTS (SELECT 1 FROM judged)
 """
 
 _DISTANCE = " + ".join(f"(q.{name}::BIGINT - e.{name}) * (q.{name}::BIGINT - e.{name})" for name in FEATURES)

@@ -16,7 +16,7 @@ def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = Fa
     """
     table = spark.read.parquet(f"{folder}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if spread and table.rdd.getNumPartitions() <= cores else table
+    return table.repartition(cores) if spread and table.rdd.getNumPartitions() < cores else table
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -12,9 +12,8 @@ from featureworks.operators.behaviour import DAY, WINDOWS, date_span
 from featureworks.operators.upsert import in_partitions, partition_values
 from featureworks.plans.cards.features import HISTORY, terminal_features, terminal_labels
 from featureworks.plans.cards.tables import TRANSACTION_SCHEMA, WEEK, dated, whole_weeks, with_week
-from featureworks.session import cached
 from featureworks.sources.warehouse import Warehouse
-from featureworks.streaming.runner import Arrivals, add_batch, start_job
+from featureworks.streaming.runner import Arrivals, add_batch, computed_once, start_job
 
 INGESTED = "ingested_transactions"
 DAILY_FRAUD = "daily_fraud"
@@ -65,20 +64,20 @@ def track_card_spend(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery
             F.max("tx_datetime").alias("latest"),
         )
     )
-    return start_job(warehouse, CARD_SPEND, arrivals, daily, "update", lambda days, _: _update_cards(warehouse, days))
+    write = computed_once(warehouse.spark, lambda changed, _: _update_cards(warehouse, changed))
+    return start_job(warehouse, CARD_SPEND, arrivals, daily, "update", write)
 
 
-def _update_cards(warehouse: Warehouse, changed_days: DataFrame) -> None:
+def _update_cards(warehouse: Warehouse, changed: DataFrame) -> None:
     if not warehouse.exists(CARD_SPEND):
-        warehouse.replace(CARD_SPEND, _card_rows(changed_days), CARD_BUCKET)
+        warehouse.replace(CARD_SPEND, _card_rows(changed), CARD_BUCKET)
         return
-    with cached(changed_days) as changed:
-        cards = changed.select("customer_id").distinct()
-        buckets = partition_values(_with_bucket(changed), CARD_BUCKET)
-        stored = warehouse.read(CARD_SPEND).where(in_partitions(CARD_BUCKET, buckets))
-        known_days = stored.join(cards, "customer_id", "left_semi").select("customer_id", F.inline("recent_days"))
-        updated = _card_rows(known_days.unionByName(changed))
-        warehouse.replace_partitions(CARD_SPEND, stored.join(cards, "customer_id", "left_anti").unionByName(updated))
+    cards = changed.select("customer_id").distinct()
+    buckets = partition_values(_with_bucket(changed), CARD_BUCKET)
+    stored = warehouse.read(CARD_SPEND).where(in_partitions(CARD_BUCKET, buckets))
+    known_days = stored.join(cards, "customer_id", "left_semi").select("customer_id", F.inline("recent_days"))
+    updated = _card_rows(known_days.unionByName(changed))
+    warehouse.replace_partitions(CARD_SPEND, stored.join(cards, "customer_id", "left_anti").unionByName(updated))
 
 
 def _card_rows(daily: DataFrame) -> DataFrame:
@@ -105,26 +104,24 @@ def track_terminal_risk(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQu
     A late payment corrects all later dates whose windows hold it.
     """
     daily = terminal_labels(arrivals.read(warehouse.spark, TRANSACTION_SCHEMA))
-    return start_job(
-        warehouse, TERMINAL_RISK, arrivals, daily, "update", lambda days, _: _update_terminals(warehouse, days)
-    )
+    write = computed_once(warehouse.spark, lambda changed, _: _update_terminals(warehouse, changed))
+    return start_job(warehouse, TERMINAL_RISK, arrivals, daily, "update", write)
 
 
-def _update_terminals(warehouse: Warehouse, changed_days: DataFrame) -> None:
+def _update_terminals(warehouse: Warehouse, changed: DataFrame) -> None:
     if not warehouse.exists(TERMINAL_RISK):
-        warehouse.replace(TERMINAL_RISK, _terminal_rows(changed_days), WEEK)
+        warehouse.replace(TERMINAL_RISK, _terminal_rows(changed), WEEK)
+        return
+    first, last = date_span(changed, DAY)
+    if first is None:
         return
-    with cached(changed_days) as changed:
-        first, last = date_span(changed, DAY)
-        if first is None:
-            return
-        first, last = whole_weeks(first, last + HISTORY)
-        stored, terminals = warehouse.read(TERMINAL_RISK), changed.select("terminal_id").distinct()
-        history = dated(stored, first - HISTORY, last, "tx_date").join(terminals, "terminal_id", "left_semi")
-        versions = history.withColumnRenamed("tx_date", DAY).select(*changed.columns).unionByName(changed)
-        others = dated(stored, first, last, "tx_date").join(terminals, "terminal_id", "left_anti")
-        updated = dated(_terminal_rows(versions), first, last, "tx_date")
-        warehouse.replace_partitions(TERMINAL_RISK, others.unionByName(updated))
+    first, last = whole_weeks(first, last + HISTORY)
+    stored, terminals = warehouse.read(TERMINAL_RISK), changed.select("terminal_id").distinct()
+    history = dated(stored, first - HISTORY, last, "tx_date").join(terminals, "terminal_id", "left_semi")
+    versions = history.withColumnRenamed("tx_date", DAY).select(*changed.columns).unionByName(changed)
+    others = dated(stored, first, last, "tx_date").join(terminals, "terminal_id", "left_anti")
+    updated = dated(_terminal_rows(versions), first, last, "tx_date")
+    warehouse.replace_partitions(TERMINAL_RISK, others.unionByName(updated))
 
 
 def _terminal_rows(daily: DataFrame) -> DataFrame:

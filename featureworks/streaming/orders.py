@@ -18,9 +18,8 @@ from featureworks.plans.retail.enrichment import (
 )
 from featureworks.plans.retail.model import flag_orders, load_forest
 from featureworks.plans.retail.tables import ORDER_SCHEMA
-from featureworks.session import cached
 from featureworks.sources.warehouse import Warehouse
-from featureworks.streaming.runner import Arrivals, add_batch, start_job
+from featureworks.streaming.runner import Arrivals, add_batch, computed_once, start_job
 
 LOCATED_ORDERS = "located_orders"
 LIVE_FRAUD_DETECTION = "live_fraud_detection"
@@ -52,9 +51,8 @@ def flag_arriving_orders(warehouse: Warehouse, arrivals: Arrivals, enricher: Ord
 def _for_each_new_order(
     warehouse: Warehouse, table: str, arrivals: Arrivals, transform: Callable[[DataFrame], DataFrame]
 ) -> StreamingQuery:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as orders:
-            add_batch(warehouse, table, transform(orders), batch_id)
+    def write(orders: DataFrame, batch_id: int) -> None:
+        add_batch(warehouse, table, transform(orders), batch_id)
 
     first_copies = arrivals.read(warehouse.spark, ORDER_SCHEMA).dropDuplicates(["trnx_id"])
-    return start_job(warehouse, table, arrivals, first_copies, "append", write)
+    return start_job(warehouse, table, arrivals, first_copies, "append", computed_once(warehouse.spark, write))

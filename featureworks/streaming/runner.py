@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featureworks.session import using_settings
+from featureworks.sources.scratch import scratch_folder
 from featureworks.sources.warehouse import Warehouse
 
+BatchWriter = Callable[[DataFrame, int], object]
+
 BATCH = "batch_id"
 
 STATE_SETTINGS = {
@@ -17,6 +20,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -38,12 +42,7 @@ class Arrivals:
 
 
 def start_job(
-    warehouse: Warehouse,
-    table: str,
-    arrivals: Arrivals,
-    stream: DataFrame,
-    mode: str,
-    write: Callable[[DataFrame, int], object],
+    warehouse: Warehouse, table: str, arrivals: Arrivals, stream: DataFrame, mode: str, write: BatchWriter
 ) -> StreamingQuery:
     """Start, or resume, the job that keeps ``table`` current.
 
@@ -55,6 +54,20 @@ def start_job(
         return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{table}").start()
 
 
+def computed_once(spark: SparkSession, write: BatchWriter) -> BatchWriter:
+    """Let ``write`` use its batch many times without running the stream's stateful steps again for each use.
+
+    The batch passes through one scratch folder, which this job creates and then reuses for every batch.
+    """
+    folder = scratch_folder(spark, "batch")
+
+    def write_staged(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(folder)
+        write(spark.read.schema(batch.schema).parquet(folder), batch_id)
+
+    return write_staged
+
+
 def add_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
     """Store a batch as a partition of its own, which a second attempt at that batch replaces."""
     stamped = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))

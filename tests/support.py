@@ -10,9 +10,21 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 POINT_TEXT = re.compile(r"POINT\((\S+) (\S+)\)")
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop(*arguments, **keywords):
+    """A replacement for any step that stops the job there."""
+    raise Stopped
 
 
 def data_folder(scale: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.columns import quote, quote_all
 from featureworks.functions.draws import draw
-from featureworks.session import shuffle_partitions
+from featureworks.session import at_full_width
 from featureworks.sources.scratch import materialize
 from featureworks.sources.tables import local_frame
 
@@ -38,11 +38,7 @@ def permutation_importance(
     if count == 0:
         return local_frame(rows.sparkSession, [(name, None, None, None) for name in features], IMPORTANCE_SCHEMA)
 
-    names = quote_all(features)
-    differing = ", ".join(f"if({name} <=> _donor.{name}, NULL, {index})" for index, name in enumerate(names))
-    trials = _with_donors(baseline, features, count, repeats).selectExpr("*", f"explode(array({differing})) AS _feature")
-    swapped = (f"if(_feature = {index}, _donor.{name}, {name}) AS {name}" for index, name in enumerate(names))
-    variants = trials.where("_feature IS NOT NULL").selectExpr("_feature", "_repeat", "_was_correct", quote(label), *swapped)
+    variants = _swap_each(_with_donors(baseline, features, count, repeats), features)
     lost_rows = predict(variants).groupBy("_feature", "_repeat").agg(F.sum(F.col("_was_correct") - is_correct))
 
     losses = [[0.0] * repeats for _ in features]
@@ -61,7 +57,15 @@ def _with_donors(rows: DataFrame, features: Sequence[str], count: int, repeats:
     seat = draw(["_row", "_repeat"], 0, "seat")
     dealt = rows.withColumn("_repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
     dealt = dealt.withColumn("_ring", F.pmod(seat, F.lit(max(1, count // ROWS_PER_RING))))
-    # Scoring costs far more than these rows' size suggests, so the partitions must not be coalesced by size.
-    dealt = dealt.repartition(shuffle_partitions(rows.sparkSession), "_repeat", "_ring")
+    dealt = at_full_width(dealt, "_repeat", "_ring")
     ring, values = Window.partitionBy("_repeat", "_ring").orderBy(seat), F.struct(*quote_all(features))
     return dealt.withColumn("_donor", F.coalesce(F.lead(values).over(ring), F.first(values).over(ring)))
+
+
+def _swap_each(paired: DataFrame, features: Sequence[str]) -> DataFrame:
+    """A copy of the row for each ``_feature``, by number, in which its donor differs, with the donor's value."""
+    names = dict(enumerate(quote_all(features)))
+    differing = ", ".join(f"if({name} <=> _donor.{name}, NULL, {number})" for number, name in names.items())
+    copies = paired.selectExpr("*", f"explode(array({differing})) AS _feature").where("_feature IS NOT NULL")
+    swapped = (f"if(_feature = {number}, _donor.{name}, {name}) AS {name}" for number, name in names.items())
+    return copies.selectExpr(f"* EXCEPT (_donor, {', '.join(names.values())})", *swapped)

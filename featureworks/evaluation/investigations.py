@@ -1,6 +1,7 @@
 """What a fraud score is worth to investigators who can check only k cards a day."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -47,12 +48,12 @@ def top_cards(scores: DataFrame, k: int = CARDS_PER_DAY) -> DataFrame:
 
 
 def daily_card_precision(scores: DataFrame, k: int = CARDS_PER_DAY, *, remove_detected: bool = True) -> DataFrame:
-    """Per scorer and day: ``fraud_cards`` at large, ``detected_cards`` among the ``k`` checked, and their share of ``k``.
+    """Per scorer and day: ``fraud_cards`` at large, ``detected_cards`` among the ``k`` checked, and that share.
 
     ``mean_card_precision`` is that share's mean over the scorer's days. A detected card is blocked, so unless
     ``remove_detected`` is off it is not checked again. Unlabelled rows are left out.
     """
-    days = _card_days(scores.where(all_present("label"))).selectExpr("scorer", "day", "card", "score", "label = 1 AS fraud")
+    days = _card_days(scores.where(all_present("label"))).withColumn("fraud", F.col("label") == 1).drop("label")
     if remove_detected:
         earlier = Window.partitionBy("scorer", "card").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
         days = materialize(days.withColumn("removable", F.max("fraud").over(earlier).eqNullSafe(True)))
@@ -120,7 +121,7 @@ def performance_report(
         mean = F.max("mean_card_precision").alias(f"card_precision_at_{k}")
         return daily_card_precision(scores, k).groupBy("scorer").agg(mean)
 
-    report, *precisions = run_concurrently(scores.sparkSession, [ranking, *(lambda k=k: precision_at(k) for k in top_ks)])
+    report, *precisions = run_concurrently(scores.sparkSession, [ranking, *(partial(precision_at, k) for k in top_ks)])
     for precision in precisions:
         report = report.join(precision, "scorer")
     if places is not None:

@@ -24,8 +24,8 @@ def error_metrics(rows: DataFrame, *, actual: str, predictors: Mapping[str, Colu
             F.avg(error * error).alias("mse"),
         )
 
-    measured = rows.agg(F.array(*(metrics(name, column(actual) - guess) for name, guess in predictors.items())).alias("m"))
-    return measured.select(F.inline("m")).withColumn("rmse", F.sqrt("mse"))
+    entries = F.array(*(metrics(name, column(actual) - predicted) for name, predicted in predictors.items()))
+    return rows.agg(entries.alias("entries")).select(F.inline("entries")).withColumn("rmse", F.sqrt("mse"))
 
 
 def residual_distribution(rows: DataFrame, *, actual: str, predicted: Column, bins: int = 50) -> DataFrame:
@@ -41,6 +41,7 @@ def residual_distribution(rows: DataFrame, *, actual: str, predicted: Column, bi
         bandwidth = deviation * count**-0.2
         offsets = (f"(residual - {sql_number((row.bin_start + row.bin_end) / 2)})" for row in counted)
         kernels = (f"sum(exp({offset} * {offset} * {sql_number(-0.5 / bandwidth**2)}))" for offset in offsets)
-        densities = [total / (count * bandwidth * math.sqrt(math.tau)) for total in residuals.selectExpr(*kernels).first()]
+        area = count * bandwidth * math.sqrt(math.tau)
+        densities = [total / area for total in residuals.selectExpr(*kernels).first()]
     table = [(*row, density) for row, density in zip(counted, densities, strict=True)]
     return local_frame(rows.sparkSession, table, DISTRIBUTION_SCHEMA)

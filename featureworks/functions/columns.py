@@ -1,6 +1,7 @@
 """Column names and literals that are safe whatever characters they hold."""
 
 import json
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -23,8 +24,8 @@ def column(value: Column | str) -> Column:
 
 
 def sql_text(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a SQL string literal. Braces are escaped too, or Spark would expand ``${name}`` as a variable."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def sql_number(number: int | float) -> str:

@@ -20,8 +20,8 @@ def draw(keys: Sequence[str], seed: int, purpose: str) -> Column:
 
 
 def uniform(keys: Sequence[str], seed: int, purpose: str) -> Column:
-    """A random number in [0, 1) per key."""
-    return F.shiftrightunsigned(draw(keys, seed, purpose), 64 - DOUBLE_PRECISION_BITS) / 2.0**DOUBLE_PRECISION_BITS
+    """A random number in [0, 1) per key, in the same order as the draw."""
+    return F.shiftright(draw(keys, seed, purpose), 64 - DOUBLE_PRECISION_BITS) / 2.0**DOUBLE_PRECISION_BITS + 0.5
 
 
 def split_label(keys: Sequence[str], test_share: float, seed: int) -> Column:

@@ -27,7 +27,7 @@ def find_neighbours(
 
 
 def vote(neighbours: DataFrame, key: str) -> DataFrame:
-    """Per ``key``: the commonest label as ``prediction``, the lowest on a tie, its ``votes`` and ``farthest_distance``."""
+    """Per ``key``: the commonest label (lowest on a tie) as ``prediction``, ``votes`` and ``farthest_distance``."""
     tallies = neighbours.groupBy(key, "label").agg(
         F.count("*").alias("votes"), F.max("squared_distance").alias("distance")
     )

@@ -38,7 +38,8 @@ class LinearFunction:
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """A row of ``term`` and ``coefficient`` for each input and for the intercept."""
-        return local_frame(spark, [*self.weights.items(), ("intercept", self.intercept)], "term string, coefficient double")
+        terms = [*self.weights.items(), ("intercept", self.intercept)]
+        return local_frame(spark, terms, "term string, coefficient double")
 
 
 @dataclass(frozen=True)

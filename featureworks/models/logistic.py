@@ -99,7 +99,7 @@ def _fit_together(
 ) -> list[LogisticModel]:
     """One model for each way of weighting the rows, all fitted in the same passes."""
     weights = F.array(*(weighting.cast("double") for weighting in weightings))
-    design = rows.select(feature_array(features).alias("x"), column(label).cast("double").alias("y"), weights.alias("w"))
+    design = rows.select(feature_array(features), column(label).cast("double"), weights).toDF("x", "y", "w")
     with cached(design):
         by_class = (f"array(sum(w[{index}] * (1 - y)), sum(w[{index}] * y))" for index in range(len(weightings)))
         totals = design.selectExpr(*by_class).first()

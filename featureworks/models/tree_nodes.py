@@ -61,7 +61,8 @@ class TreeNodes:
         for root in self.roots:
             at = np.full(len(rows), root)
             for _ in range(depth):
-                at = self.children.take(2 * at + (values.take(row_starts + self.axis.take(at)) > self.threshold.take(at)))
+                is_above = values.take(row_starts + self.axis.take(at)) > self.threshold.take(at)
+                at = self.children.take(2 * at + is_above)
             total += self.prediction.take(at)
         return total / len(self.roots)
 

@@ -89,7 +89,8 @@ class TreeModel:
             (column(weight).cast("double") if weight else F.lit(1.0)).alias(WEIGHT),
         )
         with training_rows(examples, ["_key"]) as training:
-            return cls(tuple(features), learner.fit(training.withColumn("_features", array_to_vector(F.col("_inputs")))))
+            fitted = learner.fit(training.withColumn("_features", array_to_vector(F.col("_inputs"))))
+        return cls(tuple(features), fitted)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted class or probability, computed in the JVM."""

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.columns import all_present, column, quote
 from featureworks.functions.dates import date_of
+from featureworks.session import at_full_width
 
 WINDOWS = (1, 7, 30)
 LABEL_DELAY = 7
 DAY = "day"
+SPEND_MEASURES = ("count", "amount")
 
 
 def date_span(events: DataFrame, time: str) -> tuple[date, date] | tuple[None, None]:
@@ -42,7 +44,7 @@ def _sum_over_days(measure: str, entity: str, oldest: int, newest: int) -> str:
 
 
 def _measures(windows: Sequence[int]) -> Iterator[tuple[str, int]]:
-    return ((measure, days) for days in windows for measure in ("count", "amount"))
+    return ((measure, days) for days in windows for measure in SPEND_MEASURES)
 
 
 def calendar_spend(
@@ -61,14 +63,14 @@ def calendar_spend(
     """
     count = F.count("*") if counted_earlier is None else F.count_if(counted_earlier)
     daily = _by_day(events, entity, time).agg(count.alias("count"), F.sum(quote(amount)).alias("amount"))
-    earlier = daily.selectExpr(
+    earlier = at_full_width(daily, entity).selectExpr(
         quote(entity),
         DAY,
         *(f"{_sum_over_days(name, entity, days, 1)} AS earlier_{name}_{days}" for name, days in _measures(windows)),
     )
-    instants = _by_instant(events, entity, time, amount).withColumn(DAY, date_of(time))
+    instants = at_full_width(_by_instant(events, entity, time, amount).withColumn(DAY, date_of(time)), entity, DAY)
     today = Window.partitionBy(quote(entity), DAY).orderBy(quote(time))
-    running = {f"today_{name}": F.sum(name).over(today) for name in ("count", "amount")}
+    running = {f"today_{name}": F.sum(name).over(today) for name in SPEND_MEASURES}
     return instants.join(earlier, [entity, DAY]).withColumns(running).drop(DAY, "count", "amount")
 
 
@@ -88,10 +90,10 @@ def trailing_spend(
         "back",
         f"{quote(time)} - make_dt_interval(back) AS mark",
         f"date(mark) AS {DAY}",
-        *(f"if(back = 0, coalesce({name}, 0), 0) AS {name}" for name in ("count", "amount")),
+        *(f"if(back = 0, coalesce({name}, 0), 0) AS {name}" for name in SPEND_MEASURES),
     )
     daily = _by_day(events, entity, time).agg(F.count("*").alias("count"), F.sum(quote(amount)).alias("amount"))
-    whole_days = daily.selectExpr(
+    whole_days = at_full_width(daily, entity).selectExpr(
         quote(entity),
         DAY,
         *(f"{_sum_over_days(name, entity, days - 1, 1)} AS whole_{name}_{days}" for name, days in _measures(windows)),
@@ -100,10 +102,11 @@ def trailing_spend(
     day = Window.partitionBy(quote(entity), DAY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     through, after = day.orderBy("mark"), day.orderBy(F.desc("mark"), F.desc("back"))
     # The inner join also discards the markers that fell on idle days.
-    parts = marks.join(whole_days, [entity, DAY]).withColumns(
+    marks = at_full_width(marks, entity, DAY).join(whole_days, [entity, DAY])
+    parts = marks.withColumns(
         {
             f"part_{name}": F.when(F.col("back") == 0, F.sum(name).over(through)).otherwise(F.sum(name).over(after))
-            for name in ("count", "amount")
+            for name in SPEND_MEASURES
         }
     )
 
@@ -132,9 +135,10 @@ def delayed_risk(
     """
     columns = []
     for days in windows:
-        labelled, positive = (_sum_over_days(name, entity, delay + days, delay + 1) for name in ("labelled", "positive"))
+        labelled = _sum_over_days("labelled", entity, delay + days, delay + 1)
+        positive = _sum_over_days("positive", entity, delay + days, delay + 1)
         columns += [f"{labelled} AS labelled_{days}", f"{positive} / greatest({labelled}, 1) AS risk_{days}"]
-    return daily.selectExpr("*", *columns)
+    return at_full_width(daily, entity).selectExpr("*", *columns)
 
 
 def daily_panel(events: DataFrame, entity: str, time: str, amount: str, windows: Sequence[int] = WINDOWS) -> DataFrame:
@@ -152,14 +156,14 @@ def daily_panel(events: DataFrame, entity: str, time: str, amount: str, windows:
         .agg(F.count_if(dated).alias("count"), F.sum(F.when(dated, column(amount))).alias("amount"))
     )
     history = Window.partitionBy(quote(entity)).orderBy("active_day")
-    stretches = active.withColumns(
+    stretches = at_full_width(active, entity).withColumns(
         {
             "start": F.when(F.row_number().over(history) == 1, first).otherwise(F.col("active_day")),
             "end": F.coalesce(F.date_sub(F.lead("active_day").over(history), 1), last),
         }
     )
     panel = stretches.withColumn(DAY, F.explode(F.sequence("start", "end"))).selectExpr(
-        quote(entity), DAY, *(f"if({DAY} = active_day, coalesce({name}, 0), 0) AS {name}" for name in ("count", "amount"))
+        quote(entity), DAY, *(f"if({DAY} = active_day, coalesce({name}, 0), 0) AS {name}" for name in SPEND_MEASURES)
     )
     by_day = f"PARTITION BY {quote(entity)} ORDER BY {DAY}"
     return panel.selectExpr(

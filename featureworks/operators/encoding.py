@@ -4,37 +4,50 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from featureworks.functions.columns import literal_array, quote, quote_all
+from featureworks.functions.columns import column, quote, quote_all, sql_text
 from featureworks.operators.lookups import join_lookups
 from featureworks.operators.ordering import number_rows
 from featureworks.sources.files import read_json, write_json
 from featureworks.sources.scratch import materialize
+from featureworks.sources.tables import local_frame
 
-MAX_LISTED_CATEGORIES = 64
+MAX_LISTED_CATEGORIES = 10_000
+MAX_INLINE_CATEGORIES = 64
+CODES_SCHEMA = "code long, category string"
 
 
 @dataclass(frozen=True)
 class _Categories:
     """One column's non-null categories: how many there are and, if they are few, the sorted list."""
 
-    count: int = 0
-    has_null: bool = False
-    listed: Sequence[str] | None = ()
+    count: int
+    has_null: bool
+    listed: Sequence[str] | None
+
+    @classmethod
+    def among(cls, pairs: Sequence[Row], place: int) -> "_Categories":
+        values = [category for own_place, category in pairs if own_place == place]
+        listed = sorted(value for value in values if value is not None)
+        return cls(len(listed), None in values, listed)
 
     @property
     def size(self) -> int:
         return self.count + self.has_null
 
+    @property
+    def is_inline(self) -> bool:
+        return self.listed is not None and self.count <= MAX_INLINE_CATEGORIES
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """Each column's categories, coded from 0 in code point order with null last. An unseen value gets -1.
 
-    A column with few categories is coded by an expression. The categories of any other stay in a table and are
-    joined, so a column may have more of them than one machine could hold.
+    A column with a handful of categories is coded by an expression, and any other by a join. At most
+    ``MAX_LISTED_CATEGORIES`` are collected in all; beyond that they are sorted by Spark and stay in ``tables``.
     """
 
     categories: Mapping[str, _Categories]
@@ -42,22 +55,27 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, training: DataFrame, columns: Sequence[str]) -> "Vocabulary":
-        """Learn the categories of all ``columns`` in one scan. Values are compared as exact text."""
-        if not columns:
-            return cls({}, {})
+        """Learn the categories of all ``columns`` together. Values are compared as exact text."""
         texts = ", ".join(f"string({name})" for name in quote_all(columns))
-        distinct = materialize(training.selectExpr(f"posexplode(array({texts})) AS (place, category)").distinct())
-        counts = distinct.groupBy("place").agg(F.count("category"), F.count("*")).collect()
-        few = [place for place, count, _ in counts if count <= MAX_LISTED_CATEGORIES]
-        listed = sorted(distinct.where(F.col("place").isin(few) & F.col("category").isNotNull()).collect())
-
-        categories, tables = dict.fromkeys(columns, _Categories()), {}
-        for place, count, size in counts:
-            values = [row.category for row in listed if row.place == place] if place in few else None
-            categories[columns[place]] = _Categories(count, size > count, values)
-            if values is None:
+        distinct = training.selectExpr(f"posexplode(array({texts})) AS (place, category)").distinct()
+        pairs = distinct.head(MAX_LISTED_CATEGORIES + 1) if columns else []
+        if len(pairs) <= MAX_LISTED_CATEGORIES:
+            return cls({name: _Categories.among(pairs, place) for place, name in enumerate(columns)}, {})
+        return cls._of_many(materialize(distinct), columns)
+
+    @classmethod
+    def _of_many(cls, distinct: DataFrame, columns: Sequence[str]) -> "Vocabulary":
+        counts = sorted(distinct.groupBy("place").agg(F.count("category"), F.count("*")).collect())
+        few = [place for place, _, size in counts if size <= MAX_LISTED_CATEGORIES // len(columns)]
+        pairs = distinct.where(F.col("place").isin(few)).collect()
+        categories, tables = {}, {}
+        for name, (place, count, size) in zip(columns, counts, strict=True):
+            if place in few:
+                categories[name] = _Categories.among(pairs, place)
+            else:
+                categories[name] = _Categories(count, size > count, None)
                 own = distinct.where(f"place = {place} AND category IS NOT NULL").select("category")
-                tables[columns[place]] = materialize(number_rows(own.orderBy("category"), "code"))
+                tables[name] = materialize(number_rows(own.orderBy("category"), "code"))
         return cls(categories, tables)
 
     @property
@@ -67,8 +85,12 @@ class Vocabulary:
 
     def encode(self, frame: DataFrame, suffix: str = "") -> DataFrame:
         """Put each column's ordinal code in ``<column><suffix>``, which by default replaces the column."""
-        keyed = frame.withColumns({f"_text_{name}": F.col(quote(name)).cast("string") for name in self.tables})
-        lookups = {f"_text_{name}": table.toDF(f"_code_{name}", f"_text_{name}") for name, table in self.tables.items()}
+        keyed, lookups = frame, {}
+        for name, own in self.categories.items():
+            if not own.is_inline:
+                codes = self.tables.get(name) or local_frame(frame.sparkSession, enumerate(own.listed), CODES_SCHEMA)
+                lookups[f"_text_{name}"] = codes.toDF(f"_code_{name}", f"_text_{name}")
+                keyed = keyed.withColumn(f"_text_{name}", column(name).cast("string"))
         joined = join_lookups(keyed, lookups, spread_by=frame.columns)
         coded = joined.withColumns({name + suffix: self._code(name) for name in self.categories})
         return coded.drop(*(helper for lookup in lookups.values() for helper in lookup.columns))
@@ -96,17 +118,16 @@ class Vocabulary:
         """The vocabulary that :meth:`save` stored."""
         categories = {name: _Categories(**own) for name, own in read_json(spark, f"{folder}/vocabulary.json").items()}
         tables = {
-            name: spark.read.schema("code long, category string").parquet(f"{folder}/categories-{place}")
+            name: spark.read.schema(CODES_SCHEMA).parquet(f"{folder}/categories-{place}")
             for place, (name, own) in enumerate(categories.items())
             if own.listed is None
         }
         return cls(categories, tables)
 
     def _code(self, name: str) -> Column:
-        own, text = self.categories[name], F.expr(f"string({quote(name)})")
-        if own.listed is None:
-            found = F.col(quote(f"_code_{name}"))
+        own, value = self.categories[name], quote(name)
+        if own.is_inline:
+            found = f"array_position(array({', '.join(map(sql_text, own.listed))}), string({value})) - 1"
         else:
-            found = F.array_position(literal_array(own.listed, "string"), text) - 1
-        otherwise = F.expr(f"if({quote(name)} IS NULL, {own.count if own.has_null else -1}, -1)")
-        return F.coalesce(found, otherwise).cast("int")
+            found = quote(f"_code_{name}")
+        return F.expr(f"int(if({value} IS NULL, {own.count if own.has_null else -1}, coalesce({found}, -1)))")

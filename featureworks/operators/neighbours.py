@@ -42,8 +42,8 @@ class NeighbourSearch:
     def join(self, queries: DataFrame, examples: DataFrame, *, exclude_self: bool = False) -> DataFrame:
         """The ``k`` nearest examples of each query, with ties going to the lower id.
 
-        ``queries`` has ``query_id`` and ``vector``; ``examples`` has ``neighbour_id``, ``label`` and ``vector``. Returns
-        ``query_id``, ``neighbour_id``, ``label``, ``squared_distance`` and ``neighbour_rank``, from 1.
+        ``queries`` has ``query_id`` and ``vector``; ``examples`` has ``neighbour_id``, ``label`` and ``vector``.
+        Returns ``query_id``, ``neighbour_id``, ``label``, ``squared_distance`` and ``neighbour_rank``, from 1.
         """
         k = self.k + exclude_self
         queries, examples = queries.select("query_id", "vector"), examples.select("neighbour_id", "label", "vector")

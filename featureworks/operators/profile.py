@@ -74,7 +74,9 @@ def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
     )
     summary = moments.join(exact_quantiles(frame, columns), "column_name")
-    ordered = summary.select("column_name", "value_count", "mean_value", "stddev_value", "min_value", *QUARTILES, "max_value")
+    ordered = summary.select(
+        "column_name", "value_count", "mean_value", "stddev_value", "min_value", *QUARTILES, "max_value"
+    )
     return for_every_name(ordered, "column_name", columns, counts=["value_count"])
 
 
@@ -143,7 +145,7 @@ def cardinality(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_cardinality(frame: DataFrame, columns: Sequence[str], relative_error: float = 0.012) -> DataFrame:
-    """Like :func:`cardinality`, with a HyperLogLog ``distinct_estimate`` of this standard error and no large shuffle."""
+    """Like :func:`cardinality`, with a HyperLogLog ``distinct_estimate`` of this standard error."""
     by_column = long_form(frame, columns, "string").groupBy("column_name")
     estimate = F.approx_count_distinct("value", relative_error)
     counts = by_column.agg(F.count("*").alias("value_count"), estimate.alias("distinct_estimate"))

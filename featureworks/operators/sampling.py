@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from featureworks.functions.columns import column, quote, quote_all
 from featureworks.functions.draws import draw, uniform
 from featureworks.operators.ordering import running_totals, slice_by_draw, values_at_ranks
-from featureworks.session import shuffle_partitions
+from featureworks.session import at_full_width
 from featureworks.sources.scratch import materialize
 
 COPIES_PER_CHUNK = 10_000
 SAMPLE_MARGIN = 1.5
+MAX_TOP_K_SAMPLE = 100_000
 
 
 def _in_random_order(rows: DataFrame, keys: Sequence[str], seed: int, purpose: str) -> DataFrame:
@@ -44,7 +45,7 @@ def _choose(
 
 
 def exact_split(rows: DataFrame, keys: Sequence[str], test_share: float, seed: int) -> DataFrame:
-    """Add ``split``: 'test' for exactly ``test_rows`` rows, which is ``test_share`` of them rounded up, else 'train'."""
+    """Add ``test_rows``, which is ``test_share`` of the rows rounded up, and a ``split`` with that many in 'test'."""
     size = math.ceil(rows.count() * Fraction(str(test_share)))
     marked = _choose(rows, keys, seed, "exact split", F.lit(0), {0: size})
     split = F.when(F.col("_chosen"), "test").otherwise("train")
@@ -68,9 +69,15 @@ def sample_rows(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> D
     fraction = SAMPLE_MARGIN * (size + 10) / max(rows.count(), 1)
     while True:
         candidates = materialize(rows.where(chance < fraction).dropDuplicates(list(keys)))
-        if fraction >= 1 or candidates.count() >= size:
-            return candidates.orderBy(chance, *quote_all(keys)).limit(size)
+        found = candidates.count()
+        if found >= size or fraction >= 1:
+            break
         fraction *= 4
+    if found <= size:
+        return candidates
+    if size <= MAX_TOP_K_SAMPLE:
+        return candidates.orderBy(draw(keys, seed, "sample"), *quote_all(keys)).limit(size)
+    return _choose(candidates, keys, seed, "sample", F.lit(0), {0: size}).where("_chosen").drop("_chosen")
 
 
 def shuffle_positions(
@@ -98,6 +105,6 @@ def with_row_key(rows: DataFrame, name: str) -> DataFrame:
     row_hash = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in names)}) AS _hash"
     counted = rows.groupBy(*names).agg(F.count("*").alias("_copies"))
     chunks = counted.selectExpr("*", row_hash, f"explode(sequence(0L, _copies - 1, {COPIES_PER_CHUNK})) AS _first")
-    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), "_hash", "_first")
+    spread = at_full_width(chunks, "_hash", "_first")
     numbers = f"explode(sequence(_first, least(_first + {COPIES_PER_CHUNK}, _copies) - 1)) AS _copy"
     return spread.selectExpr("*", numbers).selectExpr(*names, f"struct(_hash AS hash, _copy AS copy) AS {quote(name)}")

@@ -77,14 +77,15 @@ def register_batching(spark: SparkSession, batch_rows: int = BATCH_ROWS) -> None
             self.waiting = []
 
         def eval(self, row: Row):
-            self.waiting.append(row)
+            key, inputs = row
+            self.waiting.append((key, [None if value is None else float(value) for value in inputs]))
             if len(self.waiting) == batch_rows:
                 yield from self.terminate()
 
         def terminate(self):
             rows, self.waiting = self.waiting, []
             if rows:
-                yield [key for key, _ in rows], [[None if x is None else float(x) for x in inputs] for _, inputs in rows]
+                yield [key for key, _ in rows], [inputs for _, inputs in rows]
 
     spark.udtf.register("batch_rows", BatchRows)
     spark.sql(

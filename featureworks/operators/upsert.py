@@ -40,7 +40,7 @@ def upsert(warehouse: Warehouse, table: str, delivery: DataFrame, key: str, part
 
     kept = affected.join(keys, key, "left_anti")
     if vacated and not vacated <= partition_values(kept, partition):
-        # A partition that loses its last row has nothing to be overwritten with.
+        # A partition that loses its last row has nothing to be replaced with.
         warehouse.replace(table, stored.join(keys, key, "left_anti").unionByName(rows), partition)
     else:
         warehouse.replace_partitions(table, kept.unionByName(rows))

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, MapType, StringType, StructType
 
 from featureworks.functions.columns import quote, quote_all
+from featureworks.session import at_full_width
 
 SQL_TYPES = {bool: "boolean", int: "bigint", float: "double", str: "string"}
 RESULTS_PER_BATCH = 10_000
@@ -34,7 +35,7 @@ def register_python_function(spark: SparkSession, name: str, function: Callable,
 
 
 def register_sql_function(spark: SparkSession, name: str, parameters: str, expression: str) -> None:
-    """Give a SQL expression over ``parameters``, such as ``'x DOUBLE'``, a name. Spark inlines it where it is called."""
+    """Name a SQL expression over ``parameters``, such as ``'x DOUBLE'``. Spark inlines it where it is called."""
     drop_functions(spark, name)
     spark.sql(f"CREATE TEMPORARY FUNCTION {quote(name)}({parameters}) RETURN {expression}")
 
@@ -72,6 +73,6 @@ def apply_to_histories(
         while chunk := list(islice(results, RESULTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    histories = events.repartition(quote(entity)).sortWithinPartitions(*quote_all([entity, *order]))
+    histories = at_full_width(events, entity).sortWithinPartitions(*quote_all([entity, *order]))
     measured = histories.select(*quote_all([entity, *columns])).mapInArrow(measure, schema)
     return measured.select(quote(entity), F.explode("measures").alias("measure", "measure_value"))

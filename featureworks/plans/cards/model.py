@@ -107,7 +107,7 @@ def train_model(warehouse: Warehouse, periods: SplitPeriods) -> DataFrame:
 
 def register_scoring_function(warehouse: Warehouse, name: str = SCORING_FUNCTION) -> None:
     """Make the saved model callable from SQL, with ``MODEL_INPUTS`` as its arguments."""
-    nodes = TreeNodes.load(warehouse.spark, warehouse.folder(MODEL))
+    nodes = TreeNodes.load(warehouse.spark, warehouse.model_folder(MODEL))
     warehouse.spark.udf.register(name, row_function(nodes.predict, batch_rows=10_000, fill=0.0))
 
 
@@ -115,7 +115,7 @@ def score_transactions(warehouse: Warehouse, after: date) -> DataFrame:
     """Replace the score table with the saved model's ``fraud_prob`` for every payment after that day's midnight."""
     start = midnight(after)
     recent = warehouse.read(FEATURES).where((F.col(WEEK) >= week_of(start)) & (F.col("tx_datetime") > start))
-    load = partial(TreeModel.load, warehouse.spark, warehouse.folder(MODEL))
+    load = partial(TreeModel.load, warehouse.spark, warehouse.model_folder(MODEL))
     model, _ = run_concurrently(warehouse.spark, [load, partial(register_scoring_function, warehouse)])
     columns = ["transaction_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount", "fraud_prob"]
     return warehouse.replace(SCORES, with_fraud_probability(model, recent).select(*columns))

@@ -62,7 +62,7 @@ def train_forest(warehouse: Warehouse) -> None:
 
 def load_forest(warehouse: Warehouse) -> TabularModel:
     """The saved forest."""
-    return TabularModel.load(warehouse.spark, warehouse.folder(FOREST))
+    return TabularModel.load(warehouse.spark, warehouse.model_folder(FOREST))
 
 
 def detect_fraud(warehouse: Warehouse, table: str = ENRICHED) -> DataFrame:

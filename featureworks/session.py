@@ -8,6 +8,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from featureworks.functions.columns import quote_all
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
@@ -32,6 +34,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def at_full_width(frame: DataFrame, *keys: str) -> DataFrame:
+    """Do the shuffle that a window over ``keys`` needs, and keep all of its partitions.
+
+    Adaptive execution merges partitions by their size in bytes, which leaves most cores idle where narrow, well
+    compressed rows are costly to process.
+    """
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *quote_all(keys))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the passes of an iterative fit. A lost block is recomputed."""

@@ -12,12 +12,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder``; none if it does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths, relative to ``folder``, that match a glob pattern; none if the folder does not exist."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    levels = pattern.count("/") + 1
+    matches = (status.getPath().toString() for status in system.globStatus(location) or ())
+    return sorted("/".join(path.split("/")[-levels:]) for path in matches)
 
 
 def file_size(spark: SparkSession, path: str) -> int:

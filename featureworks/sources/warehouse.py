@@ -1,34 +1,38 @@
 """Named Parquet tables and saved models in one shared folder.
 
-Overwriting a Parquet folder empties it first, so a job that fails halfway loses the table. A warehouse writes each
-replacement to a new folder and only then notes, in a small numbered file, that the name refers to it. A failed or
-stopped job leaves the earlier table in place, and a name that exists is always a finished table.
+Overwriting a Parquet folder empties it first, so a job that fails halfway loses the table. Here every write goes to
+new folders, and only then does a small numbered file say which folders make up the table. A failed or stopped job
+leaves the earlier table in place, and a name that exists is always a finished table.
 
-Earlier folders are not removed; :meth:`Warehouse.superseded_folders` lists them for the owner's retention job.
-Each table is expected to have one writer at a time.
+Nothing is ever deleted; :meth:`Warehouse.superseded_paths` lists what the owner's retention job may remove. Each
+table is expected to have one writer at a time.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from posixpath import dirname
 from string import Formatter
 from typing import Any, Protocol
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featureworks.functions.columns import quote, sql_text
+from featureworks.functions.columns import column, quote, sql_text
 from featureworks.session import run_concurrently
-from featureworks.sources.files import list_names, read_json, write_json
+from featureworks.sources.files import list_paths, read_json, write_json
 from featureworks.sources.scratch import scratch_folder
 from featureworks.sources.tables import local_frame
 
 VALID_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-VERSION_FILE = re.compile(r"version-([0-9]+)\.json")
-DATA_PREFIX = "data-"
+
+# A table's folders are named [in_partition=<value>/]from_write=<id>. Their files hold all of its columns.
+PARTITION = "in_partition"
+WRITE = "from_write"
+VERSION_FILES = "version-*.json"
 
 
 class MissingTableError(LookupError):
@@ -47,12 +51,11 @@ class Saveable(Protocol):
 
 @dataclass(frozen=True)
 class _Version:
-    """What a name refers to. ``folder`` is None once dropped; ``staged`` holds partitions still being swapped in."""
+    """What a name refers to. A model has one folder and no schema."""
 
-    folder: str | None
+    folders: list[str]
     schema: dict | None = None
     partition_by: str | None = None
-    staged: str | None = None
 
 
 class Warehouse:
@@ -75,22 +78,11 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether a finished table or model has this name."""
-        return self._latest(name).folder is not None
-
-    def folder(self, name: str) -> str:
-        """Where the table or model lies now."""
-        return self._path(name, self._current(name).folder)
+        return self._latest(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows."""
-        version = self._current(name)
-        stored = self._scan(name, version.folder, version)
-        if version.staged is None:
-            return stored
-        staged = self._scan(name, version.staged, version)
-        swapped = staged.select(F.col(version.partition_by).alias("_swapped")).distinct()
-        untouched = stored.join(swapped, F.col(version.partition_by).eqNullSafe(F.col("_swapped")), "left_anti")
-        return untouched.unionByName(staged)
+        """The table's rows as they are now. Later writes do not change what this frame reads."""
+        return self._scan(name, self._current(name))
 
     def sql(self, text: str, args: Mapping[str, Any] | None = None) -> DataFrame:
         """Run a query in which ``{name}`` stands for a table of this warehouse and ``:name`` for an argument."""
@@ -98,146 +90,129 @@ class Warehouse:
         return self.spark.sql(text, args, **{name: self.read(name) for name in names})
 
     def replace(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Create or replace a table, all or nothing, and return it. ``frame`` may read the table it replaces."""
-        self._commit(name, _Version(self._write(name, frame, partition_by), frame.schema.jsonValue(), partition_by))
-        return self.read(name)
+        """Create or replace a table and return it. ``frame`` may read the table that it replaces."""
+        version = _Version(self._write(name, frame, partition_by), frame.schema.jsonValue(), partition_by)
+        self._commit(name, version)
+        return self._scan(name, version)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several independent tables side by side, and return them in order."""
         return run_concurrently(self.spark, (partial(self.replace, *table) for table in tables.items()))
 
-    def create(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store a table under a name that must be new."""
-        if self.exists(name):
-            raise TableExistsError(f"'{name}' exists already in {self.root}")
-        return self.replace(name, frame, partition_by)
-
-    def create_empty(self, name: str, schema: str | StructType, partition_by: str | None = None) -> None:
+    def create_empty(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create or replace a table that has these columns and no rows."""
-        self.replace(name, local_frame(self.spark, [], schema), partition_by)
+        self._commit(name, _Version([], schema.toNullable().jsonValue(), partition_by))
 
     def snapshot(self, name: str, tag: str) -> str:
         """Freeze a copy of the table as ``<name>_<tag>`` and return that name. A tag can be used only once."""
-        self.create(f"{name}_{tag}", self.read(name))
-        return f"{name}_{tag}"
+        copy = f"{name}_{tag}"
+        if self.exists(copy):
+            raise TableExistsError(f"'{copy}' exists already in {self.root}")
+        self.replace(copy, self.read(name))
+        return copy
 
     def append(self, name: str, frame: DataFrame) -> int:
         """Add rows and return their number. Columns are matched by name in any case; missing ones become null."""
-        schema = self.read(name).schema
-        known = {field.lower() for field in schema.names}
-        unknown = [field for field in frame.columns if field.lower() not in known]
-        if unknown:
-            raise ValueError(f"'{name}' has no columns {unknown}")
-        version, added = self._settle(name), Observation()
-        rows = frame.to(schema).observe(added, F.count("*").alias("rows"))
-        _writer(rows, version.partition_by).mode("append").parquet(self._path(name, version.folder))
-        self._publish(name, version)
+        version, added = self._current(name), Observation()
+        rows = _conform(frame, name, version).observe(added, F.count("*").alias("rows"))
+        self._commit(name, replace(version, folders=version.folders + self._write(name, rows, version.partition_by)))
         return added.get["rows"]
 
-    def put_partitions(self, name: str, frame: DataFrame) -> None:
-        """Write the partitions that ``frame`` has rows for, where running the job again would write the same."""
-        version = self._settle(name)
-        self._overwrite_partitions(name, version, frame)
-        self._publish(name, version)
-
     def replace_partitions(self, name: str, frame: DataFrame) -> None:
-        """Replace the partitions that ``frame`` has rows for, where ``frame`` is derived from their old content.
-
-        The rows are staged first. If the job stops while they are swapped in, readers take them from the staged copy
-        and the next write completes the swap. A staged copy that covers every partition simply becomes the table.
-        """
-        version = self._settle(name)
-        staged = self._write(name, frame, version.partition_by)
-        old, new = (set(list_names(self.spark, self._path(name, folder))) for folder in (version.folder, staged))
-        if old <= new:
-            self._commit(name, replace(version, folder=staged))
-        else:
-            self._commit(name, replace(version, staged=staged))
-            self._settle(name)
+        """Replace the partitions that ``frame`` has rows for, all at once. The others are not rewritten."""
+        version = self._current(name)
+        written = self._write(name, _conform(frame, name, version), version.partition_by)
+        replaced = set(map(dirname, written))
+        kept = [folder for folder in version.folders if dirname(folder) not in replaced]
+        self._commit(name, replace(version, folders=kept + written))
 
     def drop(self, *names: str) -> None:
         """Drop tables or models. A name that does not exist is no error."""
         for name in filter(self.exists, names):
-            self._commit(name, _Version(None))
+            self._commit(name, None)
 
     def save_model(self, name: str, model: Saveable) -> str:
-        """Store a fitted model, all or nothing, and return the folder to load it from."""
-        folder = DATA_PREFIX + uuid4().hex
+        """Store a fitted model and return the folder to load it from."""
+        folder = f"{WRITE}={uuid4().hex}"
         model.save(self.spark, self._path(name, folder))
-        self._commit(name, _Version(folder))
+        self._commit(name, _Version([folder]))
         return self._path(name, folder)
 
-    def superseded_folders(self, name: str) -> list[str]:
-        """Folders of replaced, dropped or unfinished versions. They can go once no job reads or writes the table."""
+    def model_folder(self, name: str) -> str:
+        """The folder to load a saved model from."""
+        return self._path(name, *self._current(name).folders)
+
+    def superseded_paths(self, name: str) -> list[str]:
+        """What replaced, dropped or unfinished versions left behind. It can go once no job is using the table."""
         version = self._latest(name)
-        folders = (entry for entry in list_names(self.spark, self._path(name)) if entry.startswith(DATA_PREFIX))
-        return [self._path(name, folder) for folder in folders if folder not in (version.folder, version.staged)]
+        found = partial(list_paths, self.spark, self._path(name))
+        unused = {*found(f"{WRITE}=*"), *found(f"{PARTITION}=*/{WRITE}=*")} - set(version.folders if version else ())
+        return [self._path(name, path) for path in [*sorted(unused), *found(VERSION_FILES)[:-1]]]
 
     def _path(self, name: str, *parts: str) -> str:
         if not VALID_NAME.fullmatch(name):
             raise ValueError(f"{name!r} is not a valid table name")
         return "/".join((self.root, name, *parts))
 
-    def _last_number(self, name: str) -> int:
-        matches = map(VERSION_FILE.fullmatch, list_names(self.spark, self._path(name)))
-        return max((int(match[1]) for match in matches if match), default=0)
-
-    def _latest(self, name: str) -> _Version:
-        number = self._last_number(name)
-        return _Version(**read_json(self.spark, self._path(name, f"version-{number}.json"))) if number else _Version(None)
+    def _latest(self, name: str) -> _Version | None:
+        files = list_paths(self.spark, self._path(name), VERSION_FILES)
+        record = read_json(self.spark, self._path(name, files[-1])) if files else None
+        return _Version(**record) if record else None
 
     def _current(self, name: str) -> _Version:
         version = self._latest(name)
-        if version.folder is None:
+        if version is None:
             raise MissingTableError(f"'{name}' is not in {self.root}; run the job that stores it first")
         return version
 
-    def _scan(self, name: str, folder: str, version: _Version) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(self._path(name, folder))
-
-    def _write(self, name: str, frame: DataFrame, partition_by: str | None) -> str:
-        folder = DATA_PREFIX + uuid4().hex
+    def _commit(self, name: str, version: _Version | None) -> None:
+        files = list_paths(self.spark, self._path(name), VERSION_FILES)
+        number = int(re.sub(r"\D", "", files[-1])) + 1 if files else 1
+        write_json(self.spark, self._path(name, f"version-{number:09}.json"), asdict(version) if version else None)
+        if self.schema:
+            self._publish(name, version)
+
+    def _write(self, name: str, frame: DataFrame, partition_by: str | None) -> list[str]:
+        """Write ``frame`` to folders that no version refers to yet, and return them."""
+        write_id = uuid4().hex
+        if partition_by is None:
+            frame.write.parquet(self._path(name, f"{WRITE}={write_id}"))
+            return [f"{WRITE}={write_id}"]
         # Rebalancing gives each partition a few full-sized files and shares a large partition among many tasks.
-        rows = frame.hint("rebalance", partition_by) if partition_by else frame
-        _writer(rows, partition_by).parquet(self._path(name, folder))
-        return folder
-
-    def _overwrite_partitions(self, name: str, version: _Version, frame: DataFrame) -> None:
+        rows = frame.hint("rebalance", column(partition_by))
+        rows = rows.withColumns({PARTITION: column(partition_by), WRITE: F.lit(write_id)})
+        rows.write.partitionBy(PARTITION, WRITE).mode("append").parquet(self._path(name))
+        return list_paths(self.spark, self._path(name), f"{PARTITION}=*/{WRITE}={write_id}")
+
+    def _scan(self, name: str, version: _Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        folders = [self._path(name, folder) for folder in version.folders]
+        if not folders:
+            return local_frame(self.spark, [], schema)
         if version.partition_by is None:
-            raise ValueError(f"'{name}' is not partitioned")
-        writer = _writer(frame, version.partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path(name, version.folder))
-
-    def _settle(self, name: str) -> _Version:
-        """Swap in any staged partitions, and return the version that results."""
-        version = self._current(name)
-        if version.staged is not None:
-            self._overwrite_partitions(name, version, self._scan(name, version.staged, version))
-            version = replace(version, staged=None)
-            self._commit(name, version)
-        return version
-
-    def _commit(self, name: str, version: _Version) -> None:
-        write_json(self.spark, self._path(name, f"version-{self._last_number(name) + 1}.json"), asdict(version))
-        self._publish(name, version)
+            return self.spark.read.schema(schema).parquet(*folders)
+        # Taking the column from the folder names lets a filter on it skip whole folders.
+        schema.add(PARTITION, schema[version.partition_by].dataType).add(WRITE, "string")
+        rows = self.spark.read.schema(schema).option("basePath", self._path(name)).parquet(*folders)
+        return rows.withColumn(version.partition_by, F.col(PARTITION)).drop(PARTITION, WRITE)
 
-    def _publish(self, name: str, version: _Version) -> None:
+    def _publish(self, name: str, version: _Version | None) -> None:
         """Point the catalog at the version. The entry is a view, so dropping it touches no file."""
-        if self.schema is None:
-            return
         self.create_schema()
         view = f"{quote(self.schema)}.{quote(name)}"
-        if version.schema is None:
+        if version is None or version.schema is None:
             self.spark.sql(f"DROP VIEW IF EXISTS {view}")
-            return
-        table = self._scan(name, version.folder, version)
-        if table.inputFiles():
-            query = f"SELECT * FROM parquet.{quote(self._path(name, version.folder))}"
+        elif version.folders:
+            folders = self._path(name, "{" + ",".join(version.folders) + "}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quote(folders)}")
         else:
-            nulls = (f"CAST(NULL AS {kind}) AS {quote(field)}" for field, kind in table.dtypes)
-            query = f"SELECT {', '.join(nulls)} WHERE false"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+            nulls = (f"CAST(NULL AS {kind}) AS {quote(field)}" for field, kind in self._scan(name, version).dtypes)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(nulls)} WHERE false")
 
 
-def _writer(frame: DataFrame, partition_by: str | None) -> DataFrameWriter:
-    return frame.write.partitionBy(partition_by) if partition_by else frame.write
+def _conform(frame: DataFrame, name: str, version: _Version) -> DataFrame:
+    schema = StructType.fromJson(version.schema).toNullable()
+    unknown = [field for field in frame.columns if field.lower() not in map(str.lower, schema.names)]
+    if unknown:
+        raise ValueError(f"'{name}' has no columns {unknown}")
+    return frame.to(schema)

@@ -12,6 +12,7 @@ from featureworks.operators.behaviour import DAY, WINDOWS, date_span
 from featureworks.operators.upsert import in_partitions, partition_values
 from featureworks.plans.cards.features import HISTORY, terminal_features, terminal_labels
 from featureworks.plans.cards.tables import TRANSACTION_SCHEMA, WEEK, dated, whole_weeks, with_week
+from featureworks.session import at_full_width
 from featureworks.sources.warehouse import Warehouse
 from featureworks.streaming.runner import Arrivals, add_batch, computed_once, start_job
 
@@ -83,7 +84,7 @@ def _update_cards(warehouse: Warehouse, changed: DataFrame) -> None:
 def _card_rows(daily: DataFrame) -> DataFrame:
     """A row per card from versions of its daily totals. Totals only grow, so a day's highest count is its newest."""
     totals = F.max(F.struct("count", "amount", "latest")).alias("totals")
-    newest = daily.repartition("customer_id").groupBy("customer_id", DAY).agg(totals)
+    newest = at_full_width(daily, "customer_id").groupBy("customer_id", DAY).agg(totals)
     age = F.datediff(F.max(DAY).over(Window.partitionBy("customer_id")), DAY)
     recent = newest.select("customer_id", DAY, "totals.*", age.alias("age")).where(F.col("age") <= max(WINDOWS))
     features = [F.max("latest").alias("last_datetime")]
@@ -127,5 +128,5 @@ def _update_terminals(warehouse: Warehouse, changed: DataFrame) -> None:
 def _terminal_rows(daily: DataFrame) -> DataFrame:
     """Risk rows from versions of daily label counts. Counts only grow, so a day's highest are its newest."""
     counts = (F.max(name).alias(name) for name in ("labelled", "positive"))
-    newest = daily.repartition("terminal_id").groupBy("terminal_id", DAY).agg(*counts)
+    newest = daily.groupBy("terminal_id", DAY).agg(*counts)
     return with_week(terminal_features(newest).withColumnRenamed(DAY, "tx_date"), "tx_date")

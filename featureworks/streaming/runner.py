@@ -73,4 +73,4 @@ def add_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int)
     stamped = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
     if not warehouse.exists(table):
         warehouse.create_empty(table, stamped.schema, BATCH)
-    warehouse.put_partitions(table, stamped)
+    warehouse.replace_partitions(table, stamped)

@@ -263,8 +263,9 @@ def _cover_cells(pick: random.Random) -> list[dict]:
 
 def _shop_customers(pick: random.Random) -> list[dict]:
     rows = _rows(pick, 120, address=["", *TEXTS, "long " * 5000], avatar=TEXTS)
+    numbers = [field.name for field in _schema("shop_customers") if field.type == pa.float64()]
     for row in rows:
-        row |= {name: pick.gauss(30, 3) if pick.random() > 0.05 else None for name in _schema("shop_customers").names[3:]}
+        row |= {name: pick.gauss(30, 3) if pick.random() > 0.05 else None for name in numbers}
     return _keyed(rows, "email", "Person{}@example.org".format)
 
 

@@ -29,7 +29,7 @@ def penalised_gradient(model, table):
 def test_least_squares_equal_numpy(spark, table):
     fit = fit_least_squares(spark.createDataFrame(table), FEATURES, "target")
     expected = np.linalg.lstsq(table[FEATURES].assign(one=1), table.target)[0]
-    assert_rows(fit.coefficients(spark), [(term, value, 400) for term, value in zip([*FEATURES, "intercept"], expected)])
+    assert_rows(fit.coefficients(spark), [(*term, 400) for term in zip([*FEATURES, "intercept"], expected)])
 
 
 @pytest.mark.parametrize("redundant", ["0.1D", "3 * `Time on App` - 1"])

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from featureworks.operators import encoding
 from featureworks.operators.correlation import correlations
 from featureworks.operators.encoding import Vocabulary
 from featureworks.operators.preprocessing import MinMaxScaling, Preprocessor, class_weight, fill_gaps, fill_values
@@ -23,16 +24,20 @@ def test_small_vocabulary_is_in_code_point_order_with_null_last(spark):
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_large_vocabulary_is_joined_and_survives_saving(spark, warehouse):
+@pytest.mark.parametrize("collected", [100, 10_000])
+def test_large_vocabulary_is_joined_and_survives_saving(spark, warehouse, monkeypatch, collected):
+    monkeypatch.setattr(encoding, "MAX_LISTED_CATEGORIES", collected)
+
     def towns(count):
-        return spark.range(count).selectExpr("id", "lpad(string(greatest(id - 500, 0)), 5, '0') AS town", "id < 9 AS few")
+        town = "lpad(string(greatest(id - 500, 0)), 5, '0') AS town"
+        return spark.range(count).selectExpr("id", town, "id < 9 AS few")
 
     folder = warehouse.save_model("steps", Preprocessor.fit(towns(1500), ["few", "town"], ["id"]))
     loaded = Preprocessor.load(spark, folder)
     expected = [(n / 1499, max(n - 500, 0) if n < 1500 else -1, int(n < 9)) for n in range(1600)]
     assert_rows(loaded.transform(towns(1600)), expected)
-    vectors = loaded.vocabulary.one_hot(towns(1600).where("id IN (0, 1499, 1599)")).select("vector_size", "hot_positions")
-    assert_rows(vectors, [(1002, [1, 2]), (1002, [0, 1001]), (1002, [0])])
+    vectors = loaded.vocabulary.one_hot(towns(1600).where("id IN (0, 1499, 1599)"))
+    assert_rows(vectors.select("vector_size", "hot_positions"), [(1002, [1, 2]), (1002, [0, 1001]), (1002, [0])])
 
 
 def test_scaling_of_constant_columns_and_without_training_rows(spark):

@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from featureworks.operators import sampling
 from featureworks.operators.sampling import (
     exact_split,
     sample_rows,
@@ -36,7 +37,8 @@ def test_draw_depends_on_the_seed_and_not_on_the_layout(spark, name):
 @pytest.mark.parametrize(("count", "expected"), [(1, 1), (15, 3), (5001, 1001)])
 def test_exact_split_rounds_the_test_size_up(spark, count, expected):
     split = exact_split(spark.range(count), ["id"], 0.2, seed=0)
-    assert_rows(split.selectExpr("count(*)", "count_if(split = 'test')", "max(test_rows)"), [(count, expected, expected)])
+    sizes = split.selectExpr("count(*)", "count_if(split = 'test')", "max(test_rows)")
+    assert_rows(sizes, [(count, expected, expected)])
     assert "Exchange" not in final_plan(split)
 
 
@@ -57,6 +59,12 @@ def test_repeats_neither_shorten_nor_change_a_sample(spark):
     assert_rows(sample, sample_rows(spark.range(1000), ["id"], 400, seed=0))
 
 
+def test_sample_too_large_for_one_task_is_the_same_sample(spark, monkeypatch):
+    expected = sample_rows(spark.range(1000), ["id"], 400, seed=0)
+    monkeypatch.setattr(sampling, "MAX_TOP_K_SAMPLE", 0)
+    assert_rows(sample_rows(spark.range(1000), ["id"], 400, seed=0), expected)
+
+
 def test_shuffle_is_a_permutation_without_a_trace_of_the_old_order(spark):
     shuffled = shuffle_positions(spark.range(10_000), ["id"], 42, "place").toPandas()
     assert sorted(shuffled.place) == list(range(10_000))

@@ -50,7 +50,7 @@ def test_history_is_whole_and_aligned_across_arrow_batches(spark):
     events = spark.range(90).selectExpr("id % 3 AS entity", "89 - id AS step", "if(step % 2 = 1, step, NULL) AS value")
     with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         measures = apply_to_histories(events, "entity", ["step"], ["step", "value"], check)
-        assert_rows(measures, [(entity, *entry) for entity in range(3) for entry in [("aligned", 1.0), ("length", 30.0)]])
+        assert_rows(measures, [(key, *entry) for key in range(3) for entry in [("aligned", 1.0), ("length", 30.0)]])
 
 
 def test_row_with_a_missing_input_is_null_unless_filled(spark):

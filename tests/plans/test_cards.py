@@ -48,7 +48,8 @@ def test_load_keeps_every_value_and_a_bad_file_changes_nothing(warehouse, transa
 def test_features_see_neither_later_payments_nor_recent_labels(transactions):
     arrived = F.when(F.col("tx_datetime") < date(2019, 7, 3), F.col("tx_fraud"))
     known_then = transactions.where(F.col("tx_datetime") < date(2019, 7, 11)).withColumn("tx_fraud", arrived)
-    full, partial = (transaction_features(rows).where("date(tx_datetime) = '2019-07-10'") for rows in (transactions, known_then))
+    that_day = "date(tx_datetime) = '2019-07-10'"
+    full, partial = (transaction_features(rows).where(that_day) for rows in (transactions, known_then))
     assert not full.isEmpty()
     assert_rows(partial.drop("tx_fraud"), full.drop("tx_fraud"))
 
@@ -57,7 +58,7 @@ def test_refresh_equals_a_rebuild_even_if_stopped_or_repeated(warehouse, transac
     def unaffected_files():
         return {path for path in warehouse.read(tables.FEATURES).inputFiles() if "2019-05" in path or "2019-09" in path}
 
-    is_late = F.expr("tx_datetime IS NULL OR (date(tx_datetime) BETWEEN '2019-07-03' AND '2019-07-20' AND hour(tx_datetime) = 0)")
+    is_late = F.expr("(date(tx_datetime) BETWEEN '2019-07-03' AND '2019-07-20' AND hour(tx_datetime) = 0) IS NOT FALSE")
     refresh_features(warehouse, transactions.where(~is_late), "first")
     before = unaffected_files()
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -74,7 +75,7 @@ def test_refresh_equals_a_rebuild_even_if_stopped_or_repeated(warehouse, transac
 def test_late_labels_are_merged_by_transaction(warehouse, transactions):
     merge_labels(warehouse, transactions.where("transaction_id < 900").withColumn("tx_fraud", F.expr("bigint(NULL)")))
     merged = merge_labels(warehouse, transactions.where("transaction_id >= 900 OR tx_fraud IS NOT NULL"))
-    outcome = "CASE WHEN transaction_id >= 900 THEN 'inserted' WHEN tx_fraud IS NULL THEN 'unchanged' ELSE 'updated' END"
+    outcome = "if(transaction_id >= 900, 'inserted', if(tx_fraud IS NULL, 'unchanged', 'updated'))"
     assert_rows(merged, transactions.distinct().selectExpr("*", outcome))
 
 

@@ -13,7 +13,8 @@ def subscriptions(spark, data):
 
 
 def test_categorical_view_leaves_out_the_numbers(spark, subscriptions):
-    assert_rows(spark.table(views.CATEGORICAL_VIEW), subscriptions.drop("tenuremonths", "monthlycharges", "totalcharges"))
+    expected = subscriptions.drop("tenuremonths", "monthlycharges", "totalcharges")
+    assert_rows(spark.table(views.CATEGORICAL_VIEW), expected)
 
 
 def test_profile_stores_the_training_table_and_class_balance(warehouse, subscriptions):

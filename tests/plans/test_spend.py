@@ -22,7 +22,7 @@ def test_stored_customers_keep_their_header(warehouse, tmp_path):
 
 def test_coefficients_equal_a_local_fit(spark, any_data):
     complete = read_table(spark, any_data, "shop_customers").toPandas().dropna(subset=[*ENGAGEMENT, SPEND])
-    expected = [(term, value, len(complete)) for term, value in zip([*ENGAGEMENT, "intercept"], least_squares(complete))]
+    expected = [(*term, len(complete)) for term in zip([*ENGAGEMENT, "intercept"], least_squares(complete))]
     assert_rows(queries.spend_coefficients(spark, any_data), expected)
 
 

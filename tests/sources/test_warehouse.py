@@ -8,7 +8,7 @@ from featureworks.sources.files import read_json, write_json
 from featureworks.sources.scratch import materialize
 from featureworks.sources.tables import local_frame
 from featureworks.sources.warehouse import MissingTableError, TableExistsError, Warehouse
-from tests.support import Stopped, assert_rows, stop
+from tests.support import Stopped, assert_rows, final_plan, stop
 
 
 @pytest.fixture
@@ -18,10 +18,22 @@ def items(spark):
 
 def test_replaced_table_is_found_by_a_later_process(spark, warehouse):
     warehouse.replace("numbers", spark.range(3))
-    first_folder = warehouse.folder("numbers")
     warehouse.replace("numbers", warehouse.read("numbers").where("id > 0"))
     assert_rows(Warehouse(spark.newSession(), warehouse.root).read("numbers"), [(1,), (2,)])
-    assert warehouse.superseded_folders("numbers") == [first_folder]
+
+
+def test_replaced_data_stays_readable_and_is_listed_as_superseded(spark, warehouse, items):
+    earlier = warehouse.replace("items", items((1, "a", 1), (2, "b", 2)), partition_by="part")
+    warehouse.replace_partitions("items", items((3, "c", 2)))
+    assert_rows(earlier, [(1, "a", 1), (2, "b", 2)])
+    old_partition, old_version = warehouse.superseded_paths("items")
+    assert_rows(spark.read.parquet(old_partition), [(2, "b", 2)])
+    assert old_version.endswith("1.json")
+
+
+def test_filter_on_the_partition_column_skips_folders(warehouse, items):
+    table = warehouse.replace("items", items((1, "a", 1), (2, "b", 2)), partition_by="part")
+    assert "PartitionFilters: [isnotnull(in_partition" in final_plan(table.where("part = 2"))
 
 
 def test_failed_write_changes_nothing(spark, warehouse):
@@ -78,7 +90,8 @@ def test_catalog_follows_the_tables(spark, tmp_path, items):
     warehouse.create_empty("items", items().schema, partition_by="part")
     assert_rows(spark.table("shop.items"), [])
     warehouse.append("items", items((1, "a", 1)))
-    assert_rows(spark.table("shop.items"), [(1, "a", 1)])
+    warehouse.append("items", items((5, "e", 1), (6, "f", None)))
+    assert_rows(spark.table("shop.items"), [(1, "a", 1), (5, "e", 1), (6, "f", None)])
     warehouse.replace("items", items((2, "b", 2)))
     assert_rows(spark.table("shop.items"), [(2, "b", 2)])
     warehouse.drop("items")
@@ -87,7 +100,7 @@ def test_catalog_follows_the_tables(spark, tmp_path, items):
 
 def test_upsert_reports_outcomes_and_leaves_other_partitions_alone(warehouse, items):
     def untouched_files():
-        return [path for path in warehouse.read("items").inputFiles() if "part=1" in path]
+        return [path for path in warehouse.read("items").inputFiles() if "partition=1" in path]
 
     upsert(warehouse, "items", items((1, "a", 1), (2, None, 2), (3, None, 2)), "id", "part")
     before = untouched_files()
@@ -105,16 +118,15 @@ def test_upsert_moves_a_row_between_partitions(warehouse, items, staying):
     assert_rows(warehouse.read("items"), [(1, "a", 5), (3, "c", 3), *staying])
 
 
-def test_merge_stopped_during_the_swap_loses_no_row(warehouse, items, monkeypatch):
+def test_merge_stopped_after_writing_loses_and_doubles_no_row(warehouse, items, monkeypatch):
     upsert(warehouse, "items", items((1, "a", 1), (2, "b", 2), (3, "c", 2)), "id", "part")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Warehouse, "_overwrite_partitions", stop)
+        patch.setattr(Warehouse, "_commit", stop)
         upsert(warehouse, "items", items((2, "B", 2)), "id", "part")
-    assert_rows(warehouse.read("items"), [(1, "a", 1), (2, "B", 2), (3, "c", 2)])
+    assert_rows(warehouse.read("items"), [(1, "a", 1), (2, "b", 2), (3, "c", 2)])
 
-    upsert(warehouse, "items", items((1, "A", 1), (4, "d", 4)), "id", "part")
-    expected = [(1, "A", 1), (2, "B", 2), (3, "c", 2), (4, "d", 4)]
-    assert_rows(warehouse.spark.read.parquet(warehouse.folder("items")), expected)
+    upsert(warehouse, "items", items((2, "B", 2)), "id", "part")
+    assert_rows(warehouse.read("items"), [(1, "a", 1), (2, "B", 2), (3, "c", 2)])
 
 
 def test_small_file_is_never_replaced(spark, tmp_path):

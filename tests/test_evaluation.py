@@ -45,7 +45,8 @@ def test_ranking_of_ties_constants_and_single_classes(spark):
         "no fraud": [(0, 1)],
         "all fraud": [(1, 1)],
     }
-    scored = local_frame(spark, [(name, *row) for name, rows in groups.items() for row in rows], "g string, y int, s int")
+    rows = [(name, *row) for name, own in groups.items() for row in own]
+    scored = local_frame(spark, rows, "g string, y int, s int")
     quality = ranking_quality(scored, label="y", score="s", within=["g"]).select("g", "roc_auc", "average_precision")
     expected = [("tied", 7 / 8, 5 / 6), ("constant", 0.5, 0.25), ("no fraud", None, None), ("all fraud", None, 1.0)]
     assert_rows(quality, expected)
@@ -68,14 +69,17 @@ def test_approximate_ranking_is_close_for_skewed_scores(spark, score):
 @pytest.mark.parametrize("fraud_rate", [0.03, 0.4])
 def test_card_precision_equals_a_day_by_day_replay(spark, fraud_rate):
     pick, days = random.Random(4), [date(2020, 1, 1) + timedelta(day) for day in range(25)]
-    cards = [pick.randrange(80) for _ in range(1500)]
-    rows = [("s", pick.choice(days), card, int(pick.random() < fraud_rate), card // 9 + pick.randrange(3)) for card in cards]
+    rows = [
+        ("s", pick.choice(days), card, int(pick.random() < fraud_rate), card // 9 + pick.randrange(3))
+        for card in pick.choices(range(80), k=1500)
+    ]
     precision = daily_card_precision(local_frame(spark, rows, SCORES_SCHEMA), k=4)
     assert_rows(precision.select("day", "fraud_cards", "detected_cards"), investigate(rows, k=4))
 
 
 def test_report_has_a_column_per_budget_and_rounds_halves_to_even(spark):
-    scores = local_frame(spark, [("s", date(2020, 1, 1), card, int(card == 0), -card) for card in range(3)], SCORES_SCHEMA)
+    rows = [("s", date(2020, 1, 1), card, int(card == 0), -card) for card in range(3)]
+    scores = local_frame(spark, rows, SCORES_SCHEMA)
     report = performance_report(scores, ["s", "absent"], top_ks=[1, 80])
     assert report.columns[-2:] == ["card_precision_at_1", "card_precision_at_80"]
     assert_rows(report, [("s", 1.0, 1.0, 1.0, 0.012), ("absent", None, None, None, None)])

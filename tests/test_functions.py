@@ -84,7 +84,7 @@ def test_an_even_chance_is_not_flagged(spark):
 
 
 def test_names_and_literals_survive_any_characters(spark):
-    name, text, number = "Avg. `odd` name", "it's a \\ \n 🙂", -1.2345678901234567e-300
+    name, text, number = "Avg. `odd` name", "it's a \\ \n\0 \\% 🙂 ${spark.app.name}", -1.2345678901234567e-300
     frame = spark.range(1).select(F.expr(sql_text(text)), F.expr(sql_number(number))).toDF(name, "number")
     assert tuple(frame.select(column(name), "number").first()) == (text, number)
 

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -192,6 +193,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the command that ``arguments`` name, and show the first rows of its result."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("featureworks").setLevel(logging.INFO)
     spark = spark or build_session(f"featureworks {_dashed(command.__name__)}")
     result = command(Warehouse(spark, options.pop("output"), options.pop("schema")), **options)
     if result is not None:

@@ -126,7 +126,8 @@ def number_rows(rows: DataFrame, name: str, run: Column | None = None) -> DataFr
     frozen = materialize(rows.withColumns({"_run": run, "_sequence": F.monotonically_increasing_id()}))
     runs = frozen.groupBy("_run").agg(F.count("*").alias("rows"), F.min("_sequence").alias("first"))
     before = F.sum("rows").over(Window.orderBy("_run")) - F.col("rows")
-    shifts = runs.select("_run", (before - F.col("first")).alias("_shift"))
+    # Once stored, the shifts have a known size, and Spark can broadcast them where it would shuffle the rows.
+    shifts = materialize(runs.select("_run", (before - F.col("first")).alias("_shift")))
     numbered = frozen.join(shifts, "_run").withColumn(name, F.col("_sequence") + F.col("_shift"))
     return numbered.selectExpr(*quote_all([name, *rows.columns]))
 

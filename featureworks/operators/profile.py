@@ -144,10 +144,14 @@ def cardinality(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return for_every_name(counts, "column_name", columns, counts=["value_count", "distinct_count"])
 
 
-def approx_cardinality(frame: DataFrame, columns: Sequence[str], relative_error: float = 0.012) -> DataFrame:
-    """Like :func:`cardinality`, with a HyperLogLog ``distinct_estimate`` of this standard error."""
+def approx_cardinality(frame: DataFrame, columns: Sequence[str], sketch_bits: int = 14) -> DataFrame:
+    """Like :func:`cardinality`, with a ``distinct_estimate`` from each column's 2 ** ``sketch_bits`` lowest hashes.
+
+    Up to that many values it is exact; above, its relative standard error is one over that number's square root.
+    """
     by_column = long_form(frame, columns, "string").groupBy("column_name")
-    estimate = F.approx_count_distinct("value", relative_error)
+    # The sketch would pass over empty text, but not over its hash.
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("value"), sketch_bits))
     counts = by_column.agg(F.count("*").alias("value_count"), estimate.alias("distinct_estimate"))
     return for_every_name(counts, "column_name", columns, counts=["value_count", "distinct_estimate"])
 

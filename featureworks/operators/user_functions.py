@@ -1,21 +1,14 @@
-"""Running a caller's own code over a table: scalar functions by name, and functions of a whole history."""
+"""A caller's own scalar functions, callable by name from SQL."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Callable
 from typing import get_type_hints
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, MapType, StringType, StructType
 
-from featureworks.functions.columns import quote, quote_all
-from featureworks.session import at_full_width
+from featureworks.functions.columns import quote
 
 SQL_TYPES = {bool: "boolean", int: "bigint", float: "double", str: "string"}
-RESULTS_PER_BATCH = 10_000
 
 
 def drop_functions(spark: SparkSession, *names: str) -> None:
@@ -46,33 +39,3 @@ def _annotated_type(function: Callable) -> str:
         if annotation in (kind, kind | None):
             return sql_type
     raise TypeError(f"give the SQL type that {function!r} returns")
-
-
-def apply_to_histories(
-    events: DataFrame,
-    entity: str,
-    order: Sequence[str],
-    columns: Sequence[str],
-    function: Callable[..., Mapping[str, float | None]],
-) -> DataFrame:
-    """Call ``function`` once per entity with ``columns`` as aligned lists in ``order``, nulls kept in place.
-
-    Returns a row of ``measure`` and ``measure_value`` for each entry of its result. Spark sorts the events, spilling as
-    needed, and streams only ``columns`` to Python. An opaque function of whole lists cannot be split, so the longest
-    history must fit in one worker; prefer an aggregation wherever the measure can be written as one.
-    """
-    schema = StructType([events.schema[entity]]).add("measures", MapType(StringType(), DoubleType()))
-    arrow_schema = to_arrow_schema(schema)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(values.to_pylist() for values in batch.columns)))
-        results = (
-            {entity: key, "measures": list(function(*map(list, islice(zip(*history), 1, None))).items())}
-            for key, history in groupby(rows, itemgetter(0))
-        )
-        while chunk := list(islice(results, RESULTS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
-
-    histories = at_full_width(events, entity).sortWithinPartitions(*quote_all([entity, *order]))
-    measured = histories.select(*quote_all([entity, *columns])).mapInArrow(measure, schema)
-    return measured.select(quote(entity), F.explode("measures").alias("measure", "measure_value"))

@@ -1,9 +1,8 @@
 """Getting transactions into the warehouse: a full load from files, and merges of later deliveries."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from featureworks.operators.upsert import in_partitions, partition_values, upsert
+from featureworks.operators.upsert import upsert
 from featureworks.plans.cards.tables import (
     CUSTOMERS,
     TERMINALS,
@@ -17,30 +16,25 @@ from featureworks.plans.cards.tables import (
 from featureworks.sources.delimited import read_csv
 from featureworks.sources.warehouse import Warehouse
 
-FULL_LOAD = "full load"
-
 
 def load_transactions(warehouse: Warehouse, path: str) -> DataFrame:
     """Replace the transactions with those in headerless CSV files, then the lists of cards and terminals.
 
     A malformed line fails the load before any table is replaced.
     """
-    rows = _stamped(read_csv(warehouse.spark, path, TRANSACTION_SCHEMA), FULL_LOAD)
-    stored = warehouse.replace(TRANSACTIONS, rows, WEEK)
+    stored = warehouse.replace(TRANSACTIONS, with_week(read_csv(warehouse.spark, path, TRANSACTION_SCHEMA)), WEEK)
     warehouse.replace_all(
         {CUSTOMERS: stored.select("customer_id").distinct(), TERMINALS: stored.select("terminal_id").distinct()}
     )
-    return stored.select(*TRANSACTION_COLUMNS)
+    return stored.drop(WEEK)
 
 
 def add_delivery(warehouse: Warehouse, delivery: DataFrame, delivery_id: str) -> None:
     """Add a delivery's rows, repeats included, in place of any that an earlier attempt at it stored."""
-    rows = _stamped(delivery, delivery_id)
+    rows = with_week(delivery.select(*TRANSACTION_COLUMNS))
     if not warehouse.exists(TRANSACTIONS):
-        warehouse.replace(TRANSACTIONS, rows, WEEK)
-        return
-    same_weeks = warehouse.read(TRANSACTIONS).where(in_partitions(WEEK, partition_values(rows, WEEK)))
-    warehouse.replace_partitions(TRANSACTIONS, same_weeks.where(F.col("delivery_id") != delivery_id).unionByName(rows))
+        warehouse.create_empty(TRANSACTIONS, rows.schema, WEEK)
+    warehouse.append(TRANSACTIONS, rows, delivery_id)
 
 
 def merge_labels(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
@@ -52,7 +46,3 @@ def merge_labels(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     outcomes = upsert(warehouse, UNIQUE_TRANSACTIONS, rows, "transaction_id", WEEK)
     merged = warehouse.read(UNIQUE_TRANSACTIONS).drop(WEEK).join(outcomes, "transaction_id", "left")
     return merged.fillna({"outcome": "unchanged"})
-
-
-def _stamped(rows: DataFrame, delivery_id: str) -> DataFrame:
-    return with_week(rows.select(*TRANSACTION_COLUMNS, F.lit(delivery_id).alias("delivery_id")))

@@ -1,7 +1,6 @@
 """Card fraud analyses and jobs over the ``card_transactions`` table of a data folder."""
 
 from datetime import date
-from statistics import linear_regression
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +12,11 @@ from featureworks.functions.columns import all_present
 from featureworks.functions.dates import date_of, midnight, month_of
 from featureworks.operators.behaviour import DAY, daily_panel, date_spine, trailing_spend
 from featureworks.operators.correlation import correlations
+from featureworks.operators.histories import Piecewise, apply_to_histories
 from featureworks.operators.lookups import splittable_join
 from featureworks.operators.profile import label_shares
 from featureworks.operators.sampling import sample_rows
 from featureworks.operators.temporal_split import SplitPeriods
-from featureworks.operators.user_functions import apply_to_histories
 from featureworks.plans.cards.features import (
     CALENDAR_FEATURES,
     HISTORY,
@@ -40,6 +39,7 @@ from featureworks.plans.cards.model import (
     transaction_scores,
 )
 from featureworks.plans.cards.tables import MODEL
+from featureworks.plans.cards.trend import combine_spending, spending_trend, summarise_spending
 from featureworks.sources.scratch import materialize
 from featureworks.sources.tables import read_table
 from featureworks.sources.warehouse import Warehouse
@@ -135,22 +135,12 @@ def card_trailing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return splittable_join(rows, spend, ["customer_id", "tx_datetime"]).select(*rows.columns, *measures)
 
 
-def spending_trend(days: list[int | None], amounts: list[float | None]) -> dict[str, float | None]:
-    """A history's length, its last known amount, and the least-squares slope of amount against day."""
-    pairs = [pair for pair in zip(days, amounts, strict=True) if None not in pair]
-    varies = any(day != pairs[0][0] for day, _ in pairs)
-    return {
-        "length": len(days),
-        "last_amount": next((amount for amount in reversed(amounts) if amount is not None), None),
-        "slope": linear_regression(*zip(*pairs)).slope if varies else None,
-    }
-
-
 def card_group_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of :func:`spending_trend` for each card, from its history in time order."""
     rows = _transactions(spark, data_dir).where(all_present("customer_id", "tx_datetime"))
     order, columns = ["tx_datetime", "transaction_id"], ["tx_time_days", "tx_amount"]
-    return apply_to_histories(rows, "customer_id", order, columns, spending_trend)
+    for_busy_cards = Piecewise(date_of("tx_datetime"), summarise_spending, combine_spending)
+    return apply_to_histories(rows, "customer_id", order, columns, spending_trend, for_busy_cards)
 
 
 def card_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ Nothing is ever deleted; :meth:`Warehouse.superseded_paths` lists what the owner
 table is expected to have one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
@@ -15,9 +16,9 @@ from functools import partial
 from posixpath import dirname
 from string import Formatter
 from typing import Any, Protocol
-from uuid import uuid4
+from uuid import NAMESPACE_OID, uuid4, uuid5
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,8 @@ from featureworks.sources.files import list_paths, read_json, write_json
 from featureworks.sources.scratch import scratch_folder
 from featureworks.sources.tables import local_frame
 
+log = logging.getLogger(__name__)
+
 VALID_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
 # A table's folders are named [in_partition=<value>/]from_write=<id>. Their files hold all of its columns.
@@ -111,12 +114,17 @@ class Warehouse:
         self.replace(copy, self.read(name))
         return copy
 
-    def append(self, name: str, frame: DataFrame) -> int:
-        """Add rows and return their number. Columns are matched by name in any case; missing ones become null."""
-        version, added = self._current(name), Observation()
-        rows = _conform(frame, name, version).observe(added, F.count("*").alias("rows"))
-        self._commit(name, replace(version, folders=version.folders + self._write(name, rows, version.partition_by)))
-        return added.get["rows"]
+    def append(self, name: str, frame: DataFrame, delivery_id: str | None = None) -> int:
+        """Add rows and return their number. Columns are matched by name in any case; missing ones become null.
+
+        The rows take the place of any that were appended under the same ``delivery_id``, so a retry doubles nothing.
+        """
+        version = self._current(name)
+        mark = (uuid4() if delivery_id is None else uuid5(NAMESPACE_OID, delivery_id)).hex
+        written = self._write(name, _conform(frame, name, version), version.partition_by, mark)
+        kept = [folder for folder in version.folders if not folder.endswith(mark)]
+        self._commit(name, replace(version, folders=kept + written))
+        return self._scan(name, replace(version, folders=written)).count()
 
     def replace_partitions(self, name: str, frame: DataFrame) -> None:
         """Replace the partitions that ``frame`` has rows for, all at once. The others are not rewritten."""
@@ -169,12 +177,13 @@ class Warehouse:
         files = list_paths(self.spark, self._path(name), VERSION_FILES)
         number = int(re.sub(r"\D", "", files[-1])) + 1 if files else 1
         write_json(self.spark, self._path(name, f"version-{number:09}.json"), asdict(version) if version else None)
+        log.info("%s %s in %s", "stored" if version else "dropped", name, self.root)
         if self.schema:
             self._publish(name, version)
 
-    def _write(self, name: str, frame: DataFrame, partition_by: str | None) -> list[str]:
-        """Write ``frame`` to folders that no version refers to yet, and return them."""
-        write_id = uuid4().hex
+    def _write(self, name: str, frame: DataFrame, partition_by: str | None, mark: str = "") -> list[str]:
+        """Write ``frame`` to new folders whose names end in ``mark``, and return them."""
+        write_id = uuid4().hex + mark
         if partition_by is None:
             frame.write.parquet(self._path(name, f"{WRITE}={write_id}"))
             return [f"{WRITE}={write_id}"]

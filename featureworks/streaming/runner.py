@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featureworks.session import using_settings
@@ -13,8 +12,6 @@ from featureworks.sources.warehouse import Warehouse
 
 BatchWriter = Callable[[DataFrame, int], object]
 
-BATCH = "batch_id"
-
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -69,8 +66,7 @@ def computed_once(spark: SparkSession, write: BatchWriter) -> BatchWriter:
 
 
 def add_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
-    """Store a batch as a partition of its own, which a second attempt at that batch replaces."""
-    stamped = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    """Append a batch to the table, in place of whatever an earlier attempt at that batch stored."""
     if not warehouse.exists(table):
-        warehouse.create_empty(table, stamped.schema, BATCH)
-    warehouse.replace_partitions(table, stamped)
+        warehouse.create_empty(table, rows.schema)
+    warehouse.append(table, rows, delivery_id=f"batch {batch_id}")

@@ -8,7 +8,7 @@ from featureworks.operators import encoding
 from featureworks.operators.correlation import correlations
 from featureworks.operators.encoding import Vocabulary
 from featureworks.operators.preprocessing import MinMaxScaling, Preprocessor, class_weight, fill_gaps, fill_values
-from featureworks.operators.profile import ColumnRoles, histograms, missing_profile
+from featureworks.operators.profile import ColumnRoles, approx_cardinality, histograms, missing_profile
 from featureworks.session import using_settings
 from featureworks.sources.tables import local_frame
 from tests.support import assert_rows
@@ -70,6 +70,13 @@ def test_missing_values_are_counted_per_group(spark):
     assert_rows(missing_profile(rows, within=["g"]), expected)
 
 
+def test_distinct_estimate_ignores_repeats_and_layout(spark):
+    values = spark.range(100_000, numPartitions=1)
+    layouts = values, values.union(values).repartition(7)
+    first, second = (approx_cardinality(rows, ["id"]).first().distinct_estimate for rows in layouts)
+    assert first == second == pytest.approx(100_000, rel=0.03)
+
+
 def test_histogram_of_a_constant_column_is_centred_on_it(spark):
     counted = histograms(spark.range(3).selectExpr("4 AS x"), ["x"], bins=2)
     assert_rows(counted, [("x", 0, 3.5, 4.0, 0), ("x", 1, 4.0, 4.5, 3)])

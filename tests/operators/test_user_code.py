@@ -7,14 +7,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from featureworks.operators import scoring
+from featureworks.operators.histories import Piecewise, apply_to_histories
 from featureworks.operators.pii import PiiScanner
 from featureworks.operators.scoring import list_function, model_from_file, register_batching, row_function
-from featureworks.operators.user_functions import (
-    apply_to_histories,
-    drop_functions,
-    register_python_function,
-    register_sql_function,
-)
+from featureworks.operators.user_functions import drop_functions, register_python_function, register_sql_function
+from featureworks.plans.cards.trend import combine_spending, spending_trend, summarise_spending
 from featureworks.session import using_settings
 from featureworks.sources.tables import local_frame
 from tests.support import assert_rows, final_plan
@@ -53,6 +50,22 @@ def test_history_is_whole_and_aligned_across_arrow_batches(spark):
         assert_rows(measures, [(key, *entry) for key in range(3) for entry in [("aligned", 1.0), ("length", 30.0)]])
 
 
+def test_long_history_is_never_held_whole_and_gives_the_same_result(spark):
+    def at_most_20(function):
+        def checked(days, amounts):
+            assert len(days) <= 20
+            return function(days, amounts)
+
+        return checked
+
+    events = spark.range(600).selectExpr(
+        "if(id % 3 = 0, -1, id % 40) AS card", "id", "id div 100 AS day", "if(id < 450, sin(id), NULL) AS amount"
+    )
+    piecewise = Piecewise(F.col("day"), at_most_20(summarise_spending), combine_spending, max_rows=20)
+    pieced = apply_to_histories(events, "card", ["id"], ["day", "amount"], at_most_20(spending_trend), piecewise)
+    assert_rows(pieced, apply_to_histories(events, "card", ["id"], ["day", "amount"], spending_trend))
+
+
 def test_row_with_a_missing_input_is_null_unless_filled(spark):
     rows = local_frame(spark, [(1, 2.0), (None, 2.0), (1, math.nan)], "a int, b double")
     scores = rows.select(row_function(row_sums)("a", "b"), row_function(row_sums, "int", fill=0.0)("a", "b"))

@@ -14,7 +14,7 @@ from featureworks.plans.retail.model import (
 from featureworks.sources.tables import read_table
 from featureworks.sources.warehouse import Warehouse
 from featureworks.streaming.orders import LIVE_FRAUD_DETECTION, flag_arriving_orders
-from featureworks.streaming.runner import BATCH, Arrivals
+from featureworks.streaming.runner import Arrivals
 from tests.support import assert_rows, roc_auc
 
 
@@ -71,7 +71,7 @@ def test_arriving_orders_get_the_scores_of_the_batch_job(spark, data, trained, t
     arrivals = Arrivals(str(tmp_path / "arrivals"), files_per_batch=1)
     flag_arriving_orders(trained, arrivals, queries.order_enricher(spark, data)).awaitTermination()
     expected = trained.read(tables.FRAUD_DETECTION).select("trnx_id", "fraud_prob", "fraud_flag")
-    assert_rows(trained.read(LIVE_FRAUD_DETECTION).drop(BATCH), expected)
+    assert_rows(trained.read(LIVE_FRAUD_DETECTION), expected)
 
 
 def test_boosted_trees_weigh_the_classes_equally(spark, data, warehouse):

@@ -12,7 +12,7 @@ from featureworks.plans.cards.features import CARD_FEATURES, transaction_feature
 from featureworks.plans.retail.queries import retail_orders_enrich
 from featureworks.sources.tables import read_table
 from featureworks.streaming import cards, orders, posts
-from featureworks.streaming.runner import BATCH, Arrivals
+from featureworks.streaming.runner import Arrivals
 from tests.support import assert_rows, stop
 
 
@@ -42,7 +42,7 @@ def transactions(spark, awkward_data):
 
 def test_each_transaction_is_stored_once(replay, warehouse, transactions):
     replay("card_transactions", cards.ingest_transactions)
-    assert_rows(warehouse.read(cards.INGESTED).drop(BATCH), transactions.distinct())
+    assert_rows(warehouse.read(cards.INGESTED), transactions.distinct())
 
 
 def test_daily_totals_count_a_card_once(spark, awkward_data, replay, warehouse):
@@ -85,10 +85,10 @@ def test_orders_are_located_as_in_the_batch_job(spark, awkward_data, replay, war
     replay("retail_orders", orders.locate_arriving_orders, *ranges)
     enriched = retail_orders_enrich(spark, awkward_data)
     expected = enriched.select("trnx_id", "ip_order_loc_lat", "ip_order_loc_lng", "is_masked")
-    assert_rows(warehouse.read(orders.LOCATED_ORDERS).drop("ip_int", BATCH), expected)
+    assert_rows(warehouse.read(orders.LOCATED_ORDERS).drop("ip_int"), expected)
 
 
 def test_posts_are_flagged_once(spark, awkward_data, replay, warehouse):
     replay("tweets", posts.flag_arriving_posts)
     kinds = PiiScanner().with_kinds(read_table(spark, awkward_data, "tweets"), "text").drop("text")
-    assert_rows(warehouse.read(posts.FLAGGED_POSTS).drop(BATCH), kinds.where("has_phone OR has_ssn OR has_email"))
+    assert_rows(warehouse.read(posts.FLAGGED_POSTS), kinds.where("has_phone OR has_ssn OR has_email"))

@@ -5,14 +5,18 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from featureworks.models.comparison import compare_classifiers
 from featureworks.operators.pii import PiiScanner
+from featureworks.operators.temporal_split import SplitPeriods
+from featureworks.plans import SUBJECTS
 from featureworks.plans.cards.features import read_features, refresh_features
 from featureworks.plans.cards.load import merge_labels
-from featureworks.plans.cards.tables import TRANSACTION_SCHEMA
+from featureworks.plans.cards.model import score_transactions, train_model
+from featureworks.plans.cards.tables import PERFORMANCE_REPORT, TRANSACTION_SCHEMA
 from featureworks.plans.cards.workflow import STAGES, CardFraudRun
 from featureworks.plans.churn.model import predict_churn
 from featureworks.plans.churn.views import profile_subscriptions, publish_views
@@ -42,7 +46,7 @@ STREAMS = {
     "terminal-risk": card_streams.track_terminal_risk,
     "pii-scan": flag_arriving_posts,
 }
-CHOICES = {"stop_after": STAGES, "job": list(STREAMS)}
+CHOICES = {"stop_after": STAGES, "job": list(STREAMS), "subject": SUBJECTS}
 
 
 def card_fraud(
@@ -60,6 +64,17 @@ def card_refresh(warehouse: Warehouse, *, files: str, delivery_id: str) -> DataF
     return read_features(warehouse)
 
 
+def card_train(warehouse: Warehouse, *, training_start: date) -> DataFrame:
+    """Retrain the fraud forest on the stored features, and show its performance report."""
+    train_model(warehouse, SplitPeriods(training_start))
+    return warehouse.read(PERFORMANCE_REPORT)
+
+
+def card_score(warehouse: Warehouse, *, after: date) -> DataFrame:
+    """Score the stored features after a date with the saved forest."""
+    return score_transactions(warehouse, after)
+
+
 def card_labels(warehouse: Warehouse, *, files: str) -> DataFrame:
     """Merge CSV files of new transactions and late labels by transaction id."""
     return merge_labels(warehouse, read_csv(warehouse.spark, files, TRANSACTION_SCHEMA)).groupBy("outcome").count()
@@ -140,6 +155,12 @@ def stream_orders(
         locate_arriving_orders(warehouse, source, *ranges).awaitTermination()
 
 
+def analyse(warehouse: Warehouse, *, subject: str, name: str, data: str) -> DataFrame:
+    """Run one of a subject's ready queries on a folder of Parquet tables, and store the result under its name."""
+    query = getattr(import_module(f"featureworks.plans.{subject}.queries"), name)
+    return warehouse.replace(name, query(warehouse.spark, data))
+
+
 def sql(warehouse: Warehouse, *, query: str, into: str | None = None) -> DataFrame:
     """Run SQL in which {name} stands for a stored table, and optionally store the result as a table."""
     return warehouse.replace(into, warehouse.sql(query)) if into else warehouse.sql(query)
@@ -148,6 +169,8 @@ def sql(warehouse: Warehouse, *, query: str, into: str | None = None) -> DataFra
 COMMANDS = (
     card_fraud,
     card_refresh,
+    card_train,
+    card_score,
     card_labels,
     retail_fraud,
     payment_fraud,
@@ -158,6 +181,7 @@ COMMANDS = (
     pii_scan,
     stream,
     stream_orders,
+    analyse,
     sql,
 )
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,7 +126,7 @@ def _search_everywhere(queries: pa.Table, examples: DataFrame, k: int, schema: s
 
 def _nearest(points: np.ndarray, radii: np.ndarray, examples: pa.Table, k: int) -> tuple[pa.Array, np.ndarray]:
     """Each point's ``k`` nearest examples within its squared radius, and the radii narrowed to the k-th of them."""
-    examples = examples.sort_by("neighbour_id")
+    examples = _first_copies(examples, k)
     vectors = lists_to_matrix(examples["vector"])
     nearest = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for rows, picks in _shortlists(points, radii, vectors, k):
@@ -140,6 +141,13 @@ def _nearest(points: np.ndarray, radii: np.ndarray, examples: pa.Table, k: int)
     return _grouped(rows, found.to_struct_array().combine_chunks(), len(points)), narrowed
 
 
+def _first_copies(examples: pa.Table, k: int) -> pa.Table:
+    """The examples by rising id, with no more than ``k`` at any one point."""
+    examples = examples.sort_by("neighbour_id")
+    points = pd.Series(map(bytes, lists_to_matrix(examples["vector"])), dtype=object)
+    return examples.filter((points.groupby(points, sort=False).cumcount() < k).to_numpy())
+
+
 def _shortlists(
     points: np.ndarray, radii: np.ndarray, vectors: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

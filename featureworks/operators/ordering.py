@@ -61,12 +61,16 @@ def _slice_key(within: Sequence[str]) -> Column:
 
 
 def _slice_totals(sliced: DataFrame, measures: Sequence[str], within: Sequence[str], descending: bool) -> DataFrame:
-    """For each slice of each group: its own sums, those of the slices before it and those of the whole group."""
+    """For each slice of each group: its own sums, those of the slices before it and those of the whole group.
+
+    The window sees one row per slice, so about 2 ** ``MAX_SLICE_BITS`` at most, even if the group is the whole table.
+    """
     group = Window.partitionBy(*quote_all(within)).orderBy(F.desc(SLICE) if descending else F.asc(SLICE))
     before = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = sliced.groupBy(*quote_all(within), SLICE).agg(*(F.sum(name).alias(f"_own_{name}") for name in measures))
     return sums.select(
+        *quote_all(within),
         _slice_key(within),
         *(f"_own_{name}" for name in measures),
         *(F.zeroifnull(F.sum(f"_own_{name}").over(before)).alias(f"_before_{name}") for name in measures),
@@ -83,7 +87,8 @@ def running_totals(
     """
     in_slice = Window.partitionBy("_key").orderBy(column(order).desc() if descending else column(order))
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = sliced.select("*", _slice_key(within)).join(_slice_totals(sliced, measures, within, descending), "_key")
+    totals = _slice_totals(sliced, measures, within, descending).drop(*within)
+    placed = sliced.select("*", _slice_key(within)).join(totals, "_key")
     running = {f"running_{name}": F.col(f"_before_{name}") + F.sum(name).over(so_far) for name in measures}
     helpers = (f"_{kind}_{name}" for kind in ("own", "before") for name in measures)
     return placed.withColumns(running).drop("_key", SLICE, *helpers)
@@ -94,8 +99,9 @@ def values_at_ranks(
 ) -> DataFrame:
     """Pick values by their exact place in each group's rising order.
 
-    ``ranks`` turns a group's row count into an array of places, counted from 0. Only the few slices that hold those
-    places are shuffled. Returns the group columns, ``total_rows``, ``request`` (the index in that array) and ``value``.
+    ``ranks`` turns a group's row count into an array of places, counted from 0, and may also use the group columns.
+    Only the few slices that hold those places are shuffled. Returns the group columns, ``total_rows``, ``request``
+    (the index in that array) and ``value``.
     """
     slices = _slice_totals(sliced.withColumn("rows", F.lit(1)), ["rows"], within, descending=False)
     located = (
@@ -120,7 +126,7 @@ def number_rows(rows: DataFrame, name: str, run: Column | None = None) -> DataFr
     """Number rows from 0, without gaps, in the order that they have now, as after ``orderBy``.
 
     ``run`` marks stretches of consecutive rows and gives their order; by default these are the partitions. The rows
-    are written once, so a repeated task cannot renumber them.
+    are written once, so a repeated task cannot renumber them, and only one row per run is ever sorted.
     """
     run = F.spark_partition_id() if run is None else run
     frozen = materialize(rows.withColumns({"_run": run, "_sequence": F.monotonically_increasing_id()}))

@@ -35,7 +35,7 @@ def _choose(
     The last chosen row of each group is looked up and all others are compared with it, so the table is not shuffled.
     """
     ordered = _in_random_order(rows, keys, seed, purpose).withColumn("_group", group)
-    quota = F.create_map(*(F.lit(part) for entry in quotas.items() for part in entry))[F.col("_key._group")]
+    quota = F.create_map(*(F.lit(part) for entry in quotas.items() for part in entry))[F.col("_group")]
     cutoffs = values_at_ranks(ordered, "_order", lambda _: F.array(quota - 1), ["_group"])
     chosen = F.lit(False)
     for value, (high, low) in cutoffs.select("_group", "value").collect():

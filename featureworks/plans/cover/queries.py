@@ -29,12 +29,12 @@ ELEVATION_RULE = """
 """
 
 
-def _cells(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, "cover_cells", spread=spread)
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "cover_cells")
 
 
 def _complete_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cells(spark, data_dir, spread=True).dropna()
+    return _cells(spark, data_dir).dropna()
 
 
 def _by_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def cover_tree_depths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cover_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unlabelled cell, the commonest cover type among exactly its five nearest labelled cells."""
-    cells = _cells(spark, data_dir, spread=True).dropna(subset=FEATURES)
+    cells = _cells(spark, data_dir).dropna(subset=FEATURES)
     labelled = F.col(LABEL).isNotNull()
     votes = vote(find_neighbours(cells.where(~labelled), cells.where(labelled), KEY, FEATURES, LABEL), KEY)
     return votes.selectExpr(KEY, "prediction AS predicted_cover_type", "votes", "bigint(farthest_distance)")

@@ -4,10 +4,9 @@ from importlib import import_module
 
 import pytest
 
+from featureworks.plans import SUBJECTS
 from tests.support import assert_matches_sql
 
-SUBJECTS = ("cards", "retail", "payments", "churn", "passengers", "cover", "spend", "posts")
-
 # These report on every column even if it has no values, which their SQL does not spell out.
 ROWS_WHEN_EMPTY = {
     "card_feature_correlations": 256,

@@ -41,6 +41,11 @@ def test_customer_spend_goes_from_files_to_predictions(run, export, warehouse):
     assert warehouse.read("spend_predictions").count() == warehouse.read("shop_customers").count() > 0
 
 
+def test_ready_query_is_stored_under_its_name(run, warehouse, small_data):
+    run("analyse", "--subject", "passengers", "--name", "passenger_null_profile", "--data", small_data)
+    assert warehouse.read("passenger_null_profile").count() == 12
+
+
 def test_scan_takes_an_extra_pattern_and_prints_no_text(run, warehouse, tmp_path, capsys):
     # The posts and their personal data are made up for the test.
     (tmp_path / "posts.txt").write_text("tweet_id,text\n1,call 555-0100\n2,badge EMP-7\n3,hello\\, world\n")

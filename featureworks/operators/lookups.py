@@ -17,8 +17,9 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
 
     Spark splits a skewed join only if both sides come straight from a shuffle, and a lookup that was just grouped by
     the same keys does not. Joining on the keys' hash as well gives it a shuffle of its own, and a cheap sort.
+    The keys must have the same types on both sides.
     """
-    key_hash = F.xxhash64(*quote_all(keys))
+    key_hash = F.hash(*quote_all(keys))
     left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 

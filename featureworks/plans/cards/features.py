@@ -97,9 +97,9 @@ def _card_features(transactions: DataFrame, mean: str, counted_earlier: Column |
 
 
 def _attach(transactions: DataFrame, spend: DataFrame, risk: DataFrame) -> DataFrame:
-    """Join by card and instant, and by terminal and day, which spreads a busy card or terminal over many keys."""
-    rows = splittable_join(transactions, spend, ["customer_id", "tx_datetime"])
-    rows = splittable_join(rows.withColumn(DAY, date_of("tx_datetime")), risk, ["terminal_id", DAY])
+    """Join by terminal and day, and by card and instant, which spreads a busy card or terminal over many keys."""
+    rows = splittable_join(transactions.withColumn(DAY, date_of("tx_datetime")), risk, ["terminal_id", DAY])
+    rows = splittable_join(rows, spend, ["customer_id", "tx_datetime"])
     return with_calendar_flags(rows).selectExpr(*TRANSACTION_COLUMNS, *DERIVED_FEATURES)
 
 

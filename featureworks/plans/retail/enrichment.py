@@ -25,10 +25,10 @@ NEW_TRANSACTION_COUNT = 20_000
 
 
 def location_ranges(ip_location: DataFrame) -> NarrowestRanges:
-    """The position of each address."""
-    ranges = ip_location.withColumnsRenamed({"lat": IP_POSITION.lat, "lng": IP_POSITION.lng})
-    lowest_known = [part for name in IP_POSITION for part in (F.isnull(name), name)]
-    return NarrowestRanges.build(ranges, *BOUNDS, values=IP_POSITION, ties=["start_ip_int", *lowest_known])
+    """The position of each address, and ``has_range``, which tells an unknown position from an unknown address."""
+    ranges = ip_location.selectExpr(*BOUNDS, "lat", "lng", "true").toDF(*BOUNDS, *IP_POSITION, "has_range")
+    ties = ["start_ip_int", *(part for name in IP_POSITION for part in (F.isnull(name), name))]
+    return NarrowestRanges.build(ranges, *BOUNDS, values=[*IP_POSITION, "has_range"], ties=ties)
 
 
 def privacy_ranges(ip_privacy: DataFrame) -> NarrowestRanges:
@@ -124,9 +124,7 @@ class OrderEnricher:
 
     def enrich(self, orders: DataFrame) -> DataFrame:
         """Each order once, with masking, both positions, the distance between them on the globe and its item price."""
-        points = {"ip_point": point_text(IP_POSITION), "shipping_point": point_text(SHIPPING_POSITION)}
-        measured = with_distance(self._join(orders)).withColumns(points)
-        return _enriched_columns(measured, *points, DISTANCE, "distance_in_miles")
+        return _on_the_globe(self._join(orders))
 
     def enrich_projected(self, orders: DataFrame) -> DataFrame:
         """Like :meth:`enrich`, with the distance measured on an equal-area map of California."""
@@ -138,6 +136,26 @@ class OrderEnricher:
         return located.join(self.prices, "trnx_id", "left")
 
 
+def legacy_enrichment(
+    orders: DataFrame, order_details: DataFrame, ip_location: DataFrame, ip_privacy: DataFrame
+) -> DataFrame:
+    """The enrichment with positions under their first definition, for models that were trained on those values.
+
+    A zip code is placed by the ranges of the order's own address block, and an order has both positions or neither.
+    """
+    located = locate_orders(orders, location_ranges(ip_location), privacy_ranges(ip_privacy))
+    for lookup in (block_centroids(orders, ip_location), item_prices(order_details)):
+        located = located.join(lookup, "trnx_id", "left")
+    has_both = all_present("has_range", "location_count")
+    positions = {name: F.when(has_both, F.col(name)) for name in (*IP_POSITION, *SHIPPING_POSITION)}
+    return _on_the_globe(located.withColumns(positions))
+
+
+def _on_the_globe(located: DataFrame) -> DataFrame:
+    points = {"ip_point": point_text(IP_POSITION), "shipping_point": point_text(SHIPPING_POSITION)}
+    return _enriched_columns(with_distance(located).withColumns(points), *points, DISTANCE, "distance_in_miles")
+
+
 def _enriched_columns(orders: DataFrame, *measures: str) -> DataFrame:
     positions = [*IP_POSITION, *SHIPPING_POSITION]
     return orders.selectExpr(*ORDER_COLUMNS, "is_masked", *positions, *measures, "avg_price_per_item")

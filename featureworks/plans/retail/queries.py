@@ -9,6 +9,8 @@ from featureworks.operators.profile import approx_cardinality, flag_overlap
 from featureworks.plans.retail.enrichment import (
     OrderEnricher,
     block_centroids,
+    item_prices,
+    legacy_enrichment,
     locate_orders,
     location_ranges,
     privacy_ranges,
@@ -38,10 +40,13 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "retail_orders")
 
 
+def _lookup_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("order_details", "ip_location", "ip_privacy")]
+
+
 def order_enricher(spark: SparkSession, data_dir: str) -> OrderEnricher:
     """The enrichment lookups of a data folder."""
-    tables = (read_table(spark, data_dir, name) for name in ("order_details", "ip_location", "ip_privacy"))
-    return OrderEnricher.of(*tables)
+    return OrderEnricher.of(*_lookup_tables(spark, data_dir))
 
 
 def _vocabulary(orders: DataFrame) -> Vocabulary:
@@ -57,6 +62,17 @@ def approx_order_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_cardinality(orders, [name for name, kind in orders.dtypes if kind == "string"])
 
 
+def order_item_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean line price of every order that has lines. Lines of unknown orders are left out."""
+    prices = item_prices(read_table(spark, data_dir, "order_details"))
+    return prices.join(_orders(spark, data_dir).select("trnx_id").distinct(), "trnx_id")
+
+
+def zip_code_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position of every zip code that the location ranges know."""
+    return zip_centroids(read_table(spark, data_dir, "ip_location"))
+
+
 def order_ip_range_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of an order and a location range that holds its address."""
     return range_matches(_orders(spark, data_dir), read_table(spark, data_dir, "ip_location"))
@@ -105,6 +121,11 @@ def retail_orders_enrich_projected(spark: SparkSession, data_dir: str) -> DataFr
     return store_enriched_projected(warehouse, _orders(spark, data_dir), order_enricher(spark, data_dir))
 
 
+def retail_orders_enrich_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched orders with positions under their first definition, for models trained on those values."""
+    return legacy_enrichment(_orders(spark, data_dir), *_lookup_tables(spark, data_dir))
+
+
 def order_ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's categories as whole-number codes learned from the labelled orders."""
     orders = _orders(spark, data_dir)

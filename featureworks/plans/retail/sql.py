@@ -34,24 +34,39 @@ SELECT * FROM numbered LEFT JOIN masks USING (trnx_id) LEFT JOIN positions USING
 LEFT JOIN zips USING (shipping_zipcode) LEFT JOIN prices USING (trnx_id)
 """
 
-# The distance comes from the chord between two unit vectors, not from the haversine that the job uses.
-RETAIL_ORDERS_ENRICH = f"""
-WITH angles AS (
-    SELECT *, radians(ip_order_loc_lat) AS lat1, radians(shipping_lat) AS lat2,
-           radians(shipping_lng - ip_order_loc_lng) AS apart
-    FROM ({LOCATED_ORDERS})
-)
-SELECT * EXCLUDE (ip_int, lat1, lat2, apart, avg_price_per_item),
-       'POINT(' || ip_order_loc_lng || ' ' || ip_order_loc_lat || ')' AS ip_point,
-       'POINT(' || shipping_lng || ' ' || shipping_lat || ')' AS shipping_point,
-       2 * 6371008.8 * asin(sqrt(
-           (cos(lat2) * cos(apart) - cos(lat1)) ** 2 + (cos(lat2) * sin(apart)) ** 2 + (sin(lat2) - sin(lat1)) ** 2
-       ) / 2) AS ip_to_shipping_distance,
-       ip_to_shipping_distance / 1609 AS distance_in_miles,
-       avg_price_per_item
-FROM angles
+ORDER_ITEM_PRICES = """
+SELECT trnx_id, avg(price) AS avg_price_per_item FROM order_details
+WHERE trnx_id IN (SELECT trnx_id FROM retail_orders) GROUP BY 1
+"""
+
+ZIP_CODE_CENTROIDS = """
+SELECT postal AS shipping_zipcode, avg(lat) AS shipping_lat, avg(lng) AS shipping_lng
+FROM ip_location WHERE postal IS NOT NULL GROUP BY 1
 """
 
+
+def _on_the_globe(located: str) -> str:
+    """The distance comes from the chord between two unit vectors, not from the haversine that the job uses."""
+    return f"""
+    WITH angles AS (
+        SELECT *, radians(ip_order_loc_lat) AS lat1, radians(shipping_lat) AS lat2,
+               radians(shipping_lng - ip_order_loc_lng) AS apart
+        FROM ({located})
+    )
+    SELECT * EXCLUDE (ip_int, lat1, lat2, apart, avg_price_per_item),
+           'POINT(' || ip_order_loc_lng || ' ' || ip_order_loc_lat || ')' AS ip_point,
+           'POINT(' || shipping_lng || ' ' || shipping_lat || ')' AS shipping_point,
+           2 * 6371008.8 * asin(sqrt(
+               (cos(lat2) * cos(apart) - cos(lat1)) ** 2 + (cos(lat2) * sin(apart)) ** 2 + (sin(lat2) - sin(lat1)) ** 2
+           ) / 2) AS ip_to_shipping_distance,
+           ip_to_shipping_distance / 1609 AS distance_in_miles,
+           avg_price_per_item
+    FROM angles
+    """
+
+
+RETAIL_ORDERS_ENRICH = _on_the_globe(LOCATED_ORDERS)
+
 _E = "sqrt((2 - 1 / 298.257222101) / 298.257222101)"
 
 
@@ -93,6 +108,17 @@ JOIN ip_location l ON l.join_key = o.join_key AND l.postal = o.shipping_zipcode
 GROUP BY trnx_id
 """
 
+RETAIL_ORDERS_ENRICH_LEGACY = _on_the_globe(f"""
+SELECT o.* REPLACE (
+    CASE WHEN b.trnx_id IS NOT NULL THEN ip_order_loc_lat END AS ip_order_loc_lat,
+    CASE WHEN b.trnx_id IS NOT NULL THEN ip_order_loc_lng END AS ip_order_loc_lng,
+    b.shipping_lat AS shipping_lat,
+    b.shipping_lng AS shipping_lng
+)
+FROM ({LOCATED_ORDERS}) o
+LEFT JOIN (FROM ({ORDER_BLOCK_CENTROID}) SEMI JOIN ({ORDER_IP_RANGE_MATCHES}) USING (trnx_id)) b USING (trnx_id)
+""")
+
 MASKED_FRAUD_OVERLAP = f"""
 SELECT count(*) AS order_count, count(*) FILTER (isfraud) AS fraud_total, count(*) FILTER (is_masked) AS masked_total,
        count(*) FILTER (isfraud AND is_masked) AS fraud_and_masked,

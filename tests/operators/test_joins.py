@@ -7,16 +7,10 @@ from featureworks.operators.lookups import join_lookups, splittable_join
 from featureworks.operators.ranges import NarrowestRanges, all_ranges
 from featureworks.session import using_settings
 from featureworks.sources.tables import local_frame
-from tests.support import assert_rows, final_plan
+from tests.support import EAGER_SKEW_HANDLING, assert_rows, final_plan
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
-EAGER_SKEW_HANDLING = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
-
 
 @pytest.fixture
 def skewed(spark):

@@ -9,9 +9,21 @@ from featureworks.plans.cards.features import read_features, refresh_features, t
 from featureworks.plans.cards.load import load_transactions, merge_labels
 from featureworks.plans.cards.model import MODEL_INPUTS, SCORING_FUNCTION, backtest, score_transactions, train_model
 from featureworks.plans.cards.workflow import CardFraudRun
+from featureworks.session import using_settings
 from featureworks.sources.tables import read_table
 from featureworks.sources.warehouse import MissingTableError, Warehouse
-from tests.support import SPARK_ERRORS, Stopped, assert_matches_sql, assert_rows, roc_auc, rows_of, run_sql, stop
+from tests.support import (
+    EAGER_SKEW_HANDLING,
+    SPARK_ERRORS,
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    final_plan,
+    roc_auc,
+    rows_of,
+    run_sql,
+    stop,
+)
 
 
 @pytest.fixture
@@ -54,6 +66,15 @@ def test_features_see_neither_later_payments_nor_recent_labels(transactions):
     assert_rows(partial.drop("tx_fraud"), full.drop("tx_fraud"))
 
 
+def test_both_feature_joins_split_a_third_of_the_rows_at_one_instant(spark):
+    time = "TIMESTAMP_NTZ '2019-04-01' + make_dt_interval(0, 0, n)"
+    numbers = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS n")
+    rows = numbers.selectExpr("id", time, "n % 500", "n % 200", "rand(1)", "xxhash64(id)", "0L", "0L", "0L")
+    with using_settings(spark, EAGER_SKEW_HANDLING):
+        plan = final_plan(transaction_features(rows.toDF(*tables.TRANSACTION_COLUMNS)))
+    assert plan.count("SortMergeJoin(skew=true)") == 2 and "SinglePartition" not in plan
+
+
 def test_refresh_equals_a_rebuild_even_if_stopped_or_repeated(warehouse, transactions, awkward_data, monkeypatch):
     def unaffected_files():
         return {path for path in warehouse.read(tables.FEATURES).inputFiles() if "2019-05" in path or "2019-09" in path}

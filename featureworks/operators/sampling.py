@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.functions.columns import column, quote, quote_all
+from featureworks.functions.columns import column, quote, quote_all, sql_number
 from featureworks.functions.draws import draw, uniform
 from featureworks.operators.ordering import running_totals, slice_by_draw, values_at_ranks
 from featureworks.session import at_full_width
@@ -21,42 +21,48 @@ SAMPLE_MARGIN = 1.5
 MAX_TOP_K_SAMPLE = 100_000
 
 
-def _in_random_order(rows: DataFrame, keys: Sequence[str], seed: int, purpose: str) -> DataFrame:
-    """Add ``_order``, 128 random bits so that no two keys tie, and its slices."""
-    high, low = draw(keys, seed, purpose), draw(keys, seed, f"{purpose} ties")
-    return slice_by_draw(rows.withColumn("_order", F.struct(high.alias("high"), low.alias("low"))), high)
+def _random_order(keys: Sequence[str], seed: int, purpose: str) -> Column:
+    """128 random bits per key, so that no two keys tie."""
+    return F.struct(draw(keys, seed, purpose).alias("high"), draw(keys, seed, f"{purpose} ties").alias("low"))
 
 
-def _choose(
-    rows: DataFrame, keys: Sequence[str], seed: int, purpose: str, group: Column, quotas: Mapping[object, int]
-) -> DataFrame:
-    """Add ``_chosen``, true for exactly ``quotas[value]`` random rows of each group.
+def _sliced(rows: DataFrame, order: Column) -> DataFrame:
+    return slice_by_draw(rows.withColumn("_order", order), F.col("_order.high"))
+
+
+def _among_first(rows: DataFrame, order: Column, group: Column, quotas: Mapping[object, int]) -> Column:
+    """A condition that exactly the first ``quotas[value]`` rows of each group meet, in a random order.
 
-    The last chosen row of each group is looked up and all others are compared with it, so the table is not shuffled.
+    The last of those rows is looked up and all others are compared with it, so the table is not shuffled.
     """
-    ordered = _in_random_order(rows, keys, seed, purpose).withColumn("_group", group)
     quota = F.create_map(*(F.lit(part) for entry in quotas.items() for part in entry))[F.col("_group")]
-    cutoffs = values_at_ranks(ordered, "_order", lambda _: F.array(quota - 1), ["_group"])
-    chosen = F.lit(False)
+    sliced = _sliced(rows.withColumn("_group", group), order)
+    cutoffs = values_at_ranks(sliced, "_order", lambda _: F.array(quota - 1), ["_group"])
+    condition = F.lit(False)
     for value, (high, low) in cutoffs.select("_group", "value").collect():
-        cutoff = F.struct(F.lit(high).cast("long").alias("high"), F.lit(low).cast("long").alias("low"))
-        chosen |= F.col("_group").eqNullSafe(value) & (F.col("_order") <= cutoff)
-    return ordered.withColumn("_chosen", chosen).selectExpr(*quote_all(rows.columns), "_chosen")
+        cutoff = F.expr(f"struct({sql_number(high)} AS high, {sql_number(low)} AS low)")
+        condition |= group.eqNullSafe(value) & (order <= cutoff)
+    return condition
+
+
+def _among_first_overall(rows: DataFrame, order: Column, count: int) -> Column:
+    return _among_first(rows, order, F.lit(0), {0: count})
 
 
 def exact_split(rows: DataFrame, keys: Sequence[str], test_share: float, seed: int) -> DataFrame:
     """Add ``test_rows``, which is ``test_share`` of the rows rounded up, and a ``split`` with that many in 'test'."""
     size = math.ceil(rows.count() * Fraction(str(test_share)))
-    marked = _choose(rows, keys, seed, "exact split", F.lit(0), {0: size})
-    split = F.when(F.col("_chosen"), "test").otherwise("train")
-    return marked.withColumns({"split": split, "test_rows": F.lit(size).cast("long")}).drop("_chosen")
+    is_test = _among_first_overall(rows, _random_order(keys, seed, "exact split"), size)
+    split = F.when(is_test, "test").otherwise("train")
+    return rows.withColumns({"split": split, "test_rows": F.lit(size).cast("long")})
 
 
 def undersample(rows: DataFrame, keys: Sequence[str], label: str, seed: int, classes: Sequence = (0, 1)) -> DataFrame:
     """Add ``kept``, true for ``class_quota`` rows of each class: all of the rarest, and a random choice of the rest."""
-    quota = min(rows.agg(*(F.count_if(column(label) == value) for value in classes)).first())
-    marked = _choose(rows, keys, seed, "undersample", column(label), dict.fromkeys(classes, quota))
-    return marked.withColumns({"class_quota": F.lit(quota).cast("long"), "kept": F.col("_chosen")}).drop("_chosen")
+    labels = materialize(rows.select(*quote_all([*keys, label])))
+    quota = min(labels.agg(*(F.count_if(column(label) == value) for value in classes)).first())
+    kept = _among_first(labels, _random_order(keys, seed, "undersample"), column(label), dict.fromkeys(classes, quota))
+    return rows.withColumns({"class_quota": F.lit(quota).cast("long"), "kept": kept})
 
 
 def sample_rows(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
@@ -75,16 +81,17 @@ def sample_rows(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> D
         fraction *= 4
     if found <= size:
         return candidates
+    order = _random_order(keys, seed, "sample")
     if size <= MAX_TOP_K_SAMPLE:
-        return candidates.orderBy(draw(keys, seed, "sample"), *quote_all(keys)).limit(size)
-    return _choose(candidates, keys, seed, "sample", F.lit(0), {0: size}).where("_chosen").drop("_chosen")
+        return candidates.withColumn("_order", order).orderBy("_order").limit(size).drop("_order")
+    return candidates.where(_among_first_overall(candidates, order, size))
 
 
 def shuffle_positions(
     rows: DataFrame, keys: Sequence[str], seed: int, name: str, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add each row's place, from 0, in a uniformly random order of its group."""
-    ordered = _in_random_order(rows, keys, seed, "shuffle").withColumn("_row", F.lit(1))
+    ordered = _sliced(rows, _random_order(keys, seed, "shuffle")).withColumn("_row", F.lit(1))
     placed = running_totals(ordered, "_order", ["_row"], within)
     return placed.withColumn(name, F.col("running__row") - 1).selectExpr(*quote_all([*rows.columns, name]))
 

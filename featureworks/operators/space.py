@@ -114,5 +114,6 @@ def _widest_cut(points: np.ndarray) -> tuple[int, float] | None:
         gaps = gaps[(gaps >= SMALLEST_SIDE) & (gaps <= len(values) - SMALLEST_SIDE)]
         if len(gaps):
             middle = gaps[np.argmin(np.abs(gaps - len(values) / 2))]
-            return int(axis), float(values[middle - 1 : middle + 1].mean())
+            below, above = values[middle - 1 : middle + 1].tolist()
+            return int(axis), min((below + above) / 2, math.nextafter(above, below))
     return None

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from featureworks.operators.lookups import join_lookups
 from featureworks.operators.profile import ColumnRoles, column_profile, label_shares
+from featureworks.sources.scratch import materialize
 from featureworks.sources.warehouse import Warehouse
 
 KEY = "customerid"
@@ -42,7 +43,7 @@ def publish_views(demographics: DataFrame, services: DataFrame) -> DataFrame:
 
 def profile_subscriptions(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Store and return a profile of every column; also store the class balance and the training table."""
-    roles = roles_of(rows)
+    rows, roles = materialize(rows), roles_of(rows)
     tables = {
         PROFILE: column_profile(rows, roles),
         CLASS_BALANCE: label_shares(rows, TARGET),

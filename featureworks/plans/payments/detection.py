@@ -44,20 +44,20 @@ def detect_rare_fraud(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
     def predict() -> DataFrame:
         prediction = fit_logistic(training, MEASURES, LABEL).prediction().alias("prediction")
         predicted = marked.select(KEY, F.col(LABEL).alias("actual_label"), "split", prediction)
-        return warehouse.replace(PREDICTIONS, predicted)
+        stored = warehouse.replace(PREDICTIONS, predicted)
+        stages = F.expr("explode(if(split = 'unused', array('before'), array('before', 'after')))")
+        warehouse.replace(CLASS_SHARES, label_shares(stored.withColumn("stage", stages), "actual_label", ["stage"]))
+        return stored
 
     def validate() -> None:
         folds = cross_validate(training, [KEY], MEASURES, LABEL, seed=SEED)
         warehouse.replace(CROSS_VALIDATION, folds.select("fold", "fold_accuracy", "mean_accuracy").distinct())
 
-    def report() -> None:
-        before = label_shares(marked, LABEL).withColumn("stage", F.lit("before balancing"))
-        after = label_shares(balanced, LABEL).withColumn("stage", F.lit("after balancing"))
-        warehouse.replace(CLASS_SHARES, before.unionByName(after))
+    def store_test_rows() -> None:
         test = warehouse.replace(TEST_PAYMENTS, balanced.where("split = 'test'").drop("split"))
         warehouse.replace(TEST_SIZE, test.agg(F.count("*").alias("row_count")))
 
-    return run_concurrently(warehouse.spark, [predict, validate, report])[0]
+    return run_concurrently(warehouse.spark, [predict, validate, store_test_rows])[0]
 
 
 def fraud_probabilities(warehouse: Warehouse, payments: DataFrame) -> DataFrame:

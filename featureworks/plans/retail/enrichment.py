@@ -1,5 +1,6 @@
 """What an order's address and lines say about it: where it came from, whether that was hidden, and where it goes."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -57,19 +58,33 @@ def _with_address(orders: DataFrame) -> DataFrame:
     return orders.withColumn("ip_int", ipv4_number("ip_address"))
 
 
-def _join_once(orders: DataFrame, lookups: dict[str, DataFrame], how: str = "left") -> DataFrame:
+def _join_once(
+    orders: DataFrame, lookups: dict[str, DataFrame], how: str = "left", per_order: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Each order once, with its lookups. A gateway address or a crowded zip code is spread over many tasks."""
-    return join_lookups(orders.dropDuplicates(["trnx_id"]), lookups, spread_by=["trnx_id"], how=how, keys_like=orders)
-
+    unique = orders.dropDuplicates(["trnx_id"])
+    # These come first, while the orders are still partitioned by their id.
+    for table in per_order:
+        unique = unique.join(table, "trnx_id", how)
+    return join_lookups(unique, lookups, spread_by=["trnx_id"], how=how, keys_like=orders)
+
+
+def locate_orders(
+    orders: DataFrame,
+    *ranges: NarrowestRanges,
+    centroids: DataFrame | None = None,
+    per_order: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """Each order once, with ``ip_int`` and what each of ``ranges`` says about it.
 
-def locate_orders(orders: DataFrame, *ranges: NarrowestRanges, centroids: DataFrame | None = None) -> DataFrame:
-    """Each order once, with ``ip_int``, what each of ``ranges`` says about it and, if given, its zip's centroid."""
+    If given, its zip code's centroid and its rows of the ``per_order`` tables are added too.
+    """
     numbered = _with_address(orders)
     found = (index.lookup(numbered, "ip_int") for index in ranges)
     lookups = {"ip_int": reduce(lambda left, right: left.join(right, "ip_int", "full"), found)}
     if centroids is not None:
         lookups["shipping_zipcode"] = centroids
-    return _join_once(numbered, lookups)
+    return _join_once(numbered, lookups, per_order=per_order)
 
 
 def range_matches(orders: DataFrame, ip_location: DataFrame) -> DataFrame:
@@ -132,8 +147,7 @@ class OrderEnricher:
         return _enriched_columns(self._join(orders).withColumn(DISTANCE, distance), DISTANCE)
 
     def _join(self, orders: DataFrame) -> DataFrame:
-        located = locate_orders(orders, self.locations, self.privacy, centroids=self.centroids)
-        return located.join(self.prices, "trnx_id", "left")
+        return locate_orders(orders, self.locations, self.privacy, centroids=self.centroids, per_order=[self.prices])
 
 
 def legacy_enrichment(
@@ -143,9 +157,8 @@ def legacy_enrichment(
 
     A zip code is placed by the ranges of the order's own address block, and an order has both positions or neither.
     """
-    located = locate_orders(orders, location_ranges(ip_location), privacy_ranges(ip_privacy))
-    for lookup in (block_centroids(orders, ip_location), item_prices(order_details)):
-        located = located.join(lookup, "trnx_id", "left")
+    per_order = block_centroids(orders, ip_location), item_prices(order_details)
+    located = locate_orders(orders, location_ranges(ip_location), privacy_ranges(ip_privacy), per_order=per_order)
     has_both = all_present("has_range", "location_count")
     positions = {name: F.when(has_both, F.col(name)) for name in (*IP_POSITION, *SHIPPING_POSITION)}
     return _on_the_globe(located.withColumns(positions))

@@ -20,7 +20,7 @@ def stated_queries():
     for subject in SUBJECTS:
         queries, sql = (import_module(f"featureworks.plans.{subject}.{name}") for name in ("queries", "sql"))
         for name, query in vars(queries).items():
-            if callable(query) and hasattr(sql, name.upper()):
+            if callable(query) and not name.startswith("_") and hasattr(sql, name.upper()):
                 yield pytest.param(query, getattr(sql, name.upper()), id=name)
 
 

@@ -50,7 +50,7 @@ def test_rare_fraud_model_learns_from_balanced_training_rows_only(spark, data, p
     test = result[result.split == "test"]
     assert_rows(warehouse.read(detection.TEST_PAYMENTS).select(KEY, "v1"), zip(test[KEY], test.v1))
     assert_rows(warehouse.read(detection.TEST_SIZE), [(len(test),)])
-    assert warehouse.read(detection.CLASS_SHARES).where("stage = 'after balancing' AND percentage = 50").count() == 2
+    assert warehouse.read(detection.CLASS_SHARES).where("stage = 'after' AND percentage = 50").count() == 2
     assert warehouse.read(detection.CROSS_VALIDATION).count() == 5
 
 

@@ -10,7 +10,7 @@ from featureworks.functions.columns import literal_array, quote, quote_all
 from featureworks.operators.ordering import SLICE, running_totals, slice_at, slice_by_value
 
 COUNTS = ("positives", "negatives")
-MAX_APPROXIMATE_GROUPS = 1000
+MAX_APPROXIMATE_GROUPS = 120
 
 
 def _judged(scored: DataFrame, label: str, score: str, within: Sequence[str]) -> DataFrame:
@@ -67,7 +67,8 @@ def approx_ranking_quality(
 
     Scores are binned at ``steps`` quantiles of each group's positive rows, and every cut is a bin of its own. A bin
     thus holds either one score or about 1 / ``steps`` of the positives, however skewed the scores are. The AUC is off
-    by less than that share, and the average precision by a few times it at worst.
+    by less than that share, and the average precision by a few times it at worst. With more than
+    ``MAX_APPROXIMATE_GROUPS`` groups the cuts are not collected, and the exact measures are returned.
     """
     judged = _judged(scored, label, score, within)
     levels = literal_array([step / steps for step in range(steps + 1)], "double")

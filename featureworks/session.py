@@ -30,8 +30,9 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, from which salts and slices take their number."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width that the session's shuffles start out with, from which salts and slices take their number."""
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def at_full_width(frame: DataFrame, *keys: str) -> DataFrame:

@@ -7,6 +7,11 @@ from featureworks.sources.tables import read_table
 from tests.support import assert_rows
 
 
+@pytest.fixture(params=["ordinary", "awkward"])
+def data(request, data, awkward_data):
+    return awkward_data if request.param == "awkward" else data
+
+
 @pytest.fixture
 def payments(spark, data):
     return read_table(spark, data, "anon_payments").toPandas().set_index(KEY)

@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
@@ -5,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featureworks.operators.upsert import upsert
 from featureworks.sources.files import read_json, write_json
-from featureworks.sources.scratch import materialize
+from featureworks.sources.scratch import materialize, scratch_folder
 from featureworks.sources.tables import local_frame
 from featureworks.sources.warehouse import MissingTableError, TableExistsError, Warehouse
 from tests.support import Stopped, assert_rows, final_plan, stop
@@ -141,3 +143,9 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in path for path in files)
+
+
+def test_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "frame")

@@ -1,38 +1,29 @@
-"""Joins from many rows to a lookup table that stay balanced when one key holds a large share of the rows."""
+"""Joins from many rows to lookup tables that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.functions.columns import literal_array, quote, quote_all
+from featureworks.functions.columns import column, literal_array, quote_all
 from featureworks.session import shuffle_partitions
 
+Key = str | tuple[str, ...]
+
 HOT_KEY_SHARE = 0.01
 TRACKED_KEYS = 1000
-
-
-def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose oversized partitions adaptive execution is able to split.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle, and a lookup that was just grouped by
-    the same keys does not. Joining on the keys' hash as well gives it a shuffle of its own, and a cheap sort.
-    The keys must have the same types on both sides.
-    """
-    key_hash = F.hash(*quote_all(keys))
-    left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+SALTS_PER_PARTITION = 4
 
 
 def join_lookups(
     rows: DataFrame,
-    lookups: Mapping[str, DataFrame],
+    lookups: Mapping[Key, DataFrame],
     *,
     spread_by: Sequence[str],
     how: str = "left",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to each lookup table on the column that it is listed under, as a left or inner join.
+    """Join ``rows`` to each lookup table on the column or columns that it is listed under, as a left or inner join.
 
     A lookup under the session's broadcast limit needs no shuffle. For the others, one pass finds the hot keys, null
     included. Their rows are dealt out over all partitions by a hash of ``spread_by``, and only their lookup rows are
@@ -40,24 +31,38 @@ def join_lookups(
     can read ``keys_like``, a cheaper frame with much the same keys.
     """
     shuffled = [key for key, lookup in lookups.items() if not _is_broadcast(lookup)]
-    hot = hot_key_hashes(rows if keys_like is None else keys_like, shuffled)
+    hot = _hot_key_hashes(rows if keys_like is None else keys_like, shuffled)
     joined = rows
     for key, lookup in lookups.items():
+        names = _names(key)
         if key not in hot:
-            joined = joined.join(lookup, key, how)
-        elif hot[key]:
-            joined = _salted_join(joined, lookup, key, hot[key], spread_by, how)
+            joined = joined.join(lookup, names, how)
+            continue
+        # Equal keys must hash alike on both sides, which takes equal types.
+        lookup = lookup.withColumns({name: column(name).cast(rows.schema[name].dataType) for name in names})
+        if hot[key]:
+            joined = _salted_join(joined, lookup, names, hot[key], spread_by, how)
         else:
-            joined = splittable_join(joined, lookup, [key], how)
+            joined = _splittable_join(joined, lookup, names, how)
     return joined
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
-    """For each column, the hashes of the values that hold ``HOT_KEY_SHARE`` of the rows or more; at most 100."""
+def _names(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _is_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark's size estimate is under the limit at which it broadcasts a side of its own accord."""
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, list[int]]:
+    """For each key, the hashes of the values that hold ``HOT_KEY_SHARE`` of the rows or more; at most 100."""
     if not keys:
         return {}
-    most = round(1 / HOT_KEY_SHARE)
-    sketches = (f"approx_top_k(xxhash64({key}), {most}, {TRACKED_KEYS})" for key in quote_all(keys))
+    hashes = (f"xxhash64({', '.join(quote_all(_names(key)))})" for key in keys)
+    sketches = (f"approx_top_k({key_hash}, {round(1 / HOT_KEY_SHARE)}, {TRACKED_KEYS})" for key_hash in hashes)
     total, *frequent = rows.selectExpr("count(*)", *sketches).first()
     return {
         key: [key_hash for key_hash, count in counts if count >= HOT_KEY_SHARE * total]
@@ -65,19 +70,23 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]
     }
 
 
-def _is_broadcast(lookup: DataFrame) -> bool:
-    """Whether Spark's size estimate is under the limit at which it broadcasts a side of its own accord."""
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence[int], spread_by: Sequence[str], how: str
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int], spread_by: Sequence[str], how: str
 ) -> DataFrame:
-    is_hot = F.array_contains(literal_array(hot, "bigint"), F.xxhash64(quote(key)))
-    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    left = rows.withColumn("_salt", F.pmod(F.hash(*quote_all(spread_by)), salts))
-    # Equal values must hash alike on both sides, which takes equal types.
-    right = lookup.withColumn(key, F.col(quote(key)).cast(rows.schema[key].dataType))
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right, [key, "_salt"], how).drop("_salt")
+    """Exact copies are told apart by the partition that they come from, which a repeated task sees unchanged."""
+    is_hot = F.array_contains(literal_array(hot, "bigint"), F.xxhash64(*quote_all(keys)))
+    salts = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    left = rows.withColumn("_salt", F.pmod(F.hash(*quote_all(spread_by), F.spark_partition_id()), salts))
+    right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def _splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join whose oversized partitions adaptive execution is able to split.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and a lookup that was just grouped by
+    the same keys does not. Joining on the keys' hash as well gives it a shuffle of its own, and a cheap sort.
+    """
+    key_hash = F.hash(*quote_all(keys))
+    left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")

@@ -15,7 +15,7 @@ from featureworks.operators.behaviour import (
     date_span,
     delayed_risk,
 )
-from featureworks.operators.lookups import splittable_join
+from featureworks.operators.lookups import join_lookups
 from featureworks.plans.cards.load import add_delivery
 from featureworks.plans.cards.tables import (
     APPLIED_DELIVERIES,
@@ -98,9 +98,10 @@ def _card_features(transactions: DataFrame, mean: str, counted_earlier: Column |
 
 def _attach(transactions: DataFrame, spend: DataFrame, risk: DataFrame) -> DataFrame:
     """Join by terminal and day, and by card and instant, which spreads a busy card or terminal over many keys."""
-    rows = splittable_join(transactions.withColumn(DAY, date_of("tx_datetime")), risk, ["terminal_id", DAY])
-    rows = splittable_join(rows, spend, ["customer_id", "tx_datetime"])
-    return with_calendar_flags(rows).selectExpr(*TRANSACTION_COLUMNS, *DERIVED_FEATURES)
+    rows = transactions.withColumn(DAY, date_of("tx_datetime"))
+    lookups = {("terminal_id", DAY): risk, ("customer_id", "tx_datetime"): spend}
+    joined = join_lookups(rows, lookups, spread_by=["transaction_id"], how="inner")
+    return with_calendar_flags(joined).selectExpr(*TRANSACTION_COLUMNS, *DERIVED_FEATURES)
 
 
 def build_features(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:

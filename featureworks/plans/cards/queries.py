@@ -13,7 +13,7 @@ from featureworks.functions.dates import date_of, midnight, month_of
 from featureworks.operators.behaviour import DAY, daily_panel, date_spine, trailing_spend
 from featureworks.operators.correlation import correlations
 from featureworks.operators.histories import Piecewise, apply_to_histories
-from featureworks.operators.lookups import splittable_join
+from featureworks.operators.lookups import join_lookups
 from featureworks.operators.profile import label_shares
 from featureworks.operators.sampling import sample_rows
 from featureworks.operators.temporal_split import SplitPeriods
@@ -132,7 +132,8 @@ def card_trailing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _transactions(spark, data_dir).select("transaction_id", "customer_id", "tx_datetime", "tx_amount")
     spend = trailing_spend(rows, "customer_id", "tx_datetime", "tx_amount")
     measures = [name for name in spend.columns if name not in rows.columns]
-    return splittable_join(rows, spend, ["customer_id", "tx_datetime"]).select(*rows.columns, *measures)
+    joined = join_lookups(rows, {("customer_id", "tx_datetime"): spend}, spread_by=["transaction_id"], how="inner")
+    return joined.select(*rows.columns, *measures)
 
 
 def card_group_function(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.operators.lookups import splittable_join
+from featureworks.operators.lookups import join_lookups
 from featureworks.plans.retail.tables import (
     ENRICHED,
     ENRICHED_PROJECTED,
@@ -38,4 +38,4 @@ def load_orders(warehouse: Warehouse, orders_path: str, details_path: str) -> Da
     orders, details = warehouse.replace_all({ORDERS: orders, ORDER_DETAILS: details})
 
     lines = details.groupBy("trnx_id").agg(F.count("*").alias("detail_rows"))
-    return splittable_join(orders, lines, ["trnx_id"], "left").fillna({"detail_rows": 0})
+    return join_lookups(orders, {"trnx_id": lines}, spread_by=["trnx_id"]).fillna({"detail_rows": 0})

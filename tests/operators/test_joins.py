@@ -3,14 +3,21 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from featureworks.operators.lookups import join_lookups, splittable_join
+from featureworks.operators.lookups import join_lookups
 from featureworks.operators.ranges import NarrowestRanges, all_ranges
 from featureworks.session import using_settings
 from featureworks.sources.tables import local_frame
-from tests.support import EAGER_SKEW_HANDLING, assert_rows, final_plan
+from tests.support import assert_rows, final_plan
 
 pytestmark = pytest.mark.usefixtures("without_broadcasts")
 
+# Makes Spark treat small test tables as it would treat large ones.
+EAGER_SKEW_HANDLING = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 
 @pytest.fixture
 def skewed(spark):
@@ -44,10 +51,18 @@ def test_hot_and_null_keys_are_spread_over_all_partitions(spark, skewed, lookup)
         assert sizes.agg(F.max("count")).first()[0] < 30_000 / 5
 
 
-def test_adaptive_execution_can_split_a_join_to_an_aggregate(spark, skewed, lookup):
+def test_exact_copies_are_spread_too(spark, lookup):
+    copies = spark.range(30_000, numPartitions=64).selectExpr("if(id % 3 = 0, 7, id % 900) AS key")
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = join_lookups(copies, {"key": lookup}, spread_by=["key"]).groupBy(F.spark_partition_id()).count()
+        assert sizes.agg(F.max("count")).first()[0] < 30_000 / 4
+
+
+def test_adaptive_execution_can_split_skew_that_was_not_detected(spark, skewed, lookup):
     with using_settings(spark, EAGER_SKEW_HANDLING):
         assert "skew=true" not in final_plan(skewed.join(lookup, "key", "left"))
-        assert "skew=true" in final_plan(splittable_join(skewed, lookup, ["key"], "left"))
+        joined = join_lookups(skewed, {"key": lookup}, spread_by=["id"], keys_like=lookup)
+        assert "skew=true" in final_plan(joined) and "_salt" not in final_plan(joined)
 
 
 def test_range_join_equals_brute_force_without_comparing_all_pairs(spark, ranges_and_numbers):

@@ -13,7 +13,6 @@ from featureworks.session import using_settings
 from featureworks.sources.tables import read_table
 from featureworks.sources.warehouse import MissingTableError, Warehouse
 from tests.support import (
-    EAGER_SKEW_HANDLING,
     SPARK_ERRORS,
     Stopped,
     assert_matches_sql,
@@ -66,13 +65,16 @@ def test_features_see_neither_later_payments_nor_recent_labels(transactions):
     assert_rows(partial.drop("tx_fraud"), full.drop("tx_fraud"))
 
 
-def test_both_feature_joins_split_a_third_of_the_rows_at_one_instant(spark):
+def test_a_third_of_the_rows_at_one_card_terminal_and_instant_is_shared_out(spark):
     time = "TIMESTAMP_NTZ '2019-04-01' + make_dt_interval(0, 0, n)"
     numbers = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS n")
-    rows = numbers.selectExpr("id", time, "n % 500", "n % 200", "rand(1)", "xxhash64(id)", "0L", "0L", "0L")
-    with using_settings(spark, EAGER_SKEW_HANDLING):
-        plan = final_plan(transaction_features(rows.toDF(*tables.TRANSACTION_COLUMNS)))
-    assert plan.count("SortMergeJoin(skew=true)") == 2 and "SinglePartition" not in plan
+    rows = numbers.selectExpr("id", time, "n % 500", "n % 200", "id / 100", "0L", "0L", "0L", "0L")
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        result = transaction_features(rows.toDF(*tables.TRANSACTION_COLUMNS))
+        plan, sizes = final_plan(result), dict(result.groupBy(F.spark_partition_id()).count().collect())
+    salted_joins = [line for line in plan.splitlines() if "SortMergeJoin" in line and "_salt" in line]
+    assert len(salted_joins) == 2 and "SinglePartition" not in plan
+    assert sum(sizes.values()) == 30_000 and max(sizes.values()) < 30_000 / 5
 
 
 def test_refresh_equals_a_rebuild_even_if_stopped_or_repeated(warehouse, transactions, awkward_data, monkeypatch):

@@ -17,14 +17,6 @@ from pyspark.sql import DataFrame
 POINT_TEXT = re.compile(r"POINT\((\S+) (\S+)\)")
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
-# Makes Spark treat small test tables as it would treat large ones.
-EAGER_SKEW_HANDLING = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
-
 
 class Stopped(Exception):
     """Stands in for a job being killed."""

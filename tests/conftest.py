@@ -12,8 +12,7 @@ from tests.support import data_folder
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny plans, for which compiling costs more than running.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Each query runs on several sets of tables, and need not be compiled again for each.
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

@@ -13,6 +13,7 @@ Key = str | tuple[str, ...]
 HOT_KEY_SHARE = 0.01
 TRACKED_KEYS = 1000
 SALTS_PER_PARTITION = 4
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def join_lookups(
@@ -43,7 +44,7 @@ def join_lookups(
         if hot[key]:
             joined = _salted_join(joined, lookup, names, hot[key], spread_by, how)
         else:
-            joined = _splittable_join(joined, lookup, names, how)
+            joined = splittable_join(joined, lookup, names, how)
     return joined
 
 
@@ -81,7 +82,7 @@ def _salted_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def _splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose oversized partitions adaptive execution is able to split.
 
     Spark splits a skewed join only if both sides come straight from a shuffle, and a lookup that was just grouped by
@@ -90,3 +91,8 @@ def _splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], ho
     key_hash = F.hash(*quote_all(keys))
     left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a stored table of fixed-width keys for broadcast if a count shows it to be small. A larger one is shuffled."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys

@@ -9,14 +9,15 @@ from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Scan ``<folder>/<name>.parquet``.
-
-    Ask for ``spread`` ahead of costly per-row work: a table with too few splits to keep every core busy is then
-    dealt out over all of them. A larger table is never shuffled for this.
-    """
+    """Scan ``<folder>/<name>.parquet``. Ask for ``spread`` ahead of costly per-row work."""
     table = spark.read.parquet(f"{folder}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if spread and table.rdd.getNumPartitions() < cores else table
+    return spread_over_cores(table) if spread else table
+
+
+def spread_over_cores(table: DataFrame) -> DataFrame:
+    """Deal out a stored table that has too few splits to keep every core busy. A larger one is never shuffled."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

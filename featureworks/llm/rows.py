@@ -36,13 +36,13 @@ def with_fields(frame: DataFrame, struct: Column, names: Sequence[str]) -> DataF
 def with_text_results(
     frame: DataFrame,
     compute: Callable[..., Sequence],
-    schema: str,
+    schema: str | StructType,
     text: str,
     *others: Column,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute(texts, *others)`` returns for Arrow arrays of bounded size."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = list(to_arrow_type(struct))
 
     @F.arrow_udf(struct)

@@ -12,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featureworks.functions.columns import column
 from featureworks.llm.arrays import offsets_of, owners_of, ranges, runs, sums
@@ -35,14 +36,14 @@ MAX_ITERATIONS = 1000
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash ``buckets`` of the n-grams in use, their ``weights`` with the log-count ratio folded in, and the bias."""
+    """The hash ``buckets`` of the n-grams in use, and their ``weights`` with the log-count ratio folded in."""
 
     buckets: np.ndarray
     weights: np.ndarray
     intercept: float
 
     def score(self, documents: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``toxicity``, the probability that the whole text is toxic. A null or empty text gets that of no n-gram."""
+        """Add ``toxicity``, the probability that the whole text is toxic. Null counts as empty."""
 
         def probabilities(texts: pa.Array) -> list[np.ndarray]:
             features, offsets = _present_ngrams(texts, self.buckets)
@@ -74,13 +75,14 @@ def train_toxicity(
     if not len(buckets):
         return ToxicityModel(buckets, ratios, math.log((toxic + 1) / (total - toxic + 1)))
 
-    def feature_lists(texts: pa.Array) -> list[pa.Array]:
+    def sparse_vectors(texts: pa.Array) -> list[pa.Array]:
         features, offsets = _present_ngrams(texts, buckets)
-        return [pa.ListArray.from_arrays(offsets, features)]
+        shapes = np.zeros(len(texts), np.int8), np.full(len(texts), len(buckets), np.int32)
+        entries = (pa.ListArray.from_arrays(offsets, values) for values in (features, ratios[features]))
+        return [pa.StructArray.from_arrays([*shapes, *entries], VectorUDT.sqlType().names)]
 
-    scaled = F.udf(lambda present: SparseVector(len(ratios), present, ratios[present]), VectorUDT(), useArrow=False)
-    listed = with_text_results(examples, feature_lists, "present array<int>", "text", slice_bytes=2 * SLICE_BYTES)
-    vectors = listed.select("key", "label", scaled("present").alias("features"))
+    schema = StructType().add("features", VectorUDT())
+    vectors = with_text_results(examples, sparse_vectors, schema, "text", slice_bytes=2 * SLICE_BYTES).drop("text")
     learner = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
     with training_rows(vectors, ["key"]) as rows:
         fitted = learner.fit(rows)

@@ -23,7 +23,8 @@ from featureworks.operators.lookups import splittable_join
 from featureworks.operators.ordering import number_rows
 from featureworks.sources.scratch import materialize
 
-HOST_AND_PATH = r"(?i)^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#]*?)(?::\d*)?(?=[/?#]|$)([^#]*)"
+# The scheme, user, "www.", port and fragment of a URL say nothing about its template.
+HOST_AND_PATH = r"(?i)^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*([^#]*)"
 LINES = "lines array<string>, hashes array<long>, is_main array<boolean>"
 
 

@@ -9,7 +9,8 @@ from typing import NamedTuple
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INVISIBLE = set("title script style noscript template svg iframe object canvas select textarea button".split())
 FURNITURE = set("nav header footer aside form menu dialog".split())
-PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th caption figcaption".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | set("p li dt dd pre blockquote td th caption figcaption".split())
 LAYOUT = set("html body main article section div ul ol dl table tr figure address details summary center hr".split())
 BLOCKS = FURNITURE | PROSE | LAYOUT
 
@@ -35,10 +36,13 @@ class Line(NamedTuple):
 
 
 class _Context(NamedTuple):
+    """Where some text stands. ``furniture`` encloses it within its region, and a ``wrapped`` region lies in some."""
+
     tag: str = ""
     block: str = ""
     region: int = UNMARKED
     furniture: str = ""
+    wrapped: bool = False
     invisible: bool = False
     link: bool = False
 
@@ -49,23 +53,23 @@ def page_lines(html: str | None) -> list[Line]:
     Markup rules out menus and the like, and lines of nothing but links outside the article. If the page marks its
     article, all else is ruled out too, and the paragraphs, headings, lists and tables inside it are the main text.
     """
-    parser = _BlockParser()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    region = _main_region([(text, context) for text, context in parser.blocks if not _is_furniture(context)])
+    blocks = _BlockParser().read(html or "")
+    if all(_is_furniture(context) for _, context in blocks):
+        # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
+        blocks = [(text, context._replace(wrapped=False)) for text, context in blocks]
+    region = _main_region([(text, context) for text, context in blocks if not _is_furniture(context)])
 
     def verdict(context: _Context) -> bool | None:
         if _is_furniture(context) or context.region < region or (context.link and region == UNMARKED):
             return False
         return True if region != UNMARKED and context.block in PROSE and not context.link else None
 
-    return [Line(text, verdict(context)) for text, context in parser.blocks]
+    return [Line(text, verdict(context)) for text, context in blocks]
 
 
 def _is_furniture(context: _Context) -> bool:
     headline = context.furniture == "header" and context.block == "h1" and context.region != UNMARKED
-    return bool(context.furniture) and not headline
+    return context.wrapped or (bool(context.furniture) and not headline)
 
 
 def _main_region(blocks: list[tuple[str, _Context]]) -> int:
@@ -83,14 +87,21 @@ class _BlockParser(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.blocks: list[tuple[str, _Context]] = []
+        self._blocks: list[tuple[str, _Context]] = []
         self._open, self._open_tags = [_Context()], Counter()
         self._pieces: list[str] = []
         self._only_links = True
 
+    def read(self, html: str) -> list[tuple[str, _Context]]:
+        """The text and context of each block of a whole page."""
+        self.feed(html)
+        self.close()
+        self._end_block()
+        return self._blocks
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
-            self.end_block()
+            self._end_block()
             innermost = self._open[-1].block
             if innermost == "p" or (innermost == tag and tag in ("li", "dt", "dd", "td", "th")):
                 self.handle_endtag(innermost)
@@ -102,10 +113,10 @@ class _BlockParser(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
-            self.end_block()
+            self._end_block()
         while self._open_tags[tag]:
             if self._open[-1].tag in BLOCKS:
-                self.end_block()
+                self._end_block()
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
             if closed == tag:
@@ -118,14 +129,13 @@ class _BlockParser(HTMLParser):
             self._only_links &= context.link or not any(map(str.isalnum, data))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, as browsers do. The inherited method raises on keywords that it does not know."""
+        """Read ``<![...>`` as a comment, as browsers do. The inherited method raises on unknown keywords."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
-        """Close the line that is being gathered."""
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             context = self._open[-1]
-            self.blocks.append((text, context._replace(link=self._only_links and any(map(str.isalnum, text)))))
+            self._blocks.append((text, context._replace(link=self._only_links and any(map(str.isalnum, text)))))
         self._pieces, self._only_links = [], True
 
 
@@ -134,15 +144,16 @@ def _inside(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _Co
     labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower().split()
     names = {word for label in labels if not re.match("(has|with|no)[-_]", label) for word in re.split("[^a-z]", label)}
     region = ARTICLE if tag == "article" else MAIN if "main" in (tag, attributes.get("role")) else UNMARKED
-    named = "" if region or tag in ("html", "body") else min(names & FURNITURE_NAMES, default="")
+    # The names of a heading, or of a phrase within prose, describe its topic or its colour and not its purpose.
+    is_content = region or tag in ("html", "body", *HEADINGS) or (tag not in BLOCKS and outer.block in PROSE)
+    named = "" if is_content else min(names & FURNITURE_NAMES, default="")
     hidden = "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style") or "")
-    # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
-    inherited = "" if region == MAIN or (region and outer.furniture == "form") else outer.furniture
     return _Context(
         tag=tag,
         block=tag if tag in BLOCKS else outer.block,
         region=max(outer.region, region),
-        furniture=inherited or (tag if tag in FURNITURE else named),
+        furniture="" if region else outer.furniture or (tag if tag in FURNITURE else named),
+        wrapped=region != MAIN and (outer.wrapped or (region == ARTICLE and bool(outer.furniture))),
         invisible=outer.invisible or tag in INVISIBLE or bool(hidden) or bool(named and tag not in BLOCKS),
         link=outer.link or (tag == "a" and "href" in attributes),
     )

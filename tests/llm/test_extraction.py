@@ -14,11 +14,14 @@ from featureworks.llm.queries import page_texts
 from featureworks.sources.tables import local_frame
 from tests.llm.corpora import in_id_order, stored_rows, with_clashing_columns
 
+PAGES = "page_id long, url string, html string"
+
 
 def extracted(spark, pages, **options):
-    frame = local_frame(spark, [(key, *page) for key, page in enumerate(pages)], "page_id long, url string, html string")
+    frame = local_frame(spark, [(key, *page) for key, page in enumerate(pages)], PAGES)
     rows = in_id_order(extract_main_text(with_clashing_columns(frame), **options), "page_id")
-    assert [(row["url"], row["n_chars"]) for row in rows] == [(url, len(row["text"])) for row, (url, _) in zip(rows, pages)]
+    assert [row["url"] for row in rows] == [url for url, _ in pages]
+    assert all(row["n_chars"] == len(row["text"]) for row in rows)
     return [row["text"] for row in rows]
 
 
@@ -46,12 +49,15 @@ def test_alignment_is_a_common_subsequence_of_the_greatest_length(own, other):
         ("<nav><ul><li>menu</nav><p>body<footer>legal", ["body"]),
         ('<div class="cookie-notice">ok?</div><p>body</p><section id="comments"><p>first!</section>', ["body"]),
         ('<div class="has-sidebar"><p>body</p><aside>more</aside></div><a href="/">Home</a> | ', ["body"]),
-        ("intro<article><header><h1>Title</h1>by someone</header><p>body</p><form>reply</form></article>", ["Title", "body"]),
+        ("intro<article><header><h1>Title</h1>by me</header><p>body<form>reply</form></article>", ["Title", "body"]),
+        ('<div class="content-sidebar"><article><p>body</article>more</div>', ["body"]),
+        ('<article><p>body<div id="comments"><article><p>a long reply</article></div></article>', ["body"]),
+        ('<h2 id="related-work">Work</h2><pre>x <span class="comment"># y</span></pre>', ["Work", "x # y"]),
         ("<form><main><p>body</p></main><p>other</p></form>", ["body"]),
         ("<![odd]>a < b</span></div>", ["a < b"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_markup_rules_out_what_surrounds_the_article(markup, expected):
     assert [line.text for line in page_lines(markup) if line.is_main is not False] == expected
@@ -59,8 +65,9 @@ def test_markup_rules_out_what_surrounds_the_article(markup, expected):
 
 def test_each_section_of_an_unmarked_site_loses_its_own_template(spark):
     stories = [(section, f"Story {number} of {section}") for section in ("news", "shop") for number in range(30)]
+    schemes = "https://www.", "HTTP://"
     pages = [
-        (f"{('https://www.', 'HTTP://')[key % 2]}site.example/{section}/{key}", divisions("Site", section, story, "Bye"))
+        (f"{schemes[key % 2]}site.example/{section}/{key}", divisions("Site", section, story, "Bye"))
         for key, (section, story) in enumerate(stories)
     ]
     alone = ("https://other.example/news/1", divisions("Site", "Alone"))
@@ -82,7 +89,7 @@ def test_marked_paragraphs_outlast_differencing_unless_markup_is_distrusted(spar
 
 def test_odd_pages_have_defined_texts(spark):
     long_lines = [f"line {number}" for number in range(20_000)]
-    pages = [(None, "<p>a"), (None, "<p>a<p>b"), ("", None), ("::\n?", ""), ("http://x.example", divisions(*long_lines))]
+    pages = [(None, "<p>a"), (None, "<p>a<p>b"), ("", None), ("::\n?", ""), ("//x.example", divisions(*long_lines))]
     assert extracted(spark, [*pages, pages[-1]]) == ["a", "a\n\nb", "", "", *["\n\n".join(long_lines)] * 2]
 
 

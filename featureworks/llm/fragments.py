@@ -31,7 +31,7 @@ class Postings(NamedTuple):
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct 64-bit hashes of each text's runs of ``width`` words, and the row of each. Fewer words are one run."""
+    """The distinct hashes of each text's runs of ``width`` words, and the row of each. Fewer words are one run."""
     words = split_words(texts, NON_BLANK)
     hashes = np.append(words.hashes(), np.zeros(width, np.uint64))
     counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
@@ -152,6 +152,6 @@ def _overlap_findings(postings: Postings, buffer: int) -> Iterator[pa.RecordBatc
 
 
 def _findings(**filled: np.ndarray | pa.Array) -> pa.RecordBatch:
-    identifier, count = pa.int64(), pa.int32()
-    types = dict(id_a=identifier, size_a=count, id_b=identifier, size_b=count, overlap=count, grams=pa.list_(pa.int64()))
-    return pa.record_batch({name: filled.get(name, pa.nulls(len(filled["id_a"]), kind)) for name, kind in types.items()})
+    size, big, small = len(filled["id_a"]), pa.int64(), pa.int32()
+    types = {"id_a": big, "size_a": small, "id_b": big, "size_b": small, "overlap": small, "grams": pa.list_(big)}
+    return pa.record_batch({name: filled.get(name, pa.nulls(size, kind)) for name, kind in types.items()})

@@ -1,7 +1,7 @@
 """Forward filtering and backward sampling over the lattice of all ways to spell words in pieces (Kudo, 2018).
 
-A node is a place where a piece can end, and an edge is a piece that spells the bytes between two. The lattice falls apart
-wherever no edge passes over a node, and the stretches between such nodes are all processed side by side.
+A node is a place where a piece can end, and an edge is a piece that spells the bytes between two. The lattice falls
+apart wherever no edge passes over a node, and the stretches between such nodes are all processed side by side.
 """
 
 from collections.abc import Iterator, Mapping
@@ -26,7 +26,7 @@ class PieceTrie:
         self._pieces = np.array([pieces.get(prefix, NO_PIECE) for prefix in nodes], np.int32)
 
     def matches(self, data: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length in turn, where pieces of that length start and their ids. None runs past its start's limit."""
+        """For each length in turn, where such pieces start and their ids. None runs past its start's limit."""
         starts, nodes, length = np.arange(len(data)), np.zeros(len(data), np.int64), 0
         while len(starts):
             nodes = self._steps.get_indexer(nodes << 8 | data[starts + length])

@@ -100,7 +100,8 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled SentencePiece segmentation of each document, and whether decoding it gives the text back."""
     codec = PieceCodec()
     decoded = codec.decode(codec.encode(read_table(spark, data_dir, "documents", spread=True)))
-    return decoded.selectExpr("doc_id", "piece_ids", "array_size(piece_ids) AS n_pieces", "decoded <=> text AS lossless")
+    checks = "array_size(piece_ids) AS n_pieces", "decoded <=> text AS lossless"
+    return decoded.selectExpr("doc_id", "piece_ids", *checks)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages that it or a document with a smaller id has had before, and where they were."""
+    """Each document without the passages that it or one with a smaller id has had before, and where they were."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents", spread=True).select("doc_id", "text"))
     return cleaned.select("doc_id", "n_removed_words", "removed_spans", F.col("deduplicated").alias("text"))
 

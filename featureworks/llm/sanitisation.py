@@ -59,7 +59,7 @@ def _is_card_number(value: Column) -> Column:
     def luhn_term(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579")).cast("int")
 
-    checksum = F.aggregate(F.transform(F.reverse(_digits(value)), luhn_term), F.lit(0), lambda total, term: total + term)
+    checksum = F.aggregate(F.transform(F.reverse(_digits(value)), luhn_term), F.lit(0), lambda total, n: total + n)
     return F.size(_digits(value)).between(14, 19) & (checksum % 10 == 0)
 
 

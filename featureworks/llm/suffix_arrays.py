@@ -41,7 +41,7 @@ class _Sequence:
 
 
 class ShardIndex:
-    """The suffix array of some training texts. Each has a terminator of its own, so no match runs from one into the next."""
+    """The suffix array of some training texts. Each has its own terminator, so no match runs on into the next."""
 
     def __init__(self, words: Words):
         self._vocabulary = words.vocabulary

@@ -23,7 +23,8 @@ def shingles(text):
 
 def all_links(texts):
     pairs = combinations(enumerate(map(shingles, texts)), 2)
-    return [(i, j, len(a & b), len(a & b) / len(a | b)) for (i, a), (j, b) in pairs if 4 * len(a & b) >= 3 * len(a | b) > 0]
+    sizes = ((i, j, len(a & b), len(a | b)) for (i, a), (j, b) in pairs)
+    return [(i, j, both, both / either) for i, j, both, either in sizes if 4 * both >= 3 * either > 0]
 
 
 def all_components(texts):

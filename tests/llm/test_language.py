@@ -41,7 +41,8 @@ def test_texts_without_letters_are_undetermined_and_an_unknown_script_is_rejecte
 
 
 def test_the_whole_text_decides(spark, data, model):
-    longest = {row["lang"]: row["text"] for row in sorted(stored_rows(data, "documents"), key=lambda row: row["n_chars"])}
+    by_length = sorted(stored_rows(data, "documents"), key=lambda row: row["n_chars"])
+    longest = {row["lang"]: row["text"] for row in by_length}
     mixed = documents_of(spark, [longest["en"][:5000] + longest["de"] * 20])
     assert model.identify(mixed).first().language == "de"
 

@@ -69,5 +69,6 @@ def test_a_row_depends_on_its_key_and_the_seed_alone(spark, codec, small_data):
 
 def test_the_sentencepiece_library_decodes_the_report(spark, small_data):
     library = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
-    for row, document in zip(in_id_order(sampled_pieces(spark, small_data)), stored_rows(small_data, "documents"), strict=True):
+    rows = in_id_order(sampled_pieces(spark, small_data))
+    for row, document in zip(rows, stored_rows(small_data, "documents"), strict=True):
         assert row["lossless"] and library.decode(row["piece_ids"]) == document["text"]

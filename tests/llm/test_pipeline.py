@@ -45,7 +45,7 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, small_data):
     stored = [tuple(row.values()) for row in stored_rows(small_data, "documents")]
     english = [word for _, text, lang, *_ in stored if lang == "en" for word in text.split() if word.isalpha()]
     words = list(dict.fromkeys(english))[::-1]
-    clean, leaky, private, long = (" ".join(words[start::4][:length]) for start, length in enumerate((300, 300, 300, None)))
+    clean, leaky, private, long = (" ".join(words[start::4]) for start in range(4))
     planted = {
         1000: clean,
         1001: f"{clean} the",

@@ -30,7 +30,8 @@ def test_counts_equal_brute_force_on_odd_texts(spark):
     texts = [*ODD_TEXTS, "a\n\n \n \na\r\na\n<b>", "a a a a a", "a a a a a a", "b " * 50_000, prose(0, 50_000, 12)]
     texts += [prose(seed, seed, vocabulary=2) for seed in range(40)]
     rows = in_id_order(assess_quality(with_clashing_columns(documents_of(spark, texts))))
-    assert all(plain_counts(text).items() <= row["quality"]["counts"].items() for row, text in zip(rows, texts, strict=True))
+    for row, text in zip(rows, texts, strict=True):
+        assert plain_counts(text).items() <= row["quality"]["counts"].items()
     assert not any(row["quality"]["kept"] for row in rows[: len(ODD_TEXTS)])
 
 
@@ -50,7 +51,8 @@ def test_each_kind_of_junk_fails_its_rule(spark):
         "bullets": "\n".join(f"- {word}" for word in words),
         "ellipses": "\n".join(f"{word}... " for word in words),
     }
-    clean, *rows = (row["quality"] for row in in_id_order(assess_quality(documents_of(spark, [SENTENCE, *junk.values()]))))
+    assessed = assess_quality(documents_of(spark, [SENTENCE, *junk.values()]))
+    clean, *rows = (row["quality"] for row in in_id_order(assessed))
     assert clean["kept"] and clean["failed_rules"] == []
     assert all(name in row["failed_rules"] and not row["kept"] for name, row in zip(junk, rows, strict=True))
 

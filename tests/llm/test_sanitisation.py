@@ -42,7 +42,8 @@ def plain_spans(text):
 
 
 def test_spans_equal_those_of_plain_patterns_on_odd_and_random_texts(spark):
-    pieces = ["a", "@", ".", "-", "+", " ", "_", "(", "😀", "1", "255", "256", "007", "b.c", "4111 1111 1111 1111", "+1 20"]
+    pieces = ["a", "@", ".", "-", "+", " ", "_", "(", "😀", "1", "255", "256", "007"]
+    pieces += ["b.c", "4111 1111 1111 1111", "+1 20"]
     draw = random.Random(1)
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "1 " * 20_000, "a@b" + ".c" * 20_000, "é 1.2.3.4 " * 20_000]
     texts += ["".join(draw.choices(pieces, k=80)) for _ in range(300)]

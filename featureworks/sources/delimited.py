@@ -5,30 +5,46 @@ uses, so store the whole frame before selecting from it.
 """
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import types as T
 
+from featureworks.functions.columns import column
 from featureworks.operators.ordering import number_rows
 
 # RFC 4180: an inner quote is doubled, and a backslash is an ordinary character.
 STRICT_CSV = {"mode": "FAILFAST", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
-
-def _reader(spark: SparkSession, header: bool, multi_line: bool) -> DataFrameReader:
-    # Not enforcing the schema makes Spark compare each file's header with it.
-    return spark.read.options(**STRICT_CSV, header=header, multiLine=multi_line, enforceSchema=not header)
+# How a value of each type must be written. Spark alone would read "2019" as a timestamp and "4.5d" as a number.
+VALUE_FORMATS = {
+    T.IntegralType: r"[+-]?\d+",
+    T.FractionalType: r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|[+-]?inf(?:inity)?)",
+    T.BooleanType: r"(?i:true|false)",
+    T.DateType: r"\d{4}-\d\d-\d\d",
+    T.TimestampNTZType: r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,9})?",
+}
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | StructType, *, header: bool = False, multi_line: bool = False
+    spark: SparkSession, path: str, schema: str | T.StructType, *, header: bool = False, multi_line: bool = False
 ) -> DataFrame:
     """Read files with declared column names and types.
 
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+    Files with a ``header`` may hold blank lines, and with ``multi_line`` also line breaks inside quotes, at the price
+    of one task per file. In a headerless file every line must be a record.
     """
-    return _reader(spark, header, multi_line).schema(schema).csv(path)
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in fields.names])
+    if multi_line:
+        texts = _multi_line_records(spark, path, as_text, header)
+    elif header:
+        texts = _records(spark, path, as_text, header)
+    else:
+        record = F.from_csv("value", as_text.toDDL(), STRICT_CSV)
+        texts = spark.read.text(path).select(record.alias("record")).select("record.*")
+    return texts.select(*map(_typed, fields))
 
 
 def read_inferred_csv(
@@ -38,16 +54,45 @@ def read_inferred_csv(
 
     ``text_columns`` are never parsed as numbers, so codes keep their leading zeros.
     """
-    inferred = _reader(spark, True, multi_line).csv(path, inferSchema=True).schema
+    inferred = spark.read.options(**STRICT_CSV).csv(path, header=True, multiLine=multi_line, inferSchema=True).schema
     as_text = {name.lower() for name in text_columns}
     absent = as_text - {name.lower() for name in inferred.names}
     if absent:
         raise ValueError(f"{path} has no columns {sorted(absent)}")
-    fields = [StructField(field.name, StringType()) if field.name.lower() in as_text else field for field in inferred]
-    return read_csv(spark, path, StructType(fields), header=True, multi_line=multi_line)
+    fields = [T.StructField(own.name, T.StringType()) if own.name.lower() in as_text else own for own in inferred]
+    return read_csv(spark, path, T.StructType(fields), header=True, multi_line=multi_line)
 
 
-def read_numbered_csv(spark: SparkSession, path: str, schema: str | StructType, number: str) -> DataFrame:
+def read_numbered_csv(spark: SparkSession, path: str, schema: str | T.StructType, number: str) -> DataFrame:
     """Read headerless files and number their lines from 0, without gaps, across the files in name order."""
     file_block = F.struct("_metadata.file_path", "_metadata.file_block_start")
     return number_rows(read_csv(spark, path, schema), number, run=file_block)
+
+
+def _records(spark: SparkSession, path: str, schema: T.StructType, header: bool, **options) -> DataFrame:
+    # Not enforcing the schema makes Spark compare each file's header with it.
+    return spark.read.options(**STRICT_CSV, **options).csv(path, schema, header=header, enforceSchema=not header)
+
+
+def _multi_line_records(spark: SparkSession, path: str, schema: T.StructType, header: bool) -> DataFrame:
+    """Read each file with the ending of its first line. Left to detect it, Spark also rewrites it inside quotes."""
+    file = F.col("_metadata.file_path")
+    openings = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    lines = openings.select(file, "value", F.monotonically_increasing_id().alias("place"))
+    endings = lines.groupBy("file_path").agg(F.min_by(F.col("value").endswith("\r"), "place").alias("crlf"))
+    has_crlf = file.isin([row.file_path for row in endings.where("crlf").collect()])
+    parts = (
+        _records(spark, path, schema, header, multiLine=True, lineSep=ending).where(files)
+        for ending, files in (("\n", ~has_crlf), ("\r\n", has_crlf))
+    )
+    return reduce(DataFrame.union, parts)
+
+
+def _typed(field: T.StructField) -> Column:
+    text = column(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return text
+    form = next((form for kind, form in VALUE_FORMATS.items() if isinstance(field.dataType, kind)), ".*")
+    value = F.when(text.rlike(rf"\A(?:{form})\z"), text.try_cast(field.dataType))
+    complaint = F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), text)
+    return F.when(text != "", F.coalesce(value, F.raise_error(complaint))).alias(field.name)

@@ -27,12 +27,24 @@ def read_escaped(spark, folder):
     return EscapedTextFormat().read(spark, folder, "id long, text string")
 
 
-@pytest.mark.parametrize("line", ["1", "1,2,3", "1,x", "1.5,2"])
+@pytest.mark.parametrize("line", ["1", "1,2,3", "1,x", "1.5,2", "", " ", "1,4.5d", "1,0x1p3", " 1,2", f"{2**63},2"])
 def test_malformed_csv_line_fails(spark, tmp_path, line):
     with pytest.raises(SPARK_ERRORS):
         read_csv(spark, write(tmp_path / "a.csv.gz", f"7,8\n{line}\n"), "a long, b double").collect()
 
 
+@pytest.mark.parametrize("time", ["2019", "2019-04-01", "2019-04-01 10", "2019-02-30 00:00:00", "2019-04-01 00:00:00Z"])
+def test_incomplete_or_impossible_timestamp_fails(spark, tmp_path, time):
+    with pytest.raises(SPARK_ERRORS, match="b is no timestamp_ntz"):
+        read_csv(spark, write(tmp_path / "a.csv", f"1,{time}\n"), "a long, b timestamp_ntz").collect()
+
+
+def test_line_breaks_inside_quotes_survive_either_record_ending(spark, tmp_path):
+    for name, ending in (("unix.csv", "\n"), ("dos file.csv", "\r\n")):
+        write(tmp_path / name, ending.join(["id,address", '1,"a\r\nb\nc\rd"', "2,plain", ""]))
+    assert_rows(read_inferred_csv(spark, str(tmp_path)), [(1, "a\r\nb\nc\rd"), (2, "plain")] * 2)
+
+
 def test_header_in_another_order_fails(spark, tmp_path):
     with pytest.raises(SPARK_ERRORS):
         read_csv(spark, write(tmp_path / "a.csv", "b,a\n1,2\n"), "a long, b long", header=True).collect()

@@ -12,6 +12,9 @@ from featureworks.operators.user_functions import register_sql_function
 # Any longer phone number ends in these seven digits, so they are all that needs to be found.
 PHONE = r"[0-9]{3}[-.\s]?[0-9]{4}"
 
+# The first rules took the digits and white space of every script, and the four information separators as white space.
+UNICODE_PHONE = r"(?U)\d{3}[-.\s\x1C-\x1F]?\d{4}"
+
 # Groups of 3, 2 and 4 digits with equal gaps, standing alone. Numbers that are never issued are left out: an area of
 # 000, 666 or 900 and above, a group of 00, a serial of 0000, and one digit nine times.
 SOCIAL_SECURITY_NUMBER = (
@@ -40,7 +43,7 @@ class PiiScanner:
     @classmethod
     def legacy(cls) -> "PiiScanner":
         """The first rules: phone numbers anywhere, an email address only as the whole text, and no other kind."""
-        return cls({"phone": PHONE, "email": ONLY_AN_EMAIL})
+        return cls({"phone": UNICODE_PHONE, "email": ONLY_AN_EMAIL})
 
     def adding(self, **patterns: str) -> "PiiScanner":
         """A scanner that also looks for the caller's kinds."""

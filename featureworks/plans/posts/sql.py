@@ -4,6 +4,7 @@ _MAILBOX = "[A-Za-z0-9.!#$%&''*+/=?^_`{|}~-]"
 _LABEL = "([A-Za-z0-9]|[A-Za-z0-9][A-Za-z0-9-]{0,61}[A-Za-z0-9])"
 
 HAS_PHONE = r"regexp_matches(text, '[0-9]{3}[-.[:space:]]?[0-9]{4}')"
+HAS_UNICODE_PHONE = r"regexp_matches(text, '\p{Nd}{3}[-.\p{Z}\x09-\x0D\x1C-\x1F\x85]?\p{Nd}{4}')"
 HAS_EMAIL = f"regexp_matches(text, '{_MAILBOX}@[A-Za-z0-9]')"
 HAS_SSN = r"""len([
     digits FOR digits IN [
@@ -18,7 +19,8 @@ _FLAGGED = "SELECT tweet_id, text, length(text)::INT AS text_length, true AS con
 
 PII_SCAN = _FLAGGED + f"{HAS_PHONE} OR {HAS_SSN} OR {HAS_EMAIL}"
 
-PII_SCAN_LEGACY = _FLAGGED + rf"{HAS_PHONE} OR regexp_full_match(text, '{_MAILBOX}+@({_LABEL}\.)*{_LABEL}\n?')"
+IS_AN_EMAIL = rf"regexp_full_match(text, '{_MAILBOX}+@({_LABEL}\.)*{_LABEL}\n?')"
+PII_SCAN_LEGACY = _FLAGGED + f"{HAS_UNICODE_PHONE} OR {IS_AN_EMAIL}"
 
 PII_KIND_REPORT = rf"""
 WITH kinds AS (

@@ -5,14 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureworks.functions.columns import column, literal_array, quote_all
-from featureworks.session import shuffle_partitions
+from featureworks.functions.columns import column, quote_all
+from featureworks.operators.skew import HotKeys, find_hot_keys
 
 Key = str | tuple[str, ...]
 
-HOT_KEY_SHARE = 0.01
-TRACKED_KEYS = 1000
-SALTS_PER_PARTITION = 4
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -27,12 +24,12 @@ def join_lookups(
     """Join ``rows`` to each lookup table on the column or columns that it is listed under, as a left or inner join.
 
     A lookup under the session's broadcast limit needs no shuffle. For the others, one pass finds the hot keys, null
-    included. Their rows are dealt out over all partitions by a hash of ``spread_by``, and only their lookup rows are
+    included. Their rows are dealt out over many partitions by a hash of ``spread_by``, and only their lookup rows are
     copied to match. Any skew that remains is left to adaptive execution. If ``rows`` is costly to compute, the pass
     can read ``keys_like``, a cheaper frame with much the same keys.
     """
     shuffled = [key for key, lookup in lookups.items() if not _is_broadcast(lookup)]
-    hot = _hot_key_hashes(rows if keys_like is None else keys_like, shuffled)
+    hot = dict(zip(shuffled, find_hot_keys(rows if keys_like is None else keys_like, *map(_names, shuffled))))
     joined = rows
     for key, lookup in lookups.items():
         names = _names(key)
@@ -42,7 +39,7 @@ def join_lookups(
         # Equal keys must hash alike on both sides, which takes equal types.
         lookup = lookup.withColumns({name: column(name).cast(rows.schema[name].dataType) for name in names})
         if hot[key]:
-            joined = _salted_join(joined, lookup, names, hot[key], spread_by, how)
+            joined = _salted_join(joined, lookup, hot[key], spread_by, how)
         else:
             joined = splittable_join(joined, lookup, names, how)
     return joined
@@ -58,28 +55,10 @@ def _is_broadcast(lookup: DataFrame) -> bool:
     return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, list[int]]:
-    """For each key, the hashes of the values that hold ``HOT_KEY_SHARE`` of the rows or more; at most 100."""
-    if not keys:
-        return {}
-    hashes = (f"xxhash64({', '.join(quote_all(_names(key)))})" for key in keys)
-    sketches = (f"approx_top_k({key_hash}, {round(1 / HOT_KEY_SHARE)}, {TRACKED_KEYS})" for key_hash in hashes)
-    total, *frequent = rows.selectExpr("count(*)", *sketches).first()
-    return {
-        key: [key_hash for key_hash, count in counts if count >= HOT_KEY_SHARE * total]
-        for key, counts in zip(keys, frequent, strict=True)
-    }
-
-
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int], spread_by: Sequence[str], how: str
-) -> DataFrame:
-    """Exact copies are told apart by the partition that they come from, which a repeated task sees unchanged."""
-    is_hot = F.array_contains(literal_array(hot, "bigint"), F.xxhash64(*quote_all(keys)))
-    salts = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    left = rows.withColumn("_salt", F.pmod(F.hash(*quote_all(spread_by), F.spark_partition_id()), salts))
-    right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+def _salted_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, spread_by: Sequence[str], how: str) -> DataFrame:
+    left = rows.withColumn("_salt", hot.salt(spread_by))
+    right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salt_count() - 1)))
+    return left.join(right, [*hot.names, "_salt"], how).drop("_salt")
 
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -94,5 +73,5 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark a stored table of fixed-width keys for broadcast if a count shows it to be small. A larger one is shuffled."""
+    """Mark a stored table of fixed-width keys for broadcast if a count shows it to be small. Else it is shuffled."""
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys

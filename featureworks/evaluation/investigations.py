@@ -1,16 +1,18 @@
 """What a fraud score is worth to investigators who can check only k cards a day."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureworks.evaluation.ranking import ranking_quality
 from featureworks.functions.columns import all_present, column
 from featureworks.functions.dates import date_of
+from featureworks.operators.batches import sorted_groups
 from featureworks.operators.ordering import top_k_per_group
 from featureworks.operators.reshape import for_every_name, long_form
 from featureworks.session import run_concurrently
@@ -57,11 +59,10 @@ def daily_card_precision(scores: DataFrame, k: int = CARDS_PER_DAY, *, remove_de
     if remove_detected:
         earlier = Window.partitionBy("scorer", "card").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
         days = materialize(days.withColumn("removable", F.max("fraud").over(earlier).eqNullSafe(True)))
-        # At most k cards are detected on each day, so the size of this side is set by the calendar.
-        judged = days.join(F.broadcast(_detections(days, k)), ["scorer", "card"], "left")
+        judged = days.join(materialize(_detections(days, k)), ["scorer", "card"], "left")
         at_large, detected = "fraud AND day <= coalesce(detected_on, day)", "day = detected_on"
     else:
-        judged = days.join(F.broadcast(_daily_top(days, k).drop("score", "fraud")), ["scorer", "day", "card"], "left")
+        judged = days.join(_daily_top(days, k).drop("score", "fraud"), ["scorer", "day", "card"], "left")
         at_large, detected = "fraud", "fraud AND rank IS NOT NULL"
     counts = judged.groupBy("scorer", "day").agg(
         F.expr(f"count_if({at_large}) AS fraud_cards"), F.expr(f"count_if({detected}) AS detected_cards")
@@ -79,30 +80,33 @@ def _detections(days: DataFrame, k: int) -> DataFrame:
 
     Each day depends on the ones before it, so they have to be replayed in order, but only over a shortlist whose
     size is set by ``k`` and the calendar. A card without earlier fraud is never removed, so nothing below the k-th such
-    card can be checked; nor can anything below rank ``k`` times the number of days. Of the rest, the cards that have
+    card can be checked; nor, on the i-th day, can anything below rank ``k`` times i. Of the rest, the cards that have
     had no fraud only take up places, which the ranks of the others already show.
     """
     last_places = _daily_top(days.where("NOT removable"), k).where(F.col("rank") == k)
     floors = last_places.selectExpr("scorer", "day", "score AS floor_score", "card AS floor_card")
-    contenders = days.join(F.broadcast(floors), ["scorer", "day"], "left").where(
+    contenders = days.join(materialize(floors), ["scorer", "day"], "left").where(
         "floor_score IS NULL OR score > floor_score OR (score = floor_score AND card <= floor_card)"
     )
-    ranked = _daily_top(contenders, k * max(days.select("day").distinct().count(), 1))
-    shortlist = ranked.where("fraud OR removable").select("scorer", "card", "day", "rank", "fraud")
-
-    def replay(cards: pd.DataFrame) -> pd.DataFrame:
-        cards = cards.sort_values(["day", "rank"], ignore_index=True)
-        numbers, ranks, fraud = pd.factorize(cards["card"])[0], cards["rank"].to_numpy(), cards["fraud"].to_numpy()
-        blocked, caught = np.zeros(len(cards), bool), []
-        for today in cards.groupby("day", sort=True).groups.values():
-            gone = blocked[numbers[today]]
-            hits = today[~gone & fraud[today] & (ranks[today] - np.cumsum(gone) <= k)]
-            blocked[numbers[hits]] = True
-            caught.extend(hits)
-        return cards.loc[caught]
-
-    detections = shortlist.groupBy("scorer").applyInPandas(replay, shortlist.schema)
-    return detections.selectExpr("scorer", "card", "day AS detected_on")
+    first, day_count = days.agg(F.min("day"), F.count_distinct("day")).first()
+    deepest = k * (F.datediff("day", F.lit(first)) + 1)
+    ranked = _daily_top(contenders, k * max(day_count, 1)).where(F.col("rank") <= deepest)
+    shortlist = ranked.where("fraud OR removable").select("scorer", "day", "card", "rank", "fraud")
+    in_order = shortlist.repartition("scorer").sortWithinPartitions("scorer", "day", "rank")
+    return in_order.mapInArrow(partial(_replay, k), shortlist.schema).selectExpr("scorer", "card", "day AS detected_on")
+
+
+def _replay(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream the sorted days past the cards detected so far, holding only those and one day's shortlist."""
+    current = None
+    for (scorer, _), today in sorted_groups(batches, key_count=2):
+        cards = today["card"].combine_chunks()
+        if scorer != current:
+            current, blocked = scorer, cards[:0]
+        gone = pc.is_in(cards, blocked).to_numpy(zero_copy_only=False)
+        hits = ~gone & today["fraud"].to_numpy() & (today["rank"].to_numpy() - np.cumsum(gone) <= k)
+        blocked = pa.concat_arrays([blocked, cards.filter(hits)])
+        yield from today.filter(hits).to_batches()
 
 
 def performance_report(

@@ -1,16 +1,16 @@
 """How well a score puts the rows with label 1 first. Rows that lack the label or the score are left out."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import literal_array, quote, quote_all
-from featureworks.operators.ordering import SLICE, running_totals, slice_at, slice_by_value
+from featureworks.operators.lookups import join_lookups
+from featureworks.operators.ordering import SLICE, running_totals, slice_by_value
+from featureworks.sources.scratch import materialize
 
 COUNTS = ("positives", "negatives")
-MAX_APPROXIMATE_GROUPS = 120
 
 
 def _judged(scored: DataFrame, label: str, score: str, within: Sequence[str]) -> DataFrame:
@@ -67,18 +67,21 @@ def approx_ranking_quality(
 
     Scores are binned at ``steps`` quantiles of each group's positive rows, and every cut is a bin of its own. A bin
     thus holds either one score or about 1 / ``steps`` of the positives, however skewed the scores are. The AUC is off
-    by less than that share, and the average precision by a few times it at worst. With more than
-    ``MAX_APPROXIMATE_GROUPS`` groups the cuts are not collected, and the exact measures are returned.
+    by less than that share, and the average precision by a few times it at worst. The cuts stay in a table, which
+    is joined by group, so there may be any number of groups.
     """
-    judged = _judged(scored, label, score, within)
+    judged = _judged(scored, label, score, within).withColumn("_group", F.struct(*quote_all(within)))
     levels = literal_array([step / steps for step in range(steps + 1)], "double")
-    quantiles = F.percentile_approx("score", levels, 10 * steps).alias("cuts")
-    groups = judged.where("positive").groupBy(*quote_all(within)).agg(quantiles).head(MAX_APPROXIMATE_GROUPS + 1)
-    if len(groups) > MAX_APPROXIMATE_GROUPS:
-        return ranking_quality(scored, label=label, score=score, within=within)
-
-    cuts = [edge for group in groups for cut in group.cuts for edge in (cut, math.nextafter(cut, math.inf))]
-    bins = _count_classes(slice_at(judged, "score", cuts), *within, SLICE)
+    quantiles = F.array_distinct(F.percentile_approx("score", levels, 10 * steps)).alias("cuts")
+    cuts = materialize(judged.where("positive").groupBy("_group").agg(quantiles))
+    placed = join_lookups(judged, {"_group": cuts}, spread_by=["score"]).withColumn("below", F.lit(0))
+    for power in reversed(range((steps + 1).bit_length())):
+        # One step of a binary search for the number of cuts below the score.
+        farther = F.col("below") + 2**power
+        is_below = F.get("cuts", farther - 1) < F.col("score")
+        placed = placed.withColumn("below", F.when(is_below, farther).otherwise(F.col("below")))
+    binned = placed.withColumn(SLICE, F.expr("2 * below + int(get(cuts, below) <=> score)"))
+    bins = _count_classes(binned, *within, SLICE)
     group = Window.partitionBy(*quote_all(within))
     running = {f"running_{name}": F.sum(name).over(group.orderBy(F.desc(SLICE))) for name in COUNTS}
     totals = {f"total_{name}": F.sum(name).over(group) for name in COUNTS}

@@ -1,9 +1,12 @@
-"""From Arrow batches to NumPy matrices, for the arithmetic that is too wide for column expressions."""
+"""From Arrow batches to NumPy matrices and to groups of rows, for what column expressions cannot do."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +33,26 @@ def sum_over_batches(frame: DataFrame, measure: Callable[[pa.RecordBatch], np.nd
 
     sums = frame.mapInArrow(partial_sums, "place long, value double").groupBy("place").agg(F.sum("value").alias("sum"))
     return sums.toArrow().sort_by("place").column("sum").to_numpy()
+
+
+def sorted_groups(
+    batches: Iterable[pa.RecordBatch], key_count: int, max_rows: int | None = None
+) -> Iterator[tuple[tuple, pa.Table]]:
+    """The key and rows of each group, or of its pieces of ``max_rows``, in batches sorted by their first columns."""
+    for key, slices in groupby(_slices_by_key(batches, key_count), itemgetter(0)):
+        held = None
+        for _, rows in slices:
+            held = rows if held is None else pa.concat_tables([held, rows])
+            while max_rows and len(held) > max_rows:
+                yield key, held[:max_rows]
+                held = held[max_rows:]
+        yield key, held
+
+
+def _slices_by_key(batches: Iterable[pa.RecordBatch], key_count: int) -> Iterator[tuple[tuple, pa.Table]]:
+    for batch in batches:
+        keys, rows = batch.columns[:key_count], pa.table(batch)
+        codes = [pc.dictionary_encode(key, null_encoding="encode").indices.to_numpy() for key in keys]
+        starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+        values = zip(*(key.take(starts).to_pylist() for key in keys))
+        yield from zip(values, (rows[start:end] for start, end in pairwise([*starts.tolist(), len(rows)])))

@@ -1,8 +1,7 @@
 """Nearest-neighbour join by Euclidean distance, for query and example tables of any size.
 
 The examples' space is cut into cells. A query first searches its own cell, which tells it how far away its k-th
-neighbour can be at most, and then visits only the other cells within that distance. A handful of queries skips the
-cells and is sent to the examples instead.
+neighbour can be at most, and then visits only the other cells within that distance.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,12 +9,12 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.operators.batches import lists_to_matrix
+from featureworks.operators.lookups import splittable_join
 from featureworks.operators.ordering import top_k_per_group
 from featureworks.operators.space import SpaceCells
 from featureworks.session import run_concurrently
@@ -38,7 +37,6 @@ class NeighbourSearch:
     reach: float = 1.0
     rows_per_cell: int = 1024
     rows_per_tile: int = 8192
-    max_broadcast_queries: int = 2048
 
     def join(self, queries: DataFrame, examples: DataFrame, *, exclude_self: bool = False) -> DataFrame:
         """The ``k`` nearest examples of each query, with ties going to the lower id.
@@ -52,12 +50,7 @@ class NeighbourSearch:
         neighbour = f"struct<neighbour_id: {types['neighbour_id']}, label: {types['label']}, squared_distance: double>"
         schema = f"query_id {types['query_id']}, found array<{neighbour}>"
 
-        few = queries.limit(self.max_broadcast_queries + 1).toArrow()
-        if few.num_rows <= self.max_broadcast_queries:
-            found = _search_everywhere(few, examples, k, schema)
-        else:
-            found = self._search_cells(queries, examples, k, schema)
-        candidates = found.select("query_id", F.inline("found"))
+        candidates = self._search_cells(queries, examples, k, schema).select("query_id", F.inline("found"))
         if exclude_self:
             candidates = candidates.where("query_id <> neighbour_id")
         order = [F.col("squared_distance"), F.col("neighbour_id")]
@@ -97,12 +90,11 @@ class NeighbourSearch:
 
     def _meet(self, visitors: DataFrame, residents: DataFrame, search: Callable, schema: str) -> DataFrame:
         """Run ``search`` on each cell's two sides, in tiles of bounded size where either side is crowded."""
-        # One row per cell, and the number of cells is capped.
-        tiling = F.broadcast(self._tiles(visitors, "lanes").join(self._tiles(residents, "shards"), "cell"))
-        left = visitors.join(tiling, "cell").selectExpr(
+        tiling = materialize(self._tiles(visitors, "lanes").join(self._tiles(residents, "shards"), "cell"))
+        left = splittable_join(visitors, tiling, ["cell"]).selectExpr(
             *visitors.columns, "pmod(xxhash64(query_id), lanes) AS lane", "explode(sequence(0L, shards - 1)) AS shard"
         )
-        right = residents.join(tiling, "cell").selectExpr(
+        right = splittable_join(residents, tiling, ["cell"]).selectExpr(
             *residents.columns,
             "explode(sequence(0L, lanes - 1)) AS lane",
             "pmod(xxhash64(neighbour_id), shards) AS shard",
@@ -111,22 +103,9 @@ class NeighbourSearch:
         return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(search, schema)
 
 
-def _search_everywhere(queries: pa.Table, examples: DataFrame, k: int, schema: str) -> DataFrame:
-    """Stream the examples past a few queries. Each batch tightens the bound that the next one has to beat."""
-    ids, points = queries["query_id"].combine_chunks(), lists_to_matrix(queries["vector"])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        radii = np.full(len(points), np.inf)
-        for batch in batches:
-            found, radii = _nearest(points, radii, pa.table(batch), k)
-            yield pa.record_batch({"query_id": ids, "found": found})
-
-    return examples.mapInArrow(search, schema)
-
-
 def _nearest(points: np.ndarray, radii: np.ndarray, examples: pa.Table, k: int) -> tuple[pa.Array, np.ndarray]:
     """Each point's ``k`` nearest examples within its squared radius, and the radii narrowed to the k-th of them."""
-    examples = _first_copies(examples, k)
+    examples = examples.sort_by("neighbour_id")
     vectors = lists_to_matrix(examples["vector"])
     nearest = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for rows, picks in _shortlists(points, radii, vectors, k):
@@ -141,13 +120,6 @@ def _nearest(points: np.ndarray, radii: np.ndarray, examples: pa.Table, k: int)
     return _grouped(rows, found.to_struct_array().combine_chunks(), len(points)), narrowed
 
 
-def _first_copies(examples: pa.Table, k: int) -> pa.Table:
-    """The examples by rising id, with no more than ``k`` at any one point."""
-    examples = examples.sort_by("neighbour_id")
-    points = pd.Series(map(bytes, lists_to_matrix(examples["vector"])), dtype=object)
-    return examples.filter((points.groupby(points, sort=False).cumcount() < k).to_numpy())
-
-
 def _shortlists(
     points: np.ndarray, radii: np.ndarray, vectors: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -8,9 +8,9 @@ from featureworks.sources.tables import local_frame
 from tests.support import assert_rows
 
 SEARCHES = {
-    "few queries": NeighbourSearch(k=3),
-    "cells": NeighbourSearch(k=3, rows_per_cell=32, max_broadcast_queries=0),
-    "crowded cells": NeighbourSearch(k=3, rows_per_cell=200, rows_per_tile=40, max_broadcast_queries=0),
+    "one cell": NeighbourSearch(k=3),
+    "cells": NeighbourSearch(k=3, rows_per_cell=32),
+    "crowded cells": NeighbourSearch(k=3, rows_per_cell=200, rows_per_tile=40),
 }
 
 
@@ -45,13 +45,19 @@ def test_self_join_equals_brute_force(spark, points, name):
     assert_rows(found, brute_force(points, points, 3, exclude_self=True))
 
 
+def test_an_approximate_answer_does_not_depend_on_how_many_queries_there_are(spark):
+    points, search = np.random.default_rng(2).normal(size=(2500, 6)), NeighbourSearch(k=3, reach=0.1, rows_per_cell=32)
+    few, many = (search.join(as_queries(spark, points[:count]), as_examples(spark, points)) for count in (100, 2500))
+    assert_rows(few, many.where("query_id < 100"))
+
+
 def test_tiny_distances_far_from_the_origin_are_exact(spark):
     queries, examples = 1e7 + np.random.default_rng(1).normal(size=(2, 200, 4))
     found = SEARCHES["cells"].join(as_queries(spark, queries), as_examples(spark, examples))
     assert_rows(found, brute_force(queries, examples, 3))
 
 
-@pytest.mark.parametrize("name", ["few queries", "cells"])
+@pytest.mark.parametrize("name", ["one cell", "cells"])
 @pytest.mark.parametrize("count", [0, 2])
 def test_fewer_examples_than_neighbours(spark, points, name, count):
     found = SEARCHES[name].join(as_queries(spark, points[:5]), as_examples(spark, points[:count]))

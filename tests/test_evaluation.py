@@ -66,12 +66,21 @@ def test_approximate_ranking_is_close_for_skewed_scores(spark, score):
         assert estimate.average_precision == pytest.approx(exact.average_precision, abs=0.01)
 
 
-@pytest.mark.parametrize("fraud_rate", [0.03, 0.4])
-def test_card_precision_equals_a_day_by_day_replay(spark, fraud_rate):
-    pick, days = random.Random(4), [date(2020, 1, 1) + timedelta(day) for day in range(25)]
+def test_an_estimate_does_not_depend_on_how_many_groups_there_are(spark):
+    labelled = spark.range(30_000).selectExpr("id", "nullif(id % 300, 0) AS g", "int(hash(id) > 0) AS y")
+    scored = labelled.selectExpr("g", "y", "hash(id, 1) + 9e8 * y AS s")
+    columns, few = {"label": "y", "score": "s", "within": ["g"], "steps": 8}, "g IS NULL OR g = 1"
+    alone = approx_ranking_quality(scored.where(few).coalesce(1), **columns)
+    assert_rows(approx_ranking_quality(scored.coalesce(1), **columns).where(few), alone)
+    assert alone.where("roc_auc > 0.55").count() == 2
+
+
+@pytest.mark.parametrize(("fraud_rate", "day_count"), [(0.03, 25), (0.4, 25), (0.02, 3 * 365)])
+def test_card_precision_equals_a_day_by_day_replay(spark, fraud_rate, day_count):
+    pick, days = random.Random(4), [date(2020, 1, 1) + timedelta(day) for day in range(day_count)]
     rows = [
         ("s", pick.choice(days), card, int(pick.random() < fraud_rate), card // 9 + pick.randrange(3))
-        for card in pick.choices(range(80), k=1500)
+        for card in pick.choices(range(80), k=60 * day_count)
     ]
     precision = daily_card_precision(local_frame(spark, rows, SCORES_SCHEMA), k=4)
     assert_rows(precision.select("day", "fraud_cards", "detected_cards"), investigate(rows, k=4))

@@ -1,10 +1,11 @@
 """Small files, such as settings and saved parameters, on any file system that Spark can reach."""
 
 import json
+from posixpath import dirname
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -20,6 +21,17 @@ def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-levels:]) for path in matches)
 
 
+def write_parquet_once(frame: DataFrame, path: str) -> None:
+    """Create a Parquet folder that appears under its name only once it is complete. One that is there already stays."""
+    system, location = _locate(frame.sparkSession, path)
+    if not system.exists(location):
+        # Readers of the parent folder skip names that start with an underscore.
+        unfinished = f"{dirname(path)}/_unfinished-{uuid4().hex}"
+        frame.write.parquet(unfinished)
+        if not system.rename(_locate(frame.sparkSession, unfinished)[1], location):
+            raise OSError(f"could not create {path}")
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     """The length of a file in bytes."""
     system, location = _locate(spark, path)

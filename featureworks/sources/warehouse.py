@@ -10,21 +10,22 @@ table is expected to have one writer at a time.
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import date
 from functools import partial
 from posixpath import dirname
 from string import Formatter
 from typing import Any, Protocol
 from uuid import NAMESPACE_OID, uuid4, uuid5
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featureworks.functions.columns import column, quote, sql_text
+from featureworks.functions.columns import column, quote, quote_all, sql_text
 from featureworks.session import run_concurrently
-from featureworks.sources.files import list_paths, read_json, write_json
+from featureworks.sources.files import list_paths, read_json, write_json, write_parquet_once
 from featureworks.sources.scratch import scratch_folder
 from featureworks.sources.tables import local_frame
 
@@ -32,9 +33,10 @@ log = logging.getLogger(__name__)
 
 VALID_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
-# A table's folders are named [in_partition=<value>/]from_write=<id>. Their files hold all of its columns.
+# A table's folders are named [in_partition=<value>/]from_write=<id>[/in_batch=<id>]. Their files hold all its columns.
 PARTITION = "in_partition"
 WRITE = "from_write"
+BATCH = "in_batch"
 VERSION_FILES = "version-*.json"
 
 
@@ -54,11 +56,16 @@ class Saveable(Protocol):
 
 @dataclass(frozen=True)
 class _Version:
-    """What a name refers to. A model has one folder and no schema."""
+    """What a name refers to. A model has one folder and no schema.
+
+    A stream's table has one folder too, which grows. If it has ``keys``, the newest batch's row counts for each.
+    """
 
     folders: list[str]
     schema: dict | None = None
     partition_by: str | None = None
+    frozen: bool = False
+    keys: Sequence[str] = ()
 
 
 class Warehouse:
@@ -94,9 +101,7 @@ class Warehouse:
 
     def replace(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or replace a table and return it. ``frame`` may read the table that it replaces."""
-        version = _Version(self._write(name, frame, partition_by), frame.schema.jsonValue(), partition_by)
-        self._commit(name, version)
-        return self._scan(name, version)
+        return self._scan(name, self._store(name, frame, partition_by))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several independent tables side by side, and return them in order."""
@@ -107,11 +112,11 @@ class Warehouse:
         self._commit(name, _Version([], schema.toNullable().jsonValue(), partition_by))
 
     def snapshot(self, name: str, tag: str) -> str:
-        """Freeze a copy of the table as ``<name>_<tag>`` and return that name. A tag can be used only once."""
+        """Freeze a copy of the table as ``<name>_<tag>`` and return that name. It can be dropped, but not changed."""
         copy = f"{name}_{tag}"
         if self.exists(copy):
             raise TableExistsError(f"'{copy}' exists already in {self.root}")
-        self.replace(copy, self.read(name))
+        self._store(copy, self.read(name), self._current(name).partition_by, frozen=True)
         return copy
 
     def append(self, name: str, frame: DataFrame, delivery_id: str | None = None) -> int:
@@ -126,14 +131,43 @@ class Warehouse:
         self._commit(name, replace(version, folders=kept + written))
         return self._scan(name, replace(version, folders=written)).count()
 
-    def replace_partitions(self, name: str, frame: DataFrame) -> None:
-        """Replace the partitions that ``frame`` has rows for, all at once. The others are not rewritten."""
+    def replace_partitions(self, name: str, frame: DataFrame, clear: Iterable[date | int] = ()) -> None:
+        """Replace the partitions that ``frame`` has rows for and those in ``clear``, all at once. Others stay."""
         version = self._current(name)
         written = self._write(name, _conform(frame, name, version), version.partition_by)
-        replaced = set(map(dirname, written))
+        replaced = {*map(dirname, written), *(f"{PARTITION}={value}" for value in clear)}
         kept = [folder for folder in version.folders if dirname(folder) not in replaced]
         self._commit(name, replace(version, folders=kept + written))
 
+    def stream_folder(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> str:
+        """The folder that a stream adds the table's rows to. The table is created if it is absent."""
+        version = self._latest(name)
+        if version is None:
+            version = _Version([f"{WRITE}={uuid4().hex}"], schema.toNullable().jsonValue(), keys=keys)
+            # An empty batch gives a catalog view its columns before the first rows arrive.
+            local_frame(self.spark, [], schema).write.parquet(self._path(name, *version.folders, f"{BATCH}=-1"))
+            self._commit(name, version)
+        return self._path(name, *version.folders)
+
+    def add_batch(self, name: str, rows: DataFrame, batch_id: int, keys: Sequence[str] = ()) -> None:
+        """Store a stream's batch, unless an earlier attempt has. Its rows supersede those with the same ``keys``.
+
+        Only the batch's own rows are written, and no version file.
+        """
+        write_parquet_once(rows, f"{self.stream_folder(name, rows.schema, keys)}/{BATCH}={batch_id}")
+
+    def compact_batches(self, name: str, batch_id: int) -> None:
+        """Rewrite a stream's table as if its latest batch, ``batch_id``, had brought all of the current rows."""
+        version = replace(self._current(name), folders=[f"{WRITE}={uuid4().hex}"])
+        self.read(name).write.parquet(self._path(name, *version.folders, f"{BATCH}={batch_id}"))
+        self._commit(name, version)
+
+    def catalog_name(self, name: str) -> str:
+        """How SQL refers to a table or view in this warehouse's catalog schema."""
+        if not self.schema:
+            raise ValueError(f"the warehouse in {self.root} was given no catalog schema")
+        return f"{quote(self.schema)}.{quote(name)}"
+
     def drop(self, *names: str) -> None:
         """Drop tables or models. A name that does not exist is no error."""
         for name in filter(self.exists, names):
@@ -173,7 +207,15 @@ class Warehouse:
             raise MissingTableError(f"'{name}' is not in {self.root}; run the job that stores it first")
         return version
 
+    def _store(self, name: str, frame: DataFrame, partition_by: str | None, frozen: bool = False) -> _Version:
+        version = _Version(self._write(name, frame, partition_by), frame.schema.jsonValue(), partition_by, frozen)
+        self._commit(name, version)
+        return version
+
     def _commit(self, name: str, version: _Version | None) -> None:
+        earlier = self._latest(name)
+        if version and earlier and earlier.frozen:
+            raise TableExistsError(f"'{name}' in {self.root} is a snapshot, which cannot be changed")
         files = list_paths(self.spark, self._path(name), VERSION_FILES)
         number = int(re.sub(r"\D", "", files[-1])) + 1 if files else 1
         write_json(self.spark, self._path(name, f"version-{number:09}.json"), asdict(version) if version else None)
@@ -198,8 +240,12 @@ class Warehouse:
         folders = [self._path(name, folder) for folder in version.folders]
         if not folders:
             return local_frame(self.spark, [], schema)
+        if version.keys:
+            newest_first = F.row_number().over(Window.partitionBy(*quote_all(version.keys)).orderBy(F.desc(BATCH)))
+            rows = self.spark.read.schema(schema.add(BATCH, "long")).parquet(*folders)
+            return rows.withColumn(BATCH, newest_first).where(f"{BATCH} = 1").drop(BATCH)
         if version.partition_by is None:
-            return self.spark.read.schema(schema).parquet(*folders)
+            return self.spark.read.schema(schema).parquet(*folders).drop(BATCH)
         # Taking the column from the folder names lets a filter on it skip whole folders.
         schema.add(PARTITION, schema[version.partition_by].dataType).add(WRITE, "string")
         rows = self.spark.read.schema(schema).option("basePath", self._path(name)).parquet(*folders)
@@ -208,12 +254,17 @@ class Warehouse:
     def _publish(self, name: str, version: _Version | None) -> None:
         """Point the catalog at the version. The entry is a view, so dropping it touches no file."""
         self.create_schema()
-        view = f"{quote(self.schema)}.{quote(name)}"
+        view = self.catalog_name(name)
         if version is None or version.schema is None:
             self.spark.sql(f"DROP VIEW IF EXISTS {view}")
         elif version.folders:
-            folders = self._path(name, "{" + ",".join(version.folders) + "}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quote(folders)}")
+            listed = version.folders[0] if len(version.folders) == 1 else "{" + ",".join(version.folders) + "}"
+            rows = f"parquet.{quote(self._path(name, listed))}"
+            if version.keys:
+                newest_first = f"PARTITION BY {', '.join(quote_all(version.keys))} ORDER BY {BATCH} DESC"
+                rows = f"(SELECT *, row_number() OVER ({newest_first}) AS _age FROM {rows}) WHERE _age = 1"
+            columns = ", ".join(quote_all(StructType.fromJson(version.schema).names))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {rows}")
         else:
             nulls = (f"CAST(NULL AS {kind}) AS {quote(field)}" for field, kind in self._scan(name, version).dtypes)
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(nulls)} WHERE false")

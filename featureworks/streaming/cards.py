@@ -9,26 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 from featureworks.functions.columns import all_present
 from featureworks.functions.dates import date_of
 from featureworks.operators.behaviour import DAY, WINDOWS, date_span
-from featureworks.operators.upsert import in_partitions, partition_values
 from featureworks.plans.cards.features import HISTORY, terminal_features, terminal_labels
-from featureworks.plans.cards.tables import TRANSACTION_SCHEMA, WEEK, dated, whole_weeks, with_week
+from featureworks.plans.cards.tables import TRANSACTION_SCHEMA
 from featureworks.session import at_full_width
 from featureworks.sources.warehouse import Warehouse
-from featureworks.streaming.runner import Arrivals, add_batch, computed_once, start_job
+from featureworks.streaming.runner import Arrivals, add_batch, start_appending, start_job
 
 INGESTED = "ingested_transactions"
 DAILY_FRAUD = "daily_fraud"
 CARD_SPEND = "card_spend"
 TERMINAL_RISK = "terminal_risk"
 
-CARD_BUCKET = "card_bucket"
-CARD_BUCKETS = 16
-
 
 def ingest_transactions(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
     """Store each transaction exactly once, however far apart its copies arrive."""
     first_copies = arrivals.read(warehouse.spark, TRANSACTION_SCHEMA).dropDuplicates(["transaction_id"])
-    return start_job(warehouse, INGESTED, arrivals, first_copies, "append", partial(add_batch, warehouse, INGESTED))
+    return start_appending(warehouse, INGESTED, arrivals, first_copies)
 
 
 def track_daily_fraud(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
@@ -53,80 +49,60 @@ def track_daily_fraud(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuer
 def track_card_spend(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
     """Keep a row per card with its spending over the 1, 7 and 30 days up to its latest payment.
 
-    The row also carries the daily totals behind those figures, so it can be updated from the days that changed.
+    The row also carries the daily totals behind those figures, so the stream keeps no state of its own, and a batch
+    writes only the rows of the cards that it holds.
     """
-    daily = (
-        arrivals.read(warehouse.spark, TRANSACTION_SCHEMA)
-        .where(all_present("customer_id", "tx_datetime"))
-        .groupBy("customer_id", date_of("tx_datetime").alias(DAY))
-        .agg(
-            F.count("*").alias("count"),
-            F.zeroifnull(F.sum("tx_amount")).alias("amount"),
-            F.max("tx_datetime").alias("latest"),
-        )
-    )
-    write = computed_once(warehouse.spark, lambda changed, _: _update_cards(warehouse, changed))
-    return start_job(warehouse, CARD_SPEND, arrivals, daily, "update", write)
+    payments = arrivals.read(warehouse.spark, TRANSACTION_SCHEMA).where(all_present("customer_id", "tx_datetime"))
+    return start_job(warehouse, CARD_SPEND, arrivals, payments, "append", partial(_update_cards, warehouse))
 
 
-def _update_cards(warehouse: Warehouse, changed: DataFrame) -> None:
-    if not warehouse.exists(CARD_SPEND):
-        warehouse.replace(CARD_SPEND, _card_rows(changed), CARD_BUCKET)
-        return
-    cards = changed.select("customer_id").distinct()
-    buckets = partition_values(_with_bucket(changed), CARD_BUCKET)
-    stored = warehouse.read(CARD_SPEND).where(in_partitions(CARD_BUCKET, buckets))
-    known_days = stored.join(cards, "customer_id", "left_semi").select("customer_id", F.inline("recent_days"))
-    updated = _card_rows(known_days.unionByName(changed))
-    warehouse.replace_partitions(CARD_SPEND, stored.join(cards, "customer_id", "left_anti").unionByName(updated))
+def _update_cards(warehouse: Warehouse, payments: DataFrame, batch_id: int) -> None:
+    daily = payments.groupBy("customer_id", date_of("tx_datetime").alias(DAY)).agg(
+        F.count("*").alias("count"),
+        F.zeroifnull(F.sum("tx_amount")).alias("amount"),
+        F.max("tx_datetime").alias("latest"),
+    )
+    if warehouse.exists(CARD_SPEND):
+        known = warehouse.read(CARD_SPEND).join(payments.select("customer_id").distinct(), "customer_id", "left_semi")
+        daily = daily.unionByName(known.select("customer_id", F.inline("recent_days")))
+    add_batch(warehouse, CARD_SPEND, _card_rows(daily), batch_id, keys=["customer_id"])
 
 
 def _card_rows(daily: DataFrame) -> DataFrame:
-    """A row per card from versions of its daily totals. Totals only grow, so a day's highest count is its newest."""
-    totals = F.max(F.struct("count", "amount", "latest")).alias("totals")
-    newest = at_full_width(daily, "customer_id").groupBy("customer_id", DAY).agg(totals)
+    """A row per card from parts of its daily totals. Days that no window can reach any more are forgotten."""
+    totals = F.sum("count").alias("count"), F.sum("amount").alias("amount"), F.max("latest").alias("latest")
+    days = at_full_width(daily, "customer_id").groupBy("customer_id", DAY).agg(*totals)
     age = F.datediff(F.max(DAY).over(Window.partitionBy("customer_id")), DAY)
-    recent = newest.select("customer_id", DAY, "totals.*", age.alias("age")).where(F.col("age") <= max(WINDOWS))
+    recent = days.withColumn("age", age).where(F.col("age") <= max(WINDOWS))
     features = [F.max("latest").alias("last_datetime")]
-    for days in WINDOWS:
-        count, amount = (f"sum({name}) FILTER (WHERE age <= {days})" for name in ("count", "amount"))
-        features += [F.expr(f"{amount} / {count} AS cust_avg_amount_{days}"), F.expr(f"{count} AS cust_cnt_tx_{days}")]
+    for span in WINDOWS:
+        count, amount = (f"sum({name}) FILTER (WHERE age <= {span})" for name in ("count", "amount"))
+        features += [F.expr(f"{amount} / {count} AS cust_avg_amount_{span}"), F.expr(f"{count} AS cust_cnt_tx_{span}")]
     kept_days = F.sort_array(F.collect_list(F.struct(DAY, "count", "amount", "latest"))).alias("recent_days")
-    return _with_bucket(recent.groupBy("customer_id").agg(*features, kept_days))
-
-
-def _with_bucket(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(CARD_BUCKET, F.pmod(F.xxhash64("customer_id"), F.lit(CARD_BUCKETS)))
+    return recent.groupBy("customer_id").agg(*features, kept_days)
 
 
 def track_terminal_risk(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
     """Keep each terminal's delayed fraud rates current for every date on which it was used.
 
-    A late payment corrects all later dates whose windows hold it.
+    A late payment corrects all later dates whose windows hold it. The rows carry their day's label counts, so the
+    stream keeps no state of its own, and a batch writes only the rows that it changes.
     """
-    daily = terminal_labels(arrivals.read(warehouse.spark, TRANSACTION_SCHEMA))
-    write = computed_once(warehouse.spark, lambda changed, _: _update_terminals(warehouse, changed))
-    return start_job(warehouse, TERMINAL_RISK, arrivals, daily, "update", write)
-
-
-def _update_terminals(warehouse: Warehouse, changed: DataFrame) -> None:
-    if not warehouse.exists(TERMINAL_RISK):
-        warehouse.replace(TERMINAL_RISK, _terminal_rows(changed), WEEK)
-        return
-    first, last = date_span(changed, DAY)
-    if first is None:
-        return
-    first, last = whole_weeks(first, last + HISTORY)
-    stored, terminals = warehouse.read(TERMINAL_RISK), changed.select("terminal_id").distinct()
-    history = dated(stored, first - HISTORY, last, "tx_date").join(terminals, "terminal_id", "left_semi")
-    versions = history.withColumnRenamed("tx_date", DAY).select(*changed.columns).unionByName(changed)
-    others = dated(stored, first, last, "tx_date").join(terminals, "terminal_id", "left_anti")
-    updated = dated(_terminal_rows(versions), first, last, "tx_date")
-    warehouse.replace_partitions(TERMINAL_RISK, others.unionByName(updated))
-
-
-def _terminal_rows(daily: DataFrame) -> DataFrame:
-    """Risk rows from versions of daily label counts. Counts only grow, so a day's highest are its newest."""
-    counts = (F.max(name).alias(name) for name in ("labelled", "positive"))
-    newest = daily.groupBy("terminal_id", DAY).agg(*counts)
-    return with_week(terminal_features(newest).withColumnRenamed(DAY, "tx_date"), "tx_date")
+    payments = arrivals.read(warehouse.spark, TRANSACTION_SCHEMA)
+    return start_job(warehouse, TERMINAL_RISK, arrivals, payments, "append", partial(_update_terminals, warehouse))
+
+
+def _update_terminals(warehouse: Warehouse, payments: DataFrame, batch_id: int) -> None:
+    added = terminal_labels(payments)
+    first, last = date_span(payments, "tx_datetime")
+    if first is None or not warehouse.exists(TERMINAL_RISK):
+        changed = terminal_features(added)
+    else:
+        stored = warehouse.read(TERMINAL_RISK).withColumnRenamed("tx_date", DAY)
+        nearby = stored.where(F.col(DAY).between(first - HISTORY, last + HISTORY))
+        known = nearby.join(payments.select("terminal_id").distinct(), "terminal_id", "left_semi")
+        counts = (F.sum(name).alias(name) for name in ("labelled", "positive"))
+        daily = added.unionByName(known.select(*added.columns)).groupBy("terminal_id", DAY).agg(*counts)
+        changed = terminal_features(daily).where(F.col(DAY) >= first).join(known, known.columns, "left_anti")
+    rows = changed.withColumnRenamed(DAY, "tx_date")
+    add_batch(warehouse, TERMINAL_RISK, rows, batch_id, keys=["terminal_id", "tx_date"])

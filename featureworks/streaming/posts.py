@@ -1,13 +1,11 @@
 """Posts as they arrive, checked for personal data."""
 
-from functools import partial
-
 from pyspark.sql.streaming import StreamingQuery
 
 from featureworks.operators.pii import PiiScanner
 from featureworks.plans.posts.load import POST_SCHEMA
 from featureworks.sources.warehouse import Warehouse
-from featureworks.streaming.runner import Arrivals, add_batch, start_job
+from featureworks.streaming.runner import Arrivals, start_appending
 
 FLAGGED_POSTS = "flagged_posts"
 
@@ -16,5 +14,4 @@ def flag_arriving_posts(warehouse: Warehouse, arrivals: Arrivals, scanner: PiiSc
     """Store the id of each post that holds personal data, and which kinds it holds. The text itself is not copied."""
     posts = arrivals.read(warehouse.spark, POST_SCHEMA)
     flagged = scanner.with_kinds(posts.where(scanner.holds_any("text")), "text").drop("text")
-    write = partial(add_batch, warehouse, FLAGGED_POSTS)
-    return start_job(warehouse, FLAGGED_POSTS, arrivals, flagged, "append", write)
+    return start_appending(warehouse, FLAGGED_POSTS, arrivals, flagged)

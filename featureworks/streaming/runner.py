@@ -1,10 +1,10 @@
 """What all streaming jobs share: their source, their checkpoint and a sink that tolerates a repeated batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from featureworks.session import using_settings
 from featureworks.sources.scratch import scratch_folder
@@ -12,6 +12,8 @@ from featureworks.sources.warehouse import Warehouse
 
 BatchWriter = Callable[[DataFrame, int], object]
 
+BATCHES_PER_COMPACTION = 200
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,10 +47,19 @@ def start_job(
 
     After a stop Spark hands the unfinished batch over again, so ``write`` must leave the same table if repeated.
     """
+    return _start(warehouse, table, arrivals, stream.writeStream.outputMode(mode).foreachBatch(write))
+
+
+def start_appending(warehouse: Warehouse, table: str, arrivals: Arrivals, stream: DataFrame) -> StreamingQuery:
+    """Start, or resume, the job that adds each row of ``stream`` to ``table`` once, through Spark's Parquet sink."""
+    folder = warehouse.stream_folder(table, stream.schema)
+    return _start(warehouse, table, arrivals, stream.writeStream.format("parquet").option("path", folder))
+
+
+def _start(warehouse: Warehouse, table: str, arrivals: Arrivals, writer: DataStreamWriter) -> StreamingQuery:
     trigger = {"processingTime": arrivals.interval} if arrivals.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
     with using_settings(warehouse.spark, STATE_SETTINGS):
-        return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{table}").start()
+        return writer.trigger(**trigger).option("checkpointLocation", f"{warehouse.root}/_streams/{table}").start()
 
 
 def computed_once(spark: SparkSession, write: BatchWriter) -> BatchWriter:
@@ -65,8 +76,8 @@ def computed_once(spark: SparkSession, write: BatchWriter) -> BatchWriter:
     return write_staged
 
 
-def add_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch to the table, in place of whatever an earlier attempt at that batch stored."""
-    if not warehouse.exists(table):
-        warehouse.create_empty(table, rows.schema)
-    warehouse.append(table, rows, delivery_id=f"batch {batch_id}")
+def add_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int, keys: Sequence[str] = ()) -> None:
+    """Store a batch's new or changed rows once. Now and then the batches are merged, so that readers meet few."""
+    warehouse.add_batch(table, rows, batch_id, keys)
+    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        warehouse.compact_batches(table, batch_id)

@@ -149,3 +149,31 @@ def test_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "frame")
+
+
+def test_snapshot_keeps_its_partitions_and_refuses_every_change(spark, warehouse):
+    rows = spark.range(4).selectExpr("id", "id % 2 AS part")
+    warehouse.replace("live", rows, "part")
+    copy = warehouse.snapshot("live", "monday")
+    for change in (warehouse.replace, warehouse.append, warehouse.replace_partitions):
+        with pytest.raises(TableExistsError, match="snapshot"):
+            change(copy, rows.limit(1))
+    assert_rows(warehouse.read(copy), rows)
+    assert all("in_partition=" in path for path in warehouse.read(copy).inputFiles())
+
+
+def test_batches_add_no_version_files_and_the_newest_row_of_a_key_counts(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), schema="streamed")
+
+    def add(batch_id, value):
+        warehouse.add_batch("latest", spark.sql(f"SELECT {batch_id % 2} AS key, {value} AS value"), batch_id, ["key"])
+
+    for batch_id in range(50):
+        add(batch_id, batch_id)
+    assert len(list(tmp_path.glob("latest/version-*.json"))) == 1
+    assert_rows(spark.table("streamed.latest"), [(0, 48), (1, 49)])
+    warehouse.compact_batches("latest", 49)
+    add(49, -1)
+    add(50, 50)
+    assert_rows(warehouse.read("latest"), [(0, 50), (1, 49)])
+    assert len(warehouse.read("latest").inputFiles()) == 2

@@ -1,36 +1,39 @@
 """Each streaming job must end where its batch counterpart does, after a stop that makes it repeat a batch."""
 
+from pathlib import Path
+
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from featureworks.operators.pii import PiiScanner
 from featureworks.plans.cards import queries as card_queries
 from featureworks.plans.cards.features import CARD_FEATURES, transaction_features
 from featureworks.plans.retail.queries import retail_orders_enrich
 from featureworks.sources.tables import read_table
+from featureworks.sources.warehouse import Warehouse
 from featureworks.streaming import cards, orders, posts
 from featureworks.streaming.runner import Arrivals
-from tests.support import assert_rows, stop
+from tests.support import assert_rows, rows_of
 
 
 @pytest.fixture
-def replay(spark, awkward_data, warehouse, tmp_path, monkeypatch):
-    """Run a job on three files of mixed-up rows, killing it once its second batch is written but not yet committed."""
-    for_each_batch = DataStreamWriter.foreachBatch
-
-    def with_a_stop(writer, write):
-        return for_each_batch(writer, lambda rows, batch_id: (write(rows, batch_id), batch_id == 1 and stop()))
+def replay(spark, awkward_data, warehouse, tmp_path):
+    """Run a job on three files of mixed-up rows, as if killed once its second batch is written but not committed."""
 
     def run(table, job, *inputs):
         arrivals = Arrivals(str(tmp_path / "arrivals"), files_per_batch=1)
-        read_table(spark, awkward_data, table).repartition(3).write.parquet(arrivals.folder)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-            patch.setattr(DataStreamWriter, "foreachBatch", with_a_stop)
-            job(warehouse, arrivals, *inputs).awaitTermination()
+        rows, is_last = read_table(spark, awkward_data, table), F.expr("_metadata.row_index % 3 = 0")
+        rows.where(~is_last).repartition(2).write.parquet(arrivals.folder)
         job(warehouse, arrivals, *inputs).awaitTermination()
+        commit_files = list(Path(warehouse.root).glob("_streams/*/commits/*1*"))
+        assert commit_files
+        for path in commit_files:
+            path.unlink()
+        rows.where(is_last).coalesce(1).write.mode("append").parquet(arrivals.folder)
+        resumed = job(warehouse, arrivals, *inputs)
+        resumed.awaitTermination()
+        assert [progress.batchId for progress in resumed.recentProgress] == [1, 2]
 
     return run
 
@@ -67,17 +70,24 @@ def test_terminal_risk_equals_the_batch_result(spark, awkward_data, replay, ware
     assert_rows(warehouse.read(cards.TERMINAL_RISK).select(*expected.columns), expected)
 
 
-def test_late_payments_correct_only_the_weeks_that_they_reach(spark, awkward_data, warehouse, transactions, tmp_path):
-    def deliver(rows):
+@pytest.mark.parametrize(
+    ("job", "table"), [(cards.track_card_spend, cards.CARD_SPEND), (cards.track_terminal_risk, cards.TERMINAL_RISK)]
+)
+def test_a_batch_writes_only_the_rows_that_it_changes(spark, warehouse, transactions, tmp_path, job, table):
+    def deliver(rows, target=warehouse):
         rows.write.mode("append").parquet(str(tmp_path / "arrivals"))
-        cards.track_terminal_risk(warehouse, Arrivals(str(tmp_path / "arrivals"))).awaitTermination()
-        return {path for path in warehouse.read(cards.TERMINAL_RISK).inputFiles() if "=2019-09" in path}
-
-    is_late = F.expr("(terminal_id = 1 AND date(tx_datetime) BETWEEN '2019-07-03' AND '2019-07-05') IS TRUE")
-    assert deliver(transactions.where("tx_datetime IS NULL")) == set()
-    assert deliver(transactions.where(~is_late)) == deliver(transactions.where(is_late)) != set()
-    expected = card_queries.terminal_daily_risk(spark, awkward_data)
-    assert_rows(warehouse.read(cards.TERMINAL_RISK).select(*expected.columns), expected)
+        job(target, Arrivals(str(tmp_path / "arrivals"))).awaitTermination()
+        return target.read(table)
+
+    is_late = F.expr("(terminal_id = 1 AND date(tx_datetime) BETWEEN '2019-09-03' AND '2019-09-08') IS TRUE")
+    assert deliver(transactions.where("tx_datetime IS NULL")).isEmpty()
+    before, after = deliver(transactions.where(~is_late)), deliver(transactions.where(is_late))
+    written = spark.read.parquet(*set(after.inputFiles()) - set(before.inputFiles()))
+    assert 0 < written.count() < after.count() / 2
+    unchanged = rows_of(before)
+    assert_rows(written, [row for row in rows_of(after) if row not in unchanged])
+    at_once = deliver(transactions.limit(0), Warehouse(spark, str(tmp_path / "other")))
+    assert_rows(after.drop("recent_days"), at_once.drop("recent_days"))
 
 
 def test_orders_are_located_as_in_the_batch_job(spark, awkward_data, replay, warehouse):

@@ -1,13 +1,14 @@
 """Linear functions of named inputs, and their ordinary least-squares fit."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import quote, quote_all, sql_number
+from featureworks.sources.files import read_json, write_json
 from featureworks.sources.tables import local_frame
 
 RANK_TOLERANCE = 1e-12
@@ -41,6 +42,15 @@ class LinearFunction:
         terms = [*self.weights.items(), ("intercept", self.intercept)]
         return local_frame(spark, terms, "term string, coefficient double")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the function, with the names of its inputs, in a new folder."""
+        write_json(spark, f"{folder}/linear.json", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LinearFunction":
+        """The function that :meth:`save` stored."""
+        return cls(**read_json(spark, f"{folder}/linear.json"))
+
 
 @dataclass(frozen=True)
 class LeastSquaresFit:
@@ -51,10 +61,14 @@ class LeastSquaresFit:
     row_count: int
     target_mean: float | None
 
+    @property
+    def determined(self) -> LinearFunction:
+        """The function if the data determine it, and else one that is null everywhere."""
+        return self.function if self.unique else LinearFunction.undefined(list(self.function.weights))
+
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The coefficient table with ``row_count``. Coefficients that the data do not determine are null."""
-        function = self.function if self.unique else LinearFunction.undefined(list(self.function.weights))
-        return function.coefficients(spark).withColumn("row_count", F.lit(self.row_count).cast("long"))
+        return self.determined.coefficients(spark).withColumn("row_count", F.lit(self.row_count).cast("long"))
 
 
 def fit_least_squares(rows: DataFrame, features: Sequence[str], target: str) -> LeastSquaresFit:

@@ -11,19 +11,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.coding import predicted_label
 from featureworks.functions.columns import column, feature_array, literal_array
 from featureworks.models.linear import LinearFunction
+from featureworks.models.newton import NewtonSearch
 from featureworks.operators.batches import lists_to_matrix, sum_over_batches
 from featureworks.operators.sampling import stratified_folds
 from featureworks.session import cached
+from featureworks.sources.files import read_json, write_json
 from featureworks.sources.scratch import materialize
 
 MAX_PASSES = 200
-LOSS_TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -33,14 +34,28 @@ class LogisticModel:
     log_odds: LinearFunction
     only_class: int | None = None
 
+    def probability_sql(self) -> str:
+        """The probability of class 1 as a SQL expression."""
+        return f"1 / (1 + exp(-{self.log_odds.sql()}))"
+
     def probability(self) -> Column:
         """The probability of class 1."""
-        return F.expr(f"1 / (1 + exp(-{self.log_odds.sql()}))")
+        return F.expr(self.probability_sql())
 
     def prediction(self) -> Column:
         """The more probable class."""
         return predicted_label(self.probability()) if self.only_class is None else F.lit(self.only_class)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model, with the names of its inputs, in a new folder."""
+        self.log_odds.save(spark, folder)
+        write_json(spark, f"{folder}/classes.json", {"only_class": self.only_class})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LogisticModel":
+        """The model that :meth:`save` stored."""
+        return cls(LinearFunction.load(spark, folder), **read_json(spark, f"{folder}/classes.json"))
+
 
 def fit_logistic(
     rows: DataFrame, features: Sequence[str], label: str, weight: str | None = None, penalty: float = 1.0
@@ -71,29 +86,6 @@ def cross_validate(
     )
 
 
-class _NewtonSearch:
-    """The search for one model's intercept and weights. A step that raises the loss is halved."""
-
-    def __init__(self, base_log_odds: float, feature_count: int, penalty: float):
-        self.point = np.append(base_log_odds, np.zeros(feature_count))
-        self.converged = False
-        self._penalties = np.append(0.0, np.full(feature_count, penalty))
-        self._best_point, self._best_loss = self.point, math.inf
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Move on, given the loss, gradient and Hessian of the data at ``point``."""
-        size = len(self.point)
-        loss = sums[0] + self._penalties @ self.point**2 / 2
-        if loss > self._best_loss * (1 + LOSS_TOLERANCE):
-            self.point = (self.point + self._best_point) / 2
-            return
-        gradient = sums[1 : size + 1] + self._penalties * self.point
-        step = np.linalg.solve(sums[size + 1 :].reshape(size, size) + np.diag(self._penalties), gradient)
-        self._best_point, self._best_loss = self.point, loss
-        self.point = self.point - step
-        self.converged = gradient @ step <= LOSS_TOLERANCE * loss
-
-
 def _fit_together(
     rows: DataFrame, features: Sequence[str], label: str, weightings: Sequence[Column], penalty: float
 ) -> list[LogisticModel]:
@@ -104,7 +96,7 @@ def _fit_together(
         by_class = (f"array(sum(w[{index}] * (1 - y)), sum(w[{index}] * y))" for index in range(len(weightings)))
         totals = design.selectExpr(*by_class).first()
         searches = {
-            index: _NewtonSearch(math.log(positive / negative), len(features), penalty)
+            index: NewtonSearch(np.append(math.log(positive / negative), np.zeros(len(features))), penalty)
             for index, (negative, positive) in enumerate(totals)
             if negative and positive
         }

@@ -1,26 +1,31 @@
 """A support vector classifier with a Gaussian kernel.
 
 The exact kernel needs every pair of training rows. The Nyström method (Williams and Seeger, 2001) instead describes
-each row by its similarity to a fixed number of landmarks, after which MLlib's linear machine trains on all rows.
+each row by its similarity to a fixed number of landmarks, after which a linear machine trains on all rows.
+
+Quasi-Newton methods crawl on the kink of the hinge loss. Newton's method is used instead, on ever sharper smooth
+versions of it, until the duality gap proves the true objective to be within a tolerance of its minimum.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import column, feature_array, quote_all
 from featureworks.functions.draws import uniform
+from featureworks.models.newton import NewtonSearch
 from featureworks.models.training import WEIGHT, training_rows, weighted_patterns
-from featureworks.operators.batches import lists_to_matrix
+from featureworks.operators.batches import lists_to_matrix, sum_over_batches
 from featureworks.operators.scoring import row_function
 
 EIGENVALUE_FLOOR = 1e-4
+SHARPENING = 4
+MAX_PASSES = 500
 
 
 @dataclass(frozen=True)
@@ -50,13 +55,17 @@ def fit_kernel_svm(
     *,
     cost: float = 1.0,
     landmark_count: int = 128,
-    max_passes: int = 50,
+    tolerance: float = 1e-3,
     seed: int = 0,
 ) -> KernelClassifier:
-    """Fit a 0/1 label. The kernel's gamma is 1 over the number of features times the variance of all input values."""
+    """Fit a 0/1 label. The kernel's gamma is 1 over the number of features times the variance of all input values.
+
+    The objective, half the squared norm plus ``cost`` times the summed hinge loss, ends within the share ``tolerance``
+    of its minimum. A fit that cannot show this raises ``ArithmeticError``.
+    """
     points = rows.withColumns({"_point": feature_array(features), "_label": column(label).cast("double")})
     with training_rows(weighted_patterns(points, ["_point", "_label"], weight), ["_point", "_label"]) as patterns:
-        total, variance, lowest_label, highest_label = _summarise(patterns, len(features))
+        variance, lowest_label, highest_label = _summarise(patterns)
         gamma = 1 / (len(features) * variance) if variance > 0 else 1.0
         landmarks = _choose_landmarks(patterns, landmark_count, seed)
         if lowest_label == highest_label:
@@ -66,23 +75,47 @@ def fit_kernel_svm(
         kept = eigenvalues > EIGENVALUE_FLOOR * eigenvalues.max()
         whitening = eigenvectors[:, kept] / np.sqrt(eigenvalues[kept])
 
-        @F.arrow_udf("array<double>")
-        def embed(vectors: pa.Array) -> pa.Array:
-            embedded = _kernel(lists_to_matrix(vectors), landmarks, gamma) @ whitening
-            return pa.ListArray.from_arrays(np.arange(len(embedded) + 1) * embedded.shape[1], embedded.ravel())
-
-        machine = LinearSVC(
-            labelCol="_label", weightCol=WEIGHT, regParam=1 / (cost * total), standardization=False, maxIter=max_passes
-        ).fit(patterns.withColumn("features", array_to_vector(embed("_point"))))
-    weights = whitening @ machine.coefficients.toArray()
-    return KernelClassifier(tuple(features), gamma, landmarks, weights, machine.intercept)
-
-
-def _summarise(patterns: DataFrame, feature_count: int) -> tuple[float, float, float, float]:
-    """The total weight, the variance of all input values, and the lowest and highest label."""
+        def embed(points: np.ndarray) -> np.ndarray:
+            return np.column_stack([np.ones(len(points)), _kernel(points, landmarks, gamma) @ whitening])
+
+        solution = _minimise_hinge(patterns, embed, 1 + whitening.shape[1], 1 / cost, tolerance)
+    return KernelClassifier(tuple(features), gamma, landmarks, whitening @ solution[1:], float(solution[0]))
+
+
+def _minimise_hinge(
+    patterns: DataFrame, embed: Callable[[np.ndarray], np.ndarray], size: int, penalty: float, tolerance: float
+) -> np.ndarray:
+    """The intercept and weights. At a smooth minimum the loss's slopes are dual variables, which give the gap."""
+    smoothing, search = 1.0, NewtonSearch(np.zeros(size), penalty, tolerance / 100)
+    for _ in range(MAX_PASSES):
+        sums = sum_over_batches(patterns, partial(_hinge_sums, embed, search.point, smoothing))
+        search.advance(sums[2:])
+        if search.converged:
+            (hinge, gap), weights = sums[:2], search.best_point[1:]
+            if gap <= tolerance * (hinge + penalty * weights @ weights / 2):
+                return search.best_point
+            smoothing, search = smoothing / SHARPENING, NewtonSearch(search.point, penalty, tolerance / 100)
+    raise ArithmeticError(f"the support vector fit has not converged after {MAX_PASSES} passes")
+
+
+def _hinge_sums(
+    embed: Callable[[np.ndarray], np.ndarray], point: np.ndarray, smoothing: float, batch: pa.RecordBatch
+) -> np.ndarray:
+    """A batch's hinge loss and duality gap, and its smoothed loss, gradient and Hessian, laid end to end."""
+    inputs = embed(lists_to_matrix(batch["_point"])) * (2 * batch["_label"].to_numpy() - 1)[:, None]
+    weights, shortfall = batch[WEIGHT].to_numpy(), 1 - inputs @ point
+    soft, mirrored = np.logaddexp(0, shortfall / smoothing), np.logaddexp(0, -shortfall / smoothing)
+    hinge, slopes, curvature = np.maximum(shortfall, 0), np.exp(-mirrored), np.exp(-soft - mirrored) / smoothing
+    losses = [weights @ hinge, weights @ (hinge - slopes * shortfall), smoothing * weights @ soft]
+    hessian = inputs.T @ (inputs * (weights * curvature)[:, None])
+    return np.concatenate([losses, -inputs.T @ (weights * slopes), hessian.ravel()])
+
+
+def _summarise(patterns: DataFrame) -> tuple[float, float, float]:
+    """The variance of all input values, and the lowest and highest label."""
     values = patterns.selectExpr(f"double({WEIGHT}) AS w", "_label", "explode(_point) AS x")
     variance = "sum(w * x * x) / sum(w) - pow(sum(w * x) / sum(w), 2)"
-    return values.selectExpr(f"sum(w) / {feature_count}", variance, "min(_label)", "max(_label)").first()
+    return values.selectExpr(variance, "min(_label)", "max(_label)").first()
 
 
 def _choose_landmarks(patterns: DataFrame, count: int, seed: int) -> np.ndarray:

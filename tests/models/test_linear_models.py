@@ -71,3 +71,19 @@ def test_kernel_machine_learns_a_ring_that_no_line_separates(spark):
     machine = fit_kernel_svm(rows.where("id < 800"), ["x", "y"], "inside")
     held_out = rows.where("id >= 800").select("inside", machine.margin().alias("margin")).toPandas()
     assert (held_out.inside == (held_out.margin > 0)).mean() > 0.95
+
+
+def test_kernel_machine_ends_within_its_tolerance_of_the_least_objective(spark, monkeypatch):
+    numbers = spark.range(4000).selectExpr("id % 7 AS x", "id div 7 % 5 AS y", "pmod(hash(id), 8) AS noise")
+    rows = numbers.selectExpr("x", "y", "int(x + y + noise > 8) AS label").coalesce(1)
+
+    def objective(machine):
+        distances = ((machine.landmarks[:, None] - machine.landmarks) ** 2).sum(axis=2)
+        hinge = rows.withColumn("margin", machine.margin()).selectExpr("sum(greatest(0, 1 - (2 * label - 1) * margin))")
+        return machine.weights @ np.exp(-machine.gamma * distances) @ machine.weights / 2 + hinge.first()[0]
+
+    usual, tight = (objective(fit_kernel_svm(rows, ["x", "y"], "label", tolerance=share)) for share in (1e-3, 1e-6))
+    assert tight <= usual <= 1.001 * tight
+    monkeypatch.setattr("featureworks.models.svm.MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="converged"):
+        fit_kernel_svm(rows, ["x", "y"], "label")

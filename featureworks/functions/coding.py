@@ -21,10 +21,11 @@ def equal_width_bin(
 ) -> Column:
     """The bin, counted from 0, of a value between ``low`` and ``high``; 0 if the two are equal, null for null.
 
-    ``high`` itself belongs to the last bin. With ``overflow`` it gets a bin of its own, as in SQL's ``width_bucket``.
+    A value outside falls in the nearest bin, and ``high`` itself in the last. With ``overflow`` that gets a bin of its
+    own, as in SQL's ``width_bucket``.
     """
     value, low, high = column(value).cast("double"), F.lit(low), F.lit(high)
-    position = F.coalesce(F.floor(F.try_divide(bins * (value - low), high - low)), F.lit(0))
+    position = F.greatest(F.floor(F.try_divide(bins * (value - low), high - low)), F.lit(0))
     return F.when(value.isNotNull(), F.least(position, F.lit(bins if overflow else bins - 1))).cast("int")
 
 

@@ -15,14 +15,18 @@ from featureworks.models.knn import find_neighbours, vote
 from featureworks.models.logistic import fit_logistic
 from featureworks.models.perceptron import best_epoch, fit_perceptron
 from featureworks.models.svm import fit_kernel_svm
-from featureworks.models.training import WEIGHT, weighted_patterns
-from featureworks.models.trees import TreeModel, boosted_trees, probability_forest
+from featureworks.models.trees import (
+    BOOSTING_SIZE,
+    FOREST_SIZE,
+    EnsembleSize,
+    TreeModel,
+    boosted_trees,
+    probability_forest,
+)
 from featureworks.session import run_concurrently
 from featureworks.sources.scratch import materialize
 from featureworks.sources.tables import local_frame
 
-PARTS_PER_PATTERN = 8
-
 
 @dataclass(frozen=True)
 class Holdout:
@@ -57,18 +61,15 @@ def _svm(split: Holdout) -> DataFrame:
     return split.patterns.withColumn("prediction", (model.margin() > 0).cast("int"))
 
 
-def _boosted_trees(split: Holdout) -> DataFrame:
+def _boosted_trees(size: EnsembleSize, split: Holdout) -> DataFrame:
     seen = split.patterns.where("train_rows > 0")
-    model = TreeModel.fit(boosted_trees(), seen, [split.key], split.features, split.label, "train_rows")
+    model = TreeModel.fit(boosted_trees(*size), seen, [split.key], split.features, split.label, "train_rows")
     return model.score(split.patterns, "probability").withColumn("prediction", predicted_label("probability"))
 
 
-def _random_forest(split: Holdout) -> DataFrame:
-    """Trees resample equal rows in several parts, so that a common pattern is hardly ever missing from one."""
-    parted = split.training.withColumn("_part", F.pmod(F.xxhash64(quote(split.key)), F.lit(PARTS_PER_PATTERN)))
-    keys = [*split.features, split.label, "_part"]
-    parts = materialize(weighted_patterns(parted, keys))
-    model = TreeModel.fit(probability_forest(), parts, keys, split.features, split.label, WEIGHT)
+def _random_forest(size: EnsembleSize, split: Holdout) -> DataFrame:
+    """Each tree resamples the rows themselves, so the counts of patterns will not do."""
+    model = TreeModel.fit(probability_forest(*size), split.training, [split.key], split.features, split.label)
     return model.score(split.patterns, "probability").withColumn("prediction", predicted_label("probability"))
 
 
@@ -77,14 +78,21 @@ def _knn(split: Holdout) -> DataFrame:
     return split.patterns.join(vote(neighbours, split.key), split.key)
 
 
-CLASSIFIERS: Mapping[str, Classifier] = {
-    "boosted_trees": _boosted_trees,
-    "svm": _svm,
-    "random_forest": _random_forest,
-    "perceptron": _perceptron,
-    "logistic": _logistic,
-    "knn": _knn,
-}
+def standard_classifiers(
+    forest: EnsembleSize = FOREST_SIZE, boosting: EnsembleSize = BOOSTING_SIZE
+) -> Mapping[str, Classifier]:
+    """Six kinds of classifier by name, the slowest first."""
+    return {
+        "boosted_trees": partial(_boosted_trees, boosting),
+        "svm": _svm,
+        "random_forest": partial(_random_forest, forest),
+        "perceptron": _perceptron,
+        "logistic": _logistic,
+        "knn": _knn,
+    }
+
+
+CLASSIFIERS = standard_classifiers()
 
 
 def compare_classifiers(

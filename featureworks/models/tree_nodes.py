@@ -7,13 +7,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import column
+from featureworks.operators.batches import lists_to_matrix
 from featureworks.sources.files import read_json
 
-# For each supported kind of model, the columns of its saved table that give one row per node.
-NODE_COLUMNS = {
-    "DecisionTreeClassificationModel": ("0 AS tree", "*"),
-    "RandomForestRegressionModel": ("treeID AS tree", "nodeData.*"),
-}
+SINGLE_TREE = "DecisionTreeClassificationModel"
+CLASS_FOREST = "RandomForestClassificationModel"
+BOOSTED_TREES = "GBTClassificationModel"
 
 
 @dataclass(frozen=True)
@@ -21,9 +20,11 @@ class TreeNodes:
     """All nodes in flat arrays.
 
     A row goes to a node's first child if its value on ``axis`` is at most ``threshold``, and else to the second. Both
-    children of a leaf are the leaf itself, so all rows can take the same number of steps.
+    children of a leaf are the leaf itself, so all rows can take the same number of steps. A node's ``prediction`` is
+    what it adds to the sum over the trees: a number, or in a class forest the share of each class.
     """
 
+    kind: str
     features: tuple[str, ...]
     roots: np.ndarray
     axis: np.ndarray
@@ -33,12 +34,11 @@ class TreeNodes:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeNodes":
-        """Read a saved decision tree or probability forest. Its size is set by its depth, not by the data."""
+        """Read any saved tree model. Its size is set by its number of trees and their depth, not by the data."""
         description = read_json(spark, f"{folder}/model.json")
-        if description["kind"] not in NODE_COLUMNS:
-            raise ValueError(f"the nodes of a {description['kind']} cannot be used on their own")
-        saved = spark.read.parquet(f"{folder}/trees/data").selectExpr(*NODE_COLUMNS[description["kind"]])
-        table = saved.selectExpr(
+        kind, saved = description["kind"], spark.read.parquet(f"{folder}/trees/data")
+        nodes = ("0 AS tree", "*") if kind == SINGLE_TREE else ("treeID AS tree", "nodeData.*")
+        table = saved.selectExpr(*nodes).selectExpr(
             "tree",
             "id",
             "bigint(greatest(split.featureIndex, 0))",
@@ -46,25 +46,34 @@ class TreeNodes:
             "if(leftChild < 0, id, leftChild)",
             "if(rightChild < 0, id, rightChild)",
             "prediction",
+            "impurityStats",
         )
         ordered = table.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
-        _, ids, axis, threshold, left, right, prediction = (values.to_numpy() for values in ordered.columns)
+        trees, ids, axis, threshold, left, right, prediction = (values.to_numpy() for values in ordered.columns[:-1])
+        if kind == CLASS_FOREST:
+            counts = lists_to_matrix(ordered["impurityStats"])
+            prediction = counts / counts.sum(axis=1, keepdims=True)
+        if kind == BOOSTED_TREES:
+            weights = [weight for _, _, weight in sorted(spark.read.parquet(f"{folder}/trees/treesMetadata").collect())]
+            prediction = prediction * np.take(weights, trees)
         root = np.arange(len(ids)) - ids
         children = np.column_stack([root + left, root + right])
-        return cls(tuple(description["features"]), np.unique(root), axis, threshold, children, prediction)
+        return cls(kind, tuple(description["features"]), np.unique(root), axis, threshold, children, prediction)
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
-        """A tree's class, or a forest's probability, for each feature row."""
+        """The model's class or probability for each feature row."""
         depth = len(self._levels()) - 1
         values, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-        total = np.zeros(len(rows))
+        total = np.zeros((len(rows), *self.prediction.shape[1:]))
         for root in self.roots:
             at = np.full(len(rows), root)
             for _ in range(depth):
                 is_above = values.take(row_starts + self.axis.take(at)) > self.threshold.take(at)
                 at = self.children.take(2 * at + is_above)
-            total += self.prediction.take(at)
-        return total / len(self.roots)
+            total += self.prediction.take(at, axis=0)
+        if self.kind == CLASS_FOREST:
+            return total.argmax(axis=1)
+        return 1 / (1 + np.exp(-2 * total)) if self.kind == BOOSTED_TREES else total / len(self.roots)
 
     def cut_at(self, depth: int) -> "TreeNodes":
         """The same trees ended at ``depth``. Splits are chosen greedily, so training to that depth would give these."""
@@ -74,8 +83,16 @@ class TreeNodes:
         return replace(self, children=children)
 
     def leaf_count(self) -> int:
-        """The number of leaves that a row can reach."""
-        return sum(int(self._is_leaf(level).sum()) for level in self._levels())
+        """The leaves of a single tree. As in MLlib's own trees, a branch whose leaves all agree counts as one."""
+        leaves, answers = np.ones(len(self.axis), int), self.prediction.copy()
+        for level in reversed(self._levels()):
+            branches = level[~self._is_leaf(level)]
+            left, right = self.children[branches].T
+            below = leaves[left] + leaves[right]
+            leaves[branches] = np.where((below == 2) & (answers[left] == answers[right]), 1, below)
+            answers[branches] = answers[left]
+        (root,) = self.roots
+        return int(leaves[root])
 
     def rule(self) -> Column:
         """For a single small tree, the conditions from the root to each row's leaf as readable text."""

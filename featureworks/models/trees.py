@@ -1,7 +1,9 @@
 """Decision trees, random forests and boosted trees over named columns, trained and applied by MLlib."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from featureworks.functions.columns import column, feature_array, quote_all
 from featureworks.models.training import WEIGHT, training_rows
+from featureworks.session import run_concurrently
 from featureworks.sources.files import read_json, write_json
 
 SHARED = {
@@ -38,17 +41,28 @@ MODEL_CLASSES = (
 )
 
 
+class EnsembleSize(NamedTuple):
+    """How many trees, or rounds of boosting, and how deep each tree may grow. MLlib allows a depth of up to 30."""
+
+    trees: int
+    max_depth: int
+
+
+FOREST_SIZE = EnsembleSize(trees=100, max_depth=8)
+BOOSTING_SIZE = EnsembleSize(trees=100, max_depth=6)
+
+
 def decision_tree(max_depth: int, seed: int = 0) -> Estimator:
-    """A tree that predicts a class, splitting by Gini impurity. MLlib allows a depth of up to 30."""
+    """A tree that predicts a class, splitting by Gini impurity."""
     return DecisionTreeClassifier(maxDepth=max_depth, seed=seed, **CLASS_ONLY)
 
 
-def class_forest(trees: int = 100, max_depth: int = 12, seed: int = 0) -> Estimator:
+def class_forest(trees: int, max_depth: int, seed: int = 0) -> Estimator:
     """A random forest that predicts a class."""
     return RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed, **CLASS_ONLY)
 
 
-def probability_forest(trees: int = 100, max_depth: int = 8, seed: int = 0) -> Estimator:
+def probability_forest(trees: int, max_depth: int, seed: int = 0) -> Estimator:
     """A random forest that predicts the probability of a 0/1 label.
 
     MLlib's classifier merges sibling leaves that predict the same class, and with a rare class that discards most of
@@ -58,7 +72,7 @@ def probability_forest(trees: int = 100, max_depth: int = 8, seed: int = 0) -> E
     return RandomForestRegressor(numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed, **SHARED)
 
 
-def boosted_trees(trees: int = 20, max_depth: int = 4, step_size: float = 0.3, seed: int = 0) -> Estimator:
+def boosted_trees(trees: int, max_depth: int, step_size: float = 0.3, seed: int = 0) -> Estimator:
     """Gradient-boosted trees with logistic loss that predict the probability of a 0/1 label."""
     booster = GBTClassifier(maxIter=trees, maxDepth=max_depth, stepSize=step_size, seed=seed, **SHARED)
     return booster.setCacheNodeIds(False).setRawPredictionCol("").setProbabilityCol("_probability")
@@ -82,6 +96,19 @@ class TreeModel:
         weight: str | None = None,
     ) -> "TreeModel":
         """Train one of this module's learners on all ``rows``, which ``keys`` tell apart."""
+        return cls.fit_all([learner], rows, keys, features, label, weight)[0]
+
+    @classmethod
+    def fit_all(
+        cls,
+        learners: Iterable[Estimator],
+        rows: DataFrame,
+        keys: Sequence[str],
+        features: Sequence[str],
+        label: str,
+        weight: str | None = None,
+    ) -> list["TreeModel"]:
+        """Train several learners side by side on one cached copy of the rows."""
         examples = rows.select(
             F.xxhash64(*quote_all(keys)).alias("_key"),
             feature_array(features).alias("_inputs"),
@@ -89,8 +116,9 @@ class TreeModel:
             (column(weight).cast("double") if weight else F.lit(1.0)).alias(WEIGHT),
         )
         with training_rows(examples, ["_key"]) as training:
-            fitted = learner.fit(training.withColumn("_features", array_to_vector(F.col("_inputs"))))
-        return cls(tuple(features), fitted)
+            vectors = training.withColumn("_features", array_to_vector(F.col("_inputs")))
+            models = run_concurrently(rows.sparkSession, (partial(learner.fit, vectors) for learner in learners))
+        return [cls(tuple(features), fitted) for fitted in models]
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted class or probability, computed in the JVM."""

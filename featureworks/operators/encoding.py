@@ -1,9 +1,12 @@
 """Codes for categories, learned from one table and applied to any other."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from featureworks.sources.tables import local_frame
 
 MAX_LISTED_CATEGORIES = 10_000
 MAX_INLINE_CATEGORIES = 64
+MAX_SHIPPED_CATEGORIES = 2_000_000
 CODES_SCHEMA = "code long, category string"
 
 
@@ -95,6 +99,23 @@ class Vocabulary:
         coded = joined.withColumns({name + suffix: self._code(name) for name in self.categories})
         return coded.drop(*(helper for lookup in lookups.values() for helper in lookup.columns))
 
+    def batch_encoder(self) -> Callable[[Sequence[pa.Array]], list[np.ndarray]]:
+        """:meth:`encode` as a function of Arrow columns. It carries the categories, so their number is checked."""
+        if self.size > MAX_SHIPPED_CATEGORIES:
+            raise ValueError(f"more than {MAX_SHIPPED_CATEGORIES} categories can be encoded by joins only")
+        known = []
+        for name, own in self.categories.items():
+            listed = own.listed
+            if listed is None:
+                listed = self.tables[name].toArrow().sort_by("code")["category"].to_pylist()
+            known.append(pa.array([*listed, *[None] * own.has_null], pa.string()))
+
+        def encode(columns: Sequence[pa.Array]) -> list[np.ndarray]:
+            found = (pc.index_in(values.cast(pa.string()), own) for values, own in zip(columns, known, strict=True))
+            return [codes.fill_null(-1).to_numpy() for codes in found]
+
+        return encode
+
     def one_hot(self, frame: DataFrame) -> DataFrame:
         """Add a sparse indicator vector over all categories as ``vector_size`` and its rising ``hot_positions``."""
         codes = [f"{name}_ordinal" for name in self.categories]

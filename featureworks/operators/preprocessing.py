@@ -1,8 +1,10 @@
 """Gap filling, binning and scaling, and their combination with encoding into one fitted step."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +33,25 @@ def fill_gaps(frame: DataFrame, values: Mapping) -> DataFrame:
     return frame.withColumns({name: filled(name, value) for name, value in values.items()})
 
 
-def with_bins(frame: DataFrame, bins: Mapping[str, int], suffix: str, *, overflow: bool = False) -> DataFrame:
-    """Add ``<column><suffix>``, the equal-width bin of each value over its column's range, for all columns at once."""
-    numbers = (f"nanvl(double({name}), NULL)" for name in quote_all(bins))
-    ranges = frame.selectExpr(*(f"array(min({number}), max({number}))" for number in numbers)).first()
+def value_ranges(frame: DataFrame, columns: Sequence[str]) -> dict[str, Sequence[float]]:
+    """The lowest and highest number in each column, or 0 and 0 if it has none."""
+    numbers = (f"nanvl(double({name}), NULL)" for name in quote_all(columns))
+    ranges = frame.selectExpr(*(f"array(zeroifnull(min({x})), zeroifnull(max({x})))" for x in numbers)).first()
+    return dict(zip(columns, ranges, strict=True))
+
+
+def with_bins(
+    frame: DataFrame,
+    bins: Mapping[str, int],
+    suffix: str,
+    *,
+    overflow: bool = False,
+    ranges: Mapping[str, Sequence[float]] | None = None,
+) -> DataFrame:
+    """Add ``<column><suffix>``, the equal-width bin of each value over ``ranges``, by default those of the frame."""
+    ranges = ranges or value_ranges(frame, list(bins))
     return frame.withColumns(
-        {
-            name + suffix: equal_width_bin(name, low or 0.0, high or 0.0, count, overflow=overflow)
-            for (name, count), (low, high) in zip(bins.items(), ranges, strict=True)
-        }
+        {name + suffix: equal_width_bin(name, *ranges[name], count, overflow=overflow) for name, count in bins.items()}
     )
 
 
@@ -74,6 +86,12 @@ class MinMaxScaling:
 
         return frame.withColumns({name + suffix: F.expr(scaled(name, *ends)) for name, ends in self.ranges.items()})
 
+    def scale(self, columns: Sequence[pa.Array]) -> list[np.ndarray]:
+        """:meth:`transform` for Arrow columns, in the order of ``ranges``."""
+        numbers = (values.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False) for values in columns)
+        filled = (np.where(np.isnan(values), self.fill, values) for values in numbers)
+        return [(x - low) / (high - low or 1.0) for x, (low, high) in zip(filled, self.ranges.values(), strict=True)]
+
 
 def _filled(name: str, fill: float) -> str:
     return f"coalesce(nanvl(double({quote(name)}), NULL), {sql_number(fill)})"
@@ -102,6 +120,11 @@ class Preprocessor:
         """Put each input's number in ``<column><suffix>``, which by default replaces the column."""
         return self.scaling.transform(self.vocabulary.encode(frame, suffix), suffix)
 
+    def batch_transform(self) -> Callable[[Sequence[pa.Array]], np.ndarray]:
+        """:meth:`transform` as a function from Arrow columns, in the order of ``inputs``, to a feature matrix."""
+        encode, scale, split = self.vocabulary.batch_encoder(), self.scaling.scale, len(self.vocabulary.categories)
+        return lambda columns: np.column_stack([*encode(columns[:split]), *scale(columns[split:])]).astype(float)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the fitted steps in a new folder."""
         self.vocabulary.save(spark, folder)

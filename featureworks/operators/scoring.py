@@ -1,12 +1,12 @@
 """Scoring tables with any model that turns a matrix of feature rows into one value per row."""
 
 import io
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any, BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, Row, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.operators.batches import columns_to_matrix, lists_to_matrix
@@ -71,21 +71,12 @@ def register_batching(spark: SparkSession, batch_rows: int = BATCH_ROWS) -> None
     ``batch_rows``. ``unbatch_rows(ids, outputs)`` pairs two lists by position as rows of ``id`` and ``output``.
     """
 
-    @F.udtf(returnType="ids array<bigint>, inputs array<array<double>>")
+    @F.arrow_udtf(returnType="ids array<bigint>, inputs array<array<double>>")
     class BatchRows:
-        def __init__(self):
-            self.waiting = []
-
-        def eval(self, row: Row):
-            key, inputs = row
-            self.waiting.append((key, [None if value is None else float(value) for value in inputs]))
-            if len(self.waiting) == batch_rows:
-                yield from self.terminate()
-
-        def terminate(self):
-            rows, self.waiting = self.waiting, []
-            if rows:
-                yield [key for key, _ in rows], [inputs for _, inputs in rows]
+        def eval(self, rows: pa.RecordBatch) -> Iterator[pa.Table]:
+            offsets = np.append(np.arange(0, len(rows), batch_rows), len(rows))
+            ids, inputs = rows.column(0).cast(pa.int64()), rows.column(1).cast(pa.list_(pa.float64()))
+            yield pa.table([pa.ListArray.from_arrays(offsets, values) for values in (ids, inputs)], ["ids", "inputs"])
 
     spark.udtf.register("batch_rows", BatchRows)
     spark.sql(

@@ -8,8 +8,9 @@ from featureworks.evaluation.classification import binary_confusion
 from featureworks.evaluation.importance import permutation_importance
 from featureworks.functions.coding import predicted_label
 from featureworks.functions.draws import labelled_split
+from featureworks.models.deployment import register_tabular
 from featureworks.models.tabular import TabularModel
-from featureworks.models.trees import probability_forest
+from featureworks.models.trees import FOREST_SIZE, EnsembleSize, probability_forest
 from featureworks.operators.profile import missing_profile
 from featureworks.operators.sampling import with_row_key
 from featureworks.plans.churn.views import KEY, TARGET, roles_of
@@ -19,6 +20,7 @@ from featureworks.sources.warehouse import Warehouse
 
 TEST_SHARE = 0.2
 SEED = 42
+ROW_KEY = "row_key"
 
 MODEL = "churn_model"
 MISSING_INPUTS = "churn_missing_inputs"
@@ -32,16 +34,38 @@ def flag_churn(model: TabularModel, rows: DataFrame, flag: str = "predicted_chur
     return model.score(rows, "churn_prob").withColumn(flag, predicted_label("churn_prob"))
 
 
-def predict_churn(warehouse: Warehouse, subscriptions: DataFrame) -> DataFrame:
+def _split_and_fit(subscriptions: DataFrame, size: EnsembleSize) -> tuple[DataFrame, TabularModel]:
+    """The rows with their key and ``split``, and the forest learned from those for training."""
+    roles, keyed = roles_of(subscriptions), with_row_key(subscriptions, ROW_KEY)
+    rows = materialize(keyed.withColumn("split", labelled_split(TARGET, [ROW_KEY], TEST_SHARE, SEED)))
+    columns = {"keys": [ROW_KEY], "categorical": roles.categorical, "numeric": roles.numeric, "label": TARGET}
+    return rows, TabularModel.fit(probability_forest(*size, seed=SEED), rows.where("split = 'train'"), **columns)
+
+
+def train_churn(warehouse: Warehouse, subscriptions: DataFrame, size: EnsembleSize = FOREST_SIZE) -> None:
+    """Save the model of :func:`predict_churn`, without its predictions and reports."""
+    warehouse.save_model(MODEL, _split_and_fit(subscriptions, size)[1])
+
+
+def score_subscribers(warehouse: Warehouse, table: str) -> DataFrame:
+    """Replace the detection table with the saved model's prediction for every row of a catalog table or view.
+
+    The columns that are no inputs are carried along. The model stays callable from SQL, as
+    ``churn_model_probability`` and ``churn_model_flag``.
+    """
+    named = register_tabular(warehouse.spark, MODEL, warehouse.model_folder(MODEL))
+    query = f"SELECT *, {named.call('_probability')} AS churn_prob FROM IDENTIFIER(:table)"
+    scored = warehouse.spark.sql(query, {"table": table}).drop(*named.inputs)
+    return warehouse.replace(CHURN_DETECTION, scored.withColumn("predicted_churn", predicted_label("churn_prob")))
+
+
+def predict_churn(warehouse: Warehouse, subscriptions: DataFrame, size: EnsembleSize = FOREST_SIZE) -> DataFrame:
     """Train and save the forest, then replace the detection table with the saved model's prediction for every row.
 
     Also stores the inputs that have gaps in each split, the test accuracies, and each input's importance.
     """
-    roles, keys = roles_of(subscriptions), ["row_key"]
-    keyed = with_row_key(subscriptions, "row_key")
-    rows = materialize(keyed.withColumn("split", labelled_split(TARGET, keys, TEST_SHARE, SEED)))
-    columns = {"categorical": roles.categorical, "numeric": roles.numeric, "label": TARGET}
-    model = TabularModel.fit(probability_forest(seed=SEED), rows.where("split = 'train'"), keys=keys, **columns)
+    rows, model = _split_and_fit(subscriptions, size)
+    inputs = roles_of(subscriptions).inputs
 
     def detect() -> DataFrame:
         saved = TabularModel.load(warehouse.spark, warehouse.save_model(MODEL, model))
@@ -53,8 +77,8 @@ def predict_churn(warehouse: Warehouse, subscriptions: DataFrame) -> DataFrame:
 
     def explain() -> None:
         test, predict = rows.where("split = 'test'"), partial(flag_churn, model, flag="prediction")
-        importance = permutation_importance(test, predict, keys=keys, features=roles.inputs, label=TARGET, seed=SEED)
+        importance = permutation_importance(test, predict, keys=[ROW_KEY], features=inputs, label=TARGET, seed=SEED)
         warehouse.replace(IMPORTANCE_REPORT, importance)
 
-    gaps = missing_profile(rows.select("split", *roles.inputs), within=["split"]).where("missing_count > 0")
+    gaps = missing_profile(rows.select("split", *inputs), within=["split"]).where("missing_count > 0")
     return run_concurrently(warehouse.spark, [detect, explain, partial(warehouse.replace, MISSING_INPUTS, gaps)])[0]

@@ -8,12 +8,23 @@ from featureworks.functions.columns import all_present
 from featureworks.operators.preprocessing import Preprocessor
 from featureworks.operators.profile import cardinality, histograms, rare_categories
 from featureworks.operators.sampling import with_row_key
-from featureworks.plans.churn.model import predict_churn
-from featureworks.plans.churn.views import KEY, TARGET, profile_subscriptions, publish_views, roles_of, subscriptions
+from featureworks.plans.churn.model import CHURN_DETECTION, MODEL, predict_churn, score_subscribers, train_churn
+from featureworks.plans.churn.views import (
+    KEY,
+    TARGET,
+    TRAINING_VIEW,
+    profile_subscriptions,
+    publish_catalog_views,
+    publish_views,
+    roles_of,
+    subscriptions,
+)
+from featureworks.sources.scratch import materialize
 from featureworks.sources.tables import read_table
 from featureworks.sources.warehouse import Warehouse
 
 HISTOGRAM_BINS = 30
+SCHEMA = "featureworks_churn"
 
 # A rule of thumb to compare models with: recent subscribers on an expensive monthly plan leave.
 CHURN_RULE = "contract = 'Monthly' AND tenuremonths < 24 AND monthlycharges > 50"
@@ -42,13 +53,14 @@ def churn_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_rare_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories whose labelled rows make up less than 1% of all rows."""
     rows = subscriptions(*_tables(spark, data_dir))
-    return rare_categories(rows, roles_of(rows).categorical, TARGET)
+    return rare_categories(materialize(rows), roles_of(rows).categorical, TARGET)
 
 
 def churn_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenure and charges, each counted in 30 equal-width bins."""
     rows = subscriptions(*_tables(spark, data_dir))
-    return histograms(rows, roles_of(rows).numeric, HISTOGRAM_BINS)
+    numeric = roles_of(rows).numeric
+    return histograms(materialize(rows.select(*numeric)), numeric, HISTOGRAM_BINS)
 
 
 def churn_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +77,20 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_churn(Warehouse.scratch(spark, "churn"), subscriptions(*_tables(spark, data_dir)))
 
 
+def churn_score(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every row of the published training view, scored from SQL by a session that shares only catalog and storage.
+
+    The views are published first, and the model is trained if it is absent.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark, "churn", SCHEMA)
+    publish_catalog_views(warehouse, f"{data_dir}/telco_demographics.parquet", f"{data_dir}/telco_services.parquet")
+    if not warehouse.exists(MODEL):
+        train_churn(warehouse, subscriptions(*_tables(spark, data_dir)))
+    later = Warehouse(spark.newSession(), warehouse.root, warehouse.schema)
+    score_subscribers(later, later.catalog_name(TRAINING_VIEW))
+    return warehouse.read(CHURN_DETECTION)
+
+
 def churn_rule_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy that ``CHURN_RULE`` loses when each service column is shuffled."""
 

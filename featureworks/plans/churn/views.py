@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from featureworks.functions.columns import quote, quote_all
 from featureworks.operators.lookups import join_lookups
 from featureworks.operators.profile import ColumnRoles, column_profile, label_shares
 from featureworks.sources.scratch import materialize
@@ -41,6 +42,31 @@ def publish_views(demographics: DataFrame, services: DataFrame) -> DataFrame:
     return rows.sparkSession.table(TRAINING_VIEW)
 
 
+def publish_catalog_views(warehouse: Warehouse, demographics: str, services: str) -> DataFrame:
+    """Define both views over two Parquet paths in the warehouse's catalog schema, where later sessions find them.
+
+    They have the rows and the shape of :func:`subscriptions`, and hold no copy of the data. Returns the training view.
+    """
+    spark, subscribers, served = warehouse.spark, f"parquet.{quote(demographics)}", f"parquet.{quote(services)}"
+    no_services = ", ".join(["NULL"] * (len(spark.read.parquet(services).columns) - 1))
+    warehouse.create_schema()
+    spark.sql(
+        f"""
+        CREATE OR REPLACE VIEW {warehouse.catalog_name(TRAINING_VIEW)} AS
+        SELECT * FROM {subscribers} JOIN {served} USING ({KEY})
+        UNION ALL
+        SELECT *, {no_services} FROM {subscribers} LEFT ANTI JOIN (SELECT DISTINCT {KEY} FROM {served}) USING ({KEY})
+        """
+    )
+    rows = spark.table(warehouse.catalog_name(TRAINING_VIEW))
+    categorical = ", ".join(quote_all(rows.drop(*roles_of(rows).numeric).columns))
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {warehouse.catalog_name(CATEGORICAL_VIEW)} AS "
+        f"SELECT {categorical} FROM {warehouse.catalog_name(TRAINING_VIEW)}"
+    )
+    return rows
+
+
 def profile_subscriptions(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Store and return a profile of every column; also store the class balance and the training table."""
     rows, roles = materialize(rows), roles_of(rows)

@@ -1,7 +1,6 @@
 """Trees that predict cover type from terrain, and what they tell about it. All take cells without gaps."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
@@ -9,16 +8,15 @@ from pyspark.sql import functions as F
 
 from featureworks.evaluation.classification import class_report, confusion_matrix
 from featureworks.models.tree_nodes import TreeNodes
-from featureworks.models.trees import TreeModel, class_forest, decision_tree
+from featureworks.models.trees import EnsembleSize, TreeModel, class_forest, decision_tree
 from featureworks.operators.scoring import list_function, register_batching, row_function
 from featureworks.plans.cover.cells import COVER_TYPES, FEATURES, KEY, LABEL, cell_split
-from featureworks.session import run_concurrently
 from featureworks.sources.tables import local_frame
 from featureworks.sources.warehouse import Warehouse
 
 READABLE_DEPTH = 3
 SCORING_DEPTH = 5
-FOREST_SIZE = 5
+FOREST_SIZE = EnsembleSize(trees=5, max_depth=12)
 
 TREE = "cover_type_tree"
 PREDICTIONS = "cover_type_predictions"
@@ -38,12 +36,12 @@ def _saved_tree(warehouse: Warehouse, cells: DataFrame, max_depth: int) -> TreeN
     return TreeNodes.load(warehouse.spark, folder)
 
 
-def classify_cells(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
+def classify_cells(warehouse: Warehouse, cells: DataFrame, forest: EnsembleSize = FOREST_SIZE) -> DataFrame:
     """Store and return the predictions of a small tree and a small forest, and store both models' test reports."""
-    learners = {"tree_prediction": decision_tree(READABLE_DEPTH), "forest_prediction": class_forest(FOREST_SIZE)}
-    fits = (partial(_fit, learner, _training(cells)) for learner in learners.values())
+    learners = {"tree_prediction": decision_tree(READABLE_DEPTH), "forest_prediction": class_forest(*forest)}
+    models = TreeModel.fit_all(learners.values(), _training(cells), [KEY], FEATURES, LABEL)
     predicted = cells.withColumn("split", cell_split())
-    for name, model in zip(learners, run_concurrently(warehouse.spark, fits), strict=True):
+    for name, model in zip(learners, models, strict=True):
         predicted = model.score(predicted, name)
     stored = warehouse.replace(PREDICTIONS, predicted.select(KEY, LABEL, "split", *learners))
 

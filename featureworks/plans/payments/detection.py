@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.functions.draws import split_label
+from featureworks.models.deployment import register_logistic
 from featureworks.models.logistic import cross_validate, fit_logistic
 from featureworks.operators.profile import label_shares
 from featureworks.operators.sampling import undersample
@@ -21,6 +22,7 @@ CLASS_SHARES = "payment_class_shares"
 TEST_PAYMENTS = "test_payments"
 TEST_SIZE = "test_payment_count"
 CROSS_VALIDATION = "payment_cross_validation"
+MODEL = "payment_model"
 COEFFICIENTS = "payment_model_coefficients"
 PREDICTIONS = "payment_predictions"
 
@@ -33,7 +35,7 @@ def balance(payments: DataFrame) -> DataFrame:
 def detect_rare_fraud(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
     """Train on a balanced set of the complete payments, and replace the table of predictions for all of them.
 
-    Also stores the class shares before and after balancing, the test payments and their number, and the
+    Also stores the model, the class shares before and after balancing, the test payments and their number, and the
     cross-validated accuracy on the training payments.
     """
     split = F.when(F.col("kept"), split_label([KEY], TEST_SHARE, SEED)).otherwise("unused")
@@ -42,7 +44,9 @@ def detect_rare_fraud(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
     training = balanced.where("split = 'train'")
 
     def predict() -> DataFrame:
-        prediction = fit_logistic(training, MEASURES, LABEL).prediction().alias("prediction")
+        model = fit_logistic(training, MEASURES, LABEL)
+        warehouse.save_model(MODEL, model)
+        prediction = model.prediction().alias("prediction")
         predicted = marked.select(KEY, F.col(LABEL).alias("actual_label"), "split", prediction)
         stored = warehouse.replace(PREDICTIONS, predicted)
         stages = F.expr("explode(if(split = 'unused', array('before'), array('before', 'after')))")
@@ -61,8 +65,21 @@ def detect_rare_fraud(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
 
 
 def fraud_probabilities(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
-    """Fit all payments that have a label and every measure, store the coefficients, and give each a ``fraud_prob``."""
+    """Fit all payments that have a label and every measure, save the model, and give each a ``fraud_prob``."""
     usable = payments.dropna(subset=[LABEL, *MEASURES])
     model = fit_logistic(usable, MEASURES, LABEL)
+    warehouse.save_model(MODEL, model)
     warehouse.replace(COEFFICIENTS, model.log_odds.coefficients(warehouse.spark))
     return usable.select(KEY, LABEL, model.probability().alias("fraud_prob"))
+
+
+def score_payments(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
+    """Replace the prediction table with the saved model's ``fraud_prob`` and ``prediction``. No label is needed.
+
+    Both are null where a measure is null or NaN. The model stays callable from SQL, as ``payment_model_probability``
+    and ``payment_model_flag``.
+    """
+    named = register_logistic(warehouse.spark, MODEL, warehouse.model_folder(MODEL))
+    outputs = f"{named.call('_probability')} AS fraud_prob, {named.call('_flag')} AS prediction"
+    scored = warehouse.spark.sql(f"SELECT {KEY}, {outputs} FROM {{payments}}", payments=payments)
+    return warehouse.replace(PREDICTIONS, scored)

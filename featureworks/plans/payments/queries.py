@@ -15,10 +15,12 @@ from featureworks.plans.payments.detection import (
     KEY,
     LABEL,
     MEASURES,
+    MODEL,
     SEED,
     balance,
     detect_rare_fraud,
     fraud_probabilities,
+    score_payments,
 )
 from featureworks.plans.payments.own_model import score_with_model_file
 from featureworks.sources.files import write_json
@@ -82,6 +84,14 @@ def fraud_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud_probabilities(Warehouse.scratch(spark, "payments"), _payments(spark, data_dir))
 
 
+def payment_fraud_score(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every payment, without its label, scored from SQL by the saved logistic model, fitted first if absent."""
+    warehouse = warehouse or Warehouse.scratch(spark, "payments")
+    if not warehouse.exists(MODEL):
+        fraud_probabilities(warehouse, _payments(spark, data_dir))
+    return score_payments(warehouse, _payments(spark, data_dir).drop(LABEL))
+
+
 def fraud_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment predicted by a logistic model that has not seen it, with the accuracy of five stratified folds."""
     usable = _payments(spark, data_dir).selectExpr(KEY, LABEL, *MEASURES).dropna()

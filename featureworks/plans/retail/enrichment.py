@@ -80,7 +80,8 @@ def locate_orders(
     If given, its zip code's centroid and its rows of the ``per_order`` tables are added too.
     """
     numbered = _with_address(orders)
-    found = (index.lookup(numbered, "ip_int") for index in ranges)
+    addresses = materialize(numbered.select("ip_int").distinct())
+    found = (index.lookup(addresses, "ip_int") for index in ranges)
     lookups = {"ip_int": reduce(lambda left, right: left.join(right, "ip_int", "full"), found)}
     if centroids is not None:
         lookups["shipping_zipcode"] = centroids

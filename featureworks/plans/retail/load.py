@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from featureworks.operators.lookups import join_lookups
 from featureworks.plans.retail.tables import (
+    BOOSTED_DETECTION,
     ENRICHED,
     ENRICHED_PROJECTED,
+    FOREST_DETECTION,
     FRAUD_DETECTION,
     NEW_TRANSACTIONS,
     ORDER_DETAILS,
@@ -34,7 +36,8 @@ def load_orders(warehouse: Warehouse, orders_path: str, details_path: str) -> Da
         ],
     )
     warehouse.create_schema()
-    warehouse.drop(ORDERS, ORDER_DETAILS, ENRICHED, ENRICHED_PROJECTED, NEW_TRANSACTIONS, TRAINING, FRAUD_DETECTION)
+    warehouse.drop(ORDERS, ORDER_DETAILS, ENRICHED, ENRICHED_PROJECTED, NEW_TRANSACTIONS, TRAINING)
+    warehouse.drop(FRAUD_DETECTION, FOREST_DETECTION, BOOSTED_DETECTION)
     orders, details = warehouse.replace_all({ORDERS: orders, ORDER_DETAILS: details})
 
     lines = details.groupBy("trnx_id").agg(F.count("*").alias("detail_rows"))

@@ -9,14 +9,17 @@ from featureworks.evaluation.classification import binary_confusion
 from featureworks.evaluation.importance import permutation_importance
 from featureworks.functions.coding import predicted_label
 from featureworks.functions.draws import labelled_split
+from featureworks.models.deployment import register_tabular
 from featureworks.models.tabular import TabularModel
-from featureworks.models.trees import boosted_trees, probability_forest
+from featureworks.models.trees import BOOSTING_SIZE, FOREST_SIZE, EnsembleSize, boosted_trees, probability_forest
 from featureworks.operators.preprocessing import class_weight
 from featureworks.plans.retail.tables import (
+    BOOSTED_DETECTION,
     BOOSTED_TREES,
     ENRICHED,
     ENRICHED_PROJECTED,
     FOREST,
+    FOREST_DETECTION,
     FRAUD_DETECTION,
     IMPORTANCE_REPORT,
     TEST_REPORT,
@@ -48,16 +51,16 @@ def input_importance(model: TabularModel, orders: DataFrame) -> DataFrame:
     return permutation_importance(test, predict, keys=["trnx_id"], features=model.inputs, label="isfraud", seed=SEED)
 
 
-def fit_forest(enriched: DataFrame) -> TabularModel:
-    """A forest of 100 trees with its preprocessing, learned from the training orders."""
+def fit_forest(enriched: DataFrame, size: EnsembleSize = FOREST_SIZE) -> TabularModel:
+    """A forest with its preprocessing, learned from the training orders."""
     training = with_split(enriched).where("split = 'train'")
     columns = {"categorical": [*CATEGORIES, "is_masked"], "numeric": NUMBERS, "label": "isfraud"}
-    return TabularModel.fit(probability_forest(seed=SEED), training, keys=["trnx_id"], **columns)
+    return TabularModel.fit(probability_forest(*size, seed=SEED), training, keys=["trnx_id"], **columns)
 
 
-def train_forest(warehouse: Warehouse) -> None:
+def train_forest(warehouse: Warehouse, size: EnsembleSize = FOREST_SIZE) -> None:
     """Fit the forest to the stored enriched orders and save it."""
-    warehouse.save_model(FOREST, fit_forest(warehouse.read(ENRICHED)))
+    warehouse.save_model(FOREST, fit_forest(warehouse.read(ENRICHED), size))
 
 
 def load_forest(warehouse: Warehouse) -> TabularModel:
@@ -65,36 +68,59 @@ def load_forest(warehouse: Warehouse) -> TabularModel:
     return TabularModel.load(warehouse.spark, warehouse.model_folder(FOREST))
 
 
-def detect_fraud(warehouse: Warehouse, table: str = ENRICHED) -> DataFrame:
-    """Score a table of enriched orders with the saved forest, replace the detection table and report on the test."""
-    flagged = flag_orders(load_forest(warehouse), with_split(warehouse.read(table)))
+def flag_by_name(warehouse: Warehouse, model: str, table: str) -> DataFrame:
+    """Add ``fraud_prob`` and ``fraud_flag`` to a stored table of enriched orders, which needs no label.
+
+    The saved ``model`` is called from SQL, where it stays available as ``<model>_probability`` and ``<model>_flag``.
+    """
+    named = register_tabular(warehouse.spark, model, warehouse.model_folder(model))
+    scored = warehouse.sql(f"SELECT *, {named.call('_probability')} AS fraud_prob FROM {{{table}}}")
+    return scored.withColumn("fraud_flag", predicted_label("fraud_prob"))
+
+
+def score_orders(warehouse: Warehouse, table: str, *, boosted: bool = False) -> DataFrame:
+    """Score any stored table of enriched orders with a saved model, and replace that model's own detection table."""
+    model, output = (BOOSTED_TREES, BOOSTED_DETECTION) if boosted else (FOREST, FOREST_DETECTION)
+    flagged = flag_by_name(warehouse, model, table)
+    return warehouse.replace(output, flagged.select("trnx_id", "fraud_prob", "fraud_flag"))
+
+
+def detect_fraud(warehouse: Warehouse) -> DataFrame:
+    """Score the enriched orders with the saved forest, replace the detection table and report on the test orders."""
+    flagged = with_split(flag_by_name(warehouse, FOREST, ENRICHED))
     return _store_flags(warehouse, flagged.select("trnx_id", "isfraud", "split", "fraud_prob", "fraud_flag"))
 
 
-def detect_fraud_boosted(warehouse: Warehouse) -> DataFrame:
-    """Train and save boosted trees on the orders with map distances, explain them, and replace the detection table.
+def train_boosted(warehouse: Warehouse, size: EnsembleSize = BOOSTING_SIZE) -> TabularModel:
+    """Replace the training table from the orders with map distances, and fit and save boosted trees.
 
     Fraud is so rare that an unweighted model seldom flags it, so the two classes are given equal total weight.
     """
     columns = ", ".join(["trnx_id", *CATEGORIES, "is_masked", *NUMBERS, "isfraud"])
-    orders = warehouse.replace(TRAINING, with_split(warehouse.sql(f"SELECT {columns} FROM {{{ENRICHED_PROJECTED}}}")))
+    orders = with_split(warehouse.sql(f"SELECT {columns} FROM {{{ENRICHED_PROJECTED}}}"))
     in_training = F.col("split") == "train"
-    orders = orders.withColumn("train_weight", F.when(in_training, class_weight(orders.where(in_training), "isfraud")))
+    weight = F.when(in_training, class_weight(orders.where(in_training), "isfraud"))
     model = TabularModel.fit(
-        boosted_trees(seed=SEED),
-        orders.where(in_training),
+        boosted_trees(*size, seed=SEED),
+        warehouse.replace(TRAINING, orders.withColumn("train_weight", weight)).where(in_training),
         keys=["trnx_id"],
         categorical=CATEGORIES,
         numeric=["is_masked", *NUMBERS],
         label="isfraud",
         weight="train_weight",
     )
+    warehouse.save_model(BOOSTED_TREES, model)
+    return model
+
+
+def detect_fraud_boosted(warehouse: Warehouse, size: EnsembleSize = BOOSTING_SIZE) -> DataFrame:
+    """Train and save the boosted trees, explain them, and replace the detection table."""
+    model, orders = train_boosted(warehouse, size), warehouse.read(TRAINING)
     flagged = flag_orders(model, orders).selectExpr(
         "trnx_id", "isfraud", "split", "train_weight", "fraud_prob", "boolean(fraud_flag) AS fraud_flag"
     )
     outputs = [
         partial(_store_flags, warehouse, flagged),
-        partial(warehouse.save_model, BOOSTED_TREES, model),
         lambda: warehouse.replace(IMPORTANCE_REPORT, input_importance(model, orders)),
     ]
     return run_concurrently(warehouse.spark, outputs)[0]

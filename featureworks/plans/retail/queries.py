@@ -27,9 +27,13 @@ from featureworks.plans.retail.model import (
     detect_fraud_boosted,
     fit_forest,
     input_importance,
+    score_orders,
+    train_boosted,
     train_forest,
     with_split,
 )
+from featureworks.plans.retail.tables import BOOSTED_TREES, FOREST
+from featureworks.session import run_concurrently
 from featureworks.sources.tables import read_table
 from featureworks.sources.warehouse import Warehouse
 
@@ -155,6 +159,28 @@ def retail_fraud_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_fraud_boosted(warehouse)
 
 
+def retail_fraud_score(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every order, without its label, scored from SQL by both saved models. An absent one is trained first."""
+    warehouse = warehouse or Warehouse.scratch(spark, "retail")
+    orders, enricher = _orders(spark, data_dir), order_enricher(spark, data_dir)
+
+    def by_forest() -> DataFrame:
+        warehouse.replace("unlabelled_orders", store_enriched(warehouse, orders, enricher).drop("isfraud"))
+        if not warehouse.exists(FOREST):
+            train_forest(warehouse)
+        return score_orders(warehouse, "unlabelled_orders").toDF("trnx_id", "forest_prob", "forest_flag")
+
+    def by_boosting() -> DataFrame:
+        warehouse.replace("unlabelled_projected", store_enriched_projected(warehouse, orders, enricher).drop("isfraud"))
+        if not warehouse.exists(BOOSTED_TREES):
+            train_boosted(warehouse)
+        scored = score_orders(warehouse, "unlabelled_projected", boosted=True)
+        return scored.selectExpr("trnx_id", "fraud_prob AS boosted_prob", "boolean(fraud_flag) AS boosted_flag")
+
+    forest, boosted = run_concurrently(spark, [by_forest, by_boosting])
+    return forest.join(boosted, "trnx_id")
+
+
 def retail_fraud_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test accuracy that the forest loses when each of its nine inputs is shuffled."""
     warehouse = Warehouse.scratch(spark, "retail")

@@ -26,3 +26,6 @@ BOOSTED_TREES = "order_fraud_boosted_trees"
 TEST_REPORT = "order_fraud_test_report"
 IMPORTANCE_REPORT = "order_fraud_importance"
 FRAUD_DETECTION = "fraud_detection"
+FOREST_DETECTION = "forest_fraud_detection"
+BOOSTED_DETECTION = "boosted_fraud_detection"
+PROGRESS = "order_run_progress"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from featureworks.evaluation.regression import error_metrics
 from featureworks.functions.columns import all_present
 from featureworks.functions.draws import split_label
+from featureworks.models.deployment import register_linear
 from featureworks.models.linear import fit_least_squares
 from featureworks.sources.delimited import read_inferred_csv
 from featureworks.sources.warehouse import Warehouse
@@ -19,9 +20,11 @@ SEED = 42
 
 CUSTOMERS = "shop_customers"
 LOAD_REPORT = "shop_customer_count"
+MODEL = "spend_model"
 COEFFICIENTS = "spend_coefficients"
 ERRORS = "spend_errors"
 PREDICTIONS = "spend_predictions"
+SCORES = "spend_scores"
 
 
 def load_customers(warehouse: Warehouse, path: str) -> DataFrame:
@@ -37,10 +40,11 @@ def load_customers(warehouse: Warehouse, path: str) -> DataFrame:
 def predict_spend(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """Fit spend to engagement on 70% of the complete customers, and store and return a prediction for everyone.
 
-    The coefficients and the errors over all customers are stored too.
+    The model, its coefficients and the errors over all customers are stored too.
     """
     split = F.when(all_present(*ENGAGEMENT, SPEND), split_label(["email"], TEST_SHARE, SEED)).otherwise("incomplete")
     fit = fit_least_squares(customers.where(split == "train"), ENGAGEMENT, SPEND)
+    warehouse.save_model(MODEL, fit.function)
     predicted = fit.function.value()
     columns = F.col(SPEND).alias("actual_spend"), split.alias("split"), predicted.alias("predicted_spend")
     tables = {
@@ -49,3 +53,13 @@ def predict_spend(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
         ERRORS: error_metrics(customers, actual=SPEND, predictors={"linear": predicted}),
     }
     return warehouse.replace_all(tables)[0]
+
+
+def score_customers(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
+    """Store and return the saved model's ``predicted_spend`` for customers whose spend need not be known.
+
+    It is null where an input is. The model stays callable from SQL as ``spend_model``.
+    """
+    named = register_linear(warehouse.spark, MODEL, warehouse.model_folder(MODEL))
+    query = f"SELECT email, {', '.join(named.inputs)}, {named.call()} AS predicted_spend FROM {{customers}}"
+    return warehouse.replace(SCORES, warehouse.spark.sql(query, customers=customers))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from featureworks.evaluation.regression import error_metrics, residual_distribution
 from featureworks.models.linear import LeastSquaresFit, fit_least_squares
-from featureworks.plans.spend.customers import ENGAGEMENT, SPEND, predict_spend
+from featureworks.plans.spend.customers import ENGAGEMENT, MODEL, SPEND, predict_spend, score_customers
 from featureworks.sources.tables import read_table
 from featureworks.sources.warehouse import Warehouse
 
@@ -20,6 +20,14 @@ def customer_spend_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_spend(Warehouse.scratch(spark, "spend"), read_table(spark, data_dir, "shop_customers"))
 
 
+def customer_spend_score(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every customer's spend as the saved model predicts it. If there is none, it is first fitted to all customers."""
+    warehouse = warehouse or Warehouse.scratch(spark, "spend")
+    if not warehouse.exists(MODEL):
+        warehouse.save_model(MODEL, _fit_all(spark, data_dir)[1].determined)
+    return score_customers(warehouse, read_table(spark, data_dir, "shop_customers").drop(SPEND))
+
+
 def spend_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much yearly spend goes with one more unit of each engagement measure."""
     _, fit = _fit_all(spark, data_dir)

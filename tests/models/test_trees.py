@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from featureworks.models.deployment import register_tabular
 from featureworks.models.tabular import TabularModel
 from featureworks.models.training import NoTrainingRowsError
 from featureworks.models.tree_nodes import TreeNodes
@@ -33,9 +34,11 @@ def test_forest_ranks_a_class_that_is_nowhere_the_majority(spark, rows):
     assert roc_auc(scored.label, scored.p) > 0.85
 
 
-@pytest.mark.parametrize("learner", [lambda: decision_tree(4), lambda: probability_forest(trees=4, max_depth=4)])
+@pytest.mark.parametrize(
+    "learner", [lambda _, depth: decision_tree(depth), probability_forest, class_forest, boosted_trees]
+)
 def test_saved_nodes_predict_as_the_model_does(spark, warehouse, rows, learner):
-    model = fit(learner(), rows)
+    model = fit(learner(4, 4), rows)
     nodes = TreeNodes.load(spark, warehouse.save_model("model", model))
     compared = model.score(rows, "expected").withColumn("actual", row_function(nodes.predict)(*FEATURES))
     assert compared.where("abs(expected - actual) > 1e-12").isEmpty()
@@ -43,9 +46,10 @@ def test_saved_nodes_predict_as_the_model_does(spark, warehouse, rows, learner):
 
 def test_deep_tree_cut_short_equals_a_shallow_one(spark, warehouse, rows):
     cut = TreeNodes.load(spark, warehouse.save_model("deep", fit(decision_tree(7), rows))).cut_at(3)
-    compared = fit(decision_tree(3), rows).score(rows, "expected")
+    shallow = fit(decision_tree(3), rows)
+    compared = shallow.score(rows, "expected")
     assert compared.where(F.col("expected") != row_function(cut.predict, "int")(*FEATURES)).isEmpty()
-    assert 1 < cut.leaf_count() <= 8
+    assert cut.leaf_count() == (shallow.fitted.numNodes + 1) / 2 < 8
 
 
 @pytest.mark.parametrize("learner", [class_forest, probability_forest, boosted_trees])
@@ -53,9 +57,12 @@ def test_loaded_model_scores_gaps_and_unseen_categories_as_before(spark, warehou
     rows = rows.withColumn("kind", F.col("y").cast("string"))
     columns = {"keys": ["id"], "categorical": ["kind"], "numeric": ["x"], "label": "label"}
     model = TabularModel.fit(learner(trees=2, max_depth=3), rows.where("y < 25"), **columns)
-    loaded = TabularModel.load(spark, warehouse.save_model("model", model))
+    folder = warehouse.save_model("model", model)
+    loaded, named = TabularModel.load(spark, folder), register_tabular(spark, "saved", folder)
     unseen = rows.selectExpr("id", "nullif(x, 3) AS x", "nullif(kind, '4') AS kind")
     assert_rows(loaded.score(unseen, "p").dropna(subset="p"), model.score(unseen, "p"))
+    by_name = unseen.selectExpr("*", named.call("_probability"), named.call("_flag"))
+    assert_rows(by_name, model.score(unseen, "p").selectExpr("*", "int(p > 0.5)"))
 
 
 def test_nothing_to_learn_from_is_an_error(spark, rows):

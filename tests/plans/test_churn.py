@@ -4,7 +4,8 @@ import pytest
 
 from featureworks.plans.churn import model, queries, sql, views
 from featureworks.sources.tables import read_table
-from tests.support import assert_rows, run_sql
+from featureworks.sources.warehouse import Warehouse
+from tests.support import assert_matches_sql, assert_rows, run_sql, stop
 
 
 @pytest.fixture
@@ -17,13 +18,22 @@ def test_categorical_view_leaves_out_the_numbers(spark, subscriptions):
     assert_rows(spark.table(views.CATEGORICAL_VIEW), expected)
 
 
+def test_published_views_are_found_by_another_session(spark, any_data, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), schema="telco")
+    paths = (f"{any_data}/telco_{table}.parquet" for table in ("demographics", "services"))
+    views.publish_catalog_views(warehouse, *paths)
+    later = spark.newSession()
+    assert_matches_sql(later.table(f"telco.{views.TRAINING_VIEW}"), any_data, sql.CHURN_TRAINING_VIEWS)
+    assert len(later.table(f"telco.{views.CATEGORICAL_VIEW}").columns) == 18
+
+
 def test_profile_stores_the_training_table_and_class_balance(warehouse, subscriptions):
     views.profile_subscriptions(warehouse, subscriptions)
     assert_rows(warehouse.read(views.TRAINING_TABLE), subscriptions.drop(views.KEY))
     assert_rows(warehouse.read(views.CLASS_BALANCE).drop("percentage"), subscriptions.groupBy(views.TARGET).count())
 
 
-def test_forest_predicts_every_row_and_beats_chance_on_held_out_ones(warehouse, subscriptions, data):
+def test_forest_beats_chance_and_scores_every_row_alike_by_name(spark, warehouse, subscriptions, data, monkeypatch):
     predictions = model.predict_churn(warehouse, subscriptions)
     expected = run_sql(data, f"SELECT customerid, churnvalue FROM ({sql.CHURN_TRAINING_VIEWS})")
     assert_rows(predictions.select(views.KEY, views.TARGET), expected)
@@ -38,6 +48,9 @@ def test_forest_predicts_every_row_and_beats_chance_on_held_out_ones(warehouse,
     assert warehouse.read(model.IMPORTANCE_REPORT).count() == 19
     assert not warehouse.read(model.MISSING_INPUTS).where("split = 'train' AND column_name = 'totalcharges'").isEmpty()
 
+    monkeypatch.setattr(queries, "train_churn", stop)
+    assert_rows(queries.churn_score(spark, data, Warehouse(spark, warehouse.root, "telco")), predictions.drop("split"))
+
 
 def test_rule_importance_is_close_to_its_expected_value(spark, any_data):
     rows = read_table(spark, any_data, "telco_services").toPandas().dropna(subset="churnvalue")

@@ -4,7 +4,7 @@ import pytest
 from featureworks.plans.payments import detection, queries
 from featureworks.plans.payments.detection import KEY, LABEL, MEASURES
 from featureworks.sources.tables import read_table
-from tests.support import assert_rows
+from tests.support import assert_rows, stop
 
 
 @pytest.fixture(params=["ordinary", "awkward"])
@@ -72,3 +72,14 @@ def test_estimated_quartiles_are_values_of_nearly_the_right_rank(spark, data, pa
 def test_shuffle_keeps_incomplete_payments_and_balancing_does_not(spark, data, payments):
     assert_rows(queries.payment_shuffle(spark, data).select("shuffle_position"), zip(range(len(payments))))
     assert_rows(queries.payment_undersample(spark, data).select(KEY), zip(payments.dropna().index))
+
+
+def test_saved_model_scores_unlabelled_payments_by_name_as_it_did_when_fitted(spark, any_data, warehouse, monkeypatch):
+    payments = read_table(spark, any_data, "anon_payments")
+    fitted = detection.fraud_probabilities(warehouse, payments).selectExpr(KEY, "fraud_prob", "int(fraud_prob > 0.5)")
+    monkeypatch.setattr(detection, "fit_logistic", stop)
+    scored = queries.payment_fraud_score(spark, any_data, warehouse)
+    assert_rows(scored.join(fitted, "payment_id", "left_semi"), fitted)
+    complete = payments.dropna(subset=MEASURES).count()
+    counts = scored.selectExpr("count(*)", "count(fraud_prob)", "count(prediction)")
+    assert_rows(counts, [(payments.count(), complete, complete)])

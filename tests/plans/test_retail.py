@@ -1,21 +1,25 @@
 import pytest
 
+from featureworks.models.trees import EnsembleSize, TreeModel
 from featureworks.plans.retail import queries, tables
 from featureworks.plans.retail.enrichment import store_enriched, store_enriched_projected, store_new_transactions
 from featureworks.plans.retail.load import load_orders
 from featureworks.plans.retail.model import (
     detect_fraud,
     detect_fraud_boosted,
+    flag_orders,
     input_importance,
     load_forest,
+    train_boosted,
     train_forest,
     with_split,
 )
+from featureworks.plans.retail.workflow import RetailFraudRun
 from featureworks.sources.tables import read_table
 from featureworks.sources.warehouse import Warehouse
 from featureworks.streaming.orders import LIVE_FRAUD_DETECTION, flag_arriving_orders
 from featureworks.streaming.runner import Arrivals
-from tests.support import assert_rows, roc_auc
+from tests.support import assert_rows, roc_auc, run_sql, stop
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +80,7 @@ def test_arriving_orders_get_the_scores_of_the_batch_job(spark, data, trained, t
 
 def test_boosted_trees_weigh_the_classes_equally(spark, data, warehouse):
     store_enriched_projected(warehouse, read_table(spark, data, "retail_orders"), queries.order_enricher(spark, data))
-    flagged = detect_fraud_boosted(warehouse).toPandas()
+    flagged = detect_fraud_boosted(warehouse, EnsembleSize(20, 4)).toPandas()
     assert_flags_fraud(flagged, warehouse.read(tables.TEST_REPORT).first())
     assert (flagged.train_weight.notna() == (flagged.split == "train")).all()
     genuine, fraudulent = flagged.groupby("isfraud").train_weight.sum()
@@ -84,6 +88,28 @@ def test_boosted_trees_weigh_the_classes_equally(spark, data, warehouse):
     assert warehouse.read(tables.IMPORTANCE_REPORT).count() == 9 and warehouse.exists(tables.BOOSTED_TREES)
 
 
+def test_saved_models_score_unlabelled_orders_by_name_as_in_batch(spark, data, trained, monkeypatch):
+    orders = read_table(spark, data, "retail_orders")
+    projected = store_enriched_projected(trained, orders, queries.order_enricher(spark, data))
+    boosted = flag_orders(train_boosted(trained, EnsembleSize(3, 3)), projected)
+    forest = flag_orders(load_forest(trained), trained.read(tables.ENRICHED))
+    forest = forest.select("trnx_id", "fraud_prob", "fraud_flag")
+    monkeypatch.setattr(TreeModel, "fit", stop)
+    expected = forest.join(boosted.selectExpr("trnx_id", "fraud_prob AS p", "boolean(fraud_flag) AS flag"), "trnx_id")
+    assert_rows(queries.retail_fraud_score(spark, data, trained), expected)
+
+
+def test_run_from_files_carries_on_after_a_stop(warehouse, small_data, tmp_path):
+    files = [str(tmp_path / f"{table}.csv") for table in ("orders", "details")]
+    run_sql(small_data, f"COPY retail_orders TO '{files[0]}'; COPY order_details TO '{files[1]}'; SELECT 1")
+    ranges = (f"{small_data}/{table}.parquet" for table in ("ip_location", "ip_privacy"))
+    run = RetailFraudRun(warehouse, *files, *ranges, EnsembleSize(3, 3))
+    assert [run.run(stop_after="enrich"), run.run(), run.run()] == [["load", "enrich"], ["train", "score"], []]
+    flagged = run.flagged_orders().selectExpr("trnx_id", "isfraud", "fraud_flag = int(fraud_prob > 0.5)")
+    assert_rows(flagged, run_sql(small_data, "SELECT DISTINCT trnx_id, isfraud, true FROM retail_orders"))
+    assert warehouse.exists(tables.TEST_REPORT)
+
+
 def test_distinct_estimates_are_close(spark, any_data):
     orders = read_table(spark, any_data, "retail_orders").toPandas()
     estimates = queries.approx_order_cardinality(spark, any_data).collect()

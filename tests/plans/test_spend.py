@@ -4,7 +4,7 @@ import pytest
 from featureworks.plans.spend import customers, queries
 from featureworks.plans.spend.customers import ENGAGEMENT, SPEND
 from featureworks.sources.tables import read_table
-from tests.support import assert_rows
+from tests.support import assert_rows, run_sql
 
 
 def least_squares(rows):
@@ -36,3 +36,12 @@ def test_predictions_come_from_exactly_the_training_rows(spark, data, warehouse)
     expected = result[ENGAGEMENT].assign(one=1.0).to_numpy() @ least_squares(result[result.split == "train"])
     assert result.predicted_spend.to_numpy() == pytest.approx(expected, rel=1e-9, nan_ok=True)
     assert warehouse.read(customers.ERRORS).first().mae == pytest.approx((result[SPEND] - expected).abs().mean())
+
+
+def test_saved_model_scores_by_name_whatever_the_order_of_the_columns(spark, any_data, warehouse):
+    weights = {row.term: row.coefficient for row in queries.spend_coefficients(spark, any_data).collect()}
+    formula = " + ".join(f"{weight!r} * {1 if term == 'intercept' else term}" for term, weight in weights.items())
+    expected = run_sql(any_data, f"SELECT email, {', '.join(ENGAGEMENT)}, {formula} FROM shop_customers")
+    scored = queries.customer_spend_score(spark, any_data, warehouse)
+    assert_rows(scored, expected)
+    assert_rows(customers.score_customers(warehouse, scored.select(*reversed(ENGAGEMENT), "email")), expected)

@@ -1,19 +1,23 @@
 """What an entity, such as a card or a terminal, has been doing lately.
 
-Events are reduced to daily totals before any window is applied. A window over one entity therefore sees one row
-per day, and a window within a day sees one row per distinct instant, however many events the entity has. Range
+An ordinary entity's events meet in one task, where windows give every event its history after a single shuffle. A hot
+entity's events are first reduced to totals per day and instant, which are joined back, with the same results. Range
 frames over dates skip idle days, so no entity-by-day grid is needed.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureworks.functions.columns import all_present, column, quote
+from featureworks.functions.columns import all_present, column, quote, quote_all
 from featureworks.functions.dates import date_of
+from featureworks.operators.lookups import join_lookups
+from featureworks.operators.skew import HotKeys
 from featureworks.session import at_full_width
+from featureworks.sources.scratch import materialize
 
 WINDOWS = (1, 7, 30)
 LABEL_DELAY = 7
@@ -47,6 +51,89 @@ def _measures(windows: Sequence[int]) -> Iterator[tuple[str, int]]:
     return ((measure, days) for days in windows for measure in SPEND_MEASURES)
 
 
+def with_calendar_spend(
+    events: DataFrame,
+    hot: HotKeys,
+    time: str,
+    amount: str,
+    windows: Sequence[int] = WINDOWS,
+    counted_earlier: Column | None = None,
+) -> DataFrame:
+    """Add the columns of :func:`calendar_spend` to the dated events of the entity whose ``hot`` keys are given.
+
+    They are null for an event without that entity.
+    """
+    (entity,) = hot.names
+
+    def by_windows(rows: DataFrame) -> DataFrame:
+        count = F.lit(1) if counted_earlier is None else counted_earlier.cast("int")
+        own = {DAY: date_of(time), "_count": count, "_amount": column(amount)}
+        today = f"OVER (PARTITION BY {quote(entity)}, {DAY} ORDER BY {quote(time)})"
+        earlier = (
+            f"{_sum_over_days(f'_{name}', entity, days, 1)} AS earlier_{name}_{days}"
+            for name, days in _measures(windows)
+        )
+        so_far = f"count(*) {today} AS today_count", f"sum(_amount) {today} AS today_amount"
+        return rows.withColumns(own).selectExpr(*quote_all(rows.columns), *earlier, *so_far)
+
+    by_totals = partial(calendar_spend, amount=amount, windows=windows, counted_earlier=counted_earlier)
+    return _for_each_event(events, hot, time, by_windows, by_totals)
+
+
+def with_trailing_spend(
+    events: DataFrame, hot: HotKeys, time: str, amount: str, windows: Sequence[int] = WINDOWS
+) -> DataFrame:
+    """Like :func:`with_calendar_spend`, for the columns of :func:`trailing_spend`.
+
+    Spark sums a sliding frame anew for every row. These frames only grow, or move once a day, which keeps the work
+    linear: the oldest event in a window supplies the sum from itself to the end of its day.
+    """
+    (entity,) = hot.names
+    backwards = f"ORDER BY {quote(time)} DESC"
+
+    def oldest(value: str, days: int) -> str:
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '{days - 1} 23:59:59.999999' DAY TO SECOND FOLLOWING"
+        return f"last({value}) OVER (PARTITION BY {quote(entity)} {backwards} {frame})"
+
+    def total(name: str, days: int) -> str:
+        first_day = f"if({oldest(DAY, days)} = date_sub({DAY}, {days}), {oldest(f'_after_{name}', days)}, 0)"
+        return f"({first_day} + {_sum_over_days(f'_{name}', entity, days - 1, 1)} + _through_{name})"
+
+    def by_windows(rows: DataFrame) -> DataFrame:
+        own = {DAY: date_of(time), "_count": F.lit(1), "_amount": F.zeroifnull(column(amount))}
+        within_day = (
+            f"sum(_{name}) OVER (PARTITION BY {quote(entity)}, {DAY} {order}) AS _{side}_{name}"
+            for side, order in (("through", f"ORDER BY {quote(time)}"), ("after", backwards))
+            for name in SPEND_MEASURES
+        )
+        results = []
+        for days in windows:
+            results.append(f"{total('count', days)} AS trailing_count_{days}")
+            results.append(f"{total('amount', days)} / {total('count', days)} AS trailing_avg_{days}")
+        return rows.withColumns(own).selectExpr("*", *within_day).selectExpr(*quote_all(rows.columns), *results)
+
+    return _for_each_event(events, hot, time, by_windows, partial(trailing_spend, amount=amount, windows=windows))
+
+
+def _for_each_event(
+    events: DataFrame,
+    hot: HotKeys,
+    time: str,
+    by_windows: Callable[[DataFrame], DataFrame],
+    by_totals: Callable[[DataFrame, str, str], DataFrame],
+) -> DataFrame:
+    """Measure ordinary entities ``by_windows`` over their events, and hot ones ``by_totals`` per instant."""
+    (entity,) = hot.names
+    known = events.where(all_present(entity, time))
+    measured = by_windows(at_full_width(known.where(~hot.holds()), entity))
+    if hot:
+        busy = known.where(hot.holds())
+        totals = {(entity, time): by_totals(busy, entity, time)}
+        measured = measured.unionByName(join_lookups(busy, totals, spread_by=events.columns, how="inner"))
+    anonymous = events.where(column(entity).isNull() & all_present(time))
+    return measured.unionByName(anonymous, allowMissingColumns=True)
+
+
 def calendar_spend(
     events: DataFrame,
     entity: str,
@@ -133,12 +220,45 @@ def delayed_risk(
 
     Labels take ``delay`` days to arrive, so each window is the ``w`` dates that end the day before that gap.
     """
-    columns = []
+    return at_full_width(daily, entity).withColumns(_risk_columns(entity, windows, delay))
+
+
+def with_delayed_risk(
+    rows: DataFrame,
+    hot: HotKeys,
+    time: str,
+    label: str,
+    *,
+    events: DataFrame,
+    windows: Sequence[int] = WINDOWS,
+    delay: int = LABEL_DELAY,
+) -> DataFrame:
+    """Add the measures of :func:`delayed_risk` to the dated rows of the entity whose ``hot`` keys are given.
+
+    ``rows`` is shuffled once and computed once. A hot entity's rows are scattered in that shuffle, and take their
+    measures from its daily totals in ``events``, which holds the same events and is cheaper to read.
+    """
+    (entity,) = hot.names
+    own = {DAY: date_of(time), "labelled": all_present(label).cast("int"), "positive": (column(label) == 1).cast("int")}
+    group = F.struct(column(entity), hot.salt(events.columns)) if hot else column(entity)
+    risks = _risk_columns("_group", windows, delay)
+    grouped = at_full_width(rows.where(all_present(entity, time)).withColumn("_group", group), "_group")
+    measured = grouped.withColumns(own).withColumns(risks)
+    if hot:
+        busy = delayed_risk(daily_labels(events.where(hot.holds()), entity, time, label), entity, windows, delay)
+        busy = materialize(busy.select(quote(entity), DAY, F.struct(*risks).alias("_busy")))
+        exact = {name: F.coalesce(F.col("_busy")[name], name) for name in risks}
+        measured = join_lookups(measured, {(entity, DAY): busy}, spread_by=events.columns).withColumns(exact)
+    return measured.select(*quote_all(rows.columns), *risks)
+
+
+def _risk_columns(group: str, windows: Sequence[int], delay: int) -> dict[str, Column]:
+    columns = {}
     for days in windows:
-        labelled = _sum_over_days("labelled", entity, delay + days, delay + 1)
-        positive = _sum_over_days("positive", entity, delay + days, delay + 1)
-        columns += [f"{labelled} AS labelled_{days}", f"{positive} / greatest({labelled}, 1) AS risk_{days}"]
-    return at_full_width(daily, entity).selectExpr("*", *columns)
+        labelled, positive = (_sum_over_days(name, group, delay + days, delay + 1) for name in ("labelled", "positive"))
+        columns[f"labelled_{days}"] = F.expr(labelled)
+        columns[f"risk_{days}"] = F.expr(f"{positive} / greatest({labelled}, 1)")
+    return columns
 
 
 def daily_panel(events: DataFrame, entity: str, time: str, amount: str, windows: Sequence[int] = WINDOWS) -> DataFrame:

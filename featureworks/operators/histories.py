@@ -1,9 +1,7 @@
 """Running a caller's function over each entity's history, handed over as aligned lists."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import count, groupby, islice
-from operator import itemgetter
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,60 +10,49 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, MapType, StringType, StructType
 
 from featureworks.functions.columns import quote, quote_all
+from featureworks.operators.batches import sorted_groups
 from featureworks.session import at_full_width
-from featureworks.sources.scratch import materialize
 
 Measures = Mapping[str, float | None]
 
 RESULTS_PER_BATCH = 10_000
+ROWS_PER_PIECE = 50_000
 
 
-@dataclass(frozen=True)
-class Piecewise:
-    """How to get a function's result for a history of more than ``max_rows`` events without holding it whole.
+def apply_to_histories(
+    events: DataFrame, entity: str, order: Sequence[str], columns: Sequence[str], function: Callable[..., Measures]
+) -> DataFrame:
+    """Call ``function`` once per entity with ``columns`` as whole, aligned lists in ``order``, nulls kept in place.
 
-    Such a history is shared among tasks by ``stretch``, a value such as the date that never falls along it.
-    ``summarise`` gets up to ``max_rows`` consecutive events as aligned lists; ``combine`` gets its results in order.
+    Returns a row of ``measure`` and ``measure_value`` for each entry of its result. The longest history has to fit in
+    one worker. For a function that can be computed in pieces, :func:`summarise_histories` has no such limit.
     """
+    return _as_rows(_call(events, [entity], order, columns, function), entity)
 
-    stretch: Column
-    summarise: Callable[..., Measures]
-    combine: Callable[[list[Measures]], Measures]
-    max_rows: int = 50_000
 
-
-def apply_to_histories(
+def summarise_histories(
     events: DataFrame,
     entity: str,
     order: Sequence[str],
     columns: Sequence[str],
-    function: Callable[..., Measures],
-    piecewise: Piecewise | None = None,
+    *,
+    stretch: Column,
+    summarise: Callable[..., Measures],
+    combine: Callable[[list[Measures]], Measures],
+    max_rows: int = ROWS_PER_PIECE,
 ) -> DataFrame:
-    """Call ``function`` once per entity with ``columns`` as aligned lists in ``order``, nulls kept in place.
+    """Like :func:`apply_to_histories`, without ever holding a history whole.
 
-    Returns a row of ``measure`` and ``measure_value`` for each entry of its result. A function of whole lists cannot be
-    split, so without ``piecewise`` the longest history has to fit in one worker.
+    Every history is shared among tasks by ``stretch``, a value such as the date that never falls along it.
+    ``summarise`` gets up to ``max_rows`` consecutive events as aligned lists; ``combine`` gets its results in order.
     """
-    short, pieced = events, None
-    if piecewise is not None:
-        lengths = events.groupBy(quote(entity)).agg(F.count("*").alias("_rows"))
-        too_long = materialize(lengths.where(F.col("_rows") > piecewise.max_rows))
-        if not too_long.isEmpty():
-            short = events.join(too_long, entity, "left_anti")
-            pieced = _in_pieces(events.join(too_long, entity, "left_semi"), entity, order, columns, piecewise)
-    measured = _call(short, [entity], order, columns, function)
-    if pieced is not None:
-        measured = measured.unionByName(pieced)
-    return measured.select(quote(entity), F.explode("_measures").alias("measure", "measure_value"))
+    pieces = _call(events.withColumn("_stretch", stretch), [entity, "_stretch"], order, columns, summarise, max_rows)
+    whole = _call(pieces, [entity], ["_stretch", "_piece"], ["_measures"], lambda maps: combine(list(map(dict, maps))))
+    return _as_rows(whole, entity)
 
 
-def _in_pieces(
-    events: DataFrame, entity: str, order: Sequence[str], columns: Sequence[str], piecewise: Piecewise
-) -> DataFrame:
-    stretches, combine = events.withColumn("_stretch", piecewise.stretch), piecewise.combine
-    pieces = _call(stretches, [entity, "_stretch"], order, columns, piecewise.summarise, piecewise.max_rows)
-    return _call(pieces, [entity], ["_stretch", "_piece"], ["_measures"], lambda maps: combine(list(map(dict, maps))))
+def _as_rows(measured: DataFrame, entity: str) -> DataFrame:
+    return measured.select(quote(entity), F.explode("_measures").alias("measure", "measure_value"))
 
 
 def _call(
@@ -79,15 +66,12 @@ def _call(
     """The ``_measures`` of each group, or of each ``_piece`` of it. Spark sorts the groups and streams them past."""
     schema = StructType([events.schema[key] for key in keys])
     schema.add("_piece", LongType()).add("_measures", MapType(StringType(), DoubleType()))
-    arrow_schema, key_of = to_arrow_schema(schema), itemgetter(slice(len(keys)))
+    arrow_schema = to_arrow_schema(schema)
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        rows = (row for batch in batches for row in zip(*(values.to_pylist() for values in batch.columns)))
-        for key, group in groupby(rows, key_of):
-            numbers = count()
-            while piece := list(islice(group, max_rows)):
-                measures = function(*map(list, islice(zip(*piece), len(keys), None)))
-                yield dict(zip(arrow_schema.names, (*key, next(numbers), list(measures.items()))))
+        for number, (key, rows) in enumerate(sorted_groups(batches, len(keys), max_rows)):
+            measures = function(*(values.to_pylist() for values in rows.columns[len(keys) :]))
+            yield dict(zip(arrow_schema.names, (*key, number, list(measures.items()))))
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = results(batches)

@@ -22,7 +22,7 @@ def in_partitions(partition: str, values: Collection) -> Column:
 
 
 def upsert(warehouse: Warehouse, table: str, delivery: DataFrame, key: str, partition: str) -> DataFrame:
-    """Merge ``delivery`` into a table that has one row per ``key``; the delivery's row wins and its repeats count once.
+    """Merge ``delivery`` into a table by ``key``. The delivery's row wins, and repeats of it count once on both sides.
 
     Returns ``key`` and ``outcome`` of each delivered row: 'inserted', 'updated' or 'unchanged'. Merging the same
     delivery again, also after a stop midway, leaves the same table.
@@ -36,7 +36,7 @@ def upsert(warehouse: Warehouse, table: str, delivery: DataFrame, key: str, part
     delivered = partition_values(rows, partition)
     vacated = partition_values(stored.join(keys, key, "left_semi"), partition) - delivered
     affected = stored.where(in_partitions(partition, delivered | vacated))
-    outcomes = materialize(_outcomes(affected, rows, key))
+    outcomes = materialize(_outcomes(affected.dropDuplicates([key]), rows, key))
 
     kept = affected.join(keys, key, "left_anti")
     if vacated and not vacated <= partition_values(kept, partition):

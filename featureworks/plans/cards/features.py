@@ -1,21 +1,22 @@
 """What is known about a payment when it is made: its time, its card's recent spending and its terminal's record."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureworks.functions.columns import all_present
 from featureworks.functions.dates import date_of, night_flag, weekend_flag
 from featureworks.operators.behaviour import (
-    DAY,
     LABEL_DELAY,
     WINDOWS,
-    calendar_spend,
     daily_labels,
     date_span,
     delayed_risk,
+    with_calendar_spend,
+    with_delayed_risk,
 )
-from featureworks.operators.lookups import join_lookups
+from featureworks.operators.skew import find_hot_keys
 from featureworks.plans.cards.load import add_delivery
 from featureworks.plans.cards.tables import (
     APPLIED_DELIVERIES,
@@ -24,7 +25,7 @@ from featureworks.plans.cards.tables import (
     TRANSACTIONS,
     WEEK,
     dated,
-    whole_weeks,
+    replace_dates,
     with_week,
 )
 from featureworks.sources.tables import local_frame
@@ -53,8 +54,12 @@ def terminal_labels(transactions: DataFrame) -> DataFrame:
 
 def terminal_features(labels: DataFrame) -> DataFrame:
     """Add the terminal features to the result of :func:`terminal_labels`."""
+    return _named_for_terminals(delayed_risk(labels, "terminal_id"))
+
+
+def _named_for_terminals(measured: DataFrame) -> DataFrame:
     names = (f"{name}_{days}" for days in WINDOWS for name in ("labelled", "risk"))
-    return delayed_risk(labels, "terminal_id").withColumnsRenamed(dict(zip(names, TERMINAL_FEATURES, strict=True)))
+    return measured.withColumnsRenamed(dict(zip(names, TERMINAL_FEATURES, strict=True)))
 
 
 def transaction_features(transactions: DataFrame) -> DataFrame:
@@ -63,8 +68,7 @@ def transaction_features(transactions: DataFrame) -> DataFrame:
     No feature looks at a later payment, or at a label that would not have arrived yet. Transactions without a card
     or without a terminal still count in the history of the one that they have.
     """
-    spend = _card_features(transactions, mean="({earlier} + zeroifnull(today_amount)) / {count}")
-    return _attach(transactions, spend, terminal_features(terminal_labels(transactions)))
+    return _features(transactions, mean="({earlier} + zeroifnull(today_amount)) / {count}")
 
 
 def legacy_transaction_features(transactions: DataFrame) -> DataFrame:
@@ -73,35 +77,30 @@ def legacy_transaction_features(transactions: DataFrame) -> DataFrame:
     Earlier days count only positive amounts, and their sum is added to the mean undivided. The terminal's 7-day
     window is its 1-day window. The table's last date is left out, and its first has no terminal counts.
     """
-    spend = _card_features(transactions, "{earlier} + today_amount / {count}", counted_earlier=F.col("tx_amount") > 0)
-    first, last = date_span(transactions, "tx_datetime")
+    features = _features(transactions, "{earlier} + today_amount / {count}", counted_earlier=F.col("tx_amount") > 0)
+    day, (first, last) = date_of("tx_datetime"), date_span(transactions, "tx_datetime")
     counts = [f"nb_tx_window_{days}" for days in WINDOWS]
-    risk = (
-        terminal_features(terminal_labels(transactions))
-        .where(F.col(DAY) < last)
+    return (
+        features.where(day < last)
         .withColumns({"nb_tx_window_7": F.col("nb_tx_window_1"), "term_risk_7": F.col("term_risk_1")})
-        .withColumns({name: F.when(F.col(DAY) > first, F.col(name)) for name in counts})
+        .withColumns({name: F.when(day > first, F.col(name)) for name in counts})
     )
-    return _attach(transactions, spend, risk)
 
 
-def _card_features(transactions: DataFrame, mean: str, counted_earlier: Column | None = None) -> DataFrame:
-    """The card features per card and instant, where ``mean`` is SQL over a window's earlier amount and its count."""
+def _features(transactions: DataFrame, mean: str, counted_earlier: Column | None = None) -> DataFrame:
+    """Shuffle once by card and once by terminal. ``mean`` is SQL over a window's earlier amount and its count."""
+    rows = transactions.select(*TRANSACTION_COLUMNS)
+    cards, terminals = find_hot_keys(rows, ["customer_id"], ["terminal_id"])
     columns = []
     for days in WINDOWS:
         count = f"cust_cnt_tx_{days}"
         columns.append(f"earlier_count_{days} + today_count AS {count}")
         columns.append(f"{mean.format(earlier=f'earlier_amount_{days}', count=count)} AS cust_avg_amount_{days}")
-    spend = calendar_spend(transactions, "customer_id", "tx_datetime", "tx_amount", counted_earlier=counted_earlier)
-    return spend.selectExpr("customer_id", "tx_datetime", *columns)
-
-
-def _attach(transactions: DataFrame, spend: DataFrame, risk: DataFrame) -> DataFrame:
-    """Join by terminal and day, and by card and instant, which spreads a busy card or terminal over many keys."""
-    rows = transactions.withColumn(DAY, date_of("tx_datetime"))
-    lookups = {("terminal_id", DAY): risk, ("customer_id", "tx_datetime"): spend}
-    joined = join_lookups(rows, lookups, spread_by=["transaction_id"], how="inner")
-    return with_calendar_flags(joined).selectExpr(*TRANSACTION_COLUMNS, *DERIVED_FEATURES)
+    spend = with_calendar_spend(rows, cards, "tx_datetime", "tx_amount", counted_earlier=counted_earlier)
+    with_spend = spend.selectExpr(*TRANSACTION_COLUMNS, *columns)
+    with_risk = _named_for_terminals(with_delayed_risk(with_spend, terminals, "tx_datetime", "tx_fraud", events=rows))
+    complete = with_calendar_flags(with_risk.where(all_present("customer_id")))
+    return complete.selectExpr(*TRANSACTION_COLUMNS, *DERIVED_FEATURES)
 
 
 def build_features(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
@@ -128,20 +127,15 @@ def refresh_features(warehouse: Warehouse, delivery: DataFrame, delivery_id: str
         applied = earlier.unionByName(applied)
 
     add_delivery(warehouse, delivery, delivery_id)
-    if warehouse.exists(FEATURES):
-        _recompute_after(warehouse, delivery)
-    else:
+    first, last = date_span(delivery, "tx_datetime")
+    if not warehouse.exists(FEATURES):
         build_features(warehouse, warehouse.read(TRANSACTIONS))
+    elif first is not None:
+        recompute_features(warehouse, first, last + HISTORY)
     warehouse.replace(APPLIED_DELIVERIES, applied)
 
 
-def _recompute_after(warehouse: Warehouse, delivery: DataFrame) -> None:
-    first, last = date_span(delivery, "tx_datetime")
-    if first is None:
-        return
-    last += HISTORY
-    affected = date_of("tx_datetime").between(first, last)
+def recompute_features(warehouse: Warehouse, first: date, last: date) -> None:
+    """Rebuild the stored features from ``first`` through ``last``, reading only the history that they look at."""
     history = dated(warehouse.read(TRANSACTIONS), first - HISTORY, last)
-    recomputed = with_week(transaction_features(history).where(affected))
-    carried_over = dated(warehouse.read(FEATURES), *whole_weeks(first, last)).where(~affected)
-    warehouse.replace_partitions(FEATURES, carried_over.unionByName(recomputed))
+    replace_dates(warehouse, FEATURES, transaction_features(history), first, last)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 
 from featureworks.operators.upsert import upsert
 from featureworks.plans.cards.tables import (
+    APPLIED_DELIVERIES,
     CUSTOMERS,
+    FEATURES,
     TERMINALS,
     TRANSACTION_COLUMNS,
     TRANSACTION_SCHEMA,
     TRANSACTIONS,
-    UNIQUE_TRANSACTIONS,
     WEEK,
     with_week,
 )
@@ -20,9 +21,11 @@ from featureworks.sources.warehouse import Warehouse
 def load_transactions(warehouse: Warehouse, path: str) -> DataFrame:
     """Replace the transactions with those in headerless CSV files, then the lists of cards and terminals.
 
-    A malformed line fails the load before any table is replaced.
+    A malformed line fails the load before any table is replaced. Otherwise the features of the earlier transactions
+    are dropped, and so is the record of the deliveries that went into them, which can then be applied again.
     """
     stored = warehouse.replace(TRANSACTIONS, with_week(read_csv(warehouse.spark, path, TRANSACTION_SCHEMA)), WEEK)
+    warehouse.drop(APPLIED_DELIVERIES, FEATURES)
     warehouse.replace_all(
         {CUSTOMERS: stored.select("customer_id").distinct(), TERMINALS: stored.select("terminal_id").distinct()}
     )
@@ -38,11 +41,11 @@ def add_delivery(warehouse: Warehouse, delivery: DataFrame, delivery_id: str) ->
 
 
 def merge_labels(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
-    """Merge new transactions and late labels into the table that holds each transaction once.
+    """Merge new transactions and late labels into the stored transactions. A delivered row replaces all of its id.
 
-    Returns that table with the ``outcome`` of this merge for each row.
+    Returns each stored transaction once, with the ``outcome`` of this merge.
     """
     rows = with_week(delivery.select(*TRANSACTION_COLUMNS))
-    outcomes = upsert(warehouse, UNIQUE_TRANSACTIONS, rows, "transaction_id", WEEK)
-    merged = warehouse.read(UNIQUE_TRANSACTIONS).drop(WEEK).join(outcomes, "transaction_id", "left")
-    return merged.fillna({"outcome": "unchanged"})
+    outcomes = upsert(warehouse, TRANSACTIONS, rows, "transaction_id", WEEK)
+    merged = warehouse.read(TRANSACTIONS).drop(WEEK).dropDuplicates(["transaction_id"])
+    return merged.join(outcomes, "transaction_id", "left").fillna({"outcome": "unchanged"})

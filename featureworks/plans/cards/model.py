@@ -11,7 +11,7 @@ from featureworks.evaluation.investigations import CARDS_PER_DAY, card_scores, p
 from featureworks.functions.columns import all_present
 from featureworks.functions.dates import midnight, week_of
 from featureworks.models.tree_nodes import TreeNodes
-from featureworks.models.trees import TreeModel, probability_forest
+from featureworks.models.trees import FOREST_SIZE, EnsembleSize, TreeModel, probability_forest
 from featureworks.operators.scoring import row_function
 from featureworks.operators.temporal_split import SplitPeriods, temporal_split
 from featureworks.plans.cards.features import DERIVED_FEATURES
@@ -19,6 +19,7 @@ from featureworks.plans.cards.tables import (
     FEATURES,
     MODEL,
     PERFORMANCE_REPORT,
+    SCORED_PERIOD,
     SCORES,
     SPLIT_REPORT,
     SPLIT_SCORES,
@@ -26,6 +27,7 @@ from featureworks.plans.cards.tables import (
     TRAIN,
     WEEK,
     dated,
+    replace_dates,
 )
 from featureworks.session import run_concurrently
 from featureworks.sources.scratch import materialize
@@ -70,11 +72,11 @@ def _with_filled_amount(rows: DataFrame) -> DataFrame:
     return rows.withColumn("filled_amount", F.zeroifnull("tx_amount"))
 
 
-def fit_forest(split: DataFrame) -> TreeModel:
-    """A forest of 100 trees, learned from the labelled training rows."""
+def fit_forest(split: DataFrame, size: EnsembleSize = FOREST_SIZE) -> TreeModel:
+    """A forest learned from the labelled training rows."""
     labelled = _with_filled_amount(split.where("split = 'train' AND tx_fraud IS NOT NULL"))
     inputs = ["filled_amount", *DERIVED_FEATURES]
-    return TreeModel.fit(probability_forest(), labelled, ["transaction_id"], inputs, "tx_fraud")
+    return TreeModel.fit(probability_forest(*size), labelled, ["transaction_id"], inputs, "tx_fraud")
 
 
 def with_fraud_probability(forest: TreeModel, features: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def with_fraud_probability(forest: TreeModel, features: DataFrame) -> DataFrame:
     return forest.score(_with_filled_amount(features), "fraud_prob").drop("filled_amount")
 
 
-def train_model(warehouse: Warehouse, periods: SplitPeriods) -> DataFrame:
+def train_model(warehouse: Warehouse, periods: SplitPeriods, size: EnsembleSize = FOREST_SIZE) -> DataFrame:
     """Freeze the feature table, train on one period of it, assess on a later one, and save the model.
 
     Returns the training and test transactions with their ``fraud_prob``. The split report names the snapshot.
@@ -95,7 +97,8 @@ def train_model(warehouse: Warehouse, periods: SplitPeriods) -> DataFrame:
         TEST: split.where("split = 'test'"),
         SPLIT_REPORT: summarise_split(split).withColumn("snapshot", F.lit(snapshot)),
     }
-    model, _ = run_concurrently(warehouse.spark, [partial(fit_forest, split), partial(warehouse.replace_all, datasets)])
+    fit, store = partial(fit_forest, split, size), partial(warehouse.replace_all, datasets)
+    model, _ = run_concurrently(warehouse.spark, [fit, store])
 
     def score_and_assess() -> DataFrame:
         scored = warehouse.replace(SPLIT_SCORES, with_fraud_probability(model, split).drop(*DERIVED_FEATURES))
@@ -113,15 +116,26 @@ def register_scoring_function(warehouse: Warehouse, name: str = SCORING_FUNCTION
 
 def score_transactions(warehouse: Warehouse, after: date) -> DataFrame:
     """Replace the score table with the saved model's ``fraud_prob`` for every payment after that day's midnight."""
+    register = partial(register_scoring_function, warehouse)
+    scores, _ = run_concurrently(warehouse.spark, [partial(_scores_after, warehouse, after), register])
+    warehouse.replace(SCORED_PERIOD, local_frame(warehouse.spark, [(after,)], "after date"))
+    return warehouse.replace(SCORES, scores, WEEK).drop(WEEK)
+
+
+def rescore_transactions(warehouse: Warehouse, first: date, last: date) -> None:
+    """Bring the stored scores from ``first`` through ``last`` into line with the stored features."""
+    scores = _scores_after(warehouse, warehouse.read(SCORED_PERIOD).first().after)
+    replace_dates(warehouse, SCORES, dated(scores, first, last), first, last)
+
+
+def _scores_after(warehouse: Warehouse, after: date) -> DataFrame:
     start = midnight(after)
     recent = warehouse.read(FEATURES).where((F.col(WEEK) >= week_of(start)) & (F.col("tx_datetime") > start))
-    load = partial(TreeModel.load, warehouse.spark, warehouse.model_folder(MODEL))
-    model, _ = run_concurrently(warehouse.spark, [load, partial(register_scoring_function, warehouse)])
-    columns = ["transaction_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount", "fraud_prob"]
-    return warehouse.replace(SCORES, with_fraud_probability(model, recent).select(*columns))
+    scored = with_fraud_probability(TreeModel.load(warehouse.spark, warehouse.model_folder(MODEL)), recent)
+    return scored.select("transaction_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount", "fraud_prob", WEEK)
 
 
-def backtest(features: DataFrame, starts: Sequence[date]) -> DataFrame:
+def backtest(features: DataFrame, starts: Sequence[date], size: EnsembleSize = FOREST_SIZE) -> DataFrame:
     """Train and assess a fresh forest for each start date, to see whether its quality holds over time.
 
     The counts are of labelled transactions. The measures are null unless both splits hold both classes.
@@ -133,7 +147,7 @@ def backtest(features: DataFrame, starts: Sequence[date]) -> DataFrame:
         found = {row.split: (row.row_count, row.fraud_count) for row in summarise_split(split).collect()}
         sizes = [found.get(name, (0, 0)) for name in ("train", "test")]
         if all(0 < frauds < rows for rows, frauds in sizes):
-            scored = with_fraud_probability(fit_forest(split), split.where("split = 'test'"))
+            scored = with_fraud_probability(fit_forest(split, size), split.where("split = 'test'"))
         else:
             scored = split.withColumn("fraud_prob", F.lit(None))
         scores = materialize(transaction_scores(scored, **{str(start): F.col("fraud_prob")}))

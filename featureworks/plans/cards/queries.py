@@ -9,13 +9,13 @@ from featureworks.evaluation.classification import binary_confusion
 from featureworks.evaluation.investigations import daily_card_precision, top_cards
 from featureworks.evaluation.ranking import approx_ranking_quality, threshold_curve
 from featureworks.functions.columns import all_present
-from featureworks.functions.dates import date_of, midnight, month_of
-from featureworks.operators.behaviour import DAY, daily_panel, date_spine, trailing_spend
+from featureworks.functions.dates import date_of, midnight, month_of, week_of
+from featureworks.operators.behaviour import DAY, daily_panel, date_spine, with_trailing_spend
 from featureworks.operators.correlation import correlations
-from featureworks.operators.histories import Piecewise, apply_to_histories
-from featureworks.operators.lookups import join_lookups
+from featureworks.operators.histories import apply_to_histories, summarise_histories
 from featureworks.operators.profile import label_shares
 from featureworks.operators.sampling import sample_rows
+from featureworks.operators.skew import find_hot_keys
 from featureworks.operators.temporal_split import SplitPeriods
 from featureworks.plans.cards.features import (
     CALENDAR_FEATURES,
@@ -50,6 +50,8 @@ SCORE_AFTER = date(2019, 7, 15)
 BACKTEST_STARTS = (date(2019, 5, 25), date(2019, 6, 22), date(2019, 7, 20), date(2019, 8, 17))
 LARGE_AMOUNT = 200
 SAMPLE_SIZE = 20_000
+HISTORY_ORDER = ("tx_datetime", "transaction_id")
+TREND_COLUMNS = ("tx_time_days", "tx_amount")
 
 
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,18 +132,21 @@ def card_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_trailing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with its card's count and mean amount over the last 24 hours, 7 days and 30 days."""
     rows = _transactions(spark, data_dir).select("transaction_id", "customer_id", "tx_datetime", "tx_amount")
-    spend = trailing_spend(rows, "customer_id", "tx_datetime", "tx_amount")
-    measures = [name for name in spend.columns if name not in rows.columns]
-    joined = join_lookups(rows, {("customer_id", "tx_datetime"): spend}, spread_by=["transaction_id"], how="inner")
-    return joined.select(*rows.columns, *measures)
+    (cards,) = find_hot_keys(rows, ["customer_id"])
+    return with_trailing_spend(rows, cards, "tx_datetime", "tx_amount").where(all_present("trailing_count_1"))
 
 
 def card_group_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures of :func:`spending_trend` for each card, from its history in time order."""
+    """The measures of :func:`spending_trend` for each card, from its whole history in time order."""
     rows = _transactions(spark, data_dir).where(all_present("customer_id", "tx_datetime"))
-    order, columns = ["tx_datetime", "transaction_id"], ["tx_time_days", "tx_amount"]
-    for_busy_cards = Piecewise(date_of("tx_datetime"), summarise_spending, combine_spending)
-    return apply_to_histories(rows, "customer_id", order, columns, spending_trend, for_busy_cards)
+    return apply_to_histories(rows, "customer_id", HISTORY_ORDER, TREND_COLUMNS, spending_trend)
+
+
+def card_spending_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures of :func:`card_group_function`, combined from weekly pieces so that no card has to fit in a task."""
+    rows = _transactions(spark, data_dir).where(all_present("customer_id", "tx_datetime"))
+    pieces = {"stretch": week_of("tx_datetime"), "summarise": summarise_spending, "combine": combine_spending}
+    return summarise_histories(rows, "customer_id", HISTORY_ORDER, TREND_COLUMNS, **pieces)
 
 
 def card_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

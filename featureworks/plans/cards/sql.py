@@ -125,6 +125,8 @@ WITH measures AS (
 SELECT * FROM measures UNPIVOT INCLUDE NULLS (measure_value FOR measure IN (length, last_amount, slope))
 """
 
+CARD_SPENDING_TREND = CARD_GROUP_FUNCTION
+
 CARD_FEATURE_CORRELATIONS = f"""
 WITH used AS (
     SELECT row_number() OVER () AS row, COLUMNS('^(tx_amount|tx_fraud|tx_during_.*|cust_.*|nb_.*|term_.*)$')::DOUBLE

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.functions.dates import date_of, week_of
+from featureworks.sources.warehouse import Warehouse
 
 TRANSACTION_TYPES = {
     "transaction_id": "bigint",
@@ -22,11 +23,11 @@ TRANSACTION_COLUMNS = list(TRANSACTION_TYPES)
 TRANSACTION_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in TRANSACTION_TYPES.items())
 
 TRANSACTIONS = "transactions"
-UNIQUE_TRANSACTIONS = "unique_transactions"
 CUSTOMERS = "customers"
 TERMINALS = "terminals"
 FEATURES = "features"
 APPLIED_DELIVERIES = "applied_deliveries"
+PENDING_DATES = "pending_dates"
 TRAIN = "train"
 TEST = "test"
 SPLIT_REPORT = "split_report"
@@ -34,6 +35,8 @@ SPLIT_SCORES = "split_scores"
 PERFORMANCE_REPORT = "performance_report"
 MODEL = "fraud_model"
 SCORES = "scores"
+SCORED_PERIOD = "scored_period"
+PROGRESS = "run_progress"
 
 # The large tables are partitioned by week, so that a late delivery rewrites only the weeks that it affects.
 WEEK = "tx_week"
@@ -52,3 +55,12 @@ def whole_weeks(first: date, last: date) -> tuple[date, date]:
 def dated(table: DataFrame, first: date, last: date, time: str = "tx_datetime") -> DataFrame:
     """The rows of a stored table from ``first`` through ``last``, reading only their weeks."""
     return table.where(F.col(WEEK).between(*whole_weeks(first, last)) & date_of(time).between(first, last))
+
+
+def replace_dates(warehouse: Warehouse, table: str, rows: DataFrame, first: date, last: date) -> None:
+    """Put what ``rows`` has from ``first`` through ``last`` in place of what the table has. Other weeks stay."""
+    monday, sunday = whole_weeks(first, last)
+    inside = date_of("tx_datetime").between(first, last)
+    carried_over = dated(warehouse.read(table), monday, sunday).where(~inside)
+    weeks = (monday + timedelta(days) for days in range(0, (sunday - monday).days, 7))
+    warehouse.replace_partitions(table, carried_over.unionByName(with_week(rows.where(inside))), clear=weeks)

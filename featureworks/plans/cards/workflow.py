@@ -7,16 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featureworks.models.trees import FOREST_SIZE, EnsembleSize
 from featureworks.operators.temporal_split import SplitPeriods
 from featureworks.plans.cards import tables
 from featureworks.plans.cards.features import build_features
 from featureworks.plans.cards.load import load_transactions
 from featureworks.plans.cards.model import score_transactions, train_model
-from featureworks.sources.tables import local_frame
+from featureworks.plans.stages import Stage, run_stages
 from featureworks.sources.warehouse import Warehouse
 
 STAGES = ("load", "features", "train", "score")
-PROGRESS = "run_progress"
 DATASETS = (
     tables.TRANSACTIONS,
     tables.CUSTOMERS,
@@ -39,33 +39,18 @@ class CardFraudRun:
     input_folder: str
     training_start: date
     score_after: date
+    forest: EnsembleSize = FOREST_SIZE
 
     def run(self, stop_after: str = STAGES[-1]) -> list[str]:
-        """Run the stages that are not finished, through ``stop_after``, and return their names.
-
-        A stage is noted as finished, with its setting, only once all of its outputs are stored. One whose setting has
-        changed since then runs again, and so do the stages after it.
-        """
-        store = self.warehouse
-        stages = {
-            "load": (self.input_folder, lambda: load_transactions(store, self.input_folder)),
-            "features": ("", lambda: build_features(store, store.read(tables.TRANSACTIONS))),
-            "train": (str(self.training_start), lambda: train_model(store, SplitPeriods(self.training_start))),
-            "score": (str(self.score_after), lambda: score_transactions(store, self.score_after)),
-        }
-        noted = dict(store.read(PROGRESS).collect()) if store.exists(PROGRESS) else {}
-        finished, ran = {}, []
-        for name in STAGES[: STAGES.index(stop_after) + 1]:
-            setting, stage = stages[name]
-            if noted.get(name) != setting:
-                if noted != finished:
-                    self._note(finished)
-                stage()
-                ran.append(name)
-                noted = finished | {name: setting}
-                self._note(noted)
-            finished[name] = setting
-        return ran
+        """Run the stages that are not finished, through ``stop_after``, and return their names."""
+        store, periods = self.warehouse, SplitPeriods(self.training_start)
+        stages = [
+            Stage("load", self.input_folder, lambda: load_transactions(store, self.input_folder)),
+            Stage("features", "", lambda: build_features(store, store.read(tables.TRANSACTIONS))),
+            Stage("train", (periods, self.forest), lambda: train_model(store, periods, self.forest)),
+            Stage("score", self.score_after, lambda: score_transactions(store, self.score_after)),
+        ]
+        return run_stages(store, tables.PROGRESS, stages, stop_after)
 
     def row_counts(self) -> DataFrame:
         """The ``row_count`` of each ``dataset`` that a finished run has stored."""
@@ -76,7 +61,3 @@ class CardFraudRun:
             for dataset, table in stored.items()
         )
         return reduce(DataFrame.unionByName, counts)
-
-    def _note(self, finished: dict[str, str]) -> None:
-        progress = local_frame(self.warehouse.spark, finished.items(), "stage string, setting string")
-        self.warehouse.replace(PROGRESS, progress)

@@ -1,8 +1,19 @@
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
 
-from featureworks.operators.behaviour import calendar_spend, daily_labels, daily_panel, delayed_risk, trailing_spend
+from featureworks.operators.behaviour import (
+    calendar_spend,
+    daily_labels,
+    daily_panel,
+    delayed_risk,
+    trailing_spend,
+    with_calendar_spend,
+    with_delayed_risk,
+    with_trailing_spend,
+)
+from featureworks.operators.skew import HotKeys, find_hot_keys
 from featureworks.operators.temporal_split import SplitPeriods, temporal_split
 from featureworks.sources.tables import local_frame
 from tests.support import assert_rows
@@ -42,6 +53,16 @@ def test_risk_sees_labels_from_8_to_37_days_back(events):
     assert_rows(risk, [(entity, *map(float, risks)) for entity, risks in expected.items()])
 
 
+@pytest.mark.parametrize("measure", [with_calendar_spend, with_trailing_spend, with_delayed_risk])
+def test_hot_and_ordinary_entities_get_the_same_measures(events, measure):
+    pick, entities = random.Random(6).choice, ["a", "a", None, *"bcdefghijklmnop"]
+    rows = events(*((pick(entities), 12 * pick(range(90)), pick([0, 1, None])) for _ in range(900)))
+    options = {"events": rows} if measure is with_delayed_risk else {}
+    (hot,) = find_hot_keys(rows, ["entity"])
+    assert 0 < len(hot.loads) < 10
+    assert_rows(*(measure(rows, keys, "time", "value", **options) for keys in (hot, HotKeys(["entity"], {}))))
+
+
 def test_panel_covers_idle_days_at_both_ends(events):
     panel = daily_panel(events(("a", 0, 1), ("b", 30, 5), ("a", 50, 2)), "entity", "time", "value", windows=[1])
     expected = [(1, 0, 0.0, None), (2, 1, 5.0, 0), (3, 0, 0.0, 1)]

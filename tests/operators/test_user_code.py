@@ -1,5 +1,6 @@
 import json
 import math
+import statistics
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from featureworks.operators import scoring
-from featureworks.operators.histories import Piecewise, apply_to_histories
+from featureworks.operators.histories import apply_to_histories, summarise_histories
 from featureworks.operators.pii import PiiScanner
 from featureworks.operators.scoring import list_function, model_from_file, register_batching, row_function
 from featureworks.operators.user_functions import drop_functions, register_python_function, register_sql_function
@@ -50,6 +51,12 @@ def test_history_is_whole_and_aligned_across_arrow_batches(spark):
         assert_rows(measures, [(key, *entry) for key in range(3) for entry in [("aligned", 1.0), ("length", 30.0)]])
 
 
+def test_a_function_that_cannot_be_split_sees_all_of_a_long_history(spark):
+    events = spark.range(60_003).selectExpr("int(id >= 60000) AS card", "id", "double(id * id) AS amount")
+    medians = apply_to_histories(events, "card", ["id"], ["amount"], lambda own: {"median": statistics.median(own)})
+    assert_rows(medians, [(0, "median", (29_999**2 + 30_000**2) / 2), (1, "median", 60_001.0**2)])
+
+
 def test_long_history_is_never_held_whole_and_gives_the_same_result(spark):
     def at_most_20(function):
         def checked(days, amounts):
@@ -61,8 +68,8 @@ def test_long_history_is_never_held_whole_and_gives_the_same_result(spark):
     events = spark.range(600).selectExpr(
         "if(id % 3 = 0, -1, id % 40) AS card", "id", "id div 100 AS day", "if(id < 450, sin(id), NULL) AS amount"
     )
-    piecewise = Piecewise(F.col("day"), at_most_20(summarise_spending), combine_spending, max_rows=20)
-    pieced = apply_to_histories(events, "card", ["id"], ["day", "amount"], at_most_20(spending_trend), piecewise)
+    pieces = {"stretch": F.col("day"), "summarise": at_most_20(summarise_spending), "combine": combine_spending}
+    pieced = summarise_histories(events, "card", ["id"], ["day", "amount"], **pieces, max_rows=20)
     assert_rows(pieced, apply_to_histories(events, "card", ["id"], ["day", "amount"], spending_trend))
 
 
@@ -81,6 +88,7 @@ def test_every_row_returns_from_its_batch(spark, count):
     spark.udf.register("row_sums", list_function(row_sums))
     batches = spark.sql("SELECT * FROM batch_rows(TABLE(SELECT id, array(id, 1) AS inputs FROM {rows}))", rows=rows)
     assert_rows(batches.select(F.size("ids")), [(min(1000, count - start),) for start in range(0, count, 1000)])
+    assert "BatchEvalPython" not in final_plan(batches)
     scored = batches.selectExpr("ids", "row_sums(inputs) AS sums")
     assert_rows(spark.sql("SELECT id, output FROM {scored}, LATERAL unbatch_rows(ids, sums)", scored=scored), expected)
 

@@ -4,10 +4,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from featureworks.models.trees import EnsembleSize
 from featureworks.plans.cards import features, queries, sql, tables, workflow
-from featureworks.plans.cards.features import read_features, refresh_features, transaction_features
+from featureworks.plans.cards.features import build_features, read_features, refresh_features, transaction_features
 from featureworks.plans.cards.load import load_transactions, merge_labels
 from featureworks.plans.cards.model import MODEL_INPUTS, SCORING_FUNCTION, backtest, score_transactions, train_model
+from featureworks.plans.cards.updates import apply_delivery
 from featureworks.plans.cards.workflow import CardFraudRun
 from featureworks.session import using_settings
 from featureworks.sources.tables import read_table
@@ -47,10 +49,12 @@ def scored(spark, data, tmp_path_factory):
 
 def test_load_keeps_every_value_and_a_bad_file_changes_nothing(warehouse, transactions, files, tmp_path):
     assert_rows(load_transactions(warehouse, files), transactions)
-    # A made-up line with a field too many.
-    (tmp_path / "bad.csv").write_text("1,2019-04-01 00:00:00,2,3,4.5,0,0,0,0,extra\n")
-    with pytest.raises(SPARK_ERRORS):
-        load_transactions(warehouse, str(tmp_path / "bad.csv"))
+    # A made-up line, spoilt in four ways.
+    line = "1,2019-04-01 00:00:00,2,3,4.5,0,0,0,0"
+    for bad in (f"{line},extra", "", line.replace("-04-01 00:00:00", ""), line.replace("4.5", "4.5d")):
+        (tmp_path / "bad.csv").write_text(f"{line}\n{bad}\n")
+        with pytest.raises(SPARK_ERRORS):
+            load_transactions(warehouse, str(tmp_path / "bad.csv"))
     assert warehouse.read(tables.TRANSACTIONS).count() == transactions.count()
     assert_rows(warehouse.read(tables.CUSTOMERS), transactions.select("customer_id").distinct())
     assert_rows(warehouse.read(tables.TERMINALS), transactions.select("terminal_id").distinct())
@@ -77,6 +81,13 @@ def test_a_third_of_the_rows_at_one_card_terminal_and_instant_is_shared_out(spar
     assert sum(sizes.values()) == 30_000 and max(sizes.values()) < 30_000 / 5
 
 
+def test_features_take_one_shuffle_by_card_and_one_by_terminal(spark, data, without_broadcasts):
+    ordinary = read_table(spark, data, "card_transactions").withColumn("terminal_id", F.expr("transaction_id % 500"))
+    plan = final_plan(transaction_features(ordinary))
+    assert plan.count("Exchange") == 2 and "Join" not in plan
+    assert final_plan(queries.card_trailing_spend(spark, data)).count("Exchange") == 1
+
+
 def test_refresh_equals_a_rebuild_even_if_stopped_or_repeated(warehouse, transactions, awkward_data, monkeypatch):
     def unaffected_files():
         return {path for path in warehouse.read(tables.FEATURES).inputFiles() if "2019-05" in path or "2019-09" in path}
@@ -102,6 +113,37 @@ def test_late_labels_are_merged_by_transaction(warehouse, transactions):
     assert_rows(merged, transactions.distinct().selectExpr("*", outcome))
 
 
+def test_a_delivery_can_be_applied_again_after_a_reload(warehouse, transactions, files):
+    delivery = transactions.where("month(tx_datetime) = 7").withColumn("transaction_id", F.expr("-1 - transaction_id"))
+    refresh_features(warehouse, delivery, "july")
+    load_transactions(warehouse, files)
+    refresh_features(warehouse, delivery, "july")
+    assert_rows(read_features(warehouse), transaction_features(transactions.union(delivery)))
+
+
+def test_a_delivery_reaches_features_and_scores_even_if_stopped_or_repeated(warehouse, transactions, monkeypatch):
+    final, is_recent = transactions.distinct(), F.expr("(tx_datetime >= '2019-07-18') IS NOT FALSE")
+    moved = F.col("transaction_id") == final.where("month(tx_datetime) = 9").agg(F.min("transaction_id")).first()[0]
+    as_first_sent = {
+        "tx_fraud": F.when(~is_recent, F.col("tx_fraud")),
+        "tx_datetime": F.when(moved, F.expr("TIMESTAMP_NTZ '2019-07-16'")).otherwise(F.col("tx_datetime")),
+    }
+    known_at_first = final.where(~is_recent | moved | F.expr("transaction_id % 2 = 0"))
+    apply_delivery(warehouse, known_at_first.withColumns(as_first_sent))
+    build_features(warehouse, warehouse.read(tables.TRANSACTIONS))
+    train_model(warehouse, queries.PERIODS, EnsembleSize(5, 4))
+    score_transactions(warehouse, queries.SCORE_AFTER)
+    earlier_files = {path for path in warehouse.read(tables.FEATURES).inputFiles() if "=2019-06" in path}
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(features, "transaction_features", stop)
+        apply_delivery(warehouse, final.where(is_recent))
+    assert_rows(apply_delivery(warehouse, final.where(is_recent)), final.withColumn("outcome", F.lit("unchanged")))
+
+    assert_rows(read_features(warehouse), transaction_features(final))
+    assert_rows(warehouse.read(tables.SCORES).drop(tables.WEEK), score_transactions(warehouse, queries.SCORE_AFTER))
+    assert set() < earlier_files < set(warehouse.read(tables.FEATURES).inputFiles())
+
+
 def test_run_carries_on_after_a_stop(warehouse, files, awkward_data, monkeypatch):
     run = CardFraudRun(warehouse, files, queries.PERIODS.start, date(2019, 9, 1))
     with monkeypatch.context() as patch, pytest.raises(Stopped):

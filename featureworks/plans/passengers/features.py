@@ -1,5 +1,7 @@
 """From a passenger list with gaps to a table of small whole numbers."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,15 +41,27 @@ def encode_passengers(passengers: DataFrame, *, legacy: bool = False) -> DataFra
     ``legacy`` gives the first definitions, for models trained on them: ``is_alone`` is inverted, and the highest age
     and fare have a bin of their own.
     """
-    rows = passengers.withColumn("embarked", F.nullif("embarked", F.lit("")))
+    rows = without_blank_ports(passengers)
     filled = fill_gaps(rows, fill_values(rows, median=["age"], commonest=["embarked"]))
+    return with_model_inputs(filled, legacy=legacy).select(KEY, LABEL, *INPUTS)
+
+
+def without_blank_ports(passengers: DataFrame) -> DataFrame:
+    """Make an empty port a missing one."""
+    return passengers.withColumn("embarked", F.nullif("embarked", F.lit("")))
+
+
+def with_model_inputs(
+    filled: DataFrame, ranges: Mapping[str, Sequence[float]] | None = None, *, legacy: bool = False
+) -> DataFrame:
+    """Add ``INPUTS`` to passengers whose gaps are filled. Age and fare are binned over ``ranges``, if given."""
     codes = {
         "family_size": family_size(),
         "is_alone": (family_size() > 1 if legacy else family_size() == 1).cast("int"),
         "embarked_encoded": map_codes("embarked", {"S": 0, "C": 1}, default=2),
         "sex_encoded": sex_code(),
     }
-    return with_bins(filled, BINS, "_encoded", overflow=legacy).withColumns(codes).select(KEY, LABEL, *INPUTS)
+    return with_bins(filled, BINS, "_encoded", overflow=legacy, ranges=ranges).withColumns(codes)
 
 
 def prepare_passengers(warehouse: Warehouse, path: str) -> DataFrame:

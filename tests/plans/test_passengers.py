@@ -1,9 +1,11 @@
+import numpy as np
+import pandas as pd
 import pytest
 
-from featureworks.models.comparison import CLASSIFIERS, compare_classifiers
 from featureworks.plans.passengers import features, queries, sql
+from featureworks.plans.passengers.submission import SurvivalModel, train_survival, write_submission
 from featureworks.sources.tables import read_table
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, assert_rows, run_sql
 
 
 def test_passengers_are_encoded_from_quoted_files(spark, any_data, warehouse, tmp_path):
@@ -13,12 +15,40 @@ def test_passengers_are_encoded_from_quoted_files(spark, any_data, warehouse, tm
     assert warehouse.read(features.MISSING_VALUES).where("column_name = 'age'").first().missing_count > 0
 
 
-def test_every_classifier_beats_the_larger_class_on_held_out_rows(spark, data):
-    rows = features.encode_passengers(read_table(spark, data, "passengers")).dropna()
-    count, survival = rows.selectExpr("count(*)", "avg(survived)").first()
-    result = compare_classifiers(rows, features.KEY, features.INPUTS, features.LABEL, seeds=[1, 2]).toPandas()
-    assert sorted(result.model) == sorted(CLASSIFIERS) and (result.rows_used == count).all()
-    assert (result[["train_accuracy", "validation_accuracy"]] > max(survival, 1 - survival)).all(axis=None)
+def test_submission_is_prepared_and_predicted_from_the_training_file_alone(any_data, warehouse, tmp_path):
+    run_sql(any_data, f"COPY (FROM passengers WHERE survived IS NOT NULL) TO '{tmp_path}/train.csv'; SELECT 1")
+    outliers = "SELECT * EXCLUDE (survived) REPLACE (3 * fare - 40 AS fare) FROM passengers"
+    run_sql(any_data, f"COPY ({outliers}) TO '{tmp_path}/new.csv'; SELECT 1")
+    train_survival(warehouse, f"{tmp_path}/train.csv")
+    stored = write_submission(warehouse, f"{tmp_path}/new.csv", f"{tmp_path}/out")
+    predicted = stored.toPandas().set_index("passengerid")
+
+    training = run_sql(any_data, "FROM passengers WHERE survived IS NOT NULL").to_pandas()
+    fills = training.median(numeric_only=True).to_dict() | {"embarked": training.embarked.replace({"": None}).mode()[0]}
+
+    def design(rows):
+        rows = rows.replace({"embarked": {"": None}}).fillna(fills)
+        family, port = rows.sibsp + rows.parch + 1, rows.embarked.map({"S": 0, "C": 1}).fillna(2)
+        widths = {name: np.ptp(training[name].dropna()) or np.inf for name in features.BINS}
+        shares = {name: (rows[name] - training[name].min()) / width for name, width in widths.items()}
+        bins = [np.floor(count * shares[name]).clip(0, count - 1) for name, count in features.BINS.items()]
+        return np.column_stack([np.ones(len(rows)), rows.pclass, family, family == 1, port, rows.sex != "male", *bins])
+
+    inputs, weights, penalty = design(training), np.zeros(8), np.diag([0.0] + [1.0] * 7)
+    for _ in range(20):
+        chance = 1 / (1 + np.exp(-inputs @ weights))
+        gradient = inputs.T @ (chance - training.survived) + penalty @ weights
+        weights -= np.linalg.solve(inputs.T * (chance * (1 - chance)) @ inputs + penalty, gradient)
+    new = run_sql(any_data, outliers).to_pandas()
+    assert predicted.survival_prob[new.passengerid].tolist() == pytest.approx(1 / (1 + np.exp(-design(new) @ weights)))
+    written = pd.concat(map(pd.read_csv, (tmp_path / "out").glob("*.csv")))
+    assert dict(zip(written.PassengerId, written.Survived)) == predicted.survived.to_dict()
+
+
+def test_nothing_is_predicted_if_training_lacks_a_statistic(spark, small_data):
+    passengers = read_table(spark, small_data, "passengers")
+    predicted = SurvivalModel.fit(passengers.where("age IS NULL")).predict(passengers)
+    assert_rows(predicted.drop("passengerid").distinct(), [(None, None)])
 
 
 def test_kernel_machine_gives_equal_inputs_equal_margins(spark, data):

@@ -9,27 +9,29 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featureworks.models.comparison import compare_classifiers
+from featureworks.models.comparison import compare_classifiers, standard_classifiers
+from featureworks.models.trees import BOOSTING_SIZE, FOREST_SIZE, EnsembleSize
 from featureworks.operators.pii import PiiScanner
 from featureworks.operators.temporal_split import SplitPeriods
 from featureworks.plans import SUBJECTS
 from featureworks.plans.cards.features import read_features, refresh_features
-from featureworks.plans.cards.load import merge_labels
 from featureworks.plans.cards.model import score_transactions, train_model
 from featureworks.plans.cards.tables import PERFORMANCE_REPORT, TRANSACTION_SCHEMA
+from featureworks.plans.cards.updates import apply_delivery
 from featureworks.plans.cards.workflow import STAGES, CardFraudRun
-from featureworks.plans.churn.model import predict_churn
-from featureworks.plans.churn.views import profile_subscriptions, publish_views
+from featureworks.plans.churn.model import predict_churn, score_subscribers
+from featureworks.plans.churn.views import TRAINING_VIEW, profile_subscriptions, publish_catalog_views, publish_views
+from featureworks.plans.cover import model as cover
 from featureworks.plans.cover.cells import load_cells
-from featureworks.plans.cover.model import classify_cells
 from featureworks.plans.passengers import features as passengers
-from featureworks.plans.payments.detection import detect_rare_fraud
+from featureworks.plans.passengers.submission import train_survival, write_submission
+from featureworks.plans.payments.detection import detect_rare_fraud, score_payments
 from featureworks.plans.posts.load import load_posts
 from featureworks.plans.retail import enrichment
-from featureworks.plans.retail.load import load_orders
-from featureworks.plans.retail.model import detect_fraud, detect_fraud_boosted, train_forest
-from featureworks.plans.retail.tables import ORDER_DETAILS, ORDERS
-from featureworks.plans.spend.customers import load_customers, predict_spend
+from featureworks.plans.retail.model import detect_fraud_boosted, score_orders
+from featureworks.plans.retail.tables import NEW_TRANSACTIONS, ORDER_DETAILS, ORDERS
+from featureworks.plans.retail.workflow import RetailFraudRun
+from featureworks.plans.spend.customers import load_customers, predict_spend, score_customers
 from featureworks.session import build_session
 from featureworks.sources.delimited import read_csv
 from featureworks.sources.scratch import materialize
@@ -50,10 +52,16 @@ CHOICES = {"stop_after": STAGES, "job": list(STREAMS), "subject": SUBJECTS}
 
 
 def card_fraud(
-    warehouse: Warehouse, *, files: str, training_start: date, score_after: date, stop_after: str = STAGES[-1]
+    warehouse: Warehouse,
+    *,
+    files: str,
+    training_start: date,
+    score_after: date,
+    stop_after: str = STAGES[-1],
+    forest: EnsembleSize = FOREST_SIZE,
 ) -> DataFrame | None:
     """Load transaction CSV files, build features, train and score. A stopped run carries on where it was."""
-    run = CardFraudRun(warehouse, files, training_start, score_after)
+    run = CardFraudRun(warehouse, files, training_start, score_after, forest)
     print(f"stages run: {', '.join(run.run(stop_after)) or 'none'}")
     return run.row_counts() if stop_after == STAGES[-1] else None
 
@@ -64,9 +72,9 @@ def card_refresh(warehouse: Warehouse, *, files: str, delivery_id: str) -> DataF
     return read_features(warehouse)
 
 
-def card_train(warehouse: Warehouse, *, training_start: date) -> DataFrame:
+def card_train(warehouse: Warehouse, *, training_start: date, forest: EnsembleSize = FOREST_SIZE) -> DataFrame:
     """Retrain the fraud forest on the stored features, and show its performance report."""
-    train_model(warehouse, SplitPeriods(training_start))
+    train_model(warehouse, SplitPeriods(training_start), forest)
     return warehouse.read(PERFORMANCE_REPORT)
 
 
@@ -76,24 +84,34 @@ def card_score(warehouse: Warehouse, *, after: date) -> DataFrame:
 
 
 def card_labels(warehouse: Warehouse, *, files: str) -> DataFrame:
-    """Merge CSV files of new transactions and late labels by transaction id."""
-    return merge_labels(warehouse, read_csv(warehouse.spark, files, TRANSACTION_SCHEMA)).groupBy("outcome").count()
+    """Merge CSV files of new transactions and late labels by id, and correct the features and scores."""
+    return apply_delivery(warehouse, read_csv(warehouse.spark, files, TRANSACTION_SCHEMA)).groupBy("outcome").count()
 
 
 def retail_fraud(
-    warehouse: Warehouse, *, orders: str, details: str, ip_location: str, ip_privacy: str, boosted: bool = False
+    warehouse: Warehouse,
+    *,
+    orders: str,
+    details: str,
+    ip_location: str,
+    ip_privacy: str,
+    boosted: bool = False,
+    forest: EnsembleSize = FOREST_SIZE,
+    boosting: EnsembleSize = BOOSTING_SIZE,
 ) -> DataFrame:
-    """Load order CSV files, enrich them from Parquet IP ranges, train a forest or boosted trees and flag fraud."""
-    load_orders(warehouse, orders, details)
-    ranges = map(warehouse.spark.read.parquet, (ip_location, ip_privacy))
-    enricher = enrichment.OrderEnricher.of(warehouse.read(ORDER_DETAILS), *ranges)
+    """Load order CSV files, enrich them from Parquet IP ranges, train and flag fraud. A stopped run carries on."""
+    run = RetailFraudRun(warehouse, orders, details, ip_location, ip_privacy, forest)
     if boosted:
-        enrichment.store_enriched_projected(warehouse, warehouse.read(ORDERS), enricher)
-        return detect_fraud_boosted(warehouse)
-    enrichment.store_enriched(warehouse, warehouse.read(ORDERS), enricher)
-    enrichment.store_new_transactions(warehouse)
-    train_forest(warehouse)
-    return detect_fraud(warehouse)
+        run.run(stop_after="load")
+        enrichment.store_enriched_projected(warehouse, warehouse.read(ORDERS), run.enricher())
+        return detect_fraud_boosted(warehouse, boosting)
+    print(f"stages run: {', '.join(run.run()) or 'none'}")
+    return run.flagged_orders()
+
+
+def retail_score(warehouse: Warehouse, *, table: str = NEW_TRANSACTIONS, boosted: bool = False) -> DataFrame:
+    """Flag fraud on a stored table of enriched orders, which needs no label, with a model that retail-fraud saved."""
+    return score_orders(warehouse, table, boosted=boosted)
 
 
 def payment_fraud(warehouse: Warehouse, *, payments: str) -> DataFrame:
@@ -101,24 +119,46 @@ def payment_fraud(warehouse: Warehouse, *, payments: str) -> DataFrame:
     return detect_rare_fraud(warehouse, warehouse.spark.read.parquet(payments))
 
 
-def churn(warehouse: Warehouse, *, demographics: str, services: str) -> DataFrame:
-    """Profile Parquet tables of subscribers and services, train a forest and predict churn."""
+def payment_score(warehouse: Warehouse, *, payments: str) -> DataFrame:
+    """Score a Parquet table of unlabelled payments with the model that payment-fraud saved."""
+    return score_payments(warehouse, warehouse.spark.read.parquet(payments))
+
+
+def churn(warehouse: Warehouse, *, demographics: str, services: str, forest: EnsembleSize = FOREST_SIZE) -> DataFrame:
+    """Profile Parquet tables of subscribers and services and predict churn. With --schema, publish their views."""
+    if warehouse.schema:
+        publish_catalog_views(warehouse, demographics, services)
     rows = publish_views(*map(warehouse.spark.read.parquet, (demographics, services)))
     profile_subscriptions(warehouse, rows)
-    return predict_churn(warehouse, rows)
+    return predict_churn(warehouse, rows, forest)
 
 
-def survival(warehouse: Warehouse, *, files: str) -> DataFrame:
+def churn_score(warehouse: Warehouse, *, table: str | None = None) -> DataFrame:
+    """Score a catalog table, by default the published training view, with the model that churn saved."""
+    return score_subscribers(warehouse, table or warehouse.catalog_name(TRAINING_VIEW))
+
+
+def survival(
+    warehouse: Warehouse, *, files: str, forest: EnsembleSize = FOREST_SIZE, boosting: EnsembleSize = BOOSTING_SIZE
+) -> DataFrame:
     """Encode passenger CSV files and compare six classifiers on them."""
     complete = passengers.prepare_passengers(warehouse, files).dropna()
-    comparison = compare_classifiers(complete, passengers.KEY, passengers.INPUTS, passengers.LABEL)
+    columns = passengers.KEY, passengers.INPUTS, passengers.LABEL
+    comparison = compare_classifiers(complete, *columns, classifiers=standard_classifiers(forest, boosting))
     return warehouse.replace("classifier_comparison", comparison)
 
 
-def cover_type(warehouse: Warehouse, *, files: str) -> DataFrame:
+def survival_submission(warehouse: Warehouse, *, files: str, submission: str, training: str | None = None) -> DataFrame:
+    """Predict survival for unlabelled passenger CSV files, after learning from --training or with the saved model."""
+    if training:
+        train_survival(warehouse, training)
+    return write_submission(warehouse, files, submission)
+
+
+def cover_type(warehouse: Warehouse, *, files: str, forest: EnsembleSize = cover.FOREST_SIZE) -> DataFrame:
     """Load terrain CSV files, and predict cover type with a tree and a forest."""
     cells = load_cells(warehouse, files).withColumnRenamed("row_id", "cell_id")
-    return classify_cells(warehouse, cells.dropna())
+    return cover.classify_cells(warehouse, cells.dropna(), forest)
 
 
 def customer_spend(warehouse: Warehouse, *, files: str) -> DataFrame:
@@ -126,6 +166,11 @@ def customer_spend(warehouse: Warehouse, *, files: str) -> DataFrame:
     return predict_spend(warehouse, load_customers(warehouse, files))
 
 
+def spend_score(warehouse: Warehouse, *, customers: str) -> DataFrame:
+    """Predict yearly spend for a Parquet table of customers with the model that customer-spend saved."""
+    return score_customers(warehouse, warehouse.spark.read.parquet(customers))
+
+
 def pii_scan(warehouse: Warehouse, *, files: str, extra_pattern: str | None = None) -> DataFrame:
     """Load exported posts and store those that hold personal data. Only their ids are shown."""
     scanner = PiiScanner().adding(extra=extra_pattern) if extra_pattern else PiiScanner()
@@ -173,11 +218,16 @@ COMMANDS = (
     card_score,
     card_labels,
     retail_fraud,
+    retail_score,
     payment_fraud,
+    payment_score,
     churn,
+    churn_score,
     survival,
+    survival_submission,
     cover_type,
     customer_spend,
+    spend_score,
     pii_scan,
     stream,
     stream_orders,
@@ -190,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     """A subcommand for each function in ``COMMANDS``, with an option for each of its keyword arguments."""
     parser = argparse.ArgumentParser(prog="featureworks", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
+    parsers = {date: date.fromisoformat, EnsembleSize: _ensemble_size}
     for command in COMMANDS:
         own = subcommands.add_parser(_dashed(command.__name__), help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
@@ -201,7 +252,8 @@ def _parser() -> argparse.ArgumentParser:
             elif parameter.kind is parameter.KEYWORD_ONLY:
                 own.add_argument(
                     f"--{_dashed(name)}",
-                    type=date.fromisoformat if parameter.annotation is date else str,
+                    type=parsers.get(parameter.annotation, str),
+                    metavar="TREES,DEPTH" if parameter.annotation is EnsembleSize else None,
                     choices=CHOICES.get(name),
                     required=parameter.default is parameter.empty,
                     default=argparse.SUPPRESS,
@@ -209,6 +261,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _ensemble_size(text: str) -> EnsembleSize:
+    return EnsembleSize(*map(int, text.split(",")))
+
+
 def _dashed(name: str) -> str:
     return name.replace("_", "-")
 

@@ -1,6 +1,7 @@
 """What the tasks of the Jaccard join do: cut shingle sets into fragments, and count overlaps within one fragment."""
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -59,17 +60,31 @@ def deal_segments(
             first_of_id = np.isin(np.arange(len(ids)), np.unique(ids, return_index=True)[1])
             postings = Postings(grams, ids[owners], sizes[owners]).take(first_of_id[owners])
             home, surplus = _split_surplus(postings, rare_limit)
-            yield _pack(home, home.grams.view(np.uint64), fragments, common=False)
-            yield _pack(surplus, mix(surplus.ids.view(np.uint64)), fragments, common=True)
+            yield _pack(home, fragments, common=False)
+            yield _pack(surplus, fragments, common=True)
+
+
+def refine_segments(batches: Iterable[pa.RecordBatch], fragments: int) -> Iterator[pa.RecordBatch]:
+    """Cut ``SEGMENTS`` anew for a multiple of the number of fragments that they were dealt to."""
+    for batch in batches:
+        postings, common = _unpack(batch)
+        yield _pack(postings.take(~common), fragments, common=False)
+        yield _pack(postings.take(common), fragments, common=True)
 
 
 def count_overlaps(batches: Iterable[pa.RecordBatch], rare_limit: int, buffer: int) -> Iterator[pa.RecordBatch]:
-    """Turn the ``SEGMENTS`` of one fragment into ``FINDINGS``.
+    """Turn ``SEGMENTS``, which come one fragment after another, into each fragment's ``FINDINGS``.
 
     These are the partial ``overlap`` of each pair of documents in shingles that ``rare_limit`` documents or fewer hold,
     and, with no second document, each document's other, common ``grams``. Common shingles are passed on after every
     ``buffer`` postings, so memory follows the number of different shingles in the fragment and not their frequency.
     """
+    pieces = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["fragment"].to_numpy())))
+    for _, own in groupby(pieces, lambda piece: piece["fragment"][0].as_py()):
+        yield from _count_fragment(own, rare_limit, buffer)
+
+
+def _count_fragment(batches: Iterable[pa.RecordBatch], rare_limit: int, buffer: int) -> Iterator[pa.RecordBatch]:
     held, arrived = [], 0
     for batch in batches:
         postings, common = _unpack(batch)
@@ -108,7 +123,8 @@ def _split_surplus(postings: Postings, rare_limit: int) -> tuple[Postings, Posti
     return postings.take(~surplus), postings.take(surplus)
 
 
-def _pack(postings: Postings, hashes: np.ndarray, fragments: int, *, common: bool) -> pa.RecordBatch:
+def _pack(postings: Postings, fragments: int, *, common: bool) -> pa.RecordBatch:
+    hashes = mix(postings.ids.view(np.uint64)) if common else postings.grams.view(np.uint64)
     fragment = ((hashes >> 32) * np.uint64(fragments) >> 32).astype(np.int64)
     order = np.argsort(fragment << 32 | np.unique(postings.ids, return_inverse=True)[1])
     fragment, (grams, ids, sizes) = fragment[order], postings.take(order)

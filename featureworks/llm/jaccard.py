@@ -50,14 +50,15 @@ class JaccardJoin:
     shingle. A null or blank text has none and is linked with nothing. Ids are integers, and a row without one takes no
     part. Rows that share an id are one document, which has the text with the smallest digest among them.
 
-    A shingle is rare if at most ``rare_limit`` different texts hold it, and a fragment gets about ``fragment_postings``
-    shingles. These two only decide how the work is shared.
+    A shingle is rare if at most ``rare_limit`` different texts hold it. A fragment gets about ``fragment_postings``
+    shingles, and at most ``max_tasks`` tasks share the fragments. These three only decide how the work is shared.
     """
 
     shingle_words: int = 5
     min_percent: int = 75
     rare_limit: int = 8
     fragment_postings: int = 1_500_000
+    max_tasks: int = 50_000
     doc_id: str = "doc_id"
     text: str = "text"
 
@@ -107,12 +108,7 @@ class JaccardJoin:
     def _overlaps(self, documents: DataFrame) -> _Overlaps:
         members, texts = self._collapse_copies(self._rows(documents).where("id IS NOT NULL").drop("row"))
         postings = members.where("id = representative").agg(F.sum("size")).first()[0] or 0
-        count = max(shuffle_partitions(documents.sparkSession), math.ceil(postings / self.fragment_postings))
-        deal = partial(fragments.deal_segments, width=self.shingle_words, fragments=count, rare_limit=self.rare_limit)
-        tally = partial(fragments.count_overlaps, rare_limit=self.rare_limit, buffer=2 * self.fragment_postings)
-        segments = texts.mapInArrow(deal, fragments.SEGMENTS).repartitionById(count, "fragment")
-        findings = materialize(segments.mapInArrow(tally, fragments.FINDINGS))
-
+        findings = materialize(self._count_in_fragments(texts, postings))
         pieces = findings.where("id_b IS NULL").groupBy(F.col("id_a").alias("id"), F.col("size_a").alias("size"))
         common = pieces.agg(F.array_distinct(F.flatten(F.collect_list("grams"))).alias("grams"))
         common = materialize(common.withColumn("n_common", F.size("grams")))
@@ -124,6 +120,18 @@ class JaccardJoin:
         hopeful = rare.where(self._suffices(at_most)).select(*PAIR, "overlap")
         return _Overlaps(members, hopeful, _common_segments(common), self._prefixes(common))
 
+    def _count_in_fragments(self, texts: DataFrame, postings: int) -> DataFrame:
+        """Shuffle the segments once. Beyond ``max_tasks`` fragments, each task cuts its range finer and sorts it."""
+        count = max(shuffle_partitions(texts.sparkSession), math.ceil(postings / self.fragment_postings))
+        tasks = min(count, self.max_tasks)
+        deal = partial(fragments.deal_segments, width=self.shingle_words, fragments=tasks, rare_limit=self.rare_limit)
+        segments = texts.mapInArrow(deal, fragments.SEGMENTS).repartitionById(tasks, "fragment")
+        if count > tasks:
+            refine = partial(fragments.refine_segments, fragments=tasks * math.ceil(count / tasks))
+            segments = segments.mapInArrow(refine, fragments.SEGMENTS).sortWithinPartitions("fragment")
+        tally = partial(fragments.count_overlaps, rare_limit=self.rare_limit, buffer=2 * self.fragment_postings)
+        return segments.mapInArrow(tally, fragments.FINDINGS)
+
     def _collapse_copies(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each document with its set ``size`` and ``representative``, and the texts of the representatives."""
         width = self.shingle_words

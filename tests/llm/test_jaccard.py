@@ -55,7 +55,7 @@ def texts():
     return texts
 
 
-@pytest.mark.parametrize("layout", [{}, {"rare_limit": 1, "fragment_postings": 1000}])
+@pytest.mark.parametrize("layout", [{}, {"rare_limit": 1, "fragment_postings": 1000, "max_tasks": 3}])
 def test_components_equal_brute_force_however_the_work_is_shared(spark, texts, layout):
     assert_rows(JaccardJoin(**layout).components(documents_of(spark, texts)), all_components(texts))
 
@@ -83,7 +83,8 @@ def test_a_shingle_of_every_document_makes_no_pairs_and_overloads_no_fragment():
     for row in segments.to_pylist():
         load[row["fragment"]] += len(row["grams"])
     assert max(load.values()) < 1.3 * load.total() / 8
-    findings = pa.Table.from_batches(fragments.count_overlaps(segments.to_batches(1), rare_limit=4, buffer=100))
+    in_order = segments.sort_by("fragment").to_batches(1)
+    findings = pa.Table.from_batches(fragments.count_overlaps(in_order, rare_limit=4, buffer=100))
     assert findings["id_b"].null_count == findings.num_rows == 2000
 
 

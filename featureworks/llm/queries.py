@@ -128,5 +128,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, "pages", spread=True))
 
 
+REPORTS = (
+    personal_data,
+    benchmark_contamination,
+    formatted_conversations,
+    near_duplicate_groups,
+    toxicity_scores,
+    quality_verdicts,
+    sampled_pieces,
+    document_languages,
+    repeated_passages,
+    page_texts,
+)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

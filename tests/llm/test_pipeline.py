@@ -7,25 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from featureworks.llm import queries
+from featureworks.llm.__main__ import main
+from featureworks.llm.queries import REPORTS
 from featureworks.sources.scratch import materialize
 from featureworks.sources.tables import local_frame
 from tests.llm.corpora import in_id_order, stored_rows, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-REPORTS = [
-    queries.personal_data,
-    queries.benchmark_contamination,
-    queries.formatted_conversations,
-    queries.near_duplicate_groups,
-    queries.toxicity_scores,
-    queries.quality_verdicts,
-    queries.sampled_pieces,
-    queries.document_languages,
-    queries.repeated_passages,
-    queries.page_texts,
-    corpus_pipeline.run,
-]
 
 
 @pytest.fixture(scope="module")
@@ -36,11 +24,16 @@ def empty_corpus(small_data, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
+@pytest.mark.parametrize("report", [*REPORTS, corpus_pipeline.run], ids=lambda report: report.__name__)
 def test_empty_tables_give_empty_results(spark, empty_corpus, report):
     assert report(spark, empty_corpus).collect() == []
 
 
+def test_a_report_is_written_from_the_command_line(spark, small_data, tmp_path):
+    main(["quality-verdicts", "--data", small_data, "--output", str(tmp_path / "verdicts")], spark)
+    assert pq.read_table(tmp_path / "verdicts").num_rows == len(stored_rows(small_data, "documents"))
+
+
 def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, small_data):
     stored = [tuple(row.values()) for row in stored_rows(small_data, "documents")]
     english = [word for _, text, lang, *_ in stored if lang == "en" for word in text.split() if word.isalpha()]

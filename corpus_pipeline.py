@@ -5,6 +5,8 @@ text). Every stage but the last returns the columns that it was given, extra one
 an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from featureworks.llm.language import train_language_model
 from featureworks.llm.pieces import PieceCodec
 from featureworks.llm.rows import pack, unpack
 from featureworks.llm.sanitisation import Sanitiser
+from featureworks.session import build_session
 from featureworks.sources.scratch import materialize
 from featureworks.sources.tables import read_table, spread_over_cores
 
@@ -67,3 +70,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, sanitise and tokenise a corpus.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder, on storage that all executors reach")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureworks.functions.draws import uniform
 from featureworks.operators.batches import lists_to_matrix
 
 ROOT = 1
@@ -38,7 +39,7 @@ class SpaceCells:
         found = CUTS.empty_table()
         while planned < wanted:
             planned = min(planned * FAN_OUT, wanted)
-            sample = points.sample(min(1.0, planned * SAMPLES_PER_CELL / count), seed=planned)
+            sample = points.where(uniform([vector], planned, "cells") < planned * SAMPLES_PER_CELL / count)
             by_cell = sample.select(cls._of(found).cell_of(vector).alias("cell"), vector).groupBy("cell")
             finer = by_cell.applyInArrow(_cut_cell, "node long, axis int, cut double").toArrow()
             found = pa.concat_tables([found, finer.cast(CUTS)])

@@ -22,11 +22,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/featureworks-{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and read it back, cutting its lineage.
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute ``frame`` once and read it back, cutting its lineage. ``compression`` defaults to the session's.
 
     Parquet is used in place of ``checkpoint()`` so that later steps can still prune columns and judge its size.
     """
     folder = scratch_folder(frame.sparkSession, "frame")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

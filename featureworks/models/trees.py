@@ -48,6 +48,7 @@ class EnsembleSize(NamedTuple):
     max_depth: int
 
 
+# Deeper forests ranked held-out card fraud, retail fraud and churn less well. Much larger tables may bear more depth.
 FOREST_SIZE = EnsembleSize(trees=100, max_depth=8)
 BOOSTING_SIZE = EnsembleSize(trees=100, max_depth=6)
 

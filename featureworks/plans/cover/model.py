@@ -16,7 +16,7 @@ from featureworks.sources.warehouse import Warehouse
 
 READABLE_DEPTH = 3
 SCORING_DEPTH = 5
-FOREST_SIZE = EnsembleSize(trees=5, max_depth=12)
+FOREST_SIZE = EnsembleSize(trees=5, max_depth=16)
 
 TREE = "cover_type_tree"
 PREDICTIONS = "cover_type_predictions"

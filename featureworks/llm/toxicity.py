@@ -1,7 +1,8 @@
 """A toxicity classifier: logistic regression on character n-grams that are scaled by naive Bayes log-count ratios.
 
-A feature is 1 if a text holds the n-gram at all, times the log of how much likelier the n-gram is in toxic text than
-in other text (Wang and Manning, 2012). N-grams are taken within words, so they also catch inflected and misspelt forms.
+A feature is the damped count of an n-gram, times the log of how much likelier that n-gram is in toxic text than in
+other text (Wang and Manning, 2012). N-grams are taken within words, so they also catch inflected and misspelt forms.
+One more feature is the text's length, since a long text meets more suspicious n-grams by chance.
 """
 
 import math
@@ -20,9 +21,10 @@ from pyspark.sql.types import StructType
 from featureworks.functions.columns import column
 from featureworks.llm.arrays import offsets_of, owners_of, ranges, runs, sums
 from featureworks.llm.rows import with_text_results
-from featureworks.llm.words import ALPHANUMERIC, split_words, subword_buckets, text_slices
-from featureworks.models.training import training_rows
+from featureworks.llm.words import ALPHANUMERIC, Words, split_words, subword_buckets, text_slices
+from featureworks.models.training import partitions_for
 from featureworks.operators.lookups import broadcast_if_few
+from featureworks.session import cached
 from featureworks.sources.scratch import materialize
 
 NGRAM_SIZES = (4, 5, 6, 7, 8)
@@ -31,12 +33,13 @@ SLICE_BYTES = 1 << 19
 # The G statistic that an n-gram unrelated to the label exceeds one time in a thousand.
 MIN_EVIDENCE = 10.83
 PRIOR_COUNT = 4.0
+SHORT_TEXT_WORDS = 100
 MAX_ITERATIONS = 1000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash ``buckets`` of the n-grams in use, and their ``weights`` with the log-count ratio folded in."""
+    """The hash ``buckets`` in use, and ``weights`` for them, with their ratios folded in, and then for the length."""
 
     buckets: np.ndarray
     weights: np.ndarray
@@ -46,8 +49,8 @@ class ToxicityModel:
         """Add ``toxicity``, the probability that the whole text is toxic. Null counts as empty."""
 
         def probabilities(texts: pa.Array) -> list[np.ndarray]:
-            features, offsets = _present_ngrams(texts, self.buckets)
-            return [np.exp(-np.logaddexp(0, -self.intercept - sums(self.weights[features], offsets)))]
+            features, values, offsets = _feature_rows(texts, self.buckets)
+            return [np.exp(-np.logaddexp(0, -self.intercept - sums(self.weights[features] * values, offsets)))]
 
         return with_text_results(documents, probabilities, "toxicity double", text, slice_bytes=2 * SLICE_BYTES)
 
@@ -73,36 +76,37 @@ def train_toxicity(
     total, toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     buckets, ratios = _log_count_ratios(examples, max_features)
     if not len(buckets):
-        return ToxicityModel(buckets, ratios, math.log((toxic + 1) / (total - toxic + 1)))
+        return ToxicityModel(buckets, np.zeros(1), math.log((toxic + 1) / (total - toxic + 1)))
+    scales = np.append(ratios, 1.0)
 
     def sparse_vectors(texts: pa.Array) -> list[pa.Array]:
-        features, offsets = _present_ngrams(texts, buckets)
-        shapes = np.zeros(len(texts), np.int8), np.full(len(texts), len(buckets), np.int32)
-        entries = (pa.ListArray.from_arrays(offsets, values) for values in (features, ratios[features]))
+        features, values, offsets = _feature_rows(texts, buckets)
+        shapes = np.zeros(len(texts), np.int8), np.full(len(texts), len(scales), np.int32)
+        entries = (pa.ListArray.from_arrays(offsets, part) for part in (features, scales[features] * values))
         return [pa.StructArray.from_arrays([*shapes, *entries], VectorUDT.sqlType().names)]
 
     schema = StructType().add("features", VectorUDT())
     vectors = with_text_results(examples, sparse_vectors, schema, "text", slice_bytes=2 * SLICE_BYTES).drop("text")
     learner = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4)
-    with training_rows(vectors, ["key"]) as rows:
+    with cached(vectors.repartition(partitions_for(total))) as rows:
         fitted = learner.fit(rows)
-    return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
+    return ToxicityModel(buckets, fitted.coefficients.toArray() * scales, fitted.intercept)
 
 
 def _examples(
     documents: DataFrame, labels: DataFrame, doc_id: Column, text: Column, label: Column, max_examples: int
 ) -> DataFrame:
-    """Each different labelled ``text`` once, with its ``label`` and a hash of both as ``key``."""
+    """Each different labelled ``text`` once, with its ``label``."""
     known = labels.where(doc_id.isNotNull()).select(F.xxhash64(doc_id).alias("id"), label.cast("int").alias("label"))
     sample = materialize(known.where("label IN (0, 1)").distinct().orderBy("id", "label").limit(max_examples))
     texts = documents.select(F.xxhash64(doc_id).alias("id"), F.make_valid_utf8(text).alias("text"))
     labelled = texts.where("text IS NOT NULL").join(broadcast_if_few(sample), "id")
-    return materialize(labelled.select(F.xxhash64("text", "label").alias("key"), "label", "text").distinct())
+    return materialize(labelled.select("label", "text").distinct())
 
 
 def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets with the most evidence by the G test, in rising order, and their smoothed log-count ratios."""
-    partial = examples.select("text", "label").mapInArrow(_count_ngrams, "bucket int, clean long, toxic long")
+    partial = examples.mapInArrow(_count_ngrams, "bucket int, clean long, toxic long")
     counts = materialize(partial.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     if not all_clean or not all_toxic:
@@ -121,31 +125,37 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     counts = np.zeros(2 << BUCKET_BITS, np.int32)
     for batch in batches:
         for rows in text_slices(batch["text"], SLICE_BYTES):
-            buckets, offsets = _present_ngrams(batch["text"][rows])
-            np.add.at(counts, 2 * buckets + np.repeat(batch["label"][rows].to_numpy(), np.diff(offsets)), np.int32(1))
+            owners, buckets, _ = _ngram_counts(_words(batch["text"][rows]))
+            np.add.at(counts, 2 * buckets + batch["label"][rows].to_numpy()[owners], np.int32(1))
     clean, toxic = counts[0::2], counts[1::2]
     for seen in np.array_split(np.flatnonzero(clean | toxic), 16):
         columns = [seen.astype(np.int32), clean[seen].astype(np.int64), toxic[seen].astype(np.int64)]
         yield pa.record_batch(columns, ["bucket", "clean", "toxic"])
 
 
-def _present_ngrams(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The different buckets of each text in rising order, or their places in ``among``, and each text's offset.
+def _feature_rows(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rising indices and the unscaled values of each text's features, and each text's offset in them."""
+    words = _words(texts)
+    owners, features, counts = _ngram_counts(words, buckets)
+    sizes = np.bincount(owners, minlength=len(texts))
+    ends, lengths = np.cumsum(sizes), np.log(np.maximum(words.counts / SHORT_TEXT_WORDS, 1))
+    return np.insert(features, ends, len(buckets)), np.insert(np.log1p(counts), ends, lengths), offsets_of(sizes + 1)
+
+
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.utf8_lower(texts), ALPHANUMERIC)
+
+
+def _ngram_counts(words: Words, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted pairs of a text and a bucket, or its place ``among`` the given ones, and how often each pair occurs.
 
     N-grams are hashed once for each different word of the batch.
     """
-    words = split_words(pc.utf8_lower(texts), ALPHANUMERIC)
     features, offsets = subword_buckets(words.vocabulary, NGRAM_SIZES, BUCKET_BITS)
     if among is not None:
         used = np.isin(features, among, kind="table")
         features, offsets = np.searchsorted(among, features[used]), offsets_of(used)[offsets]
-    rows, codes = _distinct_pairs(owners_of(words.counts), words.codes)
-    lengths = np.diff(offsets)[codes]
-    rows, present = _distinct_pairs(np.repeat(rows, lengths), features[ranges(offsets[codes], lengths)])
-    return present, np.searchsorted(rows, np.arange(len(texts) + 1))
-
-
-def _distinct_pairs(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(rows << 32 | values)
-    pairs = pairs[runs(pairs)[0]]
-    return pairs >> 32, pairs.astype(np.int32)
+    lengths = np.diff(offsets)[words.codes]
+    pairs = np.sort(np.repeat(owners_of(words.counts), lengths) << 32 | features[ranges(offsets[words.codes], lengths)])
+    starts, counts = runs(pairs)
+    return pairs[starts] >> 32, pairs[starts].astype(np.int32), counts

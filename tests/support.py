@@ -72,6 +72,26 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_survives_lost_shuffles(result: DataFrame) -> None:
+    """The same rows after half of every shuffle's outputs are lost and computed again."""
+    jvm = result.sparkSession._jvm
+
+    def shuffles() -> dict:
+        statuses = jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
+        return dict(jvm.java.util.HashMap(jvm.scala.jdk.javaapi.CollectionConverters.asJava(statuses)))
+
+    unrelated = set(shuffles())
+    before = result.collect()
+    own = [status for shuffle_id, status in shuffles().items() if shuffle_id not in unrelated]
+    for status in own:
+        for task in range(0, len(status.mapStatuses()), 2):
+            status.removeMapOutput(task, status.mapStatuses()[task].location())
+    surviving = sum(status.numAvailableMapOutputs() for status in own)
+
+    assert sorted(map(repr, result.collect())) == sorted(map(repr, before))
+    assert sum(status.numAvailableMapOutputs() for status in own) > surviving
+
+
 def roc_auc(labels: Iterable, scores: Iterable[float]) -> float:
     """ROC AUC by the rank-sum formula."""
     positive, ranks = np.array(list(labels)) == 1, pd.Series(list(scores)).rank().to_numpy()

@@ -6,6 +6,7 @@ from featureworks.evaluation.ranking import threshold_curve
 from featureworks.operators.sampling import shuffle_positions, with_row_key
 from featureworks.plans.cards.features import transaction_features
 from featureworks.sources.tables import read_table
+from tests.support import assert_survives_lost_shuffles
 
 STEPS = {
     "salted joins": transaction_features,
@@ -14,24 +15,7 @@ STEPS = {
 }
 
 
-def shuffles(spark):
-    """The shuffles that the session knows, by id."""
-    statuses = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
-    return dict(spark._jvm.java.util.HashMap(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(statuses)))
-
-
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("name", STEPS)
 def test_result_survives_losing_half_of_every_shuffle(spark, awkward_data, name):
-    result = STEPS[name](read_table(spark, awkward_data, "card_transactions").repartition(8))
-    unrelated = set(shuffles(spark))
-    before = result.collect()
-
-    own = [status for shuffle_id, status in shuffles(spark).items() if shuffle_id not in unrelated]
-    for status in own:
-        for task in range(0, len(status.mapStatuses()), 2):
-            status.removeMapOutput(task, status.mapStatuses()[task].location())
-    surviving = sum(status.numAvailableMapOutputs() for status in own)
-
-    assert sorted(map(repr, result.collect())) == sorted(map(repr, before))
-    assert sum(status.numAvailableMapOutputs() for status in own) > surviving
+    assert_survives_lost_shuffles(STEPS[name](read_table(spark, awkward_data, "card_transactions").repartition(8)))

@@ -59,12 +59,12 @@ def page_lines(html: str | None) -> list[Line]:
         blocks = [(text, context._replace(wrapped=False)) for text, context in blocks]
     region = _main_region([(text, context) for text, context in blocks if not _is_furniture(context)])
 
-    def verdict(context: _Context) -> bool | None:
+    def is_main(context: _Context) -> bool | None:
         if _is_furniture(context) or context.region < region or (context.link and region == UNMARKED):
             return False
         return True if region != UNMARKED and context.block in PROSE and not context.link else None
 
-    return [Line(text, verdict(context)) for text, context in blocks]
+    return [Line(text, is_main(context)) for text, context in blocks]
 
 
 def _is_furniture(context: _Context) -> bool:
@@ -94,7 +94,8 @@ class _BlockParser(HTMLParser):
 
     def read(self, html: str) -> list[tuple[str, _Context]]:
         """The text and context of each block of a whole page."""
-        self.feed(html)
+        # Python refuses to convert a character reference of thousands of digits, which names no character anyway.
+        self.feed(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", html))
         self.close()
         self._end_block()
         return self._blocks
@@ -148,12 +149,13 @@ def _inside(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _Co
     is_content = region or tag in ("html", "body", *HEADINGS) or (tag not in BLOCKS and outer.block in PROSE)
     named = "" if is_content else min(names & FURNITURE_NAMES, default="")
     hidden = "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style") or "")
+    is_side_article = region == ARTICLE and (bool(outer.furniture) or "comment" in names)
     return _Context(
         tag=tag,
         block=tag if tag in BLOCKS else outer.block,
         region=max(outer.region, region),
         furniture="" if region else outer.furniture or (tag if tag in FURNITURE else named),
-        wrapped=region != MAIN and (outer.wrapped or (region == ARTICLE and bool(outer.furniture))),
+        wrapped=region != MAIN and (outer.wrapped or is_side_article),
         invisible=outer.invisible or tag in INVISIBLE or bool(hidden) or bool(named and tag not in BLOCKS),
         link=outer.link or (tag == "a" and "href" in attributes),
     )

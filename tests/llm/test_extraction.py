@@ -55,9 +55,11 @@ def test_alignment_is_a_common_subsequence_of_the_greatest_length(own, other):
         ('<h2 id="related-work">Work</h2><pre>x <span class="comment"># y</span></pre>', ["Work", "x # y"]),
         ("<form><main><p>body</p></main><p>other</p></form>", ["body"]),
         ("<![odd]>a < b</span></div>", ["a < b"]),
+        ('<article><p>body</article><article class="comment-body"><p>a long reply</article>', ["body"]),
+        (f"a &#{'9' * 5000}; b", ["a \N{REPLACEMENT CHARACTER} b"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_markup_rules_out_what_surrounds_the_article(markup, expected):
     assert [line.text for line in page_lines(markup) if line.is_main is not False] == expected

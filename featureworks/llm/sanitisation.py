@@ -82,13 +82,13 @@ class Sanitiser:
 
     A term occurs with an entity if it stands within ``context_chars`` of it. It is masked, throughout the documents
     where it does so, if its disclosure reaches ``max_disclosure`` on the evidence of ``min_texts`` different texts.
-    Less evidence would condemn every rare word that once stood beside an address. A term's generalisation is its first
-    ``stem_chars`` characters and an asterisk.
+    One text is enough to catch a surname that the corpus has only beside its owner's address; asking for more spares
+    the rare words that stand there by chance. A term's generalisation is its first ``stem_chars`` and an asterisk.
     """
 
     kinds: Sequence[EntityKind] = BASE_KINDS
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 1
     context_chars: int = 200
     stem_chars: int = 3
 

@@ -39,6 +39,7 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, small_data):
     english = [word for _, text, lang, *_ in stored if lang == "en" for word in text.split() if word.isalpha()]
     words = list(dict.fromkeys(english))[::-1]
     clean, leaky, private, long = (" ".join(words[start::4]) for start in range(4))
+    private += " and of the" * 20
     planted = {
         1000: clean,
         1001: f"{clean} the",

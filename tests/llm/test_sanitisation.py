@@ -56,7 +56,7 @@ def test_spans_equal_those_of_plain_patterns_on_odd_and_random_texts(spark):
 def test_entities_are_generalised_and_all_else_is_left_alone(spark):
     texts = [*ODD_TEXTS, "﻿😀 ann@example.org﻿, +44 20 7946 0000.", "see 10.0.0.1@example.org now", "Ann Roe!"]
     documents = documents_of(spark, texts)
-    sanitiser = Sanitiser(kinds=(*BASE_KINDS, EntityKind("name", r"\bAnn Roe\b")))
+    sanitiser = Sanitiser(kinds=(*BASE_KINDS, EntityKind("name", r"\bAnn Roe\b")), min_texts=3)
     expected = [*ODD_TEXTS, "﻿😀 [EMAIL]﻿, [PHONE].", "see [EMAIL] now", "[NAME]!"]
     rows = in_id_order(sanitiser.sanitise(documents.union(documents)))
     assert [row["sanitised"] for row in rows] == [text for text in expected for _ in range(2)]
@@ -66,7 +66,7 @@ def test_terms_that_occur_only_beside_an_entity_are_generalised_or_removed(spark
     letters = [f"letter{number} the Harpsichordist ann@example.org of Zzyzx" for number in range(3)]
     copies = ["the oboist bob@example.org"] * 3
     background = [f"the harbour of {prose(seed, 20)}" for seed in range(60)]
-    rows = in_id_order(Sanitiser().sanitise(documents_of(spark, [*letters, *copies, *background])))
+    rows = in_id_order(Sanitiser(min_texts=3).sanitise(documents_of(spark, [*letters, *copies, *background])))
     assert [row["sanitised"] for row in rows] == [
         *(f"letter{number} the har* [EMAIL] of [REMOVED]" for number in range(3)),
         *["the oboist [EMAIL]"] * 3,
@@ -75,11 +75,24 @@ def test_terms_that_occur_only_beside_an_entity_are_generalised_or_removed(spark
     assert [span["kind"] for span in rows[0]["spans"]] == ["term", "email", "term"]
 
 
+def test_a_name_seen_beside_one_address_is_masked_throughout_that_document(spark):
+    filler = "and so on " * 30
+    texts = [f"Quillfeather: q@example.org {filler}zebra Quillfeather", *(f"{filler}{n}" for n in range(60))]
+    rows = in_id_order(Sanitiser().sanitise(documents_of(spark, texts)))
+    assert [row["sanitised"] for row in rows] == [f"[REMOVED]: [EMAIL] {filler}zebra [REMOVED]", *texts[1:]]
+
+
+def test_a_directory_of_thousands_of_people_is_sanitised_whole(spark):
+    directory = " ".join(f"person{number} p{number}@example.org" for number in range(3000))
+    rows = in_id_order(Sanitiser().sanitise(documents_of(spark, [directory, *["per example org"] * 20])))
+    assert rows[0]["sanitised"] == " ".join(["per* [EMAIL]"] * 3000)
+
+
 def test_the_threshold_applies_to_mutual_information_over_information_content(spark):
     # Of 64 documents, 4 hold both and 8 the term: log(8) / log(16) is 0.75.
     texts = [f"n{i} cellist 10.0.0.1" for i in range(4)] + ["cellist"] * 4 + ["celery"] * 56
     for threshold, expected in ((0.74, "n0 cel* [IP]"), (0.76, "n0 cellist [IP]")):
-        rows = in_id_order(Sanitiser(max_disclosure=threshold).sanitise(documents_of(spark, texts)))
+        rows = in_id_order(Sanitiser(max_disclosure=threshold, min_texts=3).sanitise(documents_of(spark, texts)))
         assert rows[0]["sanitised"] == expected
 
 

@@ -23,18 +23,19 @@ class PieceTrie:
             for length in range(1, len(piece) + 1):
                 nodes.setdefault(piece[:length], len(nodes))
         self._steps = pd.Index([-1, *(nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in nodes if prefix)])
-        self._pieces = np.array([pieces.get(prefix, NO_PIECE) for prefix in nodes], np.int32)
+        # The last entry stands for node -1, where a step that the trie does not have leads.
+        self._pieces = np.array([*(pieces.get(prefix, NO_PIECE) for prefix in nodes), NO_PIECE], np.int32)
 
     def matches(self, data: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length in turn, where such pieces start and their ids. None runs past its start's limit."""
         starts, nodes, length = np.arange(len(data)), np.zeros(len(data), np.int64), 0
         while len(starts):
             nodes = self._steps.get_indexer(nodes << 8 | data[starts + length])
-            starts, nodes, length = starts[nodes > 0], nodes[nodes > 0], length + 1
-            ids = self._pieces[nodes]
-            yield length, starts[ids != NO_PIECE], ids[ids != NO_PIECE]
-            room = starts + length < limits[starts]
-            starts, nodes = starts[room], nodes[room]
+            ids, length = self._pieces[nodes], length + 1
+            complete = np.flatnonzero(ids != NO_PIECE)
+            yield length, starts[complete], ids[complete]
+            going = np.flatnonzero((nodes > 0) & (starts + length < limits[starts]))
+            starts, nodes = starts[going], nodes[going]
 
 
 class Lattice:
@@ -91,7 +92,7 @@ class Lattice:
             totals = np.add.reduceat(weights, groups)
             chances[edges] = weights / np.repeat(totals, counts)
             # The last node of a stretch is also the first of the next, which starts again from 0.
-            going = nodes < lasts
+            going = np.flatnonzero(nodes < lasts)
             forward[nodes[going]] = (best + np.log(totals))[going]
             nodes, lasts = nodes[going] + 1, lasts[going]
         return chances

@@ -88,8 +88,10 @@ class PieceCodec:
         spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
         raw, text_offsets = utf8_of(spaced)
         data = np.frombuffer(raw, np.uint8)
-        after_word = np.flatnonzero((data[1:] == SPACE) & (data[:-1] != SPACE)) + 1
-        word_offsets = np.sort(np.concatenate([after_word, np.setdiff1d(text_offsets, after_word)]))
+        is_boundary = np.zeros(len(data) + 1, bool)
+        is_boundary[1:-1] = (data[1:] == SPACE) & (data[:-1] != SPACE)
+        is_boundary[text_offsets] = True
+        word_offsets = np.flatnonzero(is_boundary)
         words = binaries_at(data, word_offsets).dictionary_encode()
         spelling, offsets = utf8_of(words.dictionary)
         weights = alpha * self.log_probabilities

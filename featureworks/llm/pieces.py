@@ -51,20 +51,33 @@ class PieceCodec:
         self.log_probabilities = _log_probabilities(np.array([model.get_score(piece) for piece in ids]), self.pieces)
 
     def encode(
-        self, documents: DataFrame, key: str = "doc_id", text: str = "text", alpha: float = 0.5, seed: int = 0
+        self,
+        documents: DataFrame,
+        key: str = "doc_id",
+        text: str = "text",
+        *,
+        alpha: float = 0.5,
+        seed: int = 0,
+        verify: bool = False,
     ) -> DataFrame:
         """Add ``piece_ids``, a segmentation drawn with a probability proportional to its own to the power ``alpha``.
 
         At 0 all segmentations are equally likely, and a large ``alpha`` gives the best one. As in SentencePiece, a
         space is put before the text. Nothing is normalised. A null text gives null and an empty one no pieces. Rows
         with equal keys, null included, share their random stream.
+
+        ``verify`` also adds whether the pieces decode to the text, as ``lossless``. Following up with :meth:`decode`
+        would tell the same, but takes a second Python worker for every task.
         """
 
         def sampled(texts: pa.Array, seeds: pa.Array) -> list[pa.Array]:
-            return [self._sample(texts, seeds.to_numpy().view(np.uint64), alpha)]
+            lists = self._sample(texts, seeds.to_numpy().view(np.uint64), alpha)
+            if not verify:
+                return [lists]
+            return [lists, pc.equal(self._spell(lists), texts.cast(pa.binary())).fill_null(True)]
 
-        stream = draw([key], seed, "pieces")
-        return with_text_results(documents, sampled, "piece_ids array<int>", text, stream, slice_bytes=SLICE_BYTES)
+        schema = "piece_ids array<int>, lossless boolean" if verify else "piece_ids array<int>"
+        return with_text_results(documents, sampled, schema, text, draw([key], seed, "pieces"), slice_bytes=SLICE_BYTES)
 
     def decode(self, encoded: DataFrame, piece_ids: str = "piece_ids", output: str = "decoded") -> DataFrame:
         """Add the text that the pieces spell, which is exactly the one that :meth:`encode` was given.
@@ -72,16 +85,15 @@ class PieceCodec:
         Null gives null. Control pieces spell nothing, bytes that are not UTF-8 become U+FFFD, and an id that the
         model does not have is an error.
         """
-        spellings = self._spellings
-
-        @F.arrow_udf("binary")
-        def spelt(lists: pa.Array) -> pa.Array:
-            offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            parts = pa.ListArray.from_arrays(offsets, spellings.take(lists.flatten()), mask=lists.is_null())
-            return pc.binary_join(parts, pa.scalar(b""))
-
-        text = F.make_valid_utf8(spelt(column(piece_ids)).cast("string"))
-        return encoded.withColumn(output, F.regexp_replace(text, r"\A ", ""))
+        spelt = F.arrow_udf(lambda lists: self._spell(lists), "binary")
+        return encoded.withColumn(output, F.make_valid_utf8(spelt(column(piece_ids)).cast("string")))
+
+    def _spell(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of pieces, without the space that was put before the text."""
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        parts = pa.ListArray.from_arrays(offsets, self._spellings.take(lists.flatten()), mask=lists.is_null())
+        joined = pc.binary_join(parts, pa.scalar(b""))
+        return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, b""), joined)
 
     def _sample(self, texts: pa.Array, seeds: np.ndarray, alpha: float) -> pa.Array:
         """A word, with the spaces before it, is filtered once per batch and sampled once per occurrence."""

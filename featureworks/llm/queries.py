@@ -98,10 +98,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled SentencePiece segmentation of each document, and whether decoding it gives the text back."""
-    codec = PieceCodec()
-    decoded = codec.decode(codec.encode(read_table(spark, data_dir, "documents", spread=True)))
-    checks = "array_size(piece_ids) AS n_pieces", "decoded <=> text AS lossless"
-    return decoded.selectExpr("doc_id", "piece_ids", *checks)
+    encoded = PieceCodec().encode(read_table(spark, data_dir, "documents", spread=True), verify=True)
+    return encoded.select("doc_id", "piece_ids", F.array_size("piece_ids").alias("n_pieces"), "lossless")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

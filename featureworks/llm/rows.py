@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from featureworks.functions.columns import column, quote, quote_all
 from featureworks.llm.words import SLICE_BYTES, text_slices
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 << 20
+
 
 def _without(names: Iterable[str], replaced: Iterable[str]) -> list[str]:
     lowered = {name.lower() for name in replaced}
@@ -41,7 +44,13 @@ def with_text_results(
     *others: Column,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute(texts, *others)`` returns for Arrow arrays of bounded size."""
+    """Add the columns of ``schema``, which ``compute(texts, *others)`` returns for Arrow arrays of bounded size.
+
+    Spark's default batch of long texts is tens of megabytes, held by both the JVM and the worker. A session that has
+    not chosen a batch size is therefore given a smaller one.
+    """
+    if frame.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
+        frame.sparkSession.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = list(to_arrow_type(struct))
 

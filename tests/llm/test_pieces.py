@@ -35,8 +35,9 @@ def test_any_text_comes_back_exactly(spark, codec):
     draw = random.Random(5)
     characters = "ab  \n\t▁é日😀\U0010ffff\x00<s>"
     texts = [*ODD_TEXTS, "  lead and trail  ", " " * 100, *("".join(draw.choices(characters, k=n)) for n in range(200))]
-    rows = in_id_order(codec.decode(codec.encode(with_clashing_columns(documents_of(spark, texts)), alpha=0.1)))
-    assert [row["decoded"] for row in rows] == texts
+    documents = with_clashing_columns(documents_of(spark, texts))
+    rows = in_id_order(codec.decode(codec.encode(documents, alpha=0.1, verify=True)))
+    assert [row["decoded"] for row in rows] == texts and all(row["lossless"] for row in rows)
     assert [row["piece_ids"] for row in rows[:2]] == [None, []]
 
 

@@ -49,10 +49,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add each document's sampled ``piece_ids``, their number ``n_pieces``, and whether they decode ``lossless``."""
-    codec = PieceCodec()
     rows = pack(spread_over_cores(docs), doc_id=F.col("doc_id"), text=F.col("text"))
-    checks = {"n_pieces": F.array_size("piece_ids"), "lossless": F.expr("decoded <=> text")}
-    return unpack(codec.decode(codec.encode(rows)).withColumns(checks), "piece_ids", *checks)
+    encoded = PieceCodec().encode(rows, verify=True).withColumn("n_pieces", F.array_size("piece_ids"))
+    return unpack(encoded, "piece_ids", "n_pieces", "lossless")
 
 
 STAGES = [

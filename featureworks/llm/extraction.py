@@ -7,7 +7,6 @@ articles both quote. Where markup says plainly what a line is, it therefore over
 Only line hashes are sorted and paired. A host is cut into ranges of paths, so a large one is no burden on any task.
 """
 
-from hashlib import blake2b
 from itertools import islice
 from os.path import commonprefix
 
@@ -25,7 +24,7 @@ from featureworks.sources.scratch import materialize
 
 # The scheme, user, "www.", port and fragment of a URL say nothing about its template.
 HOST_AND_PATH = r"(?i)^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*([^#]*)"
-LINES = "lines array<string>, hashes array<long>, is_main array<boolean>"
+LINES = "lines array<string>, is_main array<boolean>"
 
 
 def extract_main_text(
@@ -56,7 +55,8 @@ def extract_main_text(
     parsed = with_text_results(located, _parse, LINES, "html").drop("html")
     if not trust_markup:
         parsed = parsed.withColumn("is_main", F.array_repeat(F.lit(None).cast("boolean"), F.size("lines")))
-    parsed = materialize(parsed.withColumns({"content": F.xxhash64("hashes"), "open": F.exists("is_main", F.isnull)}))
+    summary = {"content": F.xxhash64("lines"), "open": F.exists("is_main", F.isnull)}
+    parsed = materialize(parsed.withColumns(summary), compression="zstd")
 
     compared = splittable_join(parsed.where("open"), _shared_lines(parsed, partners), ["host", "content"], "left")
     everything = compared.unionByName(parsed.where("NOT open"), allowMissingColumns=True)
@@ -67,13 +67,9 @@ def extract_main_text(
     return texts.select("id", "url", "text", F.length("text").cast("long")).toDF(page_id, url, "text", "n_chars")
 
 
-def _parse(documents: pa.Array) -> tuple[list, list, list]:
+def _parse(documents: pa.Array) -> tuple[list, list]:
     pages = [page_lines(html) for html in documents.to_pylist()]
-    return (
-        [[line.text for line in lines] for lines in pages],
-        [[int.from_bytes(blake2b(line.text.encode()).digest()[:8], signed=True) for line in lines] for lines in pages],
-        [[line.is_main for line in lines] for lines in pages],
-    )
+    return [[line.text for line in lines] for lines in pages], [[line.is_main for line in lines] for lines in pages]
 
 
 def _shared_lines(parsed: DataFrame, partners: int) -> DataFrame:
@@ -81,8 +77,9 @@ def _shared_lines(parsed: DataFrame, partners: int) -> DataFrame:
 
     In the order of paths, the nearest pages are among the ``partners`` before and after a page.
     """
-    readable = parsed.where("host != '' AND size(hashes) > 0")
-    distinct = readable.groupBy("host", "content").agg(F.min("path").alias("path"), F.first("hashes").alias("hashes"))
+    readable = parsed.where("host != '' AND size(lines) > 0")
+    hashed = readable.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
+    distinct = hashed.groupBy("host", "content").agg(F.min("path").alias("path"), F.first("hashes").alias("hashes"))
     neighbourhoods = (
         number_rows(distinct.orderBy("host", "path", "content"), "place")
         .withColumn("step", F.explode(F.sequence(F.lit(-partners), F.lit(partners))))

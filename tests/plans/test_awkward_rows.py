@@ -11,7 +11,7 @@ from featureworks.plans.passengers import queries as passengers
 from featureworks.plans.payments import queries as payments
 from featureworks.plans.retail import queries as retail
 from featureworks.plans.spend import queries as spend
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, run_side_by_side, run_sql
 
 ORDERS = "SELECT DISTINCT * FROM retail_orders"
 COMPLETE_CELLS = "FROM cover_cells WHERE COLUMNS(*) IS NOT NULL"
@@ -39,9 +39,14 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, awkward_data):
+    return run_side_by_side(spark, dict.fromkeys(CASES, awkward_data))
+
+
 @pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
-def test_no_row_is_lost_or_left_without_an_answer(spark, awkward_data, query):
+def test_no_row_is_lost_or_left_without_an_answer(results, awkward_data, query):
     expected_rows, condition = CASES[query]
-    result = query(spark, awkward_data)
+    result = results[query].result()
     key = result.columns[0]
     assert_rows(result.selectExpr(key, condition), run_sql(awkward_data, f"SELECT {key}, true FROM ({expected_rows})"))

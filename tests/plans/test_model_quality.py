@@ -8,38 +8,40 @@ from featureworks.plans.passengers.queries import passenger_model_comparison
 from featureworks.plans.passengers.sql import PASSENGER_FEATURES
 from featureworks.plans.payments.queries import imbalanced_fraud_detection
 from featureworks.plans.retail.queries import retail_fraud_boosted, retail_fraud_importance
-from tests.support import data_folder, run_sql
+from tests.support import data_folder, run_side_by_side, run_sql
 
 
 @pytest.fixture(scope="module")
-def large_data():
-    return data_folder("sf0.1")
+def results(spark, data):
+    on_large_tables = retail_fraud_boosted, card_rolling_backtest, retail_fraud_importance, imbalanced_fraud_detection
+    folders = dict.fromkeys(on_large_tables, data_folder("sf0.1"))
+    return run_side_by_side(spark, folders | {passenger_model_comparison: data})
 
 
-def test_card_forest_ranks_fraud_in_every_backtest_period(spark, large_data):
-    periods = sorted(card_rolling_backtest(spark, large_data).collect())
+def test_card_forest_ranks_fraud_in_every_backtest_period(results):
+    periods = sorted(results[card_rolling_backtest].result().collect())
     assert tuple(period.start_date for period in periods) == BACKTEST_STARTS
     assert all(min(period.train_frauds, period.test_frauds) >= 80 and period.roc_auc > 0.7 for period in periods)
 
 
-def test_boosted_trees_recognise_both_classes(spark, large_data):
-    test = retail_fraud_boosted(spark, large_data).where("split = 'test'").toPandas()
+def test_boosted_trees_recognise_both_classes(results):
+    test = results[retail_fraud_boosted].result().where("split = 'test'").toPandas()
     assert (test.fraud_flag == test.isfraud).groupby(test.isfraud).mean().mean() > 0.7
 
 
-def test_masking_and_distance_both_matter_to_the_retail_forest(spark, large_data):
-    importance = {row.feature: row.importance for row in retail_fraud_importance(spark, large_data).collect()}
+def test_masking_and_distance_both_matter_to_the_retail_forest(results):
+    importance = {row.feature: row.importance for row in results[retail_fraud_importance].result().collect()}
     assert importance["is_masked"] > 0 and importance["ip_to_shipping_distance"] > 0
 
 
-def test_logistic_model_on_balanced_payments_is_accurate(spark, large_data):
-    test = imbalanced_fraud_detection(spark, large_data).where("split = 'test'").toPandas()
+def test_logistic_model_on_balanced_payments_is_accurate(results):
+    test = results[imbalanced_fraud_detection].result().where("split = 'test'").toPandas()
     assert len(test) >= 150 and (test.prediction == test.actual_label).mean() > 0.75
 
 
-def test_every_classifier_beats_the_larger_class_on_held_out_rows(spark, data):
+def test_every_classifier_beats_the_larger_class_on_held_out_rows(results, data):
     survived = run_sql(data, PASSENGER_FEATURES).to_pandas().dropna().survived
-    result = passenger_model_comparison(spark, data).toPandas()
+    result = results[passenger_model_comparison].result().toPandas()
     assert sorted(result.model) == sorted(CLASSIFIERS) and (result.rows_used == len(survived)).all()
     larger_class = max(survived.mean(), 1 - survived.mean())
     assert (result[["train_accuracy", "validation_accuracy"]] > larger_class).all(axis=None)

@@ -3,7 +3,8 @@
 import math
 import os
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -12,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 POINT_TEXT = re.compile(r"POINT\((\S+) (\S+)\)")
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -34,6 +35,12 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def run_side_by_side(spark: SparkSession, folders: Mapping[Callable, str]) -> dict[Callable, Future[DataFrame]]:
+    """Run each query on its data folder, all at once. Fits are long chains of small jobs that leave cores idle."""
+    with ThreadPoolExecutor() as pool:
+        return {query: pool.submit(query, spark, folder) for query, folder in folders.items()}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with each Parquet table of a folder as a view."""
     with duckdb.connect() as connection:

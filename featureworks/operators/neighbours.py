@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.operators.batches import lists_to_matrix
-from featureworks.operators.lookups import splittable_join
+from featureworks.operators.lookups import broadcast_if_few, splittable_join
 from featureworks.operators.ordering import top_k_per_group
 from featureworks.operators.space import SpaceCells
 from featureworks.session import run_concurrently
@@ -43,6 +43,7 @@ class NeighbourSearch:
 
         ``queries`` has ``query_id`` and ``vector``; ``examples`` has ``neighbour_id``, ``label`` and ``vector``.
         Returns ``query_id``, ``neighbour_id``, ``label``, ``squared_distance`` and ``neighbour_rank``, from 1.
+        The examples are read several times, so they should come from a stored table.
         """
         k = self.k + exclude_self
         queries, examples = queries.select("query_id", "vector"), examples.select("neighbour_id", "label", "vector")
@@ -57,11 +58,8 @@ class NeighbourSearch:
         return top_k_per_group(candidates, ["query_id"], order, self.k, "neighbour_rank")
 
     def _search_cells(self, queries: DataFrame, examples: DataFrame, k: int, schema: str) -> DataFrame:
-        # Of examples at one point, only the k lowest ids can ever be chosen, and no cut could part the others.
-        hashed = examples.withColumn("point", F.xxhash64("vector"))
-        useful = top_k_per_group(hashed, ["point", "vector"], [F.col("neighbour_id")], k, "copy").drop("point", "copy")
-        useful = materialize(useful)
-        cells = SpaceCells.fit(useful, "vector", self.rows_per_cell)
+        steps = partial(_thin_out_copies, examples, k), partial(SpaceCells.fit, examples, "vector", self.rows_per_cell)
+        useful, cells = run_concurrently(queries.sparkSession, steps)
         sides = (partial(materialize, side.withColumn("cell", cells.cell_of("vector"))) for side in (queries, useful))
         homed, placed = run_concurrently(queries.sparkSession, sides)
         widest = self.reach**2 * (1 + ROUNDING_SLACK)
@@ -103,6 +101,18 @@ class NeighbourSearch:
         return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(search, schema)
 
 
+def _thin_out_copies(examples: DataFrame, k: int) -> DataFrame:
+    """Keep the ``k`` lowest ids at each point. The others are never chosen, and no cut could part them.
+
+    Points with more are found by their hashes, so that only their own vectors need to be sorted.
+    """
+    hashed = examples.withColumn("point", F.xxhash64("vector"))
+    crowded = broadcast_if_few(materialize(hashed.groupBy("point").count().where(F.col("count") > k).select("point")))
+    copies, others = (hashed.join(crowded, "point", how) for how in ("left_semi", "left_anti"))
+    lowest = top_k_per_group(copies, ["point", "vector"], [F.col("neighbour_id")], k, "copy")
+    return others.select(*examples.columns).union(lowest.select(*examples.columns))
+
+
 def _nearest(points: np.ndarray, radii: np.ndarray, examples: pa.Table, k: int) -> tuple[pa.Array, np.ndarray]:
     """Each point's ``k`` nearest examples within its squared radius, and the radii narrowed to the k-th of them."""
     examples = examples.sort_by("neighbour_id")

@@ -33,13 +33,17 @@ class SpaceCells:
 
     @classmethod
     def fit(cls, points: DataFrame, vector: str, rows_per_cell: int) -> "SpaceCells":
-        """Refine the cells in steps. In each, one task per cell cuts it further, using a small sample of its points."""
+        """Refine the cells in steps. In each, one task per cell cuts it further, using a small sample of its points.
+
+        A point is in the sample once at most, however many rows lie on it.
+        """
         count = points.count()
         wanted, planned = min(MAX_CELLS, math.ceil(count / rows_per_cell)), 1
         found = CUTS.empty_table()
         while planned < wanted:
             planned = min(planned * FAN_OUT, wanted)
-            sample = points.where(uniform([vector], planned, "cells") < planned * SAMPLES_PER_CELL / count)
+            drawn = points.where(uniform([vector], planned, "cells") < planned * SAMPLES_PER_CELL / count)
+            sample = drawn.select(vector).distinct()
             by_cell = sample.select(cls._of(found).cell_of(vector).alias("cell"), vector).groupBy("cell")
             finer = by_cell.applyInArrow(_cut_cell, "node long, axis int, cut double").toArrow()
             found = pa.concat_tables([found, finer.cast(CUTS)])

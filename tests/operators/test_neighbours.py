@@ -69,3 +69,10 @@ def test_cells_are_balanced_when_cut_in_several_steps(spark, monkeypatch):
     skewed = spark.range(20_000).selectExpr("array(exp(8 * rand(1)), rand(2)) AS vector")
     cells = space.SpaceCells.fit(skewed, "vector", rows_per_cell=200)
     assert skewed.groupBy(cells.cell_of("vector")).count().agg(F.max("count")).first()[0] < 600
+
+
+def test_cells_are_cut_from_each_point_once(spark):
+    line = spark.range(200).selectExpr("array(double(id)) AS vector")
+    crowded = line.union(spark.range(5000).selectExpr("array(7D) AS vector"))
+    plain, with_copies = (space.SpaceCells.fit(rows, "vector", rows_per_cell=8) for rows in (line, crowded))
+    assert plain.cuts.tolist() == with_copies.cuts.tolist()

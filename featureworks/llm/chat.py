@@ -2,7 +2,7 @@
 
 A service that logs the whole history with every request leaves each conversation many times over, a turn longer each
 time. Every prefix of every conversation gets a rolling hash here, and a conversation whose own hash is among the
-proper prefixes of the others is such a snapshot. Only hashes are compared; the texts are shuffled once, for rendering.
+proper prefixes of the others is such a snapshot. Only hashes are compared; the texts are shuffled just for rendering.
 
 The input has one row per turn: ``conv_id``, a whole number ``turn``, ``role`` and ``text``. Other columns are ignored.
 Rows without a ``conv_id`` are left out, and equal rows count once. A null role reads as ``unknown`` and a null text as
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.llm.expressions import let, running, text_digest
-from featureworks.operators.ordering import SLICE, running_totals
+from featureworks.operators.lookups import broadcast_if_few, splittable_join
+from featureworks.operators.ordering import SLICE, number_rows, running_totals
 from featureworks.sources.scratch import materialize
 
 TURNS_PER_PART = 4096
@@ -71,9 +72,9 @@ def maximal_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART
     """The ``conv_id``, ``n_turns`` and ``n_copies`` of each conversation that no longer one begins with.
 
     Conversations are equal if their roles and texts are, however the turns are numbered. The smallest id stands for
-    its copies. A conversation is hashed in parts of ``turns_per_part`` turn numbers, so none has to fit in one task.
+    its copies. A conversation is hashed in parts of ``turns_per_part`` turns, so none has to fit in one task.
     """
-    return _maximal(_hashed_turns(_clean(turns, turns_per_part)))
+    return _maximal(_hashed_turns(_in_parts(_clean(turns), turns_per_part)))
 
 
 def format_conversations(
@@ -81,10 +82,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render the :func:`maximal_conversations`, adding ``part``, ``text`` and ``trained_spans``.
 
-    There is a row for each ``part``, the turn number divided by ``turns_per_part``, so nearly every conversation is one
+    There is a row for each ``part`` of ``turns_per_part`` turns, counted from 0, so nearly every conversation is one
     row and no row grows without bound. The texts of a conversation's parts, in order, are its whole text.
     """
-    cleaned = _clean(turns, turns_per_part)
+    cleaned = _in_parts(_clean(turns), turns_per_part)
     hashed = _hashed_turns(cleaned)
     wanted = hashed.select("conv_id", "part").distinct().join(_maximal(hashed), "conv_id")
     in_order = F.sort_array(F.collect_set(F.struct("order", "role", "text")))
@@ -93,19 +94,36 @@ def format_conversations(
     return rendered.select("conv_id", "part", "n_turns", "n_copies", "rendered.*")
 
 
-def _clean(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _clean(turns: DataFrame) -> DataFrame:
     number = F.coalesce(F.col("turn").cast("long"), F.lit(UNNUMBERED_TURN))
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     content = F.hex(text_digest(F.concat_ws(":", F.length(role), role, text)))
     return turns.where("conv_id IS NOT NULL").select(
         "conv_id",
-        F.call_function("div", number, F.lit(turns_per_part)).alias("part"),
         F.struct(number.alias("turn"), content.alias("content")).alias("order"),
         role.alias("role"),
         text.alias("text"),
     )
 
 
+def _in_parts(cleaned: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``, a turn's place in its conversation divided by ``turns_per_part``.
+
+    Turn numbers would not do: they may be timestamps, or recur without end under an id that many sessions share.
+    Conversations that fit into one part need no sorting to tell.
+    """
+    keyed = cleaned.withColumn("key", F.xxhash64("conv_id"))
+    long_ones = keyed.groupBy("key").count().where(F.col("count") > turns_per_part)
+    long_ones = broadcast_if_few(materialize(long_ones.select("key")))
+    short, long = (keyed.join(long_ones, "key", how).drop("key") for how in ("left_anti", "left_semi"))
+    turn = ["conv_id", "order"]
+    places = number_rows(long.select(*turn).distinct().orderBy(*turn), "place")
+    firsts = places.groupBy("conv_id").agg(F.min("place").alias("first"))
+    part = F.call_function("div", F.col("place") - F.col("first"), F.lit(turns_per_part))
+    parts = splittable_join(places, firsts, ["conv_id"]).select(*turn, part.alias("part"))
+    return short.withColumn("part", F.lit(0)).unionByName(splittable_join(long, parts, turn))
+
+
 def _running_sum(turns: DataFrame, order: str, measure: str) -> DataFrame:
     return running_totals(turns.withColumn(SLICE, F.col("part")), order, [measure], ["conv_id"])
 

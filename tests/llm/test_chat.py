@@ -52,6 +52,16 @@ def test_a_very_long_conversation_is_rendered_in_parts(spark):
     assert "".join(part.text for part in parts) == chatml(turns)
 
 
+def test_parts_are_even_whether_turn_numbers_recur_or_lie_far_apart(spark):
+    shared_id = [(1, number % 2, "user", f"session {number}") for number in range(250)]
+    timed = [(key, 60_000 * n, "user", f"{key} at {n}") for key, size in ((2, 150), (3, 60)) for n in range(size)]
+    logged_twice = local_frame(spark, (shared_id + timed) * 2, TURNS)
+    parts = sorted(format_conversations(logged_twice, turns_per_part=100).collect())
+    sizes = [(part.conv_id, part.part, part.text.count("<|im_start|>")) for part in parts]
+    assert sizes == [(1, 0, 100), (1, 1, 100), (1, 2, 50), (2, 0, 100), (2, 1, 50), (3, 0, 60)]
+    assert "".join(part.text for part in parts[3:]) == chatml(turn[2:] for turn in timed)
+
+
 def test_report_renders_every_maximal_conversation(spark, small_data):
     logged = defaultdict(list)
     for row in sorted(stored_rows(small_data, "conversations"), key=lambda row: row["turn"]):

@@ -9,13 +9,14 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import column
 from featureworks.llm.arrays import offsets_of, ranges, sums
 from featureworks.llm.rows import with_text_results
 from featureworks.llm.words import ALPHABETIC, split_words, subword_buckets
+from featureworks.sources.tables import local_frame
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -23,6 +24,7 @@ NGRAM_SIZES = (2, 3, 4)
 BUCKET_BITS = 16
 DIMENSIONS = 16
 MAX_LANGUAGES = 1000
+STORED = "languages array<string>, embeddings array<array<float>>, output array<array<double>>, temperature double"
 
 BATCH_SIZE = 32
 LEARNING_RATE = 2.0
@@ -73,6 +75,18 @@ class LanguageModel:
 
         return replace(self, temperature=float(min(TEMPERATURES, key=loss)))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, to identify corpora that have no labels of their own."""
+        fields = self.languages, self.embeddings.tolist(), self.output.tolist(), self.temperature
+        local_frame(spark, [fields], STORED).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that :meth:`save` stored."""
+        languages, embeddings, output, temperature = spark.read.schema(STORED).parquet(folder).first()
+        matrices = np.array(embeddings, np.float32), np.reshape(output, (len(languages), DIMENSIONS))
+        return cls(tuple(languages), *matrices, temperature)
+
     def _logits(self, texts: pa.Array) -> np.ndarray:
         """N-grams are summed once for each different word of the batch, and the words then for each text."""
         words = split_words(pc.utf8_lower(texts), ALPHABETIC)

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,7 @@ from featureworks.models.training import partitions_for
 from featureworks.operators.lookups import broadcast_if_few
 from featureworks.session import cached
 from featureworks.sources.scratch import materialize
+from featureworks.sources.tables import local_frame
 
 NGRAM_SIZES = (4, 5, 6, 7, 8)
 BUCKET_BITS = 22
@@ -35,6 +36,7 @@ MIN_EVIDENCE = 10.83
 PRIOR_COUNT = 4.0
 SHORT_TEXT_WORDS = 100
 MAX_ITERATIONS = 1000
+STORED = "buckets array<int>, weights array<double>, intercept double"
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,17 @@ class ToxicityModel:
 
         return with_text_results(documents, probabilities, "toxicity double", text, slice_bytes=2 * SLICE_BYTES)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, to score corpora that have no labels of their own."""
+        fields = self.buckets.tolist(), self.weights.tolist(), self.intercept
+        local_frame(spark, [fields], STORED).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """The model that :meth:`save` stored."""
+        buckets, weights, intercept = spark.read.schema(STORED).parquet(folder).first()
+        return cls(np.array(buckets, np.int32), np.array(weights), intercept)
+
 
 def train_toxicity(
     documents: DataFrame,

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from featureworks.llm.language import train_language_model
+from featureworks.llm.language import LanguageModel, train_language_model
 from featureworks.llm.queries import document_languages
 from featureworks.sources.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, documents_of, in_id_order, stored_rows, with_clashing_columns
@@ -40,6 +40,12 @@ def test_texts_without_letters_are_undetermined_and_an_unknown_script_is_rejecte
     assert all(row["language"] in model.languages and 0 < row["confidence"] <= 1 for row in rows[5:])
 
 
+def test_a_saved_model_identifies_as_the_fitted_one(spark, small_data, warehouse, model):
+    loaded = LanguageModel.load(spark, warehouse.save_model("languages", model))
+    unlabelled = read_table(spark, small_data, "documents").drop("lang")
+    assert in_id_order(loaded.identify(unlabelled)) == in_id_order(model.identify(unlabelled))
+
+
 def test_the_whole_text_decides(spark, data, model):
     by_length = sorted(stored_rows(data, "documents"), key=lambda row: row["n_chars"])
     longest = {row["lang"]: row["text"] for row in by_length}

@@ -3,7 +3,7 @@
 import pytest
 
 from featureworks.llm.queries import toxicity_scores
-from featureworks.llm.toxicity import train_toxicity
+from featureworks.llm.toxicity import ToxicityModel, train_toxicity
 from featureworks.sources.tables import local_frame
 from tests.llm.corpora import ODD_TEXTS, documents_of, in_id_order, prose, stored_rows, with_clashing_columns
 from tests.support import roc_auc
@@ -22,11 +22,21 @@ def test_held_out_documents_are_ranked_and_clean_ones_left_alone(spark, data):
     assert sum(flagged) >= 0.9 * len(flagged) and sum(flagged) >= 0.6 * sum(truth)
 
 
-def test_new_forms_of_a_learned_word_are_caught_anywhere_in_a_text(spark):
+@pytest.fixture(scope="module")
+def model(spark):
     texts = [prose(seed, 30) + " you snarfblat" * (seed % 4 == 0) for seed in range(200)]
     labels = [(key, int(key % 4 == 0)) for key in range(200)]
     labelled = local_frame(spark, [*labels, *labels, (None, 1), (1, None), (200, 1)], LABELS)
-    model = train_toxicity(with_clashing_columns(documents_of(spark, [*texts, None])), labelled, max_examples=150)
+    return train_toxicity(with_clashing_columns(documents_of(spark, [*texts, None])), labelled, max_examples=150)
+
+
+def test_a_saved_model_scores_as_the_fitted_one(spark, warehouse, model):
+    loaded = ToxicityModel.load(spark, warehouse.save_model("toxicity", model))
+    unseen = documents_of(spark, ["what a snarfblat", prose(997, 300), *ODD_TEXTS])
+    assert in_id_order(loaded.score(unseen)) == in_id_order(model.score(unseen))
+
+
+def test_new_forms_of_a_learned_word_are_caught_anywhere_in_a_text(spark, model):
     unseen = documents_of(spark, [f"{prose(999, 20_000)} SNARFBLATS!", prose(998, 30), *ODD_TEXTS])
     toxic, *clean = (row["toxicity"] for row in in_id_order(model.score(with_clashing_columns(unseen))))
     assert toxic > 0.7 and all(0 < score < 0.1 for score in clean)

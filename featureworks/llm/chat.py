@@ -88,24 +88,32 @@ def format_conversations(
     cleaned = _in_parts(_clean(turns), turns_per_part)
     hashed = _hashed_turns(cleaned)
     wanted = hashed.select("conv_id", "part").distinct().join(_maximal(hashed), "conv_id")
-    in_order = F.sort_array(F.collect_set(F.struct("order", "role", "text")))
-    parts = cleaned.groupBy("conv_id", "part").agg(in_order.alias("turns")).join(wanted, ["conv_id", "part"])
-    rendered = parts.withColumn("rendered", template.render(F.col("turns")))
+    # Digests do not compress, so they stay out of this shuffle and are computed again for the parts that are wanted.
+    gathered = F.collect_set(F.struct("turn", "role", "text"))
+    parts = cleaned.groupBy("conv_id", "part").agg(gathered.alias("turns")).join(wanted, ["conv_id", "part"])
+    ranked = F.transform("turns", lambda one: F.struct(_order(one.turn, one.role, one.text), one.alias("turn")))
+    rendered = parts.withColumn("rendered", template.render(F.sort_array(ranked)["turn"]))
     return rendered.select("conv_id", "part", "n_turns", "n_copies", "rendered.*")
 
 
 def _clean(turns: DataFrame) -> DataFrame:
     number = F.coalesce(F.col("turn").cast("long"), F.lit(UNNUMBERED_TURN))
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    content = F.hex(text_digest(F.concat_ws(":", F.length(role), role, text)))
     return turns.where("conv_id IS NOT NULL").select(
         "conv_id",
-        F.struct(number.alias("turn"), content.alias("content")).alias("order"),
+        _order(number, role, text).alias("order"),
+        number.alias("turn"),
         role.alias("role"),
         text.alias("text"),
     )
 
 
+def _order(number: Column, role: Column, text: Column) -> Column:
+    """What sorts the turns of a conversation and tells them apart: the number, and then a digest of the content."""
+    content = text_digest(F.concat_ws(":", F.length(role), role, text))
+    return F.struct(number.alias("turn"), content.alias("content"))
+
+
 def _in_parts(cleaned: DataFrame, turns_per_part: int) -> DataFrame:
     """Add ``part``, a turn's place in its conversation divided by ``turns_per_part``.
 

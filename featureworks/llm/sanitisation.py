@@ -5,7 +5,7 @@ degree that their pointwise mutual information approaches the entity's informati
 
     disclosure = log(p(entity, term) / (p(entity) * p(term))) / -log(p(entity))
 
-This is 0 for an unrelated term, and 1 for a term that occurs beside the entity alone. The probabilities are shares of
+This is 0 for an unrelated term, and 1 for a term found only in the entity's documents. The probabilities are shares of
 all documents. A term that discloses too much is generalised to its first letters, or removed if even those do.
 """
 
@@ -18,15 +18,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import column
-from featureworks.llm.expressions import find_all, let, located_matches, replace_spans, text_digest, with_cutter
+from featureworks.llm.expressions import (
+    find_all,
+    let,
+    located_matches,
+    replace_spans,
+    running,
+    text_digest,
+    with_cutter,
+)
 from featureworks.llm.rows import pack, unpack
 from featureworks.operators.lookups import splittable_join
+from featureworks.session import shuffle_partitions
 from featureworks.sources.scratch import materialize
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
-BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
+STEM_MARK = "*"
+ENTITIES_PER_PART = 32
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 
 
@@ -80,8 +90,8 @@ BASE_KINDS = (
 class Sanitiser:
     """Finds protected entities and the terms that disclose them.
 
-    A term occurs with an entity if it stands within ``context_chars`` of it. It is masked, throughout the documents
-    where it does so, if its disclosure reaches ``max_disclosure`` on the evidence of ``min_texts`` different texts.
+    A term occurs with an entity if a document holds both, however far apart. It is masked, throughout every document
+    with that entity, if its disclosure reaches ``max_disclosure`` on the evidence of ``min_texts`` different texts.
     One text is enough to catch a surname that the corpus has only beside its owner's address; asking for more spares
     the rare words that stand there by chance. A term's generalisation is its first ``stem_chars`` and an asterisk.
     """
@@ -89,7 +99,6 @@ class Sanitiser:
     kinds: Sequence[EntityKind] = BASE_KINDS
     max_disclosure: float = 0.9
     min_texts: int = 1
-    context_chars: int = 200
     stem_chars: int = 3
 
     def sanitise(self, documents: DataFrame, text: str = "text") -> DataFrame:
@@ -113,9 +122,10 @@ class Sanitiser:
 
     def _masks(self, rows: DataFrame, suspects: DataFrame) -> DataFrame:
         """For each text that has disclosing terms, a map from them to their replacements."""
-        sightings = materialize(self._sightings(suspects))
-        disclosing = materialize(self._disclosing_forms(rows, sightings))
-        terms = sightings.select("digest", "entity", F.explode("terms").alias("term"))
+        n_documents = rows.count()
+        pairs = materialize(self._candidate_pairs(rows, materialize(self._holders(suspects)), n_documents))
+        disclosing = materialize(self._disclosing_forms(pairs, n_documents))
+        terms = pairs.where(~F.col("form").endswith(STEM_MARK)).select("digest", "entity", F.col("form").alias("term"))
         risky = splittable_join(terms, disclosing.withColumnRenamed("form", "term"), ["entity", "term"])
         stems = disclosing.select("entity", F.col("form").alias("stem"), F.lit(True).alias("stem_discloses"))
         judged = splittable_join(risky.withColumn("stem", self._stem(F.col("term"))), stems, ["entity", "stem"], "left")
@@ -127,52 +137,72 @@ class Sanitiser:
             .agg(F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("masks"))
         )
 
-    def _sightings(self, suspects: DataFrame) -> DataFrame:
-        """One row per different text and entity in it, with the text's ``copies`` and the ``terms`` near the entity."""
+    def _holders(self, suspects: DataFrame) -> DataFrame:
+        """One row per different text that holds ``entities``, with its number of ``copies``."""
         texts = suspects.groupBy("digest").agg(F.count("*").alias("copies"), F.first("text").alias("text"))
+        # Exploding keeps the filter from searching each text a second time.
+        found = texts.withColumn("entities", F.explode(F.array(self._entities(F.col("text")))))
+        return found.where(F.size("entities") > 0)
+
+    def _candidate_pairs(self, rows: DataFrame, holders: DataFrame, n_documents: int) -> DataFrame:
+        """Each text's pairs of an ``entity`` and a ``form``, a term or its stem, with the documents that hold each.
+
+        A form is left out only if it would not disclose the entity even in as many shared documents as the two could
+        have. The forms of a text with many entities are dealt into parts, so that several tasks share its pairs.
+        """
+        parts = F.least(F.ceil(F.size("entities") / ENTITIES_PER_PART), F.lit(shuffle_partitions(rows.sparkSession)))
+        texts = holders.withColumn("parts", parts)
+        form, key = F.explode(self._forms(find_all(F.lower("text"), TERM))).alias("form"), F.xxhash64("form")
+        frequencies = rows.select(form).groupBy(key.alias("key")).agg(F.count("*").alias("with_form"))
+        held = texts.select("digest", "copies", "parts", form).withColumn("key", key)
+        forms = splittable_join(held, frequencies, ["key"]).withColumn("part", F.pmod("key", "parts"))
+        entities = self._sightings(texts).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         return (
-            texts.select("digest", "copies", F.inline(self._contexts(F.col("text"))))
-            .groupBy("digest", "copies", "entity")
-            .agg(F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms"))
+            splittable_join(forms.drop("parts"), entities, ["digest", "part"])
+            .where(self._discloses(F.least("with_entity", "with_form"), n_documents))
+            .select("digest", "copies", "entity", "with_entity", "form", "with_form")
         )
 
-    def _disclosing_forms(self, rows: DataFrame, sightings: DataFrame) -> DataFrame:
-        """The pairs of an ``entity`` and a ``form``, a term or its stem, whose disclosure reaches the threshold."""
+    def _sightings(self, texts: DataFrame) -> DataFrame:
+        """One row per different text and ``entity`` in it, with the number of documents ``with_entity``.
 
-        def well_attested(frame: DataFrame, keys: list[str], total: str) -> DataFrame:
-            counted = frame.groupBy(*keys).agg(F.sum("copies").alias(total), F.count("*").alias("texts"))
-            return counted.where(F.col("texts") >= self.min_texts).drop("texts")
+        Entities that occur in exactly the same texts are disclosed by the same terms, so they count as one. That
+        keeps a directory of people who appear nowhere else from pairing each of them with each of its terms.
+        """
+        seen = texts.select("digest", "copies", "parts", F.explode("entities").alias("value"))
+        values = seen.groupBy("value").agg(
+            F.bit_xor(F.xxhash64("digest")).alias("entity"), F.sum("copies").alias("with_entity")
+        )
+        return splittable_join(seen, values, ["value"]).select("digest", "parts", "entity", "with_entity").distinct()
 
-        nearby = sightings.select("entity", "copies", F.explode(self._forms(F.col("terms"))).alias("form"))
-        together = well_attested(nearby, ["entity", "form"], "with_both").withColumn("key", F.xxhash64("form"))
-        anywhere = rows.select(F.explode(self._forms(find_all(F.lower("text"), TERM))).alias("form"))
-        forms = anywhere.groupBy(F.xxhash64("form").alias("key")).agg(F.count("*").alias("with_form"))
-        counts = splittable_join(together, well_attested(sightings, ["entity"], "with_entity"), ["entity"])
-        information = F.log(F.lit(rows.count()) / F.col("with_entity"))
-        mutual_information = F.log(F.col("with_both") / F.col("with_form")) + information
-        discloses = F.try_divide(mutual_information, information) >= self.max_disclosure
-        return splittable_join(counts, forms, ["key"]).where(discloses).select("entity", "form")
+    def _disclosing_forms(self, pairs: DataFrame, n_documents: int) -> DataFrame:
+        """The pairs of an ``entity`` and a ``form`` whose disclosure reaches the threshold."""
+        return (
+            pairs.groupBy("entity", "with_entity", "form", "with_form")
+            .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+            .where((F.col("texts") >= self.min_texts) & self._discloses(F.col("with_both"), n_documents))
+            .select("entity", "form")
+        )
+
+    def _discloses(self, with_both: Column, n_documents: int) -> Column:
+        information = F.log(F.lit(n_documents) / F.col("with_entity"))
+        mutual_information = F.log(with_both / F.col("with_form")) + information
+        return F.try_divide(mutual_information, information) >= self.max_disclosure
 
     def _stem(self, term: Column) -> Column:
-        return F.concat(F.substring(term, 1, self.stem_chars), F.lit("*"))
+        return F.concat(F.substring(term, 1, self.stem_chars), F.lit(STEM_MARK))
 
     def _forms(self, terms: Column) -> Column:
         return let(F.array_distinct(terms), lambda distinct: F.array_union(distinct, F.transform(distinct, self._stem)))
 
-    def _contexts(self, text: Column) -> Column:
-        """For each mention, a hash of its ``entity`` and the whole ``terms`` on either side of it."""
-        reach = self.context_chars + 1
-        padding = F.lit(" " * reach)
+    def _entities(self, text: Column) -> Column:
+        """A hash of each different entity in ``text``."""
 
-        def context(cut: Callable[[Column, Column], Column], mention: Column) -> Column:
-            start, end = mention["start"] + reach, mention["end"] + reach
-            around = F.split(F.lower(F.concat_ws(" ", cut(start - reach, start), cut(end, end + reach))), BETWEEN_TERMS)
-            # The first and last piece are empty, or terms that run past the context.
-            whole = let(around, lambda pieces: F.slice(pieces, 2, F.size(pieces) - 2))
-            return F.struct(F.xxhash64(mention["kind"], F.lower(cut(start, end))).alias("entity"), whole.alias("terms"))
+        def entity(cut: Callable[[Column, Column], Column], mention: Column) -> Column:
+            return F.xxhash64(mention["kind"], F.lower(cut(mention["start"], mention["end"])))
 
-        padded = F.concat(padding, text, padding)
-        return with_cutter(padded, lambda cut: F.transform(self._mentions(text), lambda one: context(cut, one)))
+        hashes = with_cutter(text, lambda cut: F.transform(self._mentions(text), lambda one: entity(cut, one)))
+        return F.array_distinct(hashes)
 
     def _mentions(self, text: Column) -> Column:
         def of_kind(order: int, kind: EntityKind) -> Column:
@@ -188,11 +218,20 @@ class Sanitiser:
 
         terms = F.transform(located_matches(F.when(masks.isNotNull(), text), TERM), term_span)
         masked = F.filter(terms, lambda span: span["replacement"].isNotNull())
-        ordered = F.sort_array(F.concat(self._mentions(text), masked))
+        ordered = let(F.sort_array(F.concat(self._mentions(text), masked)), _without_covered_terms)
         shown = F.transform(ordered, lambda span: F.struct(span.kind, span.start, span.end, span.replacement))
         return shown.cast(SPANS_TYPE)
 
 
+def _without_covered_terms(spans: Column) -> Column:
+    """The sorted ``spans`` without the terms that lie inside an entity, and so go with it."""
+
+    def uncovered(reach: Column) -> Column:
+        return F.filter(spans, lambda span, i: (span["kind"] != TERM_KIND) | (span["end"] > reach[i]))
+
+    return let(running(spans["end"], F.greatest), uncovered)
+
+
 def _span(match: Column, order: int, kind: str, replacement: Column) -> Column:
     """A span whose fields sort by start and then by kind."""
     fields = {

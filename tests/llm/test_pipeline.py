@@ -12,6 +12,7 @@ from featureworks.llm.queries import REPORTS
 from featureworks.sources.scratch import materialize
 from featureworks.sources.tables import local_frame
 from tests.llm.corpora import in_id_order, stored_rows, with_clashing_columns
+from tests.llm.test_sanitisation import plainly_sanitised
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -64,4 +65,7 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, small_data):
     results = in_id_order(docs)
     assert len(results) == len(kept[-1]) > 0.75 * len(stored)
     assert all(row["lossless"] and row["n_pieces"] > 0 and row["spans"] == "spans" for row in results)
-    assert (results[-1]["text"], results[-1]["n_chars"]) == (f"{private} [EMAIL]", len(private) + 8)
+    originals = {doc_id: text for doc_id, text, *_ in rows}
+    expected = list(plainly_sanitised([originals[row["doc_id"]] for row in results]))
+    assert [(row["text"], row["n_chars"]) for row in results] == [(text, len(text)) for text in expected]
+    assert results[-1]["text"].endswith(" and of the [EMAIL]")

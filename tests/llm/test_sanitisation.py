@@ -4,8 +4,14 @@ Every address and number here is made up for the test.
 """
 
 import hashlib
+import math
 import random
 import re
+import unicodedata
+from collections import Counter
+from itertools import groupby, product
+
+import pytest
 
 from featureworks.llm.queries import personal_data
 from featureworks.llm.sanitisation import BASE_KINDS, EntityKind, Sanitiser
@@ -41,6 +47,37 @@ def plain_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def plain_terms(text):
+    for is_term, run in groupby(range(len(text)), lambda place: unicodedata.category(text[place])[0] in "LMN"):
+        if is_term:
+            places = list(run)
+            yield text[places[0] : places[-1] + 1].lower(), places[0], places[-1] + 1
+
+
+def plainly_sanitised(texts, threshold=0.9):
+    """The texts as counting every pair of an entity and a form in every document leaves them."""
+    entities = [{(kind, text[start:end].lower()) for kind, start, end in plain_spans(text)} for text in texts]
+    forms = [{form for term, *_ in plain_terms(text) for form in (term, f"{term[:3]}*")} for text in texts]
+    counts = Counter(key for own in zip(entities, forms) for key in (*own[0], *own[1], *product(*own)))
+
+    def discloses(entity, form):
+        information = math.log(len(texts) / counts[entity])
+        return (math.log(counts[entity, form] / counts[form]) + information) / information >= threshold
+
+    for text, own in zip(texts, entities):
+        spans = [(start, end, f"[{kind.upper()}]") for kind, start, end in plain_spans(text)]
+        for term, start, end in plain_terms(text if own else ""):
+            if disclosed := [entity for entity in own if discloses(entity, term)]:
+                stem = f"{term[:3]}*"
+                is_safe = len(term) > 3 and not any(discloses(entity, stem) for entity in disclosed)
+                spans.append((start, end, stem if is_safe else "[REMOVED]"))
+        result, reach = "", 0
+        for start, end, replacement in sorted(spans, key=lambda span: span[0]):
+            result += text[reach:start] + replacement if start >= reach else ""
+            reach = max(reach, end)
+        yield result + text[reach:]
+
+
 def test_spans_equal_those_of_plain_patterns_on_odd_and_random_texts(spark):
     pieces = ["a", "@", ".", "-", "+", " ", "_", "(", "😀", "1", "255", "256", "007"]
     pieces += ["b.c", "4111 1111 1111 1111", "+1 20"]
@@ -79,7 +116,24 @@ def test_a_name_seen_beside_one_address_is_masked_throughout_that_document(spark
     filler = "and so on " * 30
     texts = [f"Quillfeather: q@example.org {filler}zebra Quillfeather", *(f"{filler}{n}" for n in range(60))]
     rows = in_id_order(Sanitiser().sanitise(documents_of(spark, texts)))
-    assert [row["sanitised"] for row in rows] == [f"[REMOVED]: [EMAIL] {filler}zebra [REMOVED]", *texts[1:]]
+    assert [row["sanitised"] for row in rows] == [f"[REMOVED]: [EMAIL] {filler}[REMOVED] [REMOVED]", *texts[1:]]
+
+
+def test_a_name_is_masked_however_far_it_stands_from_the_address(spark):
+    filler = "and so on " * 500
+    letters = [f"Quillfeather {gap}q@example.org" for gap in ("", filler, filler * 2)]
+    rows = in_id_order(Sanitiser().sanitise(documents_of(spark, [*letters, *["and so on"] * 60])))
+    assert [row["sanitised"] for row in rows[:3]] == [f"[REMOVED] {gap}[EMAIL]" for gap in ("", filler, filler * 2)]
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.9])
+def test_masks_equal_a_count_of_all_pairs_in_whole_documents(spark, without_broadcasts, threshold):
+    addresses = [f"name{number}@example.org" for number in range(100)]
+    letters = [f"Name{seed % 110} {prose(seed, 80)} {addresses[seed % 100]}" for seed in range(150)]
+    directory = f"{prose(150, 300)} {' '.join(addresses)} 10.0.0.1 10.0.0.2"
+    texts = [*letters, *letters[:9], directory, *(prose(seed, 40) for seed in range(200, 260))]
+    rows = in_id_order(Sanitiser(max_disclosure=threshold).sanitise(documents_of(spark, texts)))
+    assert [row["sanitised"] for row in rows] == list(plainly_sanitised(texts, threshold))
 
 
 def test_a_directory_of_thousands_of_people_is_sanitised_whole(spark):

@@ -5,13 +5,13 @@ occurrence of each, so a line that a third of the corpus repeats is reduced to o
 Whatever lies between a document's earliest occurrences is a repeat.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import column
-from featureworks.llm.expressions import WORD, find_all, let, replace_spans, running, text_digest
+from featureworks.llm.expressions import WORD, find_all, let, replace_spans, running, text_digest, with_cutter
 from featureworks.llm.rows import pack, unpack
 from featureworks.operators.lookups import splittable_join
 
@@ -34,8 +34,9 @@ def remove_repeats(
 
     Units are equal if they differ only in case and white space. A ``sentence`` also ends where its line does, and
     unlike a ``line`` or ``paragraph`` it is still recognised in a passage that was pasted into the middle of other
-    text. Consecutive repeats go only if they have ``min_words`` words together, since short phrases recur innocently;
-    pass 1 to remove every repeated unit.
+    text. A repeated line or paragraph goes at any length, and so does a text that consists of repeats alone. By
+    ``sentence``, repeated lines go as well; other repeated sentences go if they have ``min_words`` words in a row,
+    since short phrases recur innocently within new lines. Pass 1 to remove every repeated sentence.
 
     Adds ``removed_spans``, each with ``start`` and ``end`` in the original text and its number of ``words``, their sum
     ``n_removed_words``, and the ``deduplicated`` text. Every row is returned. A null text stays null, null ranks come
@@ -44,20 +45,32 @@ def remove_repeats(
     own = F.col("text")
     ranks = (column(name).alias(f"rank_{place}") for place, name in enumerate(rank_by))
     rows = pack(documents, text=F.make_valid_utf8(column(text)), document=F.struct(*ranks, F.xxhash64(column(text))))
-    units = F.coalesce(find_all(own, UNITS[unit]), F.array())
+    kinds = [unit, "line"] if unit == "sentence" else [unit]
+    units = [F.coalesce(find_all(own, UNITS[kind]), F.array()) for kind in kinds]
     normalised = F.lower(F.array_join(find_all(F.col("unit"), WORD), " "))
+    places = (F.collect_list(F.when(F.col("level") == level, F.col("first.place"))) for level in range(len(kinds)))
     earliest = (
-        rows.select("document", F.posexplode(units).alias("place", "unit"))
-        .groupBy(text_digest(normalised))
+        rows.select("document", F.posexplode(F.array(*units)).alias("level", "units"))
+        .select("document", "level", F.posexplode("units").alias("place", "unit"))
+        .groupBy("level", text_digest(normalised))
         .agg(F.min(F.struct("document", "place")).alias("first"))
         .groupBy("first.document")
-        .agg(F.sort_array(F.collect_list("first.place")).alias("originals"))
+        .agg(F.array(*map(F.sort_array, places)).alias("originals"))
     )
-    repeats = let(units, lambda own_units: _between(own_units, F.coalesce("originals", F.array())))
+
+    def repeats(level: int) -> Column:
+        needed = min_words if kinds[level] == "sentence" else 1
+
+        def goes(span: Column) -> Column:
+            return (span["words"] > 0) & ((span["words"] >= needed) | (F.size(originals) == 0))
+
+        originals = F.coalesce(F.col("originals")[level], F.array())
+        return F.filter(let(units[level], lambda own_units: _between(own_units, originals)), goes)
+
     spans = F.col("removed_spans")
     cleaned = (
         splittable_join(rows, earliest, ["document"], "left")
-        .withColumn("removed_spans", F.filter(repeats, lambda span: span["words"] >= max(min_words, 1)))
+        .withColumn("removed_spans", let(F.concat(*map(repeats, range(len(kinds)))), lambda found: _merged(own, found)))
         .withColumn("n_removed_words", F.aggregate(spans["words"], F.lit(0).cast("long"), lambda total, n: total + n))
         .withColumn("deduplicated", replace_spans(own, spans, lambda span: F.lit("")))
     )
@@ -77,3 +90,20 @@ def _between(units: Column, originals: Column) -> Column:
     lengths = F.transform(units, F.length)
     word_counts = F.transform(units, lambda one: F.regexp_count(one, F.lit(WORD)))
     return let(running(lengths), lambda offsets: let(running(word_counts), lambda words: stretches(offsets, words)))
+
+
+def _merged(text: Column, spans: Column) -> Column:
+    """The ``spans`` of ``text`` in order, with those that overlap or touch made into one."""
+
+    def merge(cut: Callable[[Column, Column], Column], starts: Column, ends: Column) -> Column:
+        def span(start: Column, end: Column) -> Column:
+            words = F.regexp_count(cut(start, end), F.lit(WORD))
+            return F.struct(start.alias("start"), end.alias("end"), words.alias("words"))
+
+        opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
+        closing = F.filter(ends, lambda end, i: (i == F.size(ends) - 1) | (end < F.get(starts, i + 1)))
+        return F.zip_with(opening, closing, span)
+
+    bounds = F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"]))
+    merged = with_cutter(text, lambda cut: let(bounds, lambda both: merge(cut, both[0], both[1])))
+    return F.when(F.size(spans) > 0, merged).otherwise(spans)

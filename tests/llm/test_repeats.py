@@ -26,15 +26,24 @@ def units_of(text, unit):
 def single_pass(texts, unit, min_words):
     seen = set()
 
-    def is_repeat(entry):
-        known = entry[2] in seen
-        seen.add(entry[2])
-        return known
+    def repeated_runs(text, kind):
+        def is_repeat(entry):
+            known = (kind, entry[2]) in seen
+            seen.add((kind, entry[2]))
+            return known
+
+        runs = [list(run) for known, run in groupby(units_of(text, kind), is_repeat) if known]
+        for run in runs:
+            start, end, words = run[0][0], run[-1][1], sum(len(one[2]) for one in run)
+            if words >= (min_words if kind == "sentence" and end - start < len(text) else 1):
+                yield start, end
 
     for text in texts:
-        repeats = [list(run) for known, run in groupby(units_of(text or "", unit), is_repeat) if known]
-        spans = [{"start": run[0][0], "end": run[-1][1], "words": sum(len(one[2]) for one in run)} for run in repeats]
-        spans = [span for span in spans if span["words"] >= min_words]
+        spans, kinds = [], [unit, "line"] if unit == "sentence" else [unit]
+        for start, end in sorted(run for kind in kinds for run in repeated_runs(text or "", kind)):
+            if spans and start <= spans[-1]["end"]:
+                start, end = spans[-1]["start"], max(end, spans.pop()["end"])
+            spans.append({"start": start, "end": end, "words": len(text[start:end].encode().split())})
         for span in reversed(spans):
             text = text[: span["start"]] + text[span["end"] :]
         yield spans, text
@@ -59,6 +68,15 @@ def test_a_passage_pasted_into_a_line_goes_and_a_short_phrase_stays(spark):
     assert second["n_removed_words"] == 60
 
 
+def test_short_repeated_lines_and_texts_go_and_new_lines_stay(spark):
+    pages = [f"{prose(seed, 30)}\nShare this. Thank you.\n{prose(seed + 9, 30)}" for seed in range(3)]
+    fresh = f"Thank you.\n{prose(20, 30)}. Share this."
+    texts = [*pages, "Back soon. Ann", "Back soon. Ann", "Back soon.\nAnn", fresh]
+    shortened = [page.replace("Share this. Thank you.\n", "") for page in pages[1:]]
+    rows = in_id_order(remove_repeats(documents_of(spark, texts)))
+    assert [row["deduplicated"] for row in rows] == [pages[0], *shortened, "Back soon. Ann", "", "", fresh]
+
+
 def test_the_best_ranked_occurrence_stays_and_equal_rows_are_one_document(spark):
     rows = [(1, 5, "x\n"), (2, None, "x\n"), (2, None, "x\n"), (3, 7, "y\na"), (4, 7, "y\nb")]
     documents = local_frame(spark, rows, "doc_id long, priority int, text string")

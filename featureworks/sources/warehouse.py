@@ -10,7 +10,7 @@ table is expected to have one writer at a time.
 
 import logging
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import partial
@@ -19,13 +19,13 @@ from string import Formatter
 from typing import Any, Protocol
 from uuid import NAMESPACE_OID, uuid4, uuid5
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featureworks.functions.columns import column, quote, quote_all, sql_text
 from featureworks.session import run_concurrently
-from featureworks.sources.files import list_paths, read_json, write_json, write_parquet_once
+from featureworks.sources.files import list_paths, read_json, write_json
 from featureworks.sources.scratch import scratch_folder
 from featureworks.sources.tables import local_frame
 
@@ -58,14 +58,13 @@ class Saveable(Protocol):
 class _Version:
     """What a name refers to. A model has one folder and no schema.
 
-    A stream's table has one folder too, which grows. If it has ``keys``, the newest batch's row counts for each.
+    A stream's table has one folder too, which grows.
     """
 
     folders: list[str]
     schema: dict | None = None
     partition_by: str | None = None
     frozen: bool = False
-    keys: Sequence[str] = ()
 
 
 class Warehouse:
@@ -139,29 +138,16 @@ class Warehouse:
         kept = [folder for folder in version.folders if dirname(folder) not in replaced]
         self._commit(name, replace(version, folders=kept + written))
 
-    def stream_folder(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> str:
+    def stream_folder(self, name: str, schema: StructType) -> str:
         """The folder that a stream adds the table's rows to. The table is created if it is absent."""
         version = self._latest(name)
         if version is None:
-            version = _Version([f"{WRITE}={uuid4().hex}"], schema.toNullable().jsonValue(), keys=keys)
+            version = _Version([f"{WRITE}={uuid4().hex}"], schema.toNullable().jsonValue())
             # An empty batch gives a catalog view its columns before the first rows arrive.
             local_frame(self.spark, [], schema).write.parquet(self._path(name, *version.folders, f"{BATCH}=-1"))
             self._commit(name, version)
         return self._path(name, *version.folders)
 
-    def add_batch(self, name: str, rows: DataFrame, batch_id: int, keys: Sequence[str] = ()) -> None:
-        """Store a stream's batch, unless an earlier attempt has. Its rows supersede those with the same ``keys``.
-
-        Only the batch's own rows are written, and no version file.
-        """
-        write_parquet_once(rows, f"{self.stream_folder(name, rows.schema, keys)}/{BATCH}={batch_id}")
-
-    def compact_batches(self, name: str, batch_id: int) -> None:
-        """Rewrite a stream's table as if its latest batch, ``batch_id``, had brought all of the current rows."""
-        version = replace(self._current(name), folders=[f"{WRITE}={uuid4().hex}"])
-        self.read(name).write.parquet(self._path(name, *version.folders, f"{BATCH}={batch_id}"))
-        self._commit(name, version)
-
     def catalog_name(self, name: str) -> str:
         """How SQL refers to a table or view in this warehouse's catalog schema."""
         if not self.schema:
@@ -199,7 +185,8 @@ class Warehouse:
     def _latest(self, name: str) -> _Version | None:
         files = list_paths(self.spark, self._path(name), VERSION_FILES)
         record = read_json(self.spark, self._path(name, files[-1])) if files else None
-        return _Version(**record) if record else None
+        # Older version files carry an empty list of keys.
+        return _Version(**dict(item for item in record.items() if item != ("keys", []))) if record else None
 
     def _current(self, name: str) -> _Version:
         version = self._latest(name)
@@ -240,10 +227,6 @@ class Warehouse:
         folders = [self._path(name, folder) for folder in version.folders]
         if not folders:
             return local_frame(self.spark, [], schema)
-        if version.keys:
-            newest_first = F.row_number().over(Window.partitionBy(*quote_all(version.keys)).orderBy(F.desc(BATCH)))
-            rows = self.spark.read.schema(schema.add(BATCH, "long")).parquet(*folders)
-            return rows.withColumn(BATCH, newest_first).where(f"{BATCH} = 1").drop(BATCH)
         if version.partition_by is None:
             return self.spark.read.schema(schema).parquet(*folders).drop(BATCH)
         # Taking the column from the folder names lets a filter on it skip whole folders.
@@ -260,9 +243,6 @@ class Warehouse:
         elif version.folders:
             listed = version.folders[0] if len(version.folders) == 1 else "{" + ",".join(version.folders) + "}"
             rows = f"parquet.{quote(self._path(name, listed))}"
-            if version.keys:
-                newest_first = f"PARTITION BY {', '.join(quote_all(version.keys))} ORDER BY {BATCH} DESC"
-                rows = f"(SELECT *, row_number() OVER ({newest_first}) AS _age FROM {rows}) WHERE _age = 1"
             columns = ", ".join(quote_all(StructType.fromJson(version.schema).names))
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {rows}")
         else:

@@ -13,12 +13,12 @@ from featureworks.plans.cards.features import HISTORY, terminal_features, termin
 from featureworks.plans.cards.tables import TRANSACTION_SCHEMA
 from featureworks.session import at_full_width
 from featureworks.sources.warehouse import Warehouse
-from featureworks.streaming.runner import Arrivals, add_batch, start_appending, start_job
+from featureworks.streaming.runner import Arrivals, ChangingRows, start_appending, start_job
 
 INGESTED = "ingested_transactions"
 DAILY_FRAUD = "daily_fraud"
-CARD_SPEND = "card_spend"
-TERMINAL_RISK = "terminal_risk"
+CARD_SPEND = ChangingRows("card_spend", ("customer_id",))
+TERMINAL_RISK = ChangingRows("terminal_risk", ("terminal_id", "tx_date"))
 
 
 def ingest_transactions(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
@@ -53,7 +53,7 @@ def track_card_spend(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery
     writes only the rows of the cards that it holds.
     """
     payments = arrivals.read(warehouse.spark, TRANSACTION_SCHEMA).where(all_present("customer_id", "tx_datetime"))
-    return start_job(warehouse, CARD_SPEND, arrivals, payments, "append", partial(_update_cards, warehouse))
+    return start_job(warehouse, CARD_SPEND.table, arrivals, payments, "append", partial(_update_cards, warehouse))
 
 
 def _update_cards(warehouse: Warehouse, payments: DataFrame, batch_id: int) -> None:
@@ -62,10 +62,10 @@ def _update_cards(warehouse: Warehouse, payments: DataFrame, batch_id: int) -> N
         F.zeroifnull(F.sum("tx_amount")).alias("amount"),
         F.max("tx_datetime").alias("latest"),
     )
-    if warehouse.exists(CARD_SPEND):
-        known = warehouse.read(CARD_SPEND).join(payments.select("customer_id").distinct(), "customer_id", "left_semi")
+    if warehouse.exists(CARD_SPEND.table):
+        known = CARD_SPEND.current(warehouse).join(payments.select("customer_id").distinct(), "customer_id", "left_semi")
         daily = daily.unionByName(known.select("customer_id", F.inline("recent_days")))
-    add_batch(warehouse, CARD_SPEND, _card_rows(daily), batch_id, keys=["customer_id"])
+    CARD_SPEND.add(warehouse, _card_rows(daily), batch_id)
 
 
 def _card_rows(daily: DataFrame) -> DataFrame:
@@ -89,20 +89,20 @@ def track_terminal_risk(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQu
     stream keeps no state of its own, and a batch writes only the rows that it changes.
     """
     payments = arrivals.read(warehouse.spark, TRANSACTION_SCHEMA)
-    return start_job(warehouse, TERMINAL_RISK, arrivals, payments, "append", partial(_update_terminals, warehouse))
+    return start_job(warehouse, TERMINAL_RISK.table, arrivals, payments, "append", partial(_update_terminals, warehouse))
 
 
 def _update_terminals(warehouse: Warehouse, payments: DataFrame, batch_id: int) -> None:
     added = terminal_labels(payments)
     first, last = date_span(payments, "tx_datetime")
-    if first is None or not warehouse.exists(TERMINAL_RISK):
+    if first is None or not warehouse.exists(TERMINAL_RISK.table):
         changed = terminal_features(added)
     else:
-        stored = warehouse.read(TERMINAL_RISK).withColumnRenamed("tx_date", DAY)
+        stored = TERMINAL_RISK.current(warehouse).withColumnRenamed("tx_date", DAY)
         nearby = stored.where(F.col(DAY).between(first - HISTORY, last + HISTORY))
         known = nearby.join(payments.select("terminal_id").distinct(), "terminal_id", "left_semi")
         counts = (F.sum(name).alias(name) for name in ("labelled", "positive"))
         daily = added.unionByName(known.select(*added.columns)).groupBy("terminal_id", DAY).agg(*counts)
         changed = terminal_features(daily).where(F.col(DAY) >= first).join(known, known.columns, "left_anti")
     rows = changed.withColumnRenamed(DAY, "tx_date")
-    add_batch(warehouse, TERMINAL_RISK, rows, batch_id, keys=["terminal_id", "tx_date"])
+    TERMINAL_RISK.add(warehouse, rows, batch_id)

@@ -4,16 +4,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from featureworks.functions.columns import quote_all
 from featureworks.session import using_settings
+from featureworks.sources.files import write_parquet_once
 from featureworks.sources.scratch import scratch_folder
-from featureworks.sources.warehouse import Warehouse
+from featureworks.sources.warehouse import BATCH, Warehouse
 
 BatchWriter = Callable[[DataFrame, int], object]
 
-BATCHES_PER_COMPACTION = 200
-
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -76,8 +77,34 @@ def computed_once(spark: SparkSession, write: BatchWriter) -> BatchWriter:
     return write_staged
 
 
-def add_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int, keys: Sequence[str] = ()) -> None:
-    """Store a batch's new or changed rows once. Now and then the batches are merged, so that readers meet few."""
-    warehouse.add_batch(table, rows, batch_id, keys)
-    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-        warehouse.compact_batches(table, batch_id)
+def add_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Store a batch's rows as a Parquet partition of their own, unless an earlier attempt has."""
+    write_parquet_once(rows, f"{warehouse.stream_folder(table, rows.schema)}/{BATCH}={batch_id}")
+
+
+@dataclass(frozen=True)
+class ChangingRows:
+    """Rows that a stream keeps current by adding the changed ones, with their ``batch_id``, to ``<name>_changes``."""
+
+    name: str
+    keys: Sequence[str]
+
+    @property
+    def table(self) -> str:
+        """The table that holds the rows of all batches."""
+        return f"{self.name}_changes"
+
+    def add(self, warehouse: Warehouse, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's new or changed rows once. A catalog schema gets the current rows as the view ``name``."""
+        add_batch(warehouse, self.table, rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        if warehouse.schema:
+            newest = self._newest(warehouse.catalog_name(self.table))
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.catalog_name(self.name)} AS {newest}")
+
+    def current(self, warehouse: Warehouse) -> DataFrame:
+        """The newest row of each key."""
+        return warehouse.sql(self._newest(f"{{{self.table}}}"))
+
+    def _newest(self, changes: str) -> str:
+        age = f"row_number() OVER (PARTITION BY {', '.join(quote_all(self.keys))} ORDER BY batch_id DESC)"
+        return f"SELECT * EXCEPT (batch_id, _age) FROM (SELECT *, {age} AS _age FROM {changes}) WHERE _age = 1"

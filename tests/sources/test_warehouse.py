@@ -10,6 +10,7 @@ from featureworks.sources.files import read_json, write_json
 from featureworks.sources.scratch import materialize, scratch_folder
 from featureworks.sources.tables import local_frame
 from featureworks.sources.warehouse import MissingTableError, TableExistsError, Warehouse
+from featureworks.streaming.runner import ChangingRows
 from tests.support import Stopped, assert_rows, final_plan, stop
 
 
@@ -164,16 +165,24 @@ def test_snapshot_keeps_its_partitions_and_refuses_every_change(spark, warehouse
 
 def test_batches_add_no_version_files_and_the_newest_row_of_a_key_counts(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), schema="streamed")
+    latest = ChangingRows("latest", ["key"])
 
     def add(batch_id, value):
-        warehouse.add_batch("latest", spark.sql(f"SELECT {batch_id % 2} AS key, {value} AS value"), batch_id, ["key"])
+        latest.add(warehouse, spark.sql(f"SELECT {batch_id % 2} AS key, {value} AS value"), batch_id)
 
     for batch_id in range(50):
         add(batch_id, batch_id)
-    assert len(list(tmp_path.glob("latest/version-*.json"))) == 1
+    assert len(list(tmp_path.glob("latest_changes/version-*.json"))) == 1
     assert_rows(spark.table("streamed.latest"), [(0, 48), (1, 49)])
-    warehouse.compact_batches("latest", 49)
     add(49, -1)
     add(50, 50)
-    assert_rows(warehouse.read("latest"), [(0, 50), (1, 49)])
-    assert len(warehouse.read("latest").inputFiles()) == 2
+    assert_rows(latest.current(warehouse), [(0, 50), (1, 49)])
+    assert_rows(warehouse.read(latest.table), [(batch_id % 2, batch_id, batch_id) for batch_id in range(51)])
+
+
+def test_version_files_hold_no_keys_and_older_ones_stay_readable(spark, warehouse):
+    warehouse.replace("numbers", spark.range(2))
+    record = read_json(spark, f"{warehouse.root}/numbers/version-000000001.json")
+    assert "keys" not in record
+    write_json(spark, f"{warehouse.root}/numbers/version-000000002.json", record | {"keys": []})
+    assert_rows(warehouse.read("numbers"), [(0,), (1,)])

@@ -61,13 +61,13 @@ def test_card_row_holds_the_features_of_its_latest_payment(replay, warehouse, tr
     latest = features.withColumn("last_datetime", F.max("tx_datetime").over(Window.partitionBy("customer_id")))
     columns = ["customer_id", "last_datetime", *CARD_FEATURES]
     expected = latest.where("tx_datetime = last_datetime").select(*columns).distinct()
-    assert_rows(warehouse.read(cards.CARD_SPEND).select(*columns), expected)
+    assert_rows(cards.CARD_SPEND.current(warehouse).select(*columns), expected)
 
 
 def test_terminal_risk_equals_the_batch_result(spark, awkward_data, replay, warehouse):
     replay("card_transactions", cards.track_terminal_risk)
     expected = card_queries.terminal_daily_risk(spark, awkward_data)
-    assert_rows(warehouse.read(cards.TERMINAL_RISK).select(*expected.columns), expected)
+    assert_rows(cards.TERMINAL_RISK.current(warehouse).select(*expected.columns), expected)
 
 
 @pytest.mark.parametrize(
@@ -77,12 +77,12 @@ def test_a_batch_writes_only_the_rows_that_it_changes(spark, warehouse, transact
     def deliver(rows, target=warehouse):
         rows.write.mode("append").parquet(str(tmp_path / "arrivals"))
         job(target, Arrivals(str(tmp_path / "arrivals"))).awaitTermination()
-        return target.read(table)
+        return table.current(target)
 
     is_late = F.expr("(terminal_id = 1 AND date(tx_datetime) BETWEEN '2019-09-03' AND '2019-09-08') IS TRUE")
     assert deliver(transactions.where("tx_datetime IS NULL")).isEmpty()
     before, after = deliver(transactions.where(~is_late)), deliver(transactions.where(is_late))
-    written = spark.read.parquet(*set(after.inputFiles()) - set(before.inputFiles()))
+    written = spark.read.parquet(*set(after.inputFiles()) - set(before.inputFiles())).drop("batch_id")
     assert 0 < written.count() < after.count() / 2
     unchanged = rows_of(before)
     assert_rows(written, [row for row in rows_of(after) if row not in unchanged])

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import column, quote, quote_all
+from featureworks.operators.lookups import MAX_BROADCAST_KEYS
+from featureworks.sources.layout import Layout
 from featureworks.sources.scratch import materialize
 from featureworks.sources.warehouse import Warehouse
 
@@ -21,6 +23,17 @@ def in_partitions(partition: str, values: Collection) -> Column:
     return listed | column(partition).isNull() if None in values else listed
 
 
+def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """``dropDuplicates`` for stored rows. While few keys repeat, only the keys and the rows of those are shuffled."""
+    counts = rows.groupBy(column(key).alias("_repeated")).count()
+    repeated = materialize(counts.where("count > 1").select("_repeated"))
+    if repeated.count() > MAX_BROADCAST_KEYS:
+        return rows.dropDuplicates([key])
+    is_repeated = column(key).eqNullSafe(F.col("_repeated"))
+    single, copies = (rows.join(F.broadcast(repeated), is_repeated, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copies.dropDuplicates([key]))
+
+
 def upsert(warehouse: Warehouse, table: str, delivery: DataFrame, key: str, partition: str) -> DataFrame:
     """Merge ``delivery`` into a table by ``key``. The delivery's row wins, and repeats of it count once on both sides.
 
@@ -28,10 +41,11 @@ def upsert(warehouse: Warehouse, table: str, delivery: DataFrame, key: str, part
     delivery again, also after a stop midway, leaves the same table.
     """
     if not warehouse.exists(table):
-        created = warehouse.replace(table, delivery.dropDuplicates([key]), partition)
+        layout = Layout.suiting(delivery, partition, [key])
+        created = warehouse.replace(table, one_row_per_key(delivery, key), partition, layout)
         return created.selectExpr(quote(key), "'inserted' AS outcome")
 
-    rows = materialize(delivery.dropDuplicates([key]))
+    rows = materialize(one_row_per_key(delivery, key), "zstd")
     keys, stored = rows.select(quote(key)), warehouse.read(table)
     delivered = partition_values(rows, partition)
     vacated = partition_values(stored.join(keys, key, "left_semi"), partition) - delivered
@@ -43,7 +57,8 @@ def upsert(warehouse: Warehouse, table: str, delivery: DataFrame, key: str, part
         # A partition that loses its last row has nothing to be replaced with.
         warehouse.replace(table, stored.join(keys, key, "left_anti").unionByName(rows), partition)
     else:
-        warehouse.replace_partitions(table, kept.unionByName(rows))
+        layout = Layout.suiting(affected.unionByName(rows), partition, [key])
+        warehouse.replace_partitions(table, kept.unionByName(rows), layout=layout)
     return outcomes
 
 

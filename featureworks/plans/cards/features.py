@@ -25,6 +25,7 @@ from featureworks.plans.cards.tables import (
     TRANSACTIONS,
     WEEK,
     dated,
+    layout_like,
     replace_dates,
     with_week,
 )
@@ -105,7 +106,8 @@ def _features(transactions: DataFrame, mean: str, counted_earlier: Column | None
 
 def build_features(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     """Replace the feature table, and return it."""
-    return warehouse.replace(FEATURES, with_week(transaction_features(transactions)), WEEK).drop(WEEK)
+    features = with_week(transaction_features(transactions))
+    return warehouse.replace(FEATURES, features, WEEK, layout_like(transactions)).drop(WEEK)
 
 
 def read_features(warehouse: Warehouse) -> DataFrame:
@@ -138,4 +140,5 @@ def refresh_features(warehouse: Warehouse, delivery: DataFrame, delivery_id: str
 def recompute_features(warehouse: Warehouse, first: date, last: date) -> None:
     """Rebuild the stored features from ``first`` through ``last``, reading only the history that they look at."""
     history = dated(warehouse.read(TRANSACTIONS), first - HISTORY, last)
-    replace_dates(warehouse, FEATURES, transaction_features(history), first, last)
+    layout = layout_like(dated(history, first, last))
+    replace_dates(warehouse, FEATURES, transaction_features(history), first, last, layout)

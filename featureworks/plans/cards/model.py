@@ -30,6 +30,7 @@ from featureworks.plans.cards.tables import (
     replace_dates,
 )
 from featureworks.session import run_concurrently
+from featureworks.sources.layout import AS_READ
 from featureworks.sources.scratch import materialize
 from featureworks.sources.tables import local_frame
 from featureworks.sources.warehouse import Warehouse
@@ -119,13 +120,13 @@ def score_transactions(warehouse: Warehouse, after: date) -> DataFrame:
     register = partial(register_scoring_function, warehouse)
     scores, _ = run_concurrently(warehouse.spark, [partial(_scores_after, warehouse, after), register])
     warehouse.replace(SCORED_PERIOD, local_frame(warehouse.spark, [(after,)], "after date"))
-    return warehouse.replace(SCORES, scores, WEEK).drop(WEEK)
+    return warehouse.replace(SCORES, scores, WEEK, AS_READ).drop(WEEK)
 
 
 def rescore_transactions(warehouse: Warehouse, first: date, last: date) -> None:
     """Bring the stored scores from ``first`` through ``last`` into line with the stored features."""
     scores = _scores_after(warehouse, warehouse.read(SCORED_PERIOD).first().after)
-    replace_dates(warehouse, SCORES, dated(scores, first, last), first, last)
+    replace_dates(warehouse, SCORES, dated(scores, first, last), first, last, AS_READ)
 
 
 def _scores_after(warehouse: Warehouse, after: date) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureworks.functions.dates import date_of, week_of
+from featureworks.sources.layout import Layout
 from featureworks.sources.warehouse import Warehouse
 
 TRANSACTION_TYPES = {
@@ -47,6 +48,11 @@ def with_week(rows: DataFrame, time: str = "tx_datetime") -> DataFrame:
     return rows.withColumn(WEEK, week_of(time))
 
 
+def layout_like(transactions: DataFrame) -> Layout:
+    """How to write a table that has a row for about each of these transactions."""
+    return Layout.suiting(with_week(transactions), WEEK, ["tx_datetime"])
+
+
 def whole_weeks(first: date, last: date) -> tuple[date, date]:
     """The span from the Monday of the first date's week to the Sunday of the last one's."""
     return first - timedelta(first.weekday()), last + timedelta(6 - last.weekday())
@@ -57,10 +63,10 @@ def dated(table: DataFrame, first: date, last: date, time: str = "tx_datetime")
     return table.where(F.col(WEEK).between(*whole_weeks(first, last)) & date_of(time).between(first, last))
 
 
-def replace_dates(warehouse: Warehouse, table: str, rows: DataFrame, first: date, last: date) -> None:
+def replace_dates(warehouse: Warehouse, table: str, rows: DataFrame, first: date, last: date, layout: Layout) -> None:
     """Put what ``rows`` has from ``first`` through ``last`` in place of what the table has. Other weeks stay."""
     monday, sunday = whole_weeks(first, last)
     inside = date_of("tx_datetime").between(first, last)
     carried_over = dated(warehouse.read(table), monday, sunday).where(~inside)
     weeks = (monday + timedelta(days) for days in range(0, (sunday - monday).days, 7))
-    warehouse.replace_partitions(table, carried_over.unionByName(with_week(rows.where(inside))), clear=weeks)
+    warehouse.replace_partitions(table, carried_over.unionByName(with_week(rows.where(inside))), weeks, layout)

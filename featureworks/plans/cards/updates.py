@@ -20,7 +20,7 @@ def apply_delivery(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     before anything changes, so a run that stops midway is completed by the next one, and repeating a delivery changes
     nothing. Returns what :func:`merge_labels` does.
     """
-    delivery = materialize(delivery)
+    delivery = materialize(delivery, "zstd")
     first, last = date_span(_note_dates(warehouse, delivery), "day")
     merged = merge_labels(warehouse, delivery)
     if first is not None and warehouse.exists(FEATURES):
@@ -36,8 +36,9 @@ def _note_dates(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
     day = date_of("tx_datetime").alias("day")
     dates = delivery.select(day)
     if warehouse.exists(TRANSACTIONS):
-        replaced = warehouse.read(TRANSACTIONS).join(delivery.select("transaction_id"), "transaction_id", "left_semi")
-        dates = dates.union(replaced.select(day))
+        stored = warehouse.read(TRANSACTIONS).select("transaction_id", day)
+        replaced = stored.join(delivery.select("transaction_id"), "transaction_id", "left_semi")
+        dates = dates.union(replaced.select("day"))
     if warehouse.exists(PENDING_DATES):
         dates = dates.union(warehouse.read(PENDING_DATES))
     return warehouse.replace(PENDING_DATES, dates.where(F.col("day").isNotNull()).distinct())

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from featureworks.functions.columns import column, quote, quote_all, sql_text
 from featureworks.session import run_concurrently
 from featureworks.sources.files import list_paths, read_json, write_json
+from featureworks.sources.layout import AS_READ, REBALANCED, Layout
 from featureworks.sources.scratch import scratch_folder
 from featureworks.sources.tables import local_frame
 
@@ -39,6 +40,9 @@ WRITE = "from_write"
 BATCH = "in_batch"
 VERSION_FILES = "version-*.json"
 
+# Partitioned tables are the large ones. Version 2 of Parquet stores ids and times as differences.
+COMPACT_FILES = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class MissingTableError(LookupError):
     """A job needs a table or model that no earlier job has stored."""
@@ -98,9 +102,11 @@ class Warehouse:
         names = {field for _, field, _, _ in Formatter().parse(text) if field}
         return self.spark.sql(text, args, **{name: self.read(name) for name in names})
 
-    def replace(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(
+        self, name: str, frame: DataFrame, partition_by: str | None = None, layout: Layout = REBALANCED
+    ) -> DataFrame:
         """Create or replace a table and return it. ``frame`` may read the table that it replaces."""
-        return self._scan(name, self._store(name, frame, partition_by))
+        return self._scan(name, self._store(name, frame, partition_by, layout))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several independent tables side by side, and return them in order."""
@@ -115,7 +121,7 @@ class Warehouse:
         copy = f"{name}_{tag}"
         if self.exists(copy):
             raise TableExistsError(f"'{copy}' exists already in {self.root}")
-        self._store(copy, self.read(name), self._current(name).partition_by, frozen=True)
+        self._store(copy, self.read(name), self._current(name).partition_by, AS_READ, frozen=True)
         return copy
 
     def append(self, name: str, frame: DataFrame, delivery_id: str | None = None) -> int:
@@ -125,15 +131,17 @@ class Warehouse:
         """
         version = self._current(name)
         mark = (uuid4() if delivery_id is None else uuid5(NAMESPACE_OID, delivery_id)).hex
-        written = self._write(name, _conform(frame, name, version), version.partition_by, mark)
+        written = self._write(name, _conform(frame, name, version), version.partition_by, REBALANCED, mark)
         kept = [folder for folder in version.folders if not folder.endswith(mark)]
         self._commit(name, replace(version, folders=kept + written))
         return self._scan(name, replace(version, folders=written)).count()
 
-    def replace_partitions(self, name: str, frame: DataFrame, clear: Iterable[date | int] = ()) -> None:
+    def replace_partitions(
+        self, name: str, frame: DataFrame, clear: Iterable[date | int] = (), layout: Layout = REBALANCED
+    ) -> None:
         """Replace the partitions that ``frame`` has rows for and those in ``clear``, all at once. Others stay."""
         version = self._current(name)
-        written = self._write(name, _conform(frame, name, version), version.partition_by)
+        written = self._write(name, _conform(frame, name, version), version.partition_by, layout)
         replaced = {*map(dirname, written), *(f"{PARTITION}={value}" for value in clear)}
         kept = [folder for folder in version.folders if dirname(folder) not in replaced]
         self._commit(name, replace(version, folders=kept + written))
@@ -194,8 +202,11 @@ class Warehouse:
             raise MissingTableError(f"'{name}' is not in {self.root}; run the job that stores it first")
         return version
 
-    def _store(self, name: str, frame: DataFrame, partition_by: str | None, frozen: bool = False) -> _Version:
-        version = _Version(self._write(name, frame, partition_by), frame.schema.jsonValue(), partition_by, frozen)
+    def _store(
+        self, name: str, frame: DataFrame, partition_by: str | None, layout: Layout, frozen: bool = False
+    ) -> _Version:
+        folders = self._write(name, frame, partition_by, layout)
+        version = _Version(folders, frame.schema.jsonValue(), partition_by, frozen)
         self._commit(name, version)
         return version
 
@@ -210,16 +221,18 @@ class Warehouse:
         if self.schema:
             self._publish(name, version)
 
-    def _write(self, name: str, frame: DataFrame, partition_by: str | None, mark: str = "") -> list[str]:
+    def _write(
+        self, name: str, frame: DataFrame, partition_by: str | None, layout: Layout, mark: str = ""
+    ) -> list[str]:
         """Write ``frame`` to new folders whose names end in ``mark``, and return them."""
         write_id = uuid4().hex + mark
         if partition_by is None:
             frame.write.parquet(self._path(name, f"{WRITE}={write_id}"))
             return [f"{WRITE}={write_id}"]
-        # Rebalancing gives each partition a few full-sized files and shares a large partition among many tasks.
-        rows = frame.hint("rebalance", column(partition_by))
-        rows = rows.withColumns({PARTITION: column(partition_by), WRITE: F.lit(write_id)})
-        rows.write.partitionBy(PARTITION, WRITE).mode("append").parquet(self._path(name))
+        rows = layout.deal(frame, partition_by).withColumns({PARTITION: column(partition_by), WRITE: F.lit(write_id)})
+        if layout.order:
+            rows = rows.sortWithinPartitions(PARTITION, WRITE, *quote_all(layout.order))
+        rows.write.options(**COMPACT_FILES).partitionBy(PARTITION, WRITE).mode("append").parquet(self._path(name))
         return list_paths(self.spark, self._path(name), f"{PARTITION}=*/{WRITE}={write_id}")
 
     def _scan(self, name: str, version: _Version) -> DataFrame:

@@ -125,6 +125,7 @@ class OrderEnricher:
     privacy: NarrowestRanges
     centroids: DataFrame
     prices: DataFrame
+    is_stored: bool = False
 
     @classmethod
     def of(cls, order_details: DataFrame, ip_location: DataFrame, ip_privacy: DataFrame) -> "OrderEnricher":
@@ -134,9 +135,11 @@ class OrderEnricher:
 
     def materialized(self) -> "OrderEnricher":
         """The same lookups computed once, for use on many batches of orders."""
+        if self.is_stored:
+            return self
         ranges = self.locations.materialized, self.privacy.materialized
         tables = partial(materialize, self.centroids), partial(materialize, self.prices)
-        return OrderEnricher(*run_concurrently(self.prices.sparkSession, [*ranges, *tables]))
+        return OrderEnricher(*run_concurrently(self.prices.sparkSession, [*ranges, *tables]), is_stored=True)
 
     def enrich(self, orders: DataFrame) -> DataFrame:
         """Each order once, with masking, both positions, the distance between them on the globe and its item price."""

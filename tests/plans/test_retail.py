@@ -117,3 +117,10 @@ def test_distinct_estimates_are_close(spark, any_data):
     for name, count, estimate in estimates:
         assert count == orders[name].count()
         assert estimate == pytest.approx(orders[name].nunique(), rel=0.05, abs=2)
+
+
+def test_stored_lookups_are_not_computed_again(spark, small_data):
+    stored = queries.order_enricher(spark, small_data).materialized()
+    again = stored.materialized()
+    assert again.prices.inputFiles() == stored.prices.inputFiles()
+    assert again.locations.cells.inputFiles() == stored.locations.cells.inputFiles()

@@ -1,19 +1,25 @@
 """The nodes of a saved tree or forest, for what MLlib's models cannot do: run by name in SQL and explain themselves."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureworks.functions.columns import column
-from featureworks.operators.batches import lists_to_matrix
+from featureworks.operators.batches import columns_to_matrix, lists_to_matrix
 from featureworks.sources.files import read_json
 
 SINGLE_TREE = "DecisionTreeClassificationModel"
 CLASS_FOREST = "RandomForestClassificationModel"
 BOOSTED_TREES = "GBTClassificationModel"
 
+# Up to this depth a tree has few nodes, and a row's path through it fits in a byte.
+SHALLOW_DEPTH = 8
+
 
 @dataclass(frozen=True)
 class TreeNodes:
@@ -62,19 +68,23 @@ class TreeNodes:
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         """The model's class or probability for each feature row."""
-        depth = len(self._levels()) - 1
-        values, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
+        find_leaves = self._sift if self._depth <= SHALLOW_DEPTH else self._walk
         total = np.zeros((len(rows), *self.prediction.shape[1:]))
-        for root in self.roots:
-            at = np.full(len(rows), root)
-            for _ in range(depth):
-                is_above = values.take(row_starts + self.axis.take(at)) > self.threshold.take(at)
-                at = self.children.take(2 * at + is_above)
-            total += self.prediction.take(at, axis=0)
+        for leaves in find_leaves(rows):
+            total += self.prediction.take(leaves, axis=0)
         if self.kind == CLASS_FOREST:
             return total.argmax(axis=1)
         return 1 / (1 + np.exp(-2 * total)) if self.kind == BOOSTED_TREES else total / len(self.roots)
 
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add :meth:`predict` as a double. For many shallow trees this is faster than MLlib's row-by-row scoring."""
+
+        @F.arrow_udf("double")
+        def predict(*columns: pa.Array) -> pa.Array:
+            return pa.array(self.predict(columns_to_matrix(columns)), pa.float64())
+
+        return rows.withColumn(name, predict(*map(column, self.features)))
+
     def cut_at(self, depth: int) -> "TreeNodes":
         """The same trees ended at ``depth``. Splits are chosen greedily, so training to that depth would give these."""
         children = self.children.copy()
@@ -108,6 +118,43 @@ class TreeNodes:
         (root,) = self.roots
         return below(root, [])
 
+    def _walk(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Per tree, the leaf of each row, which steps from node to node."""
+        values, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
+        for root in self.roots:
+            at = np.full(len(rows), root)
+            for _ in range(self._depth):
+                goes_left = values.take(row_starts + self.axis.take(at)) <= self.threshold.take(at)
+                at = self.children.take(2 * at + ~goes_left)
+            yield at
+
+    def _sift(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Like :meth:`_walk`, with the rows at a node held as bits. A split that trees share is evaluated once."""
+        splits, levels, leaves = self._full_trees
+        columns = np.ascontiguousarray(rows.T)
+        goes_right = ~np.array([np.packbits(columns[int(axis)] <= threshold) for axis, threshold in splits])
+        for tree, own_leaves in enumerate(leaves):
+            reached, paths = np.full_like(goes_right[:1], 0xFF), np.zeros(len(rows), np.uint8)
+            for level in levels:
+                right = reached & goes_right[level[tree]]
+                paths += np.unpackbits(np.bitwise_or.reduce(right), count=len(rows)) * np.uint8(len(right))
+                reached = np.concatenate([reached ^ right, right])
+            yield own_leaves.take(paths)
+
+    @cached_property
+    def _full_trees(self) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        """The distinct splits, the split at each place of each level, and the leaves. Left children come first."""
+        splits, split_of = np.unique(np.column_stack([self.axis, self.threshold]), axis=0, return_inverse=True)
+        nodes, levels = self.roots[:, None], []
+        for _ in range(self._depth):
+            levels.append(split_of.take(nodes))
+            nodes = np.hstack([self.children[nodes, 0], self.children[nodes, 1]])
+        return splits, levels, nodes
+
+    @cached_property
+    def _depth(self) -> int:
+        return len(self._levels()) - 1
+
     def _is_leaf(self, nodes: np.ndarray | int) -> np.ndarray:
         return self.children[nodes, 0] == nodes
 

@@ -162,7 +162,7 @@ def retail_fraud_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_fraud_score(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every order, without its label, scored from SQL by both saved models. An absent one is trained first."""
     warehouse = warehouse or Warehouse.scratch(spark, "retail")
-    orders, enricher = _orders(spark, data_dir), order_enricher(spark, data_dir)
+    orders, enricher = _orders(spark, data_dir), order_enricher(spark, data_dir).materialized()
 
     def by_forest() -> DataFrame:
         warehouse.replace("unlabelled_orders", store_enriched(warehouse, orders, enricher).drop("isfraud"))

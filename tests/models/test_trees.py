@@ -68,3 +68,12 @@ def test_loaded_model_scores_gaps_and_unseen_categories_as_before(spark, warehou
 def test_nothing_to_learn_from_is_an_error(spark, rows):
     with pytest.raises(NoTrainingRowsError):
         fit(decision_tree(3), rows.limit(0))
+
+
+@pytest.mark.parametrize("depth", [0, 8, 9])
+def test_nodes_score_exactly_as_the_model_on_thresholds_and_odd_numbers(spark, warehouse, rows, depth):
+    model = fit(probability_forest(3, depth), rows)
+    nodes = TreeNodes.load(spark, warehouse.save_model("model", model))
+    odd = "CASE id % 7 WHEN 0 THEN double('nan') WHEN 1 THEN double('inf') WHEN 2 THEN double('-inf') ELSE y END AS y"
+    inputs = rows.where("id < 5997").selectExpr("id", "x + 0.5D AS x", odd, "noise")
+    assert nodes.score(model.score(inputs, "expected"), "actual").where("NOT expected <=> actual").isEmpty()

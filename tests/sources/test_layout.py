@@ -28,3 +28,16 @@ def test_each_writer_leaves_a_sorted_compact_file_per_partition(warehouse, rows)
     for file in files:
         ids = file.read()["id"].to_pylist()
         assert ids == sorted(ids) and file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_snapshot_copies_a_partitioned_table_without_a_shuffle(spark, warehouse, rows):
+    warehouse.replace("numbers", rows, "part")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "snapshot")
+    try:
+        copy = warehouse.snapshot("numbers", "today")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("snapshot")] == [1]
+    assert_rows(warehouse.read(copy), rows)
+    assert not set(warehouse.read(copy).inputFiles()) & set(warehouse.read("numbers").inputFiles())

@@ -80,7 +80,7 @@ def fit_forest(split: DataFrame, size: EnsembleSize = FOREST_SIZE) -> TreeModel:
     return TreeModel.fit(probability_forest(*size), labelled, ["transaction_id"], inputs, "tx_fraud")
 
 
-def with_fraud_probability(forest: TreeModel, features: DataFrame) -> DataFrame:
+def with_fraud_probability(forest: TreeModel | TreeNodes, features: DataFrame) -> DataFrame:
     """Add ``fraud_prob``. As in training, a missing amount counts as 0."""
     return forest.score(_with_filled_amount(features), "fraud_prob").drop("filled_amount")
 
@@ -132,7 +132,7 @@ def rescore_transactions(warehouse: Warehouse, first: date, last: date) -> None:
 def _scores_after(warehouse: Warehouse, after: date) -> DataFrame:
     start = midnight(after)
     recent = warehouse.read(FEATURES).where((F.col(WEEK) >= week_of(start)) & (F.col("tx_datetime") > start))
-    scored = with_fraud_probability(TreeModel.load(warehouse.spark, warehouse.model_folder(MODEL)), recent)
+    scored = with_fraud_probability(TreeNodes.load(warehouse.spark, warehouse.model_folder(MODEL)), recent)
     return scored.select("transaction_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount", "fraud_prob", WEEK)
 
 

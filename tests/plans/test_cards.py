@@ -4,11 +4,18 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from featureworks.models.trees import EnsembleSize
+from featureworks.models.trees import EnsembleSize, TreeModel
 from featureworks.plans.cards import features, queries, sql, tables, workflow
 from featureworks.plans.cards.features import build_features, read_features, refresh_features, transaction_features
 from featureworks.plans.cards.load import load_transactions, merge_labels
-from featureworks.plans.cards.model import MODEL_INPUTS, SCORING_FUNCTION, backtest, score_transactions, train_model
+from featureworks.plans.cards.model import (
+    MODEL_INPUTS,
+    SCORING_FUNCTION,
+    backtest,
+    score_transactions,
+    train_model,
+    with_fraud_probability,
+)
 from featureworks.plans.cards.updates import apply_delivery
 from featureworks.plans.cards.workflow import CardFraudRun
 from featureworks.session import using_settings
@@ -186,6 +193,14 @@ def test_saved_forest_ranks_later_fraud_and_agrees_in_sql(scored):
     assert roc_auc(labelled.tx_fraud, labelled.fraud_prob) > 0.65
 
 
+def test_payments_are_scored_in_batches_exactly_as_row_by_row(spark, scored, monkeypatch):
+    recent = read_features(scored).where("tx_datetime > TIMESTAMP_NTZ '2019-07-15 00:00:00'")
+    expected = with_fraud_probability(TreeModel.load(spark, scored.model_folder(tables.MODEL)), recent)
+    monkeypatch.setattr(TreeModel, "score", stop)
+    scores = score_transactions(scored, queries.SCORE_AFTER)
+    assert scores.count() == expected.count() and scores.exceptAll(expected.select(scores.columns)).isEmpty()
+
+
 def test_backtest_measures_only_periods_that_hold_both_classes(spark, data):
     rows = queries.card_fraud_features(spark, data)
     usable, before_the_data = date(2019, 5, 25), date(2018, 1, 1)

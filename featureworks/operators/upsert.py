@@ -11,6 +11,9 @@ from featureworks.sources.layout import Layout
 from featureworks.sources.scratch import materialize
 from featureworks.sources.warehouse import Warehouse
 
+# Shuffling this many rows whole is cheaper than the extra passes that would avoid it.
+FEW_ROWS = 250_000
+
 
 def partition_values(frame: DataFrame, partition: str) -> set:
     """The partitions that ``frame`` has rows for. There is one value per folder of the table, so they are few."""
@@ -24,7 +27,9 @@ def in_partitions(partition: str, values: Collection) -> Column:
 
 
 def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """``dropDuplicates`` for stored rows. While few keys repeat, only the keys and the rows of those are shuffled."""
+    """``dropDuplicates`` for stored rows. Of many rows with few repeats, only keys and repeats are shuffled."""
+    if rows.count() <= FEW_ROWS:
+        return rows.dropDuplicates([key])
     counts = rows.groupBy(column(key).alias("_repeated")).count()
     repeated = materialize(counts.where("count > 1").select("_repeated"))
     if repeated.count() > MAX_BROADCAST_KEYS:

@@ -3,9 +3,16 @@ from pyspark.sql import functions as F
 
 from featureworks.operators import upsert
 from featureworks.operators.upsert import one_row_per_key
+from featureworks.sources import layout
 from tests.support import assert_rows
 
 
+@pytest.fixture(autouse=True)
+def as_for_large_tables(monkeypatch):
+    monkeypatch.setattr(upsert, "FEW_ROWS", 0)
+    monkeypatch.setattr(layout, "MIN_ROWS_PER_FILE", 0)
+
+
 @pytest.fixture
 def rows(spark):
     return spark.range(110, numPartitions=4).selectExpr("nullif(id % 100, 0) AS key", "id % 100 AS value")
@@ -20,3 +27,12 @@ def test_every_key_stays_once_and_so_does_null(rows, broadcast_keys, monkeypatch
 def test_rows_whose_key_does_not_repeat_stay_in_their_task(rows, without_broadcasts):
     before, after = (frame.withColumn("task", F.spark_partition_id()) for frame in (rows, one_row_per_key(rows, "key")))
     assert_rows(after.where("value >= 10"), before.where("value >= 10"))
+
+
+def test_merge_without_rebalancing_keeps_one_row_per_key(warehouse, rows):
+    stored = rows.selectExpr("*", "value % 2 AS part")
+    upsert.upsert(warehouse, "merged", stored, "key", "part")
+    delivery = stored.where("key < 5").withColumn("value", -F.col("value"))
+    outcomes = upsert.upsert(warehouse, "merged", delivery, "key", "part")
+    assert_rows(outcomes, [(key, "updated") for key in range(1, 5)])
+    assert_rows(warehouse.read("merged"), [(key or None, -key if key < 5 else key, key % 2) for key in range(100)])

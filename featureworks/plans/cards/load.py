@@ -15,6 +15,7 @@ from featureworks.plans.cards.tables import (
     with_week,
 )
 from featureworks.sources.delimited import read_csv
+from featureworks.sources.layout import Layout
 from featureworks.sources.warehouse import Warehouse
 
 
@@ -24,7 +25,8 @@ def load_transactions(warehouse: Warehouse, path: str) -> DataFrame:
     A malformed line fails the load before any table is replaced. Otherwise the features of the earlier transactions
     are dropped, and so is the record of the deliveries that went into them, which can then be applied again.
     """
-    stored = warehouse.replace(TRANSACTIONS, with_week(read_csv(warehouse.spark, path, TRANSACTION_SCHEMA)), WEEK)
+    rows = with_week(read_csv(warehouse.spark, path, TRANSACTION_SCHEMA))
+    stored = warehouse.replace(TRANSACTIONS, rows, WEEK, Layout.loading(rows, path))
     warehouse.drop(APPLIED_DELIVERIES, FEATURES)
     warehouse.replace_all(
         {CUSTOMERS: stored.select("customer_id").distinct(), TERMINALS: stored.select("terminal_id").distinct()}

@@ -11,6 +11,7 @@ from featureworks.functions.columns import column
 
 ROWS_PER_WRITER = 1_500_000
 MIN_ROWS_PER_FILE = 10_000
+MIN_BYTES_PER_READER = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,18 @@ class Layout:
             return REBALANCED
         return cls(writers=writers, order=order)
 
+    @classmethod
+    def loading(cls, rows: DataFrame, path: str) -> "Layout":
+        """Let the tasks that parse ``rows`` from the files in ``path`` write them, unless they are small or few.
+
+        Small tasks would leave tiny files, and few would leave most cores idle. Only the files' lengths are read.
+        """
+        spark, readers = rows.sparkSession, rows.rdd.getNumPartitions()
+        if 2 * readers < spark.sparkContext.defaultParallelism:
+            return REBALANCED
+        (size,) = spark.read.format("binaryFile").load(path).agg(F.zeroifnull(F.sum("length"))).first()
+        return AS_READ if size >= readers * MIN_BYTES_PER_READER else REBALANCED
+
     def deal(self, rows: DataFrame, partition: str) -> DataFrame:
         """``rows`` in the tasks that are to write them."""
         if self.rebalance:
@@ -47,5 +60,5 @@ class Layout:
 
 
 REBALANCED = Layout(rebalance=True)
-# For rows that come straight from the files of a table with the same partitions.
+# For rows that come straight from large files, or from those of a table with the same partitions.
 AS_READ = Layout()

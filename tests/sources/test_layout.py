@@ -3,9 +3,11 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from featureworks.plans.cards.load import load_transactions
+from featureworks.plans.cards.tables import TRANSACTIONS, WEEK
 from featureworks.sources import layout
-from featureworks.sources.layout import REBALANCED, Layout
-from tests.support import assert_rows, final_plan
+from featureworks.sources.layout import AS_READ, REBALANCED, Layout
+from tests.support import SPARK_ERRORS, assert_rows, final_plan
 
 
 @pytest.fixture
@@ -41,3 +43,47 @@ def test_snapshot_copies_a_partitioned_table_without_a_shuffle(spark, warehouse,
     assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("snapshot")] == [1]
     assert_rows(warehouse.read(copy), rows)
     assert not set(warehouse.read(copy).inputFiles()) & set(warehouse.read("numbers").inputFiles())
+
+
+@pytest.fixture
+def payments(spark):
+    # These payments are made up for the test. Each partition has some in each of two weeks.
+    return spark.range(6000, numPartitions=spark.sparkContext.defaultParallelism).selectExpr(
+        "id",
+        "TIMESTAMP_NTZ '2019-04-01 00:00:00' + make_dt_interval(int(id % 14)) AS time",
+        "id % 50 AS card",
+        "id % 7 AS terminal",
+        "id / 4 AS amount",
+        *(f"0L AS {name}" for name in ("seconds", "days", "fraud", "scenario")),
+    )
+
+
+@pytest.fixture
+def export(payments, tmp_path):
+    folder = str(tmp_path / "export")
+    payments.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(folder, compression="gzip")
+    return folder
+
+
+def test_only_a_load_by_small_or_few_tasks_is_rebalanced(spark, export, monkeypatch):
+    lines = spark.read.text(export)
+    assert Layout.loading(lines, export) == REBALANCED
+    monkeypatch.setattr(layout, "MIN_BYTES_PER_READER", 1)
+    assert Layout.loading(lines, export) == AS_READ
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3 * lines.rdd.getNumPartitions())
+    assert Layout.loading(lines, export) == REBALANCED
+
+
+def test_large_transaction_files_are_stored_by_the_tasks_that_read_them(
+    warehouse, payments, export, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(layout, "MIN_BYTES_PER_READER", 1, raising=False)
+    stored = load_transactions(warehouse, export)
+    assert_rows(stored, payments)
+    assert len(stored.inputFiles()) == 2 * payments.rdd.getNumPartitions()
+
+    # This line is deliberately corrupt.
+    (tmp_path / "export" / "broken.csv").write_text("1,not a time,1,1,1,0,0,0,0\n")
+    with pytest.raises(SPARK_ERRORS, match="not a time"):
+        load_transactions(warehouse, export)
+    assert_rows(warehouse.read(TRANSACTIONS).drop(WEEK), payments)

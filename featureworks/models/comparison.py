@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from featureworks.functions.coding import predicted_label
 from featureworks.functions.columns import column, quote, quote_all
 from featureworks.functions.draws import split_label
+from featureworks.models.counted_forest import counting_pays, forest_probabilities
 from featureworks.models.knn import find_neighbours, vote
 from featureworks.models.logistic import fit_logistic
 from featureworks.models.perceptron import best_epoch, fit_perceptron
@@ -68,9 +69,14 @@ def _boosted_trees(size: EnsembleSize, split: Holdout) -> DataFrame:
 
 
 def _random_forest(size: EnsembleSize, split: Holdout) -> DataFrame:
-    """Each tree resamples the rows themselves, so the counts of patterns will not do."""
-    model = TreeModel.fit(probability_forest(*size), split.training, [split.key], split.features, split.label)
-    return model.score(split.patterns, "probability").withColumn("prediction", predicted_label("probability"))
+    """Each tree resamples all training rows, one by one or, where many are equal, a pattern's rows at a time."""
+    if counting_pays(*split.patterns.agg(F.zeroifnull(F.sum("train_rows")), F.count("*")).first()):
+        probabilities = forest_probabilities(split.patterns, split.key, split.features, split.label, "train_rows", size)
+        scored = split.patterns.join(probabilities, split.key)
+    else:
+        model = TreeModel.fit(probability_forest(*size), split.training, [split.key], split.features, split.label)
+        scored = model.score(split.patterns, "probability")
+    return scored.withColumn("prediction", predicted_label("probability"))
 
 
 def _knn(split: Holdout) -> DataFrame:
